@@ -1,0 +1,150 @@
+"""Reports on handed-in imports: how they relate to the ledger and to each other.
+
+``rows`` are importable rows with their key, as ``dedup.importable`` gives them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyweir.operators.components import connected_components, with_component
+from tallyweir.operators.dedup import DUPLICATE, KEY, NEW, REJECTED, keyed_entries
+from tallyweir.operators.pairs import pairs_within
+from tallyweir.operators.skew import lookup
+from tallyweir.operators.spans import covered_entries, import_spans
+from tallyweir.storage.scratch import materialize
+
+
+def summarize_imports(labelled: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each import's row counts, the entries it ``created``, its date range, and whether it is still ``pending``."""
+    valid = F.col("status") != REJECTED
+    imports = labelled.groupBy("import_id").agg(
+        F.count_if(valid).alias("valid_rows"),
+        F.count_if(~valid).alias("invalid_rows"),
+        F.count_if(F.col("status") == NEW).alias("new_rows"),
+        F.count_if(F.col("status") == DUPLICATE).alias("duplicate_rows"),
+        F.min(F.when(valid, F.col("date"))).alias("first_date"),
+        F.max(F.when(valid, F.col("date"))).alias("last_date"),
+    )
+    status = F.when(F.col("valid_rows") == 0, "failed").when(F.col("new_rows") == 0, "complete").otherwise("pending")
+    return imports.join(entries.groupBy("import_id").count(), "import_id", "left").select(
+        "import_id",
+        "valid_rows",
+        "invalid_rows",
+        "new_rows",
+        "duplicate_rows",
+        F.zeroifnull("count").alias("created"),
+        "first_date",
+        "last_date",
+        status.alias("status"),
+    )
+
+
+def latest_import_rows(import_rows: DataFrame) -> DataFrame:
+    """The unchecked rows of the import that each account received last."""
+    latest = import_rows.groupBy("account_id").agg(F.max(F.struct("received_at", "import_id")).alias("last"))
+    rows = lookup(import_rows, latest.select("account_id", "last.import_id"), ["account_id", "import_id"], "left_semi")
+    return rows.drop("received_at").distinct()
+
+
+def reconcile(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The keys that statements and ledger hold a different number of times, within the dates that imports cover.
+
+    ``stated`` is the most that any one import has, so overlapping imports don't add up.
+    """
+    per_import = materialize(rows.groupBy(*KEY, "import_id").agg(F.count("*").alias("stated")))
+    covered = keyed_entries(covered_entries(entries, import_spans(per_import)))
+    both = per_import.select(*KEY, "stated", F.lit(0).alias("booked")).union(covered.select(*KEY, F.lit(0), F.lit(1)))
+    counts = both.groupBy(*KEY).agg(F.max("stated").alias("stated"), F.sum("booked").alias("booked"))
+    status = (
+        F.when(F.col("booked") == 0, "missing")
+        .when(F.col("stated") == 0, "unbacked")
+        .when(F.col("booked") < F.col("stated"), "too_few")
+        .otherwise("too_many")
+    )
+    return counts.where("stated != booked").withColumn("status", status)
+
+
+def suppressed_refunds(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows that count as duplicates although every entry with their key has the opposite sign."""
+    sign = F.signum(F.zeroifnull("signed_amount_cents"))
+    signs = _ledger_facts(
+        rows, entries, KEY, F.min(sign).alias("lowest"), F.max(sign).alias("highest"), F.min("id").alias("entry_id")
+    )
+    matched = lookup(rows, signs.where("lowest = highest"), KEY, "inner")
+    opposite = matched.where(F.signum("signed_cents") == -F.col("lowest"))
+    return opposite.select("import_id", "row_idx", "signed_cents", "entry_id").distinct()
+
+
+def misfiled_imports(rows: DataFrame, entries: DataFrame, min_matches: int = 2) -> DataFrame:
+    """The imports most of whose transactions stand in the ledger of one other account, and in that one only."""
+    triple = ["date", "cents", "name_key"]
+    stated = materialize(rows.select("import_id", *KEY).distinct())
+    owners = _ledger_facts(
+        stated, entries, triple, F.min("account_id").alias("owner"), F.max("account_id").alias("last_owner")
+    )
+    pointed = lookup(stated, owners.where("owner = last_owner"), triple, "inner").where("owner != account_id")
+    votes = pointed.groupBy("import_id", "account_id", "owner").agg(F.count("*").alias("matches"))
+    sizes = stated.groupBy("import_id", "account_id").agg(F.count("*").alias("triples"))
+    return (
+        lookup(votes.where(F.col("matches") >= min_matches), sizes, ["import_id", "account_id"])
+        .where("2 * matches > triples")
+        .select("import_id", "account_id", F.col("owner").alias("likely_account_id"), "triples", "matches")
+    )
+
+
+def import_overlaps(rows: DataFrame) -> DataFrame:
+    """Each pair of imports that share keys, with how many they share and the dates of those.
+
+    Keys held by the same set of imports are counted together first, so a statement that was retried many
+    times yields its pairs once, not once per transaction.
+    """
+    held = materialize(rows.select(*KEY, "import_id").distinct())
+    holder_hashes = [F.sum(F.xxhash64(F.lit(seed), "import_id").cast("decimal(20,0)")) for seed in range(2)]
+    holder_sets = (
+        held.groupBy(*KEY)
+        .agg(F.count("*").alias("holders"), F.array(*holder_hashes).alias("holder_set"))
+        .where("holders > 1")
+        .groupBy("holder_set", "holders")
+        .agg(
+            F.count("*").alias("keys"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.min(F.struct(*KEY)).alias("example"),
+        )
+    )
+    members = materialize(lookup(held, holder_sets.select("*", "example.*").drop("example"), KEY, "inner").drop(*KEY))
+    pairs = (
+        pairs_within(members, "holder_set", "import_id", size="holders")
+        .groupBy(F.col("a").alias("import_a"), F.col("b").alias("import_b"))
+        .agg(
+            F.sum("keys").alias("shared_keys"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
+    sizes = held.groupBy("import_id").count()
+    for side in "ab":
+        pairs = lookup(pairs, sizes.toDF(f"import_{side}", f"keys_{side}"), [f"import_{side}"])
+    return pairs.select("import_a", "import_b", "shared_keys", "keys_a", "keys_b", "first_date", "last_date")
+
+
+def overlapping_import_groups(rows: DataFrame) -> DataFrame:
+    """Each import's group: all the imports it shares keys with, directly or through others."""
+    held = materialize(rows.select(*KEY, "import_id").distinct())
+    shared = held.groupBy(*KEY).agg(F.min("import_id").alias("a"), F.count("*").alias("holders")).where("holders > 1")
+    # Linking each holder of a key to the first connects the same imports as linking all their pairs.
+    first_holder = F.coalesce("a", "import_id").alias("a")
+    links = materialize(lookup(held, shared, KEY).groupBy(first_holder, F.col("import_id").alias("b")).count())
+    first_held = F.sum(F.when(F.expr("a = b"), F.col("count")).otherwise(0)).alias("keys")
+    imports = links.groupBy(F.col("b").alias("import_id")).agg(first_held)
+    grouped = materialize(with_component(imports, "group_id", "import_id", connected_components(links)))
+    groups = grouped.groupBy("group_id").agg(F.count("*").alias("imports"), F.sum("keys").alias("distinct_keys"))
+    return lookup(grouped, groups, ["group_id"]).drop("keys")
+
+
+def _ledger_facts(rows: DataFrame, entries: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame:
+    """Aggregates of the ledger, for just those values of ``keys`` that the rows have."""
+    wanted = rows.select(*keys).distinct()
+    return keyed_entries(entries).groupBy(*keys).agg(*facts).join(wanted, list(keys), "left_semi")

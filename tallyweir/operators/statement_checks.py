@@ -1,0 +1,159 @@
+"""Checks that a conversion read all of a statement, and read it right.
+
+``headers`` are the result of ``find_headers`` and ``rows`` are the sheet rows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyweir.functions.money import as_amount
+from tallyweir.functions.text import is_filled, or_empty, trimmed
+from tallyweir.operators.frames import with_computed
+from tallyweir.operators.sheets import RECORD_FIELDS, ROW_KEY, is_record, read_cells, table_rows
+from tallyweir.operators.skew import lookup, with_previous
+from tallyweir.profiles import BankProfile
+from tallyweir.storage.scratch import materialize
+
+_FINGERPRINT_PIECES = 4
+_PIECE_DIGITS = 15
+
+
+def _balanced_records(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+    records = table_rows(headers, rows, profiles, (*RECORD_FIELDS, "balance")).where(is_record())
+    return read_cells(records, profiles)
+
+
+def balance_breaks(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+    """The records whose balance is not the previous record's plus their amount. Both must be readable."""
+    records = _balanced_records(headers, rows, profiles).select(*ROW_KEY, "signed_cents", "balance_cents").distinct()
+    paired = with_previous(records, "previous", ["balance_cents"], group=["source_file"], order=["row_idx"])
+    figures = {
+        "previous_balance": F.col("previous.balance_cents"),
+        "amount": F.col("signed_cents"),
+        "balance": F.col("balance_cents"),
+        "difference": F.expr("balance_cents - previous.balance_cents - signed_cents"),
+    }
+    broken = paired.where(figures["difference"] != 0)
+    return broken.select(*ROW_KEY, *(as_amount(cents).alias(name) for name, cents in figures.items()))
+
+
+def continuity(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], resolved: DataFrame) -> DataFrame:
+    """Whether each statement opens with the closing balance of its account's previous one.
+
+    ``resolved`` gives the ``account_id`` of each ``source_file``. Only records with a readable date and
+    balance count. The status is ``first``, ``continuous``, ``overlap`` or ``gap``.
+    """
+    records = _balanced_records(headers, rows, profiles).where("date is not null and balance_cents is not null")
+    statements = (
+        records.groupBy("source_file")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.min_by(F.expr("balance_cents - signed_cents"), "row_idx").alias("opening"),
+            F.max_by("balance_cents", "row_idx").alias("closing"),
+        )
+        .join(resolved.where("account_id is not null").select("source_file", "account_id"), "source_file")
+    )
+    chained = with_previous(
+        statements,
+        "previous",
+        ["source_file", "last_date", "closing"],
+        group=["account_id"],
+        order=["first_date", "last_date", "source_file"],
+    )
+    status = (
+        F.when(F.isnull("previous"), "first")
+        .when(F.expr("opening = previous.closing"), "continuous")
+        .when(F.expr("first_date <= previous.last_date"), "overlap")
+        .otherwise("gap")
+    )
+    return chained.select(
+        "source_file",
+        "account_id",
+        "first_date",
+        "last_date",
+        as_amount(F.col("opening")).alias("opening"),
+        as_amount(F.col("closing")).alias("closing"),
+        F.col("previous.source_file").alias("previous_file"),
+        status.alias("status"),
+    )
+
+
+def lost_records(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+    """Rows with a readable date that stand where detail rows belong, as happens after a stray row."""
+    skipped = table_rows(headers, rows, profiles).where((F.col("depth") > 0) & is_filled("date_cell"))
+    dated = read_cells(skipped, profiles).where("date is not null")
+    return dated.select(
+        *ROW_KEY, "date", as_amount(F.col("signed_cents")).alias("amount"), or_empty("name_cell").alias("name")
+    ).distinct()
+
+
+def faulty_cells(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+    """The date and amount cells of records that are ``unreadable``, or are read at the ``wrong_scale``.
+
+    A text amount is taken to have two decimals, so ``1,000`` silently becomes ten.
+    """
+
+    def money_problem(field: str) -> Column:
+        text = trimmed(f"{field}_cell")
+        is_text = ~F.col(f"{field}_kind").eqNullSafe("n")
+        return (
+            F.when(text == "", None)
+            .when(F.isnull(f"{field}_cents"), "unreadable")
+            .when(is_text & ~text.rlike(r"[.,][0-9]{2}\z"), "wrong_scale")
+        )
+
+    found = {
+        "date": F.when(F.isnull("date"), "unreadable"),
+        "incoming": money_problem("incoming"),
+        "outgoing": money_problem("outgoing"),
+    }
+    verdicts = [
+        F.struct(F.lit(field).alias("field"), F.col(f"{field}_cell").alias("value"), problem.alias("problem"))
+        for field, problem in found.items()
+    ]
+    records = read_cells(table_rows(headers, rows, profiles).where(is_record()), profiles)
+    return records.select(*ROW_KEY, F.inline(F.array(*verdicts))).where("problem is not null").distinct()
+
+
+def record_details(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+    """Each record's name, and as ``details`` the text under it that conversion discards."""
+    table = with_computed(table_rows(headers, rows, profiles, ("date", "name")), text=trimmed("name_cell"))
+    is_detail = F.expr("depth > 0 and text != ''")
+    # A group is one record's rows, and the set holds a redelivered one only once.
+    grouped = (
+        table.where(is_record() | is_detail)
+        .groupBy("source_file", F.expr("row_idx - depth").alias("row_idx"))
+        .agg(
+            F.max(F.when(is_record(), or_empty("name_cell"))).alias("name"),
+            F.sort_array(F.collect_set(F.when(is_detail, F.struct("depth", "text")))).text.alias("details"),
+        )
+    )
+    return grouped.where("name is not null")
+
+
+def repeated_statements(statements: DataFrame, rows: DataFrame) -> DataFrame:
+    """The statements with the very same sheet rows as an earlier arrival, their ``original_file``.
+
+    A statement's fingerprint combines 240 bits of each row's SHA-256 in an order-free way, so it is
+    aggregated where the rows lie and no statement is ever put together.
+    """
+    digest = F.sha2(F.to_json(F.struct("row_idx", "cells", "kinds")), 256)
+    pieces = [
+        F.bit_xor(F.conv(F.substring("digest", piece * _PIECE_DIGITS + 1, _PIECE_DIGITS), 16, 10).cast("long"))
+        for piece in range(_FINGERPRINT_PIECES)
+    ]
+    fingerprints = (
+        rows.select("source_file", digest.alias("digest"))
+        .distinct()
+        .groupBy("source_file")
+        .agg(F.array(F.count("*"), *pieces).alias("fingerprint"))
+    )
+    known = materialize(fingerprints.join(statements.select("source_file", "arrived_at"), "source_file"))
+    groups = known.groupBy("fingerprint").agg(
+        F.min(F.struct("arrived_at", "source_file")).source_file.alias("original_file"), F.count("*").alias("copies")
+    )
+    members = lookup(known, groups.where("copies > 1"), ["fingerprint"], "inner")
+    return members.where("source_file != original_file").select("source_file", "original_file", "copies")
