@@ -60,3 +60,13 @@ def month_of(date: Column | str) -> Column:
 def month_number(date: Column | str) -> Column:
     """A running count of months, in which consecutive months differ by one."""
     return F.year(date) * 12 + F.month(date)
+
+
+def period_of(date: Column | str, max_days: int) -> Column:
+    """The number of the date's period. Joining on it to ``periods_near`` finds all dates ``max_days`` apart or less."""
+    return F.floor(F.unix_date(date) / (2 * max_days + 1))
+
+
+def periods_near(date: Column | str, max_days: int) -> Column:
+    """The one or two periods that hold a date at most ``max_days`` away."""
+    return F.sequence(period_of(F.date_sub(date, max_days), max_days), period_of(F.date_add(date, max_days), max_days))

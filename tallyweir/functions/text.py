@@ -38,6 +38,11 @@ def payee(name: Column | str) -> Column:
     return name_key(F.regexp_replace(name, "[0-9]+", ""))
 
 
+def phrase(key: Column | str) -> Column:
+    """The words of a name key: what is left without transfer codes, digits and punctuation."""
+    return F.trim(F.regexp_replace(key, r"(?:TF[0-9]{6,}+|[^\p{L}\p{M}])++", " "))
+
+
 def keywords(key: Column | str) -> Column:
     """The different words of a name key that could serve in a rule: runs of four or more letters A-Z."""
     return F.array_distinct(F.regexp_extract_all(key, F.lit("[A-Z]{4,}"), 0))

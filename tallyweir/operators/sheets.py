@@ -57,6 +57,12 @@ def missing_keywords(profiles: Sequence[BankProfile]) -> Column:
     return F.filter(bank_setting(profiles, "header_keywords"), lambda keyword: ~F.array_contains("labels", keyword))
 
 
+def mapped_labels(profiles: Sequence[BankProfile]) -> Column:
+    """For a row of ``find_headers``: its labels, renamed by the bank's column mapping."""
+    mapping = bank_setting(profiles, "column_mapping")
+    return F.transform("labels", lambda label: F.coalesce(F.try_element_at(mapping, label), label))
+
+
 def _rows_below(headers: DataFrame, rows: DataFrame, labels: Column, wanted: dict[str, Column]) -> DataFrame:
     """Rows below their statement's header, with the cell and kind under the leftmost of each wanted label."""
     places = {field: (F.array_position(labels, label) - 1).cast("int") for field, label in wanted.items()}
@@ -169,10 +175,9 @@ def _record_lines(records: DataFrame, profiles: Sequence[BankProfile]) -> DataFr
 
 
 def _mapped_lines(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
-    mapping = bank_setting(profiles, "column_mapping")
-    renamed = F.transform("labels", lambda label: F.coalesce(F.try_element_at(mapping, label), label))
     wanted = dict(zip(STANDARD_COLUMNS, map(F.lit, STANDARD_HEADER)))
-    below = _rows_below(headers.where(has_profile(profiles)), rows.where(F.array_max("cells") != ""), renamed, wanted)
+    filled = rows.where(F.array_max("cells") != "")
+    below = _rows_below(headers.where(has_profile(profiles)), filled, mapped_labels(profiles), wanted)
     return below.select(*ROW_KEY, "bank", *_conformed({name: F.col(f"{name}_cell") for name in STANDARD_COLUMNS}))
 
 
