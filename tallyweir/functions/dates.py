@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweir.functions.text import collapsed, trimmed
+from tallyweir.functions.text import collapsed, or_empty, trimmed
 
 ISO_FORMAT = "yyyy-MM-dd"
 
@@ -39,7 +39,8 @@ def formatted_date(text: Column, date_format: str) -> Column:
 
 def iso_date(text: Column | str) -> Column:
     """Text that is exactly ``yyyy-MM-dd`` once trimmed, as a date."""
-    return formatted_date(trimmed(text), ISO_FORMAT)
+    # Trimming costs more than the rest, and is seldom needed.
+    return F.coalesce(formatted_date(or_empty(text), ISO_FORMAT), formatted_date(trimmed(text), ISO_FORMAT))
 
 
 def statement_date(cell: Column | str, date_format: Column, known_formats: Iterable[str]) -> Column:
@@ -49,7 +50,7 @@ def statement_date(cell: Column | str, date_format: Column, known_formats: Itera
     """
     text = collapsed(cell)
     own = [F.when(date_format == known, formatted_date(text, known)) for known in sorted(set(known_formats))]
-    return F.coalesce(*own, iso_date(cell))
+    return F.coalesce(*own, formatted_date(text, ISO_FORMAT))
 
 
 def month_of(date: Column | str) -> Column:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweir.functions.text import trimmed
+from tallyweir.functions.text import or_empty, trimmed
 
 _DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_PLAIN_AMOUNT = r"\A[+-]?+[0-9]{1,15}+(?:\.[0-9]{1,2}+)?+\z"
 _PRINTED_CENTS = r"\A[+-]?[0-9]{1,17}\z"
+# The usual spellings, which can be read without any cleaning or rounding.
+_USUAL_AMOUNT = r"\A[+-]?+[0-9]{1,15}+(?:\.[0-9]{1,2}+)?+\z"
+_USUAL_CELL = r"\A[0-9][0-9.,]{0,16}+\z"
 
 
 def _decimal_cents(text: Column, max_digits: int) -> Column:
@@ -17,8 +19,7 @@ def _decimal_cents(text: Column, max_digits: int) -> Column:
     # The cast overflows to null exactly when the number has too many digits before the point.
     exact = shortened.try_cast(f"decimal(38,{38 - max_digits})")
     return (
-        F.when(text.rlike(_PLAIN_AMOUNT), (text.try_cast("decimal(17,2)") * 100).cast("long"))
-        .when(~text.rlike(_DECIMAL_NUMBER), None)
+        F.when(~text.rlike(_DECIMAL_NUMBER), None)
         # Settled early because a decimal cast would spell out every zero of 1e-999999999.
         .when(F.abs(text.try_cast("double")) < 0.001, 0)
         .otherwise((F.bround(exact, 2) * 100).cast("long"))
@@ -30,7 +31,10 @@ def amount_cents(text: Column | str) -> Column:
 
     Commas group digits and the dot is the decimal point, so ``1,000`` is one thousand.
     """
-    return _decimal_cents(F.replace(trimmed(text), F.lit(",")), max_digits=15)
+    raw = or_empty(text)
+    return F.when(raw.rlike(_USUAL_AMOUNT), (raw.try_cast("decimal(17,2)") * 100).cast("long")).otherwise(
+        _decimal_cents(F.replace(trimmed(text), F.lit(",")), max_digits=15)
+    )
 
 
 def money_cell_cents(value: Column, kind: Column) -> Column:
@@ -39,10 +43,12 @@ def money_cell_cents(value: Column, kind: Column) -> Column:
     A numeric cell is its number. Banks print text amounts with two decimals but disagree on the
     separators, so text loses all of them and is read as cents: ``1.000,00`` equals ``Rp1,000.00``.
     """
-    digits = trimmed(F.replace(F.replace(F.replace(value, F.lit(",")), F.lit(".")), F.lit("Rp")))
+    unseparated = F.replace(F.replace(value, F.lit(",")), F.lit("."))
+    digits = trimmed(F.replace(unseparated, F.lit("Rp")))
     return (
         F.when(value.isNull(), None)
         .when(kind == "n", _decimal_cents(F.trim(value), max_digits=16))
+        .when(value.rlike(_USUAL_CELL), unseparated.try_cast("long"))
         .when(digits.rlike(_PRINTED_CENTS), digits.try_cast("long"))
     )
 

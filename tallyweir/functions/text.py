@@ -25,7 +25,10 @@ def trimmed(text: Column | str) -> Column:
 
 def collapsed(text: Column | str) -> Column:
     """The trimmed text with each run of white space as one space."""
-    return F.trim(F.regexp_replace(or_empty(text), _WHITE_SPACE_RUN, " "))
+    # Most names are plain ASCII with single spaces, and seeing that is several times cheaper than replacing.
+    is_tidy = F.rlike(text, F.lit(r"\A[ -~]*+\z")) & ~F.contains(text, F.lit("  "))
+    filled = or_empty(text)
+    return F.trim(F.when(is_tidy, filled).otherwise(F.regexp_replace(filled, _WHITE_SPACE_RUN, " ")))
 
 
 def name_key(name: Column | str) -> Column:

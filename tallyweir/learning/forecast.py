@@ -56,7 +56,7 @@ def fit_blend(histories: DataFrame, target: int) -> Blend:
     blends = constant([blend._asdict() for blend in _BLENDS], f"array<{_BLEND_TYPE}>")
     tried = trials.select("*", F.posexplode(blends).alias("choice", "blend"))
     # Whole cents add up to the same total in any order, which doubles would not.
-    error = F.sum(F.abs(_blended(F.col("blend")) - F.col("actual")).cast("decimal(28,0)"))
+    error = F.sum(F.abs(_blended(F.col("blend")) - F.col("actual")).cast("long").cast("decimal(28,0)"))
     errors = {(month, choice): total for month, choice, total in tried.groupBy("target", "choice").agg(error).collect()}
     months = {month for month, _ in errors}
 

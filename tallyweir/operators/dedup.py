@@ -73,13 +73,15 @@ def label_rows(checked: DataFrame, entries: DataFrame, *, in_order: bool = False
     booking the imports one by one, by ``source`` and ``import_id``: a key is new only in the first that has it.
 
     Both sides are reduced to one row per key before they meet, so copies never multiply or pile up in a task.
+    The rows are read more than once, so they should be materialized.
     """
     rows = with_row_key(checked)
     turn = F.struct("source", "import_id") if in_order else F.lit(True)
     claims = rows.groupBy(*KEY).agg(F.min(turn).alias("first_turn"))
     unbooked = claims.join(keyed_entries(entries).select(*KEY).distinct(), list(KEY), "left_anti")
     status = F.when(F.col("reason").isNotNull(), REJECTED).when(F.col("first_turn") == turn, NEW).otherwise(DUPLICATE)
-    return lookup(rows, unbooked, KEY).select(*checked.columns, status.alias("status"))
+    labelled = lookup(rows, unbooked, KEY, salt_by=["import_id", "row_idx"])
+    return labelled.select(*checked.columns, status.alias("status"))
 
 
 def preview(labelled: DataFrame, new_rows: int = 10, duplicates: int = 5) -> DataFrame:
@@ -127,4 +129,5 @@ def with_imported_flag(entries: DataFrame, rows: DataFrame) -> DataFrame:
     spelling = F.upper(trimmed("name"))
     stated = rows.withColumn("spelling", spelling).select(*fields).distinct().withColumn("imported", F.lit(True))
     spelled = with_computed(entries, cents=entry_cents(), spelling=spelling)
-    return lookup(spelled, stated, fields).select(*entries.columns, F.col("imported").isNotNull().alias("imported"))
+    flagged = lookup(spelled, stated, fields, salt_by=["id"])
+    return flagged.select(*entries.columns, F.isnotnull("imported").alias("imported"))

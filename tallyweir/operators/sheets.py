@@ -1,7 +1,7 @@
 """From raw sheet rows to transactions, as each bank's profile prescribes.
 
-``statements`` have a ``source_file`` and a ``bank``. ``rows`` have ``source_file``, ``row_idx``, ``cells``
-and ``kinds``. No step gathers a statement's rows, so one statement may be as large as all the others.
+``statements`` have a ``source_file``, a ``bank`` and perhaps an ``account_id``. ``rows`` have ``source_file``,
+``row_idx``, ``cells`` and ``kinds``. No step gathers a statement's rows, so one may be as large as all the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from tallyweir.functions.csv_text import STANDARD_COLUMNS, STANDARD_HEADER
 from tallyweir.functions.dates import iso_date, statement_date
 from tallyweir.functions.money import amount_cents, as_amount, money_cell_cents
 from tallyweir.functions.text import is_filled, or_empty, trimmed
-from tallyweir.operators.frames import constant, union_all, with_computed
+from tallyweir.operators.frames import union_all, with_computed
 from tallyweir.operators.skew import lookup
 from tallyweir.profiles import CUSTOM, MAPPED, RECORDS, BankProfile, bank_setting, has_profile, with_layout
 
@@ -28,19 +28,13 @@ def find_headers(statements: DataFrame, rows: DataFrame, profiles: Sequence[Bank
 
     The header is the first row that holds two different keywords of a record layout, else row 0.
     """
-
-    def qualifies(keywords: Column) -> Column:
-        return F.zeroifnull(F.array_size(F.array_intersect("labels", keywords))) >= MIN_HEADER_KEYWORDS
-
     searched = with_layout(profiles, RECORDS)
-    any_keyword = constant([keyword for profile in searched for keyword in profile.header_keywords], "array<string>")
     statements = statements.where(has_profile(profiles))
-    # Testing for any bank's keywords first leaves a few rows per statement to be joined to their bank.
-    labelled = with_computed(rows if searched else rows.where("row_idx = 0"), labels=F.transform("cells", trimmed))
-    likely = labelled.where(qualifies(any_keyword) | (F.col("row_idx") == 0)).select(*ROW_KEY, "labels")
+    likely = _possible_headers(rows, searched).select(*ROW_KEY, F.transform("cells", trimmed).alias("labels"))
+    hits = F.array_size(F.array_intersect("labels", bank_setting(searched, "header_keywords")))
     candidates = (
         lookup(likely, statements.select("source_file", "bank"), ["source_file"], "inner")
-        .withColumn("fallback", ~qualifies(bank_setting(searched, "header_keywords")))
+        .withColumn("fallback", F.zeroifnull(hits) < MIN_HEADER_KEYWORDS)
         .where("not fallback or row_idx = 0")
     )
     best = candidates.groupBy("source_file").agg(F.min(F.struct("fallback", "row_idx", "labels")).alias("header"))
@@ -52,6 +46,16 @@ def find_headers(statements: DataFrame, rows: DataFrame, profiles: Sequence[Bank
     )
 
 
+def _possible_headers(rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+    """Row 0 and the rows that contain enough keywords of any bank: a cheap search that leaves few rows to join."""
+    keywords = {keyword for profile in profiles for keyword in profile.header_keywords if keyword is not None}
+    if not keywords:
+        return rows.where("row_idx = 0")
+    contained = F.array(*(F.contains("text", F.lit(keyword)) for keyword in sorted(keywords)))
+    enough = F.size(F.array_remove(contained, False)) >= MIN_HEADER_KEYWORDS
+    return with_computed(rows, text=F.concat_ws(" ", "cells")).where((F.col("row_idx") == 0) | enough)
+
+
 def missing_keywords(profiles: Sequence[BankProfile]) -> Column:
     """For a row of ``find_headers``: the bank's keywords that are not among its labels, in profile order."""
     return F.filter(bank_setting(profiles, "header_keywords"), lambda keyword: ~F.array_contains("labels", keyword))
@@ -67,10 +71,10 @@ def _rows_below(headers: DataFrame, rows: DataFrame, labels: Column, wanted: dic
     """Rows below their statement's header, with the cell and kind under the leftmost of each wanted label."""
     places = {field: (F.array_position(labels, label) - 1).cast("int") for field, label in wanted.items()}
     layouts = headers.select(
-        "source_file", "bank", "header_idx", *(place.alias(f"{field}_at") for field, place in places.items())
+        "source_file", *_owners(headers), "header_idx", *(place.alias(f"{field}_at") for field, place in places.items())
     )
     return (
-        lookup(rows, layouts, ["source_file"], "inner")
+        lookup(rows, layouts, ["source_file"], "inner", salt_by=["row_idx"])
         .where("row_idx > header_idx")
         .withColumns({f"{field}_cell": F.get("cells", f"{field}_at") for field in wanted})
         .withColumns({f"{field}_kind": F.get("kinds", f"{field}_at") for field in wanted})
@@ -91,7 +95,7 @@ def table_rows(
     depth = (F.col("row_idx") - F.col("header_idx") - 1) % bank_setting(profiles, "rows_per_record")
     return below.select(
         *ROW_KEY,
-        "bank",
+        *_owners(headers),
         depth.alias("depth"),
         *(f"{field}_cell" for field in fields),
         *(f"{field}_kind" for field in fields if field in MONEY_FIELDS),
@@ -166,7 +170,7 @@ def _record_lines(records: DataFrame, profiles: Sequence[BankProfile]) -> DataFr
     }
     return read_cells(records, profiles).select(
         *ROW_KEY,
-        "bank",
+        *_owners(records),
         *_conformed(values),
         F.col("date").alias("booked_on"),
         F.col("date_cell").alias("date_raw"),
@@ -178,16 +182,22 @@ def _mapped_lines(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankPr
     wanted = dict(zip(STANDARD_COLUMNS, map(F.lit, STANDARD_HEADER)))
     filled = rows.where(F.array_max("cells") != "")
     below = _rows_below(headers.where(has_profile(profiles)), filled, mapped_labels(profiles), wanted)
-    return below.select(*ROW_KEY, "bank", *_conformed({name: F.col(f"{name}_cell") for name in STANDARD_COLUMNS}))
+    values = {name: F.col(f"{name}_cell") for name in STANDARD_COLUMNS}
+    return below.select(*ROW_KEY, *_owners(headers), *_conformed(values))
 
 
 def _custom_lines(
     headers: DataFrame, rows: DataFrame, profile: BankProfile, once: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    own = headers.where(has_profile([profile])).select("source_file")
+    own = headers.where(has_profile([profile])).select("source_file", *_owners(headers))
     lines = once(lookup(rows, own, ["source_file"], "left_semi")).transform(profile.transform)
     values = {name: F.col(name).cast("string") for name in STANDARD_COLUMNS if name in lines.columns}
-    return lines.select(*ROW_KEY, F.lit(profile.bank).alias("bank"), *_conformed(values))
+    return lookup(lines.select(*ROW_KEY, *_conformed(values)), own, ["source_file"], "inner")
+
+
+def _owners(statements: DataFrame) -> list[str]:
+    """The columns of a statement that its rows take along."""
+    return [name for name in ("bank", "account_id") if name in statements.columns]
 
 
 def _conformed(values: dict[str, Column]) -> list[Column]:

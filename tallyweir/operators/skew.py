@@ -1,5 +1,6 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of all rows."""
 
+import collections
 import math
 from collections.abc import Sequence
 
@@ -11,6 +12,8 @@ from tallyweir.storage.scratch import materialize
 GROUP_ROWS_SETTING = "spark.tallyweir.groupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 _MAX_SLICES = 100_000
+_SLOTS = 16_384
+_MAX_HOT_SLOTS = 32
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -18,25 +21,57 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Join facts, whose keys may be hot, to a table with one row per key. Null equals null, as in ``groupBy``.
 
     Spark broadcasts the table if it turns out small. Otherwise adaptive execution splits a hot key's
     partition over many tasks, but only when both sides come straight from a shuffle and nothing later
     relies on the join's partitioning. An aggregate on the same keys, before or after, would prevent
     that. Joining on a hash of the keys as well gives the join shuffles of its own, and a cheap sort key.
+
+    Spark measures skew in compressed bytes, which understate rows that are alike. Where much work per row
+    follows, name columns that tell the facts apart as ``salt_by``: the keys are then counted in an extra
+    pass, and the hot ones are salted.
     """
     schema = facts.schema
     found = [f"_found_{key}" for key in keys]
+    facts = facts.withColumn("_hash", F.xxhash64(*keys))
     table = table.select(
         *(F.col(key).cast(schema[key].dataType).alias(alias) for key, alias in zip(keys, found)),
         *(name for name in table.columns if name not in keys),
-    )
+    ).withColumn("_found_hash", F.xxhash64(*found))
+    if salt_by:
+        facts, table = _salted(facts, table, salt_by)
     same_key = [F.col("_hash") == F.col("_found_hash"), *map(F.equal_null, keys, found)]
-    joined = facts.withColumn("_hash", F.xxhash64(*keys)).join(
-        table.withColumn("_found_hash", F.xxhash64(*found)), same_key, how
+    return facts.join(table, same_key, how).drop("_hash", "_found_hash", *found)
+
+
+def _salted(facts: DataFrame, table: DataFrame, salt_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Spread the facts of hot keys over several hashes, and copy the table's row to each of those.
+
+    Keys are counted in a fixed number of slots, so the count needs next to no shuffle and its result is
+    bounded. A salt takes at least two average slots, so the table grows by half at most.
+    """
+    limit = group_rows(facts.sparkSession)
+    slots = facts.groupBy(F.pmod("_hash", F.lit(_SLOTS))).count()
+    counts = collections.Counter(dict(slots.where(F.col("count") > limit).collect()))
+    rows_per_salt = max(limit / 4, 2 * counts.total() / _SLOTS)
+    hot = [(slot, math.ceil(count / rows_per_salt)) for slot, count in counts.most_common(_MAX_HOT_SLOTS)]
+    if not any(salts > 1 for _, salts in hot):
+        return facts, table
+
+    def salts_of(hashed: str) -> Column:
+        cases = " ".join(f"when {slot} then {salts}" for slot, salts in hot)
+        return F.expr(f"case pmod({hashed}, {_SLOTS}) {cases} else 1 end")
+
+    salt = F.pmod(F.xxhash64(*salt_by), salts_of("_hash"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of("_found_hash") - 1)))
+    return (
+        facts.withColumn("_hash", F.col("_hash").bitwiseXOR(salt)),
+        copies.withColumn("_found_hash", F.expr("_found_hash ^ _salt")).drop("_salt"),
     )
-    return joined.drop("_hash", "_found_hash", *found)
 
 
 def _split_large_groups(

@@ -16,9 +16,6 @@ from tallyweir.operators.skew import lookup, with_previous
 from tallyweir.profiles import BankProfile
 from tallyweir.storage.scratch import materialize
 
-_FINGERPRINT_PIECES = 4
-_PIECE_DIGITS = 15
-
 
 def _balanced_records(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
     records = table_rows(headers, rows, profiles, (*RECORD_FIELDS, "balance")).where(is_record())
@@ -137,19 +134,16 @@ def record_details(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankP
 def repeated_statements(statements: DataFrame, rows: DataFrame) -> DataFrame:
     """The statements with the very same sheet rows as an earlier arrival, their ``original_file``.
 
-    A statement's fingerprint combines 240 bits of each row's SHA-256 in an order-free way, so it is
-    aggregated where the rows lie and no statement is ever put together.
+    A statement's fingerprint is its number of rows and a 128-bit hash that doesn't depend on their order.
+    So it is aggregated where the rows lie, and no statement is ever put together.
     """
-    digest = F.sha2(F.to_json(F.struct("row_idx", "cells", "kinds")), 256)
-    pieces = [
-        F.bit_xor(F.conv(F.substring("digest", piece * _PIECE_DIGITS + 1, _PIECE_DIGITS), 16, 10).cast("long"))
-        for piece in range(_FINGERPRINT_PIECES)
-    ]
+    # As JSON, nulls and the lengths of the lists count too, which a hash of the columns would pass over.
+    texts = with_computed(rows, text=F.to_json(F.struct("row_idx", "cells", "kinds")))
     fingerprints = (
-        rows.select("source_file", digest.alias("digest"))
+        texts.selectExpr("source_file", "xxhash64(0, text) as low", "xxhash64(1, text) as high")
         .distinct()
         .groupBy("source_file")
-        .agg(F.array(F.count("*"), *pieces).alias("fingerprint"))
+        .agg(F.array(F.count("*"), F.bit_xor("low"), F.bit_xor("high")).alias("fingerprint"))
     )
     known = materialize(fingerprints.join(statements.select("source_file", "arrived_at"), "source_file"))
     groups = known.groupBy("fingerprint").agg(

@@ -47,22 +47,14 @@ class Results:
         return read_lines(self.read(statements))
 
 
-@dataclasses.dataclass(frozen=True)
-class ReadStatements:
-    """Opened workbooks: each file's outcome, their transactions, and what belongs in quarantine."""
-
-    files: DataFrame
-    lines: DataFrame
-    problems: DataFrame
-
-
-def read_workbooks(statements: DataFrame, profiles: Sequence[BankProfile]) -> ReadStatements:
-    """Open statements (``path``, ``bank``, and ``content`` or ``location``) and find their transactions."""
-    files, rows = open_workbooks(statements, profiles)
-    readable = files.where("reason is null").select(F.col("path").alias("source_file"), "bank")
-    headers = materialize(find_headers(readable, rows, profiles))
-    lines = standard_lines(headers, rows, profiles, redelivered=False)
-    return ReadStatements(files, lines, unopened(files).unionByName(_headerless(headers, profiles)))
+def read_sheets(
+    statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], *, redelivered: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The standard lines of statements given as sheet rows, and for the quarantine, those without a header."""
+    headers = materialize(find_headers(statements, rows, profiles))
+    headerless = headers.where(~F.col("found") & has_profile(with_layout(profiles, RECORDS)))
+    flagged = problems(headerless, "statement", "source_file", F.lit("no_header"), F.lit("row 0 was used for labels"))
+    return standard_lines(headers, rows, profiles, redelivered=redelivered), flagged
 
 
 def convert_workbooks(
@@ -82,15 +74,14 @@ def convert_workbooks(
     """
     statements = statements.withColumn("output_path", results.output_path("path"))
     pending = not_converted(statements, converted).where(~file_exists(results.root, "output_path"))
-    read = read_workbooks(pending, profiles)
-    outputs = read.files.where("reason is null").select("output_path")
-    placed = read.lines.withColumn("output_path", results.output_path("source_file"))
-    _write_statements(outputs, placed, (into or results).root)
-    workspace.quarantine(read.problems)
-
-    attempted = read.files.select(
-        "path", F.when(F.col("reason").isNull(), CONVERTED).otherwise(FAILED).alias("status"), "reason"
-    )
+    opened = open_workbooks(pending, profiles)
+    lines, headerless = read_sheets(opened.statements, opened.rows, profiles, redelivered=False)
+    placed = lines.withColumn("output_path", results.output_path("source_file"))
+    _write_statements(opened.statements.select("output_path"), placed, (into or results).root)
+    workspace.quarantine(unopened(opened.files), headerless)
+
+    status = F.when(F.isnull("reason"), CONVERTED).otherwise(FAILED)
+    attempted = opened.files.select("path", status.alias("status"), "reason")
     outcomes = statements.drop("content", "location").join(attempted, "path", "left").fillna({"status": SKIPPED})
     outcomes = workspace.write_report("conversion", outcomes)
     workspace.write_report("conversion_summary", summarize_conversion(outcomes))
@@ -136,21 +127,12 @@ def convert_folder(
     return convert_workbooks(find_statements(spark, source, profile), [profile], results, workspace)
 
 
-def read_archive(
-    statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], workspace: Workspace
-) -> DataFrame:
-    """The standard lines of archived statements. Those without a header are flagged in the quarantine."""
-    headers = materialize(find_headers(statements.select("source_file", "bank"), rows, profiles))
-    if with_layout(profiles, RECORDS):
-        workspace.quarantine(_headerless(headers, profiles))
-    return standard_lines(headers, rows, profiles)
-
-
 def convert_archive(
     statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], workspace: Workspace
 ) -> DataFrame:
     """Write one CSV file per archived statement to the workspace's ``results`` folder, and return the lines."""
-    lines = read_archive(statements, rows, profiles, workspace)
+    lines, headerless = read_sheets(statements, rows, profiles)
+    workspace.quarantine(headerless)
     lines = materialize(lines.select("source_file", "row_idx", *STANDARD_COLUMNS))
     # No worksheet is longer than this, but an archived statement may be. It then continues in further
     # files, so that no task has to write more than one worksheet's worth.
@@ -168,12 +150,9 @@ def build_transactions(
     statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], workspace: Workspace
 ) -> DataFrame:
     """Store the archived statements of all banks as the workspace's typed transactions table."""
-    return workspace.transactions.replace(as_transactions(read_archive(statements, rows, profiles, workspace)))
-
-
-def _headerless(headers: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
-    lacking = headers.where(~F.col("found") & has_profile(with_layout(profiles, RECORDS)))
-    return problems(lacking, "statement", "source_file", F.lit("no_header"), F.lit("row 0 was used for labels"))
+    lines, headerless = read_sheets(statements, rows, profiles)
+    workspace.quarantine(headerless)
+    return workspace.transactions.replace(as_transactions(lines))
 
 
 def _write_statements(outputs: DataFrame, lines: DataFrame, root: str) -> None:

@@ -18,14 +18,13 @@ from tallyweir.operators.dedup import DUPLICATE, NEW, REJECTED, check_rows, labe
 from tallyweir.operators.inbox import not_converted
 from tallyweir.operators.rules import Rulebook
 from tallyweir.operators.skew import lookup
-from tallyweir.plans.conversion import FAILED, SKIPPED, Results, convert_workbooks, find_statements, read_archive
+from tallyweir.plans.conversion import FAILED, SKIPPED, Results, convert_workbooks, find_statements, read_sheets
 from tallyweir.profiles import DEFAULT_PROFILE, BankProfile, has_profile
 from tallyweir.sources.csv_documents import read_lines, with_missing_columns
 from tallyweir.storage import folders
 from tallyweir.storage.scratch import materialize, scratch_path
 from tallyweir.storage.workspace import Workspace, problems
 
-CHECKED_COLUMNS = ("import_id", "source", "row_idx", "account_id", "date", "signed_cents", "name", "reason", "raw")
 PENDING, COMPLETE = "pending", "complete"
 MISSING_COLUMNS, UNKNOWN_ACCOUNT = "missing_columns", "unknown_account"
 
@@ -62,7 +61,7 @@ class Importer:
     rules: Rulebook | None = None
 
     def import_rows(self, checked: DataFrame) -> ImportRun:
-        """Import rows as ``check_handed_in`` gives them. Until published, each import is judged on its own."""
+        """Import rows as ``check_handed_in`` gives them. Until they are published, imports don't affect each other."""
         return self._run(checked, in_order=self.mode is Mode.PUBLISH)
 
     def publish_staged(self, import_ids: Sequence[int] | None = None) -> ImportRun:
@@ -74,47 +73,28 @@ class Importer:
         rows = lookup(staged, waiting, ["import_id"], "left_semi").drop("status")
         return dataclasses.replace(self, mode=Mode.PUBLISH)._run(rows, in_order=True)
 
-    def import_lines(self, statements: DataFrame, lines: DataFrame, accounts: DataFrame) -> ImportRun:
-        """Import statements in the order of their ``source``, each as an import of its own.
-
-        ``statements`` have ``source`` and ``account_name``, and may have ``missing_columns``. ``lines`` have
-        ``source``, ``row_idx`` and the text of ``date``, ``amount`` and ``name``.
-        """
-        if "missing_columns" not in statements.columns:
-            statements = statements.withColumn("missing_columns", F.array().cast("array<string>"))
-        refusal = F.when(F.size("missing_columns") > 0, MISSING_COLUMNS).when(F.isnull("account_id"), UNKNOWN_ACCOUNT)
-        named = statements.select("source", "account_name", "missing_columns")
-        statements = materialize(resolve_accounts(named, accounts).withColumn("refusal", refusal))
-        accepted = statements.where("refusal is null").select("source", "account_id", _import_id().alias("import_id"))
-        rows = lookup(lines.select("source", "row_idx", *IMPORT_COLUMNS), accepted, ["source"], "inner")
-        run = self._run(check_rows(rows).select(*CHECKED_COLUMNS), in_order=True, refused=_refused(statements))
-
-        status = F.coalesce("refusal", F.when(F.col("new") > 0, self.mode.value), F.lit("nothing_new"))
-        outcomes = statements.join(_tally(run.rows), "source", "left").select(
-            "source",
-            "account_id",
-            status.alias("status"),
-            *(F.zeroifnull(name).alias(name) for name in _TALLIES),
-            F.coalesce("missing_categories", F.array()).alias("missing_categories"),
-        )
-        if self.mode is not Mode.DRY_RUN:
-            outcomes = self.workspace.write_report("import", outcomes)
-        return dataclasses.replace(run, statements=outcomes)
-
     def import_documents(self, documents: DataFrame, accounts: DataFrame) -> ImportRun:
-        """Import converted CSV files, given as ``path``, ``account_name`` and ``content``."""
+        """Import converted CSV files (``path``, ``account_name`` and ``content``) in the order of their paths."""
         documents = documents.select(F.col("path").alias("source"), "account_name", "content")
-        lines = read_lines(documents).withColumnRenamed("line_no", "row_idx")
-        return self.import_lines(with_missing_columns(documents), lines, accounts)
+        statements = _admit(with_missing_columns(documents).drop("content"), accounts)
+        admitted = documents.join(statements.where("refusal is null").select("source", "account_id"), "source")
+        return self._import_statements(statements, read_lines(admitted).withColumnRenamed("line_no", "row_idx"))
 
-    def import_archive(
-        self, statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], accounts: DataFrame
+    def import_sheets(
+        self,
+        statements: DataFrame,
+        rows: DataFrame,
+        profiles: Sequence[BankProfile],
+        accounts: DataFrame,
+        *,
+        redelivered: bool = True,
     ) -> ImportRun:
-        """Import archived statements from their sheet rows."""
-        statements = statements.where(has_profile(profiles))
-        lines = read_archive(statements, rows, profiles, self._records_kept_in())
-        named = {"source_file": "source"}
-        return self.import_lines(statements.withColumnsRenamed(named), lines.withColumnsRenamed(named), accounts)
+        """Import statements (``source_file``, ``bank`` and ``account_name``) from their sheet rows, in name order."""
+        known = statements.where(has_profile(profiles)).select("source_file", "bank", "account_name")
+        described = {"source": F.col("source_file"), "missing_columns": F.array().cast("array<string>")}
+        statements = _admit(known.withColumns(described), accounts)
+        lines, headerless = read_sheets(statements.where("refusal is null"), rows, profiles, redelivered=redelivered)
+        return self._import_statements(statements, lines.withColumnRenamed("source_file", "source"), headerless)
 
     def import_workbooks(
         self,
@@ -129,20 +109,23 @@ class Importer:
         A CSV file that exists, in the results folder or in the table ``converted``, is used as it is,
         since someone may have corrected it.
         """
-        workspace = self._records_kept_in()
-        fresh = Results(workspace.root, results.flat) if self.mode is Mode.DRY_RUN else results
-        outcomes = convert_workbooks(statements, profiles, results, workspace, converted, into=fresh)
+        workspace, into = self.workspace, results
+        if self.mode is Mode.DRY_RUN:
+            workspace = Workspace(workspace.spark, scratch_path(workspace.spark))
+            into = dataclasses.replace(results, root=workspace.path("converted"))
+        outcomes = convert_workbooks(statements, profiles, results, workspace, converted, into=into)
         usable = outcomes.where(F.col("status") != FAILED).select("path", "account_name", "output_path", "status")
-        in_folder = not_converted(usable, converted)
-        if fresh == results:
+        in_folder, reused = not_converted(usable, converted), F.col("status") == SKIPPED
+        if into == results:
             documents = results.read(in_folder)
         else:
-            reused = F.col("status") == SKIPPED
-            documents = results.read(in_folder.where(reused)).unionByName(fresh.read(in_folder.where(~reused)))
+            documents = results.read(in_folder.where(reused)).unionByName(into.read(in_folder.where(~reused)))
         if converted is not None:
             in_table = usable.join(converted.select(F.col("path").alias("output_path"), "content"), "output_path")
             documents = documents.unionByName(in_table)
-        return self.import_documents(materialize(documents), accounts)
+        run = self.import_documents(materialize(documents), accounts)
+        failed = outcomes.where(F.col("status") == FAILED).select(F.col("path").alias("source"), "status")
+        return dataclasses.replace(run, statements=run.statements.unionByName(failed, allowMissingColumns=True))
 
     def import_folder(
         self,
@@ -161,12 +144,24 @@ class Importer:
         results = Results(folders.qualified(spark, results_folder), flat=True)
         return self.import_workbooks(statements, [profile], accounts, results)
 
-    def _records_kept_in(self) -> Workspace:
-        """Where reports and the quarantine go. A dry run's go to scratch space."""
-        spark = self.workspace.spark
-        return Workspace(spark, scratch_path(spark)) if self.mode is Mode.DRY_RUN else self.workspace
+    def _import_statements(self, statements: DataFrame, lines: DataFrame, *flagged: DataFrame) -> ImportRun:
+        """Import the admitted statements' lines, each statement as an import of its own, and report on all."""
+        rows = lines.select(_import_id().alias("import_id"), "source", "row_idx", "account_id", *IMPORT_COLUMNS)
+        run = self._run(check_rows(rows), in_order=True)
+        status = F.coalesce("refusal", F.when(F.col("new") > 0, self.mode.value), F.lit("nothing_new"))
+        outcomes = statements.join(_tally(run.rows), "source", "left").select(
+            "source",
+            "account_id",
+            status.alias("status"),
+            *(F.zeroifnull(name).alias(name) for name in _TALLIES),
+            F.coalesce("missing_categories", F.array()).alias("missing_categories"),
+        )
+        if self.mode is not Mode.DRY_RUN:
+            self.workspace.quarantine(_refused(statements), _rejected(run.rows), *flagged)
+            outcomes = self.workspace.write_report("import", outcomes)
+        return dataclasses.replace(run, statements=outcomes)
 
-    def _run(self, checked: DataFrame, *, in_order: bool, refused: DataFrame | None = None) -> ImportRun:
+    def _run(self, checked: DataFrame, *, in_order: bool) -> ImportRun:
         workspace, ledger = self.workspace, self.workspace.ledger
         checked = materialize(checked)
         nearby = ledger.around(checked)
@@ -175,9 +170,6 @@ class Importer:
         entries = _as_entries(rows.where(F.col("status") == NEW), ledger.edition())
         if self.mode is Mode.DRY_RUN:
             return ImportRun(rows, entries.limit(0))
-
-        if refused is not None:
-            workspace.quarantine(refused.unionByName(_rejected(rows)))
         if self.mode is Mode.STAGE:
             # A statement file without new rows makes no import.
             workspace.imports.upsert(waiting_imports(rows.where(F.isnull("source") | (F.col("status") == NEW))))
@@ -215,6 +207,12 @@ def _published_imports(rows: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _admit(statements: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add each statement's ``account_id``, and the ``refusal`` if it can't be imported."""
+    refusal = F.when(F.size("missing_columns") > 0, MISSING_COLUMNS).when(F.isnull("account_id"), UNKNOWN_ACCOUNT)
+    return materialize(resolve_accounts(statements, accounts).withColumn("refusal", refusal))
+
+
 def _import_id() -> Column:
     """A statement file's import id: the same in every run, and far above the ids that a counter hands out."""
     return F.shiftrightunsigned(F.xxhash64("source"), 2).bitwiseOR(1 << 62)

@@ -15,6 +15,7 @@ from tallyweir.plans.importing import Importer, Mode
 from tallyweir.profiles import RECORDS, with_layout
 from tallyweir.queries.conversion import main_bank
 from tallyweir.sources.tables import Tables
+from tallyweir.storage.scratch import materialize
 from tallyweir.storage.workspace import Workspace
 
 _ENTRY_COLUMNS = ("id", "account_id", "date", "name", "signed_amount_cents")
@@ -35,7 +36,7 @@ def import_sheet_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     importer = Importer(tables.workspace("import_sheet_archive"), rules=tables.rules_with_ids())
     profiles = with_layout(tables.profiles, RECORDS)
-    run = importer.import_archive(tables["statement_files"], tables["sheet_rows"], profiles, tables["accounts"])
+    run = importer.import_sheets(tables["statement_files"], tables["sheet_rows"], profiles, tables["accounts"])
     return run.booked.selectExpr("source as source_file", "row_idx", *_ENTRY_COLUMNS, "category", "category_id")
 
 
@@ -48,7 +49,7 @@ def import_converted_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def import_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Preview the first rows that each import would book and skip. Nothing is written."""
+    """Preview the first rows that each import would book and skip. Nothing is changed."""
     return dedup.preview(labelled_rows(Tables(spark, sf_dir))).drop("source")
 
 
@@ -97,4 +98,4 @@ def import_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def labelled_rows(tables: Tables) -> DataFrame:
     """The handed-in rows, each import compared with the ledger alone."""
-    return dedup.label_rows(dedup.check_handed_in(tables["import_rows"]), tables["ledger_entries"])
+    return dedup.label_rows(materialize(dedup.check_handed_in(tables["import_rows"])), tables["ledger_entries"])

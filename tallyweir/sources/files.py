@@ -52,7 +52,9 @@ def with_text(files: DataFrame, root: str, path: str) -> DataFrame:
         system, base = locate(root)
         return system, path_below(base, below)
 
-    return _read(files, path, find).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+    # Names are small and files are not, so the names' own partitioning would put too many files in one task.
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, path)
+    return _read(dealt, path, find).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def file_exists(root: str, path: Column | str) -> Column:

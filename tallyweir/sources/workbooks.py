@@ -35,6 +35,11 @@ class OpenedWorkbooks(NamedTuple):
     files: DataFrame
     rows: DataFrame
 
+    @property
+    def statements(self) -> DataFrame:
+        """The files that opened, named as their rows name them."""
+        return self.files.where("reason is null").withColumnRenamed("path", "source_file")
+
 
 def open_workbooks(files: DataFrame, profiles: Iterable[BankProfile] = ()) -> OpenedWorkbooks:
     """Decrypt and decode files, each once and without a shuffle.

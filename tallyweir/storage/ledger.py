@@ -38,7 +38,7 @@ class Ledger:
         entries = self.table.read()
         opening = folders.read_note(self.spark, self._opening_note)
         if opening is not None and not self.table.has_snapshot():
-            adopted = self.spark.read.schema(LEDGER_SCHEMA).parquet(opening).withColumn("month", month_of("date"))
+            adopted = _with_month(self.spark.read.schema(LEDGER_SCHEMA).parquet(opening))
             entries = adopted.unionByName(entries) if self.table.live_commits() else adopted
         if account_id is not None:
             entries = entries.where(F.col("account_id") == account_id)
@@ -64,7 +64,8 @@ class Ledger:
 
     def append(self, entries: DataFrame) -> DataFrame:
         """Book entries without touching the existing ones, and return them as stored."""
-        return self.table.append(_by_month(entries))
+        # The rebalance makes few files of a small import, and splits a large month over many tasks.
+        return self.table.append(_clustered(_with_month(entries).hint("rebalance", "month")))
 
     def replace(self, entries: DataFrame) -> DataFrame:
         """Store a new version of the whole ledger and return it as stored.
@@ -72,7 +73,7 @@ class Ledger:
         Extra columns, such as what happened to each entry, stay in this version's files as an audit
         trail and are returned here, but are no part of the ledger.
         """
-        return self.table.replace(_by_month(entries))
+        return self.table.replace(_clustered(_with_month(entries)))
 
     def edition(self) -> int:
         """A number that changes whenever existing entries may have been edited, but not on an append."""
@@ -83,7 +84,10 @@ def _date(day: datetime.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def _by_month(entries: DataFrame) -> DataFrame:
-    """Arrange entries in well-sized files: the rebalance merges small months and splits large ones."""
-    arranged = entries.withColumn("month", month_of("date")).hint("rebalance", "month")
-    return arranged.sortWithinPartitions("month", "account_id", "date")
+def _with_month(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("month", month_of("date"))
+
+
+def _clustered(entries: DataFrame) -> DataFrame:
+    """Sorted so that a read of one account skips most of each file."""
+    return entries.sortWithinPartitions("month", "account_id", "date")

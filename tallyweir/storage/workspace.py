@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.frames import union_all
 from tallyweir.storage import folders
 from tallyweir.storage.ledger import Ledger
 from tallyweir.storage.scratch import shared_folder
@@ -80,9 +81,9 @@ class Workspace:
         """The latest version of a report."""
         return self.table(f"reports/{name}").read()
 
-    def quarantine(self, found: DataFrame) -> None:
+    def quarantine(self, *found: DataFrame) -> None:
         """Set aside what a job could not process, as described by ``problems``, and log how much it was."""
-        count = self._quarantine.append(found.hint("rebalance")).count()
+        count = self._quarantine.append(union_all(found).hint("rebalance")).count()
         if count:
             log.warning("%d problem(s) listed in %s", count, self._quarantine.root)
 

@@ -14,9 +14,10 @@ from tallyweir.operators.frames import spread
 from tallyweir.operators.inbox import listed_statements, not_converted
 from tallyweir.operators.rules import Rulebook
 from tallyweir.operators.sheets import as_transactions
-from tallyweir.plans.conversion import read_workbooks
+from tallyweir.plans.conversion import read_sheets
 from tallyweir.plans.importing import Importer, waiting_imports, with_categories
 from tallyweir.profiles import BankProfile
+from tallyweir.sources.workbooks import open_workbooks, unopened
 from tallyweir.storage.scratch import materialize
 from tallyweir.storage.tables import KeyedTable
 from tallyweir.storage.workspace import Workspace
@@ -45,9 +46,10 @@ def convert_workbooks(
     """Append the records of arriving statements to the transactions table, unless they are ``converted`` already."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        read = read_workbooks(not_converted(spread(batch), converted), profiles)
-        workspace.quarantine(read.problems)
-        workspace.transactions.append(as_transactions(read.lines), label=f"batch-{batch_id}")
+        opened = open_workbooks(not_converted(spread(batch), converted), profiles)
+        lines, headerless = read_sheets(opened.statements, opened.rows, profiles, redelivered=False)
+        workspace.quarantine(unopened(opened.files), headerless)
+        workspace.transactions.append(as_transactions(lines), label=f"batch-{batch_id}")
 
     return StreamJob(workspace, "convert_workbooks", listed_statements(workbooks, profiles), process)
 
@@ -62,11 +64,10 @@ def import_workbooks(
     """Book arriving Excel statements. A repeated batch finds its keys in the ledger and books nothing."""
 
     def process(batch: DataFrame, _: int) -> None:
-        read = read_workbooks(spread(batch), profiles)
-        workspace.quarantine(read.problems)
-        statements = read.files.where("reason is null").withColumnRenamed("path", "source")
-        lines = read.lines.withColumnRenamed("source_file", "source")
-        Importer(workspace, rules=rules).import_lines(statements, lines, accounts)
+        opened = open_workbooks(spread(batch), profiles)
+        workspace.quarantine(unopened(opened.files))
+        importer = Importer(workspace, rules=rules)
+        importer.import_sheets(opened.statements, opened.rows, profiles, accounts, redelivered=False)
 
     return StreamJob(workspace, "import_workbooks", listed_statements(workbooks, profiles), process)
 
@@ -91,11 +92,12 @@ def stage_rows(import_rows: DataFrame, workspace: Workspace) -> StreamJob:
         first_import, last_import = checked.agg(F.min("import_id"), F.max("import_id")).first()
         if first_import is None:
             return
-        staged = workspace.staging.read(first_import, last_import).select(*row_key)
-        unseen = checked.join(staged, row_key, "left_anti").select(*checked.columns)
+        if workspace.staging.live_commits():
+            staged = workspace.staging.read(first_import, last_import).select(*row_key)
+            checked = materialize(checked.join(staged, row_key, "left_anti"))
         # The imports are marked first: after the rows, a stop in between would leave them unmarked for good.
-        workspace.imports.upsert(waiting_imports(unseen))
-        workspace.staging.extend(with_categories(label_rows(unseen, workspace.ledger.around(checked)), rules=None))
+        workspace.imports.upsert(waiting_imports(checked))
+        workspace.staging.extend(with_categories(label_rows(checked, workspace.ledger.around(checked)), rules=None))
 
     return StreamJob(workspace, "stage_rows", import_rows, process)
 
