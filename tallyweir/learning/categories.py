@@ -1,8 +1,8 @@
 """Learning categories from the entries that people labelled.
 
 The model is a decision list (Yarowsky, 1994). Every clue, such as a word or a band of amounts, knows its
-most frequent label and how reliable it is, and an entry takes the label of its most reliable clue. Training
-is one aggregation of exact counts, so the same input always gives the same model, and anyone can read it.
+most frequent label and how reliable it is, and an entry takes the label of its most reliable clue, or with
+none, the commonest label. Training aggregates exact counts, so the same input always gives the same model.
 """
 
 import datetime
@@ -28,14 +28,15 @@ def fit(labelled: DataFrame) -> DataFrame:
     """The model: one row per clue of the labelled entries."""
     own_clues = F.array(*(_clue(kind, F.col(kind)) for kind in ("name_key", "band", "anything")))
     clues = _described(labelled).select(F.inline(F.concat(own_clues, _phrase_clues())), "category_id")
+    # Imagined dissent keeps a clue that was seen once from looking certain. A whole name deserves less of it.
+    doubt = F.when(F.col("kind").isin("name_key", "phrase"), 0.25).otherwise(1)
     best = (
         clues.groupBy("kind", "clue", "category_id")
         .count()
         .groupBy("kind", "clue")
         .agg(
             F.min_by("category_id", F.struct(-F.col("count"), "category_id")).alias("category_id"),
-            # One imagined dissenter keeps a clue that was seen once from looking certain.
-            (F.max("count") / (F.sum("count") + 1)).alias("reliability"),
+            (F.max("count") / (F.sum("count") + doubt)).alias("reliability"),
         )
     )
     return best.sortWithinPartitions("kind")
@@ -53,7 +54,8 @@ def predict(entries: DataFrame, model: DataFrame) -> DataFrame:
         known = verdicts.where(F.col("kind") == kind).select(F.col("clue").alias(kind), "verdict")
         # There are at most 64 sizes of amount for each sign, and just one clue that fits anything.
         known = known if kind == "name_key" else F.broadcast(known)
-        scored = lookup(scored, known, [kind]).withColumn("best", F.greatest("best", "verdict")).drop("verdict")
+        choose = F.coalesce if kind == "anything" else F.greatest
+        scored = lookup(scored, known, [kind]).withColumn("best", choose("best", "verdict")).drop("verdict")
     return scored.selectExpr("id", "best.category_id as predicted_category_id", "best.reliability as confidence")
 
 

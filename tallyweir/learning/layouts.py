@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyweir.functions.dates import ISO_FORMAT, formatted_date
-from tallyweir.functions.money import money_cell_cents
-from tallyweir.functions.text import collapsed, trimmed
+from tallyweir.functions.dates import ISO_FORMAT, formatted_date, statement_date
+from tallyweir.functions.money import as_amount, money_cell_cents
+from tallyweir.functions.text import collapsed, or_empty, trimmed
 from tallyweir.operators.frames import constant, with_computed
 from tallyweir.operators.sheets import RECORD_FIELDS, ROW_KEY, find_headers, mapped_labels
 from tallyweir.operators.skew import lookup, with_previous
@@ -33,6 +33,7 @@ COMMON_DATE_FORMATS = (
 )
 ROLES = ("date", "name", "incoming", "outgoing", "amount", "balance")
 
+_MONEY_ROLES = ("amount", "incoming", "outgoing")
 _MIN_LABELS = 3
 
 
@@ -92,6 +93,29 @@ def infer_layouts(
     )
 
 
+def read_by_layout(layouts: DataFrame, rows: DataFrame, date_formats: Sequence[str] = COMMON_DATE_FORMATS) -> DataFrame:
+    """The transactions of statements, each read by its own row of ``infer_layouts``.
+
+    Every row below the header with a date and an amount counts, so stray rows do no harm.
+    """
+
+    def cell(role: str, of: str = "cells") -> Column:
+        return F.get(of, f"{role}_column")
+
+    def cents(role: str) -> Column:
+        return money_cell_cents(cell(role), cell(role, of="kinds"))
+
+    below = lookup(rows, layouts, ["source_file"], "inner", salt_by=["row_idx"]).where("row_idx > nvl(header_idx, -1)")
+    dated = with_computed(below, date=statement_date(cell("date"), F.col("date_format"), date_formats))
+    read = with_computed(dated.where("date is not null"), **{role: cents(role) for role in _MONEY_ROLES})
+    signed = F.zeroifnull("amount") + F.zeroifnull("incoming") - F.zeroifnull("outgoing")
+    return (
+        read.dropna(how="all", subset=_MONEY_ROLES)
+        .select(*ROW_KEY, "bank", "date", as_amount(signed).alias("amount"), or_empty(cell("name")).alias("name"))
+        .distinct()
+    )
+
+
 def as_profile(layout: Row) -> BankProfile:
     """A profile from one row of ``infer_layouts``, which must have found a header."""
     labels = {role: layout[f"{role}_label"] for role in ROLES if layout[f"{role}_label"]}

@@ -24,15 +24,19 @@ def check_rows(rows: DataFrame) -> DataFrame:
 
     A row that can't be imported gets the first ``reason`` that applies and keeps its text in ``raw``.
     """
-    read = with_computed(rows, _date=iso_date("date"), signed_cents=amount_cents("amount"))
+    return check_read_rows(with_computed(rows, booked_on=iso_date("date"), signed_cents=amount_cents("amount")))
+
+
+def check_read_rows(read: DataFrame) -> DataFrame:
+    """``check_rows`` for rows whose text has been read already, into ``booked_on`` and ``signed_cents``."""
     reason = (
-        F.when(F.col("_date").isNull(), F.when(trimmed("date") == "", "blank_date").otherwise("bad_date"))
+        F.when(F.isnull("booked_on"), F.when(trimmed("date") == "", "blank_date").otherwise("bad_date"))
         .when(F.col("signed_cents").isNull(), "bad_amount")
         .when(F.col("signed_cents") == 0, "zero_amount")
     )
     return read.withColumn("reason", reason).select(
-        *(name for name in rows.columns if name not in IMPORT_COLUMNS),
-        F.col("_date").alias("date"),
+        *(name for name in read.columns if name not in (*IMPORT_COLUMNS, "booked_on", "signed_cents")),
+        F.col("booked_on").alias("date"),
         "signed_cents",
         trimmed("name").alias("name"),
         "reason",

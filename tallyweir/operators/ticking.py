@@ -7,24 +7,41 @@ from ranks, and the candidate pairs themselves are never formed.
 """
 
 import collections
+import dataclasses
 import itertools
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyweir.operators.dedup import KEY, keyed_entries
-from tallyweir.operators.frames import union_all
 from tallyweir.operators.near_matches import MAX_DAYS_APART
-from tallyweir.operators.skew import group_rows, lookup, with_rank
+from tallyweir.operators.skew import group_rows, lookup, with_previous, with_rank
 from tallyweir.storage.scratch import materialize
 
 _SERIES = ["account_id", "cents", "name_key"]
 _IMPORT_DAY = ["import_id", *KEY]
 _STRETCH = ["import_id", *_SERIES, "stretch"]
 _PAIR_COLUMNS = ("import_id", "row_idx", "entry_id", "days_apart")
+# So many rows of one day, from a rank on, pair in order with as many entries of another day.
+_SEGMENT_SCHEMA = (
+    "import_id bigint, account_id string, cents bigint, name_key string, "
+    "row_day int, row_rank bigint, entry_day int, entry_rank bigint, size bigint"
+)
+
+
+@dataclasses.dataclass(slots=True)
+class _Run:
+    """Rows or entries of one day that follow each other in their stretch's order."""
+
+    turn: int
+    day: int
+    rank: int
+    size: int
 
 
 def match_one_to_one(rows: DataFrame, entries: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
@@ -37,20 +54,20 @@ def match_one_to_one(rows: DataFrame, entries: DataFrame, max_days: int = MAX_DA
     rows = materialize(lookup(rows, entries, [*KEY, "rank"]))
     same_day = rows.where("entry_id is not null").withColumn("days_apart", F.lit(0))
     left_over = materialize(_left_over(rows, entries, materialize(_open_days(rows, entries, max_days))))
-    paired = (
-        same_day,
-        _pair_around_hub(left_over.where("hub is not null")),
-        _pair_in_turn(left_over.where("hub is null"), max_days),
-    )
-    return union_all(pairs.select(*_PAIR_COLUMNS) for pairs in paired)
+    pairs = _counted_out(_paired_runs(left_over, max_days), F.col("size"))
+    for side, identity in (("row", "row_idx"), ("entry", "entry_id")):
+        place = {"date": F.date_from_unix_date(f"{side}_day"), "rank": F.col(f"{side}_rank") + F.col("step")}
+        members = left_over.where(F.isnotnull(identity)).select(*_IMPORT_DAY, "rank", identity)
+        pairs = pairs.withColumns(place).join(members, [*_IMPORT_DAY, "rank"])
+    days_off = pairs.withColumn("days_apart", F.abs(F.col("row_day") - F.col("entry_day")))
+    return same_day.select(*_PAIR_COLUMNS).union(days_off.select(*_PAIR_COLUMNS))
 
 
 def _open_days(rows: DataFrame, entries: DataFrame, max_days: int) -> DataFrame:
     """The days on which an import has rows, or the ledger entries, that may pair with another day's.
 
     Such a day has the ranks from ``first_rank`` to ``last_rank`` to offer: those that its own day left over,
-    but no more than the other side has nearby. Days within reach of each other form a ``stretch``. If all
-    of a stretch's rows, or all its entries, lie on one day, that day is its ``hub``.
+    but no more than the other side has nearby. Days within reach of each other form a ``stretch``.
     """
     stated = rows.groupBy(*_IMPORT_DAY).agg(F.count("*").alias("rows"), F.count("entry_id").alias("paired"))
     reach = F.when(F.col("rows") > F.col("paired"), max_days).otherwise(0)
@@ -68,71 +85,77 @@ def _open_days(rows: DataFrame, entries: DataFrame, max_days: int) -> DataFrame:
     paired, is_row = F.least("rows", "entries"), F.col("rows") > F.col("entries")
     free_entries, open_rows = (F.sum(F.col(side) - paired).over(nearby) for side in ("entries", "rows"))
     last_rank = F.least(F.greatest("rows", "entries"), paired + F.when(is_row, free_entries).otherwise(open_rows))
-    stretches = (
+    return (
         days.where("rows != entries")
         .withColumns({"is_row": is_row, "first_rank": paired + 1, "last_rank": last_rank})
         .where("first_rank <= last_rank")
         .withColumn("starts_stretch", F.datediff("date", F.lag("date").over(by_date)) > max_days)
         .withColumn("stretch", F.count_if("starts_stretch").over(by_date))
+        .select(*_STRETCH, "date", "is_row", "first_rank", "last_rank")
     )
-    stretch = Window.partitionBy(*_STRETCH)
-    lone_days = [
-        F.when(F.count_if(side).over(stretch) == 1, F.max(F.when(side, F.col("date"))).over(stretch))
-        for side in (F.col("is_row"), ~F.col("is_row"))
-    ]
-    return stretches.select(*_STRETCH, "date", "is_row", "first_rank", "last_rank", F.coalesce(*lone_days).alias("hub"))
 
 
 def _left_over(rows: DataFrame, entries: DataFrame, days: DataFrame) -> DataFrame:
     """The rows and the entries that the open days offer."""
-    columns = [*_STRETCH, "hub", "date", "is_row", "row_idx", "entry_id"]
+    columns = [*_STRETCH, "date", "is_row", "rank", "last_rank", "row_idx", "entry_id"]
     open_rows = lookup(rows.where("entry_id is null"), days.where("is_row"), _IMPORT_DAY, "inner")
-    step = group_rows(rows.sparkSession)
-    wanted_ranks = (
-        days.where("not is_row")
-        .withColumn("start", F.explode(F.sequence("first_rank", "last_rank", F.lit(step))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *_IMPORT_DAY, "start")
-        .withColumn("rank", F.explode(F.sequence("start", F.least("last_rank", F.col("start") + step - 1))))
-    )
-    open_entries = lookup(wanted_ranks, entries, [*KEY, "rank"], "inner").withColumn("row_idx", F.lit(None))
+    wanted = _counted_out(days.where("not is_row"), F.expr("last_rank - first_rank + 1"))
+    wanted = wanted.withColumns({"rank": F.expr("first_rank + step"), "row_idx": F.lit(None)})
+    open_entries = lookup(wanted, entries, [*KEY, "rank"], "inner")
     return open_rows.where("rank <= last_rank").select(*columns).union(open_entries.select(*columns))
 
 
-def _pair_around_hub(left_over: DataFrame) -> DataFrame:
-    """Around a hub nobody competes across days: both sides queue up by distance, and equal ranks pair."""
-    measured = left_over.withColumn("days_apart", F.abs(F.datediff("date", "hub")))
-    queued = with_rank(measured, "rank", [*_STRETCH, "is_row"], ["days_apart", "row_idx", "entry_id"])
-    met = queued.groupBy(*_STRETCH, "rank").agg(*(F.max(name).alias(name) for name in _PAIR_COLUMNS[1:]))
-    return met.where("row_idx is not null and entry_id is not null")
+def _counted_out(ranges: DataFrame, size: Column) -> DataFrame:
+    """Each row ``size`` times, with a ``step`` from 0. A long range is dealt out in pieces first."""
+    spark = ranges.sparkSession
+    piece = group_rows(spark)
+    pieces = ranges.withColumn("step", F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece))))
+    dealt = pieces.repartition(spark.sparkContext.defaultParallelism, *pieces.columns)
+    return dealt.withColumn("step", F.explode(F.sequence("step", F.least(size, F.col("step") + piece) - 1)))
+
 
+def _paired_runs(left_over: DataFrame, max_days: int) -> DataFrame:
+    """Pair the rows and entries of each stretch, in segments.
 
-def _pair_in_turn(left_over: DataFrame, max_days: int) -> DataFrame:
-    """Where several days compete, each choice depends on those before it, so a task walks through the stretch."""
-    schema = pa.schema(zip(_PAIR_COLUMNS, (pa.int64(), pa.int64(), pa.string(), pa.int32())))
+    Where days compete, each choice depends on those before it, so a task has to walk through the stretch.
+    It sees only the first member of each run, so any number of copies of one key cost it as much as one.
+    """
+    order = ["row_idx", "entry_id"]
+    schema = StructType.fromDDL(_SEGMENT_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
         stretches = itertools.groupby(members, itemgetter(*_STRETCH))
-        pairs = (pair for _, stretch in stretches for pair in _walk_stretch(stretch, max_days))
-        while chunk := list(itertools.islice(pairs, 10_000)):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-    ordered = left_over.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "row_idx", "entry_id")
-    members = ordered.select(*_STRETCH, F.unix_date("date").alias("day"), "row_idx", "entry_id")
-    return members.mapInArrow(walk, "import_id bigint, row_idx bigint, entry_id string, days_apart int")
-
-
-def _walk_stretch(members: Iterable[dict], max_days: int) -> Iterator[tuple]:
-    waiting, free = [], collections.defaultdict(collections.deque)
-    for member in members:
-        if member["entry_id"] is None:
-            waiting.append((member["import_id"], member["row_idx"], member["day"]))
-        else:
-            free[member["day"]].append(member["entry_id"])
-    for distance in range(1, max_days + 1):
-        rows, waiting = waiting, []
-        for import_id, row_idx, day in rows:
-            if queues := [queue for queue in (free[day - distance], free[day + distance]) if queue]:
-                yield import_id, row_idx, min(queues, key=itemgetter(0)).popleft(), distance
-            else:
-                waiting.append((import_id, row_idx, day))
+        segments = ((*key[:-1], *segment) for key, starts in stretches for segment in _walk_stretch(starts, max_days))
+        while chunk := list(itertools.islice(segments, 10_000)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    followed = with_previous(left_over, "previous", ["date"], [*_STRETCH, "is_row"], order)
+    starts = followed.where("previous.date is distinct from date").withColumn("day", F.unix_date("date"))
+    ordered = starts.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *order)
+    return ordered.select(*_STRETCH, "is_row", "day", "rank", "last_rank").mapInArrow(walk, schema)
+
+
+def _walk_stretch(starts: Iterable[dict], max_days: int) -> Iterator[tuple]:
+    rows, by_day = [], collections.defaultdict(collections.deque)
+    for turn, start in enumerate(starts):
+        run = _Run(turn, start["day"], start["rank"], size=start["last_rank"] - start["rank"] + 1)
+        same_day = by_day[start["is_row"], run.day]
+        if same_day:
+            same_day[-1].size -= run.size
+        same_day.append(run)
+        if start["is_row"]:
+            rows.append(run)
+    for distance, row in itertools.product(range(1, max_days + 1), rows):
+        queues = [by_day[False, row.day - distance], by_day[False, row.day + distance]]
+        while row.size and any(queues):
+            queue = min(filter(None, queues), key=lambda waiting: waiting[0].turn)
+            entry = queue[0]
+            size = min(row.size, entry.size)
+            yield row.day, row.rank, entry.day, entry.rank, size
+            for run in (row, entry):
+                run.rank += size
+                run.size -= size
+            if not entry.size:
+                queue.popleft()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.csv_text import STANDARD_COLUMNS, STANDARD_HEADER, csv_line
 from tallyweir.functions.paths import archive_output_path, inbox_output_path, is_statement_name, output_name
+from tallyweir.functions.text import name_key
+from tallyweir.operators.dedup import check_read_rows, check_rows
 from tallyweir.operators.inbox import not_converted
 from tallyweir.operators.sheets import as_transactions, find_headers, standard_lines
 from tallyweir.profiles import DEFAULT_PROFILE, RECORDS, BankProfile, has_profile, with_layout
@@ -127,6 +129,41 @@ def convert_folder(
     return convert_workbooks(find_statements(spark, source, profile), [profile], results, workspace)
 
 
+def compare_with_converted(statements: DataFrame, profiles: Sequence[BankProfile], converted: DataFrame) -> DataFrame:
+    """Compare each statement that conversion would skip with the CSV file that stands in for it.
+
+    Skipping goes by name, so a file from an earlier, shorter download hides the newer statement. Of the
+    importable transactions, ``missing`` counts those that only the workbook has and ``surplus`` the reverse.
+    """
+    earlier = converted.select(F.col("path").alias("output_path"), "content")
+    opened = open_workbooks(statements.join(earlier, "output_path", "left_semi"), profiles)
+    headers = find_headers(opened.statements, opened.rows, profiles)
+    in_workbook = check_read_rows(standard_lines(headers, opened.rows, profiles, redelivered=False))
+    in_file = check_rows(read_lines(opened.statements.select("source_file", "output_path").join(earlier, "output_path")))
+
+    def counted(rows: DataFrame, weight: int) -> DataFrame:
+        transaction = ("source_file", "date", "signed_cents", name_key("name").alias("name"))
+        return rows.where("reason is null").select(*transaction, F.lit(weight).alias("excess"))
+
+    excess = F.col("excess")
+    differences = (
+        counted(in_workbook, 1)
+        .union(counted(in_file, -1))
+        .groupBy(F.col("source_file").alias("path"), "date", "signed_cents", "name")
+        .agg(F.sum(excess).alias("excess"))
+        .groupBy("path")
+        .agg(F.sum(F.greatest(excess, F.lit(0))).alias("missing"), F.sum(F.greatest(-excess, F.lit(0))).alias("surplus"))
+    )
+    status = (
+        F.when(F.isnotnull("reason"), "unopened")
+        .when(F.col("surplus") > 0, "edited")
+        .when(F.col("missing") > 0, "incomplete")
+        .otherwise("current")
+    )
+    compared = opened.files.join(differences, "path", "left").fillna(0, ["missing", "surplus"])
+    return compared.select("path", "output_path", status.alias("status"), "missing", "surplus")
+
+
 def convert_archive(
     statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], workspace: Workspace
 ) -> DataFrame:

@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.csv_text import IMPORT_COLUMNS
 from tallyweir.operators.accounts import resolve_accounts
-from tallyweir.operators.dedup import DUPLICATE, NEW, REJECTED, check_rows, label_rows
+from tallyweir.operators.dedup import DUPLICATE, NEW, REJECTED, check_read_rows, check_rows, label_rows
 from tallyweir.operators.inbox import not_converted
 from tallyweir.operators.rules import Rulebook
 from tallyweir.operators.skew import lookup
@@ -28,6 +27,7 @@ from tallyweir.storage.workspace import Workspace, problems
 PENDING, COMPLETE = "pending", "complete"
 MISSING_COLUMNS, UNKNOWN_ACCOUNT = "missing_columns", "unknown_account"
 
+_CHECKED_COLUMNS = ("source", "row_idx", "account_id", "date", "signed_cents", "name", "reason", "raw")
 _TALLIES = ("lines", "rejected", "duplicates", "new", "net_cents", "categorized")
 
 
@@ -78,7 +78,8 @@ class Importer:
         documents = documents.select(F.col("path").alias("source"), "account_name", "content")
         statements = _admit(with_missing_columns(documents).drop("content"), accounts)
         admitted = documents.join(statements.where("refusal is null").select("source", "account_id"), "source")
-        return self._import_statements(statements, read_lines(admitted).withColumnRenamed("line_no", "row_idx"))
+        checked = check_rows(read_lines(admitted).withColumnRenamed("line_no", "row_idx"))
+        return self._import_statements(statements, checked)
 
     def import_sheets(
         self,
@@ -94,7 +95,8 @@ class Importer:
         described = {"source": F.col("source_file"), "missing_columns": F.array().cast("array<string>")}
         statements = _admit(known.withColumns(described), accounts)
         lines, headerless = read_sheets(statements.where("refusal is null"), rows, profiles, redelivered=redelivered)
-        return self._import_statements(statements, lines.withColumnRenamed("source_file", "source"), headerless)
+        checked = check_read_rows(lines.withColumnRenamed("source_file", "source"))
+        return self._import_statements(statements, checked, headerless)
 
     def import_workbooks(
         self,
@@ -144,10 +146,9 @@ class Importer:
         results = Results(folders.qualified(spark, results_folder), flat=True)
         return self.import_workbooks(statements, [profile], accounts, results)
 
-    def _import_statements(self, statements: DataFrame, lines: DataFrame, *flagged: DataFrame) -> ImportRun:
-        """Import the admitted statements' lines, each statement as an import of its own, and report on all."""
-        rows = lines.select(_import_id().alias("import_id"), "source", "row_idx", "account_id", *IMPORT_COLUMNS)
-        run = self._run(check_rows(rows), in_order=True)
+    def _import_statements(self, statements: DataFrame, checked: DataFrame, *flagged: DataFrame) -> ImportRun:
+        """Import the admitted statements' rows, each statement as an import of its own, and report on all."""
+        run = self._run(checked.select(_import_id().alias("import_id"), *_CHECKED_COLUMNS), in_order=True)
         status = F.coalesce("refusal", F.when(F.col("new") > 0, self.mode.value), F.lit("nothing_new"))
         outcomes = statements.join(_tally(run.rows), "source", "left").select(
             "source",

@@ -91,6 +91,13 @@ def resume_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def stale_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the CSV file of each statement that conversion skips still holds the statement's transactions."""
+    tables = Tables(spark, sf_dir)
+    statements = inbox.listed_statements(tables.spread("workbooks"), tables.profiles)
+    return conversion.compare_with_converted(statements, tables.profiles, tables["csv_files"])
+
+
 def convert_statement_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the main bank's archived sheets to one CSV file each, and return the lines."""
     tables = Tables(spark, sf_dir)

@@ -11,7 +11,7 @@ from tallyweir.operators.inbox import listed_statements
 from tallyweir.operators.rules import Rulebook
 from tallyweir.plans import exports
 from tallyweir.plans.conversion import Results
-from tallyweir.plans.importing import Importer, Mode
+from tallyweir.plans.importing import Importer, ImportRun, Mode
 from tallyweir.profiles import RECORDS, with_layout
 from tallyweir.queries.conversion import main_bank
 from tallyweir.sources.tables import Tables
@@ -23,12 +23,20 @@ _ENTRY_COLUMNS = ("id", "account_id", "date", "name", "signed_amount_cents")
 
 def import_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the main bank's inbox, book what the ledger lacks, and categorize it by the built-in rules."""
-    tables = Tables(spark, sf_dir)
-    workspace, profiles = tables.workspace("import_statements"), main_bank(tables)
-    statements, results = listed_statements(tables.spread("workbooks"), profiles), Results(workspace.root)
-    importer = Importer(workspace, rules=Rulebook().with_ids(tables["categories"]))
-    run = importer.import_workbooks(statements, profiles, tables["accounts"], results, tables["csv_files"])
-    return run.booked.selectExpr("source as path", "row_idx as line_no", *_ENTRY_COLUMNS, "category_id")
+    booked = _import_inbox(Tables(spark, sf_dir), "import_statements", Mode.PUBLISH).booked
+    return booked.selectExpr("source as path", "row_idx as line_no", *_ENTRY_COLUMNS, "category_id")
+
+
+def dry_run_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Preview the first lines that each statement of the main bank's inbox would book and skip, changing nothing."""
+    rows = _import_inbox(Tables(spark, sf_dir), "dry_run_preview", Mode.DRY_RUN).rows
+    return dedup.preview(rows).drop("import_id").withColumnsRenamed({"source": "path", "row_idx": "line_no"})
+
+
+def dedup_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the main bank's inbox for review, and count each statement's new, duplicate and categorized lines."""
+    statements = _import_inbox(Tables(spark, sf_dir), "dedup_summary", Mode.STAGE).statements
+    return statements.withColumnRenamed("source", "path")
 
 
 def import_sheet_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,3 +107,10 @@ def import_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def labelled_rows(tables: Tables) -> DataFrame:
     """The handed-in rows, each import compared with the ledger alone."""
     return dedup.label_rows(materialize(dedup.check_handed_in(tables["import_rows"])), tables["ledger_entries"])
+
+
+def _import_inbox(tables: Tables, job: str, mode: Mode) -> ImportRun:
+    workspace, profiles = tables.workspace(job), main_bank(tables)
+    statements, results = listed_statements(tables.spread("workbooks"), profiles), Results(workspace.root)
+    importer = Importer(workspace, mode, Rulebook().with_ids(tables["categories"]))
+    return importer.import_workbooks(statements, profiles, tables["accounts"], results, tables["csv_files"])

@@ -58,10 +58,18 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name inside ``parent``. That folder alone is removed when Spark stops."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, located = _located(spark, folder)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return folder
+class TemporaryFolder:
+    """A newly made folder with a random name, which is removed on leaving a ``with`` block or when the JVM ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/tallyweir-scratch-{uuid.uuid4().hex}"
+        self._system, self._made = _located(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

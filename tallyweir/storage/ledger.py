@@ -75,6 +75,10 @@ class Ledger:
         """
         return self.table.replace(_clustered(_with_month(entries)))
 
+    def compact(self) -> None:
+        """Rewrite the ledger in few, well-sized files, as is worth doing after many small imports."""
+        self.table.replace(_clustered(_with_month(self.read()).hint("rebalance", "month")))
+
     def edition(self) -> int:
         """A number that changes whenever existing entries may have been edited, but not on an append."""
         return int(self.table.live_commits()[0].number) if self.table.has_snapshot() else 0

@@ -1,14 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they survive the loss of any executor."""
 
+import contextlib
+import contextvars
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.storage import folders
+from tallyweir.storage.folders import TemporaryFolder
 
-_scratch_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scoped_folder: contextvars.ContextVar[TemporaryFolder | None] = contextvars.ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,13 +27,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch data of a block when it ends, and with it the DataFrames that still read that data.
+
+    Outside such a block, scratch data lasts as long as the application.
+    """
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's scratch folder, which goes away when the application ends."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _scratch_folders:
-        _scratch_folders[owner] = folders.make_temporary(spark, shared, "tallyweir-scratch")
-    return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
+    """An unused path for scratch data."""
+    return f"{(_scoped_folder.get() or _application_folder(spark)).path}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,3 +55,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, shared)
+    return _application_folders[owner]

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir.storage.scratch import scratch_scope
 from tallyweir.storage.workspace import Workspace
 
 
@@ -28,10 +29,14 @@ class StreamJob:
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.workspace.path(f"checkpoints/{self.name}"))
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_batch)
         )
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:
         """Process all the input that has arrived, then stop."""
         self.start().awaitTermination()
+
+    def _process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.workspace.spark):
+            self.process(batch, batch_id)

@@ -100,13 +100,14 @@ def csv_lines(content: str) -> tuple[bool, list[dict]]:
     return {"date", "amount", "name"} <= set(labels), filled
 
 
-def csv_records(content: str) -> list[Record] | None:
+def csv_records(content: str, refuse: bool = True) -> list[Record] | None:
+    """A document's lines, or ``None`` if it is refused for lack of a column."""
     complete, lines = csv_lines(content)
     records = [
         Record(number, iso_date(line["date"]), line["date"], amount_cents(line["amount"]), line["name"])
         for number, line in enumerate(lines, start=1)
     ]
-    return records if complete else None
+    return records if complete or not refuse else None
 
 
 def edit_distance(one: str, other: str) -> int:

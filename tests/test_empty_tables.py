@@ -1,0 +1,17 @@
+"""No query fails or invents rows when there is no data."""
+
+import pytest
+
+from tallyweir.queries.catalog import all_queries
+from tests import awkward
+from tests.support import write_tables
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), bank_profiles=awkward.profiles()[1:])
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_no_rows_in_no_rows_out(spark, empty_dir, name):
+    assert all_queries()[name](spark, empty_dir).collect() == []

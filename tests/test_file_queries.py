@@ -115,24 +115,60 @@ def test_stream_convert_workbooks(spark, books, statements):
     assert bag(streams.stream_convert_workbooks(spark, books.folder)) == bag(expected)
 
 
-def test_import_statements(spark, books, statements):
-    expected = []
+def test_stale_conversions(spark, books, statements):
+    def transactions(records: list[plain.Record]) -> collections.Counter:
+        return bag((each.date, each.cents, plain.name_key(each.name)) for each in records if each.date and each.cents)
+
+    expected = {}
+    for file in statements:
+        if file["output_path"] in books.converted and file["records"] is not None:
+            stated = transactions(file["records"])
+            kept = transactions(plain.csv_records(books.converted[file["output_path"]], refuse=False))
+            expected[file["path"]] = ((stated - kept).total(), (kept - stated).total())
+    compared = conversion.stale_conversions(spark, books.folder).collect()
+    assert len(compared) == sum(file["output_path"] in books.converted for file in books.listed(layout=None))
+    assert {row.path: (row.missing, row.surplus) for row in compared if row.path in expected} == expected
+    assert all((row.status in ("current", "unopened")) == (row.missing + row.surplus == 0) for row in compared)
+
+
+@pytest.fixture
+def imported(books, statements) -> list[tuple]:
+    """The main bank's usable statements: each one's path, account, records by line number, and the new ones."""
+    outcomes = []
     for file in statements:
         earlier, account_id = books.converted.get(file["output_path"]), books.account_of(file)
         records = file["records"] if earlier is None else plain.csv_records(earlier)
         if file["profile"]["bank"] == "kavira" and account_id and records:
             numbered = [record._replace(position=line_no) for line_no, record in enumerate(records, start=1)]
-            expected += [
-                (file["path"], new.position, account_id, new.date, new.name.strip(), new.cents)
-                + (books.category_id(new.name, BUILTIN_RULES),)
-                for _, new in books.book(account_id, numbered)
-            ]
+            outcomes.append((file["path"], account_id, numbered, [new for _, new in books.book(account_id, numbered)]))
+    return outcomes
+
+
+def test_import_statements(spark, books, imported):
+    expected = [
+        (path, new.position, account, new.date, new.name.strip(), new.cents, books.category_id(new.name, BUILTIN_RULES))
+        for path, account, _, new_records in imported
+        for new in new_records
+    ]
     booked = imports.import_statements(spark, books.folder)
     assert expected
     assert bag(booked.drop("id")) == bag(expected)
     assert len({entry.id for entry in booked.collect()} - books.entry_keys.keys()) == len(expected)
 
 
+def test_previewing_and_staging_the_inbox(spark, books, imported):
+    previewed, counted = [], []
+    for path, _, records, new in imported:
+        duplicates = [record for record in records if record.date and record.cents and record not in new]
+        counted.append((path, len(records), len(duplicates), len(new)))
+        for status, found, shown in (("new", new, 10), ("duplicate", duplicates, 5)):
+            previewed += [(path, record.position, status, len(found[shown:])) for record in found[:shown]]
+    preview = imports.dry_run_preview(spark, books.folder)
+    assert bag(preview.select("path", "line_no", "status", "not_shown")) == bag(previewed)
+    summary = imports.dedup_summary(spark, books.folder).where("lines > 0")
+    assert bag(summary.select("path", "lines", "duplicates", "new")) == bag(counted)
+
+
 def test_stream_import_statements(spark, books, statements):
     rules = [tuple(rule.values()) for rule in books["category_rules"]]
     booked = collections.Counter(
