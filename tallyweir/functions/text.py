@@ -62,12 +62,6 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.concat(*cuts))
 
 
-def single_deletions(text: Column) -> Column:
-    """The text itself, and each different result of deleting one of its characters."""
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.array_distinct(F.transform(places, lambda place: F.overlay(text, F.lit(""), place, F.lit(1))))
-
-
 def split_tags(field: Column | str) -> Column:
     """The trimmed, nonempty tags of a ``|``-separated field, in order and with repeats."""
     return F.array_remove(F.transform(F.split(or_empty(field), r"\|"), trimmed), "")

@@ -52,9 +52,8 @@ def candidate_pairs(rows: DataFrame, entries: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     difference = F.abs(F.col("cents") - F.col("other_cents"))
-    amount_agreement = (
-        F.when(difference == 0, "same").when(difference <= F.col("cents") * _CLOSE_AMOUNT, "close").otherwise("different")
-    )
+    is_close = difference <= F.col("cents") * _CLOSE_AMOUNT
+    amount_agreement = F.when(difference == 0, "same").when(is_close, "close").otherwise("different")
     evidence = (name_agreement.alias("name_agreement"), amount_agreement.alias("amount_agreement"), "hand_typed")
     return materialize(union_all(pairs.select(*KEY, "entry_id", *evidence, "days_apart") for pairs in found))
 

@@ -139,20 +139,20 @@ def compare_with_converted(statements: DataFrame, profiles: Sequence[BankProfile
     opened = open_workbooks(statements.join(earlier, "output_path", "left_semi"), profiles)
     headers = find_headers(opened.statements, opened.rows, profiles)
     in_workbook = check_read_rows(standard_lines(headers, opened.rows, profiles, redelivered=False))
-    in_file = check_rows(read_lines(opened.statements.select("source_file", "output_path").join(earlier, "output_path")))
+    documents = opened.statements.select("source_file", "output_path").join(earlier, "output_path")
+    in_file = check_rows(read_lines(documents))
 
     def counted(rows: DataFrame, weight: int) -> DataFrame:
         transaction = ("source_file", "date", "signed_cents", name_key("name").alias("name"))
         return rows.where("reason is null").select(*transaction, F.lit(weight).alias("excess"))
 
-    excess = F.col("excess")
     differences = (
         counted(in_workbook, 1)
         .union(counted(in_file, -1))
         .groupBy(F.col("source_file").alias("path"), "date", "signed_cents", "name")
-        .agg(F.sum(excess).alias("excess"))
+        .agg(F.sum("excess").alias("excess"))
         .groupBy("path")
-        .agg(F.sum(F.greatest(excess, F.lit(0))).alias("missing"), F.sum(F.greatest(-excess, F.lit(0))).alias("surplus"))
+        .agg(F.expr("sum(greatest(excess, 0)) as missing"), F.expr("sum(greatest(-excess, 0)) as surplus"))
     )
     status = (
         F.when(F.isnotnull("reason"), "unopened")

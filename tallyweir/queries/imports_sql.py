@@ -46,7 +46,8 @@ with {RECORDS}, {RESOLVED}, {ENTRIES}, {CATEGORY_IDS}, stated as (
     where account_id is not null and date is not null and signed_cents != 0
 ), booked as (
     select *, (
-        select arg_min(category, priority) from category_rules where name_key != '' and regexp_matches(name_key, pattern)
+        select arg_min(category, priority) from category_rules
+        where name_key != '' and regexp_matches(name_key, pattern)
     ) as rule_category
     from stated anti join entries using ({KEY})
     qualify source_file = min(source_file) over (partition by {KEY})

@@ -141,9 +141,10 @@ RECORDS = f"""{HEADERS}, picked as (
     from sheets join headers using (source_file) join bank_profiles using (bank)
     where row_idx > header_idx
 ), table_rows as (
-    select *, coalesce(name_cell, '') as name, coalesce(case date_format {_OWN_DATE} end, {iso_date("date_cell")}) as date,
-        {_money_cell("incoming")} as incoming, {_money_cell("outgoing")} as outgoing, {_money_cell("balance")} as balance,
-        coalesce(incoming, 0) - coalesce(outgoing, 0) as signed_cents
+    select *, coalesce(name_cell, '') as name,
+        coalesce(case date_format {_OWN_DATE} end, {iso_date("date_cell")}) as date,
+        {_money_cell("incoming")} as incoming, {_money_cell("outgoing")} as outgoing,
+        {_money_cell("balance")} as balance, coalesce(incoming, 0) - coalesce(outgoing, 0) as signed_cents
     from picked
 ), records as (select * from table_rows where depth = 0 and date_cell != '')"""
 
@@ -165,7 +166,9 @@ MAPPED_LINES = f"""mapped_headers as (
     where row_idx > 0 and len([cell for cell in cells if cell != '']) > 0
 )"""
 
-PAGE_ITEMS = """bodies as (select *, case when json_valid(body) then body::json end as doc from api_pages), page_lists as (
+PAGE_ITEMS = """bodies as (
+    select *, case when json_valid(body) then body::json end as doc from api_pages
+), page_lists as (
     select *, coalesce(
         case when json_type(doc) = 'ARRAY' then doc end,
         case when json_array_length(doc -> endpoint) > 0 then doc -> endpoint end,

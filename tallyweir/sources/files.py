@@ -39,7 +39,7 @@ def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """Make sure that the files have their ``content``, reading it from their ``location`` if need be."""
+    """The files with their ``content``, which is read from their ``location`` if need be."""
     if "content" in files.columns:
         return files
     return _read(files, "location", locate).drop("location")

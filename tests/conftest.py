@@ -14,8 +14,13 @@ from tests.support import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # The inputs are tiny, so compiling code for each stage would take longer than running it.
-    quick = {"spark.sql.shuffle.partitions": "4", "spark.sql.codegen.wholeStage": "false", "spark.driver.memory": "4g"}
+    quick = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # The inputs are tiny, so compiling a stage takes longer than running it.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
     session = build_session("local[4]", quick)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -55,7 +55,8 @@ def iso_date(text: str | None) -> datetime.date | None:
 
 def amount_cents(text: str | None) -> int | None:
     text = (text or "").strip().replace(",", "")
-    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text) or Decimal(text).copy_abs() >= 10**15:
+    is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+    if not is_number or Decimal(text).copy_abs() >= 10**15:
         return None
     return int(Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_EVEN) * 100)
 

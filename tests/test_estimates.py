@@ -56,7 +56,8 @@ def test_the_duplicate_screen_misses_nothing_and_admits_little(spark, tables_dir
     keys = books.row_keys()
     screened = reconciliation.approx_duplicate_screen(spark, tables_dir).collect()
     assert sorted(row[:2] for row in screened) == sorted(keys)
-    admitted, cleared = ({keys[row[:2]] for row in screened if row.maybe_duplicate is answer} for answer in (True, False))
+    admitted = {keys[row[:2]] for row in screened if row.maybe_duplicate is True}
+    cleared = {keys[row[:2]] for row in screened if row.maybe_duplicate is False}
     assert admitted | cleared == set(keys.values())
     assert not cleared & (books.known | admitted)
     assert len(admitted - books.known) <= 0.02 * len(set(keys.values()) - books.known) + 5

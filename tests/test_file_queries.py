@@ -34,10 +34,10 @@ def books(tables_dir) -> plain.Books:
 def statements(spark, books) -> list[dict]:
     """The listed record-layout statements with their ``records``, which are ``None`` if the file doesn't open."""
     sheets = opened_sheets(spark, books.folder)
-    return [
-        {**file, "records": plain.sheet_records(sheets[file["path"]], file["profile"]) if file["path"] in sheets else None}
-        for file in books.listed()
-    ]
+    listed = books.listed()
+    for file in listed:
+        file["records"] = plain.sheet_records(sheets[file["path"]], file["profile"]) if file["path"] in sheets else None
+    return listed
 
 
 def test_built_workbooks_give_back_their_cells(spark, awkward_dir):

@@ -85,7 +85,8 @@ def test_an_absent_folder_is_no_error(spark, tmp_path):
 def test_convert_one_file_with_a_profile_from_the_command_line(spark, tmp_path, monkeypatch):
     sheet = text_workbook([["When", "Other", "name"], ["1 May", "dropped", "Rent"]])
     (tmp_path / "one.xlsm").write_bytes(encrypted(spark, sheet, PASSWORD))
-    (tmp_path / "bank.json").write_text(json.dumps({"bank": "b", "layout": MAPPED, "column_mapping": {"When": "date*"}}))
+    profile = {"bank": "b", "layout": MAPPED, "column_mapping": {"When": "date*"}}
+    (tmp_path / "bank.json").write_text(json.dumps(profile))
     monkeypatch.setenv(cli.PASSWORD_VARIABLE, PASSWORD)
     options = [f"--results={tmp_path}/results", f"--profile={tmp_path}/bank.json"]
     assert cli.main(["convert", f"{tmp_path}/one.xlsm", *options]) == 0

@@ -127,7 +127,7 @@ def test_output_names(spark):
 @few_tables
 @given(documents=many(st.text('a,"\r\n\\ ', max_size=14)))
 def test_any_text_is_split_like_the_csv_module_does(spark, documents):
-    expected = [[fields for fields in csv.reader(io.StringIO(document, newline="")) if fields] for document in documents]
+    expected = [list(filter(None, csv.reader(io.StringIO(document, newline="")))) for document in documents]
     assert evaluate(spark, F.transform(csv_records("value"), csv_fields), documents) == expected
 
 
@@ -137,10 +137,9 @@ def test_a_huge_quoted_field_survives_the_round_trip(spark):
     assert evaluate(spark, F.transform(csv_records(line), csv_fields), [value]) == [[[value, ""]]]
 
 
-def test_trigrams_and_deletions_count_code_points(spark):
+def test_trigrams_count_code_points(spark):
     gift = "\N{WRAPPED PRESENT}"
     assert_maps(spark, F.sort_array(text.trigrams("value")), {f"a{gift}b c": [f"a{gift}b", "b c", f"{gift}b "]})
-    assert_maps(spark, F.sort_array(text.single_deletions(F.col("value"))), {f"a{gift}": ["a", f"a{gift}", gift]})
 
 
 def test_built_in_rules(spark):

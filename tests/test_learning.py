@@ -37,7 +37,8 @@ def test_a_stored_category_model_scores_odd_entries(spark, workspace):
     labelled = [("Kopi Senja", -10, "food"), ("Kopi Pagi", -10, "food"), ("Kopi 1", -10, "food"), ("Gaji", 900, "pay")]
     schema = "name string, signed_amount_cents bigint, category_id string, amount_cents bigint"
     model = workspace.table("model", categories.MODEL_SCHEMA)
-    unseen = frame(spark, [(" kopi\tBARU", 900), ("unheard of", 901), (None, None)], schema).withColumn("id", F.col("name"))
+    unseen = frame(spark, [(" kopi\tBARU", 900), ("unheard of", 901), (None, None)], schema)
+    unseen = unseen.withColumn("id", F.col("name"))
     assert {row[1:] for row in categories.predict(unseen, model.read()).collect()} == {(None, None)}
     model.replace(categories.fit(frame(spark, labelled, schema)))
     predicted = categories.predict(unseen, model.read()).drop("confidence")
@@ -78,7 +79,8 @@ def test_planted_payees_are_recovered(spark, tmp_path):
     folder = write_tables(tmp_path, ledger_entries=[*entries, *twins, ("n1", "a0", None, "123"), ("n2", "a0")])
     found = {row.name: row for row in models.learn_payee_identities(spark, folder).collect()}
     assert statistics.mean(found[name].payee_name == payee for name, payee in truth.items()) > 0.97
-    assert len({(found[name].payee_id, payee) for name, payee in truth.items()}) == len({found[n].payee_id for n in truth})
+    meanings = {(found[name].payee_id, payee) for name, payee in truth.items()}
+    assert len(meanings) == len(dict(meanings))
     assert found["Bengkl Sekal"].payee_name == "Bengkel Sekali"
     assert found["123"].payee_id is None
 
@@ -100,7 +102,8 @@ def test_planted_duplicates_are_told_from_coincidences(spark, tmp_path):
         if row_idx % 3 == 1:
             entries.append((f"same{row_idx}", "a0", date + datetime.timedelta(pick.randint(-2, 2)), name[1:], cents))
         planted[row_idx] = f"same{row_idx}" if row_idx % 3 < 2 else None
-    matched = models.learn_duplicate_matcher(spark, write_tables(tmp_path, import_rows=rows * 2, ledger_entries=entries))
+    folder = write_tables(tmp_path, import_rows=rows * 2, ledger_entries=entries)
+    matched = models.learn_duplicate_matcher(spark, folder)
     likely = {row.row_idx: row.entry_id for row in matched.collect() if row.match_probability > 0.8}
     assert statistics.mean(likely.get(row_idx) == entry_id for row_idx, entry_id in planted.items()) > 0.98
     assert matched.count() <= len(rows)
@@ -130,7 +133,8 @@ def test_an_inferred_profile_converts_an_unknown_bank(spark, tmp_path):
     balance = 0
     for date, units in movements:
         balance += units
-        grid += [[f"{balance}.00", f"{-units}.00" * (units < 0), "Some shop", f"{units}.00" * (units > 0), date], [], []]
+        paid_out, paid_in = (f"{-units}.00", "") if units < 0 else ("", f"{units}.00")
+        grid += [[f"{balance}.00", paid_out, "Some shop", paid_in, date], [], []]
     rows = [("new", row_idx, cells, ["s"] * len(cells)) for row_idx, cells in enumerate(grid)]
     folder = write_tables(tmp_path, statement_files=[("new", "bank"), ("empty", "bank")], sheet_rows=rows * 2)
     found = {row.source_file: row for row in models.learn_bank_profile(spark, folder).collect()}

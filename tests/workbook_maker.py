@@ -14,7 +14,8 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="dd\\ mmm\\ yyyy"/>'
     '<numFmt numFmtId="165" formatCode="[Red]&quot;IDR&quot;\\ #,##0.00"/></numFmts>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="20"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/>'
+    '<xf numFmtId="165"/><xf numFmtId="20"/></cellXfs>'
 )
 END_OF_CHAIN, UNUSED, TABLE_SECTOR = 0xFFFFFFFE, 0xFFFFFFFF, 0xFFFFFFFD
 
