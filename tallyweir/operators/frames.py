@@ -37,6 +37,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to grow a lot. Going by their present size, Spark would use too few tasks."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames with the same columns."""
     return functools.reduce(lambda left, right: left.unionByName(right), frames)

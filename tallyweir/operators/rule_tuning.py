@@ -33,10 +33,13 @@ def outcomes_by_import(entries: DataFrame, rules: Rulebook) -> DataFrame:
 def rule_coverage(entries: DataFrame, rules: Rulebook) -> DataFrame:
     """How often each rule matches, wins, is shadowed by an earlier one, and agrees with people's choice."""
     keyed = with_computed(entries, name_key=name_key("name"))
-    hits = keyed.select("category_id", F.posexplode(rules.all_matches(F.col("name_key"))).alias("place", "priority"))
-    counts = hits.groupBy("priority", F.expr("place = 0").alias("wins"), "category_id").count()
-    listed = [{**rule._asdict(), "id": rules.category_ids.get(rule.category)} for rule in rules.rules]
-    every_rule = small_table(entries.sparkSession, listed, "priority bigint, category string, id string")
+    hits = keyed.select("category_id", F.posexplode(rules.all_matches(F.col("name_key"))).alias("hit", "place"))
+    counts = hits.groupBy("place", F.expr("hit = 0").alias("wins"), "category_id").count()
+    listed = [
+        {**rule._asdict(), "place": place, "id": rules.category_ids.get(rule.category)}
+        for place, rule in enumerate(rules.rules)
+    ]
+    every_rule = small_table(entries.sparkSession, listed, "place int, priority bigint, category string, id string")
     labelled, agrees = F.col("wins") & is_filled("category_id"), F.equal_null("category_id", "id")
     measures = {
         "matched": F.lit(True),
@@ -46,7 +49,7 @@ def rule_coverage(entries: DataFrame, rules: Rulebook) -> DataFrame:
         "disagreed": labelled & ~agrees,
     }
     totals = (F.zeroifnull(F.sum(F.when(when, F.col("count")))).alias(name) for name, when in measures.items())
-    return every_rule.join(counts, "priority", "left").groupBy("priority", "category").agg(*totals)
+    return every_rule.join(counts, "place", "left").groupBy("priority", "category").agg(*totals)
 
 
 def top_unclassified_payees(entries: DataFrame, rules: Rulebook, per_account: int = 5) -> DataFrame:

@@ -68,7 +68,7 @@ class Rulebook:
         ids = named.groupBy("name").agg(F.max_by("id", "position"))
         return dataclasses.replace(self, category_ids=dict(ids.collect()))
 
-    def classify(self, rows: DataFrame) -> DataFrame:
+    def classify(self, rows: DataFrame, name: Column | str = "name") -> DataFrame:
         """Add the ``name_key`` of each ``name``, and its ``rule_priority``, ``rule_category`` and ``rule_category_id``.
 
         The three are null if no rule matches, and the id also if the ledger lacks the category.
@@ -85,7 +85,7 @@ class Rulebook:
             "array<struct<priority: bigint, category: string, id: string>>",
         )
         verdict = F.get(verdicts, "_rule")
-        placed = with_computed(with_computed(rows, name_key=name_key("name")), _rule=first)
+        placed = with_computed(with_computed(rows, name_key=name_key(name)), _rule=first)
         return placed.withColumns(
             {"rule_priority": verdict.priority, "rule_category": verdict.category, "rule_category_id": verdict.id}
         ).drop("_rule")
@@ -95,9 +95,9 @@ class Rulebook:
         return self.classify(rows).where("rule_priority is null").select(*rows.columns, "name_key")
 
     def all_matches(self, key: Column) -> Column:
-        """The priorities of all the rules that match a name key, in the order in which they are tried."""
-        hits = [F.when(rule.matches(key) & (key != ""), rule.priority) for rule in self.rules]
-        return F.array_compact(F.array(*hits).cast("array<bigint>"))
+        """The places, from 0 and ascending, of all the rules that match a name key. Null for an empty key."""
+        hits = [F.when(rule.matches(key), place).otherwise(-1) for place, rule in enumerate(self.rules)]
+        return F.when(key != "", F.array_remove(F.array(*hits).cast("array<int>"), -1))
 
 
 def rule_outcome() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.text import trigrams
-from tallyweir.operators.frames import with_computed
+from tallyweir.operators.frames import deal, with_computed
 from tallyweir.operators.pairs import pairs_within
 from tallyweir.operators.skew import group_rows, lookup
 from tallyweir.storage.scratch import materialize
@@ -25,12 +25,10 @@ def similar_names(names: DataFrame) -> DataFrame:
     Names that agree in a MinHash band share a bucket, and each pair in a bucket is measured exactly. So no
     pair is wrong, and about one in two hundred is missed.
     """
-    spark = names.sparkSession
     names = names.where(F.length("name") >= 3).select("name").distinct()
-    dealt = names.repartition(spark.sparkContext.defaultParallelism)
-    banded = materialize(dealt.withColumn("buckets", _band_buckets("name")))
+    banded = materialize(deal(names, "name").withColumn("buckets", _band_buckets("name")))
     members = _in_shared_buckets(banded.select("name", F.explode("buckets").alias("bucket")))
-    is_crowded = F.col("names") > min(_DIRECT_NAMES, group_rows(spark))
+    is_crowded = F.col("names") > min(_DIRECT_NAMES, group_rows(names.sparkSession))
     members = members.where(~is_crowded).union(_in_shared_buckets(_split_by_rare_trigrams(members.where(is_crowded))))
 
     candidates = pairs_within(members, "bucket", "name", size="names").select("a", "b").distinct()

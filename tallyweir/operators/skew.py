@@ -42,12 +42,18 @@ def lookup(
         *(F.col(key).cast(schema[key].dataType).alias(alias) for key, alias in zip(keys, found)),
         *(name for name in table.columns if name not in keys),
     ).withColumn("_found_hash", F.xxhash64(*found))
-    if salt_by:
+    if salt_by and not _will_be_broadcast(table):
         facts, table = _salted(facts, table, salt_by)
     same_key = [F.col("_hash") == F.col("_found_hash"), *map(F.equal_null, keys, found)]
     return facts.join(table, same_key, how).drop("_hash", "_found_hash", *found)
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate allows a broadcast, which needs no salting."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def _salted(facts: DataFrame, table: DataFrame, salt_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread the facts of hot keys over several hashes, and copy the table's row to each of those.
 

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyweir.operators.dedup import KEY, keyed_entries
+from tallyweir.operators.frames import deal
 from tallyweir.operators.near_matches import MAX_DAYS_APART
 from tallyweir.operators.skew import group_rows, lookup, with_previous, with_rank
 from tallyweir.storage.scratch import materialize
@@ -107,10 +108,9 @@ def _left_over(rows: DataFrame, entries: DataFrame, days: DataFrame) -> DataFram
 
 def _counted_out(ranges: DataFrame, size: Column) -> DataFrame:
     """Each row ``size`` times, with a ``step`` from 0. A long range is dealt out in pieces first."""
-    spark = ranges.sparkSession
-    piece = group_rows(spark)
+    piece = group_rows(ranges.sparkSession)
     pieces = ranges.withColumn("step", F.explode(F.sequence(F.lit(0), size - 1, F.lit(piece))))
-    dealt = pieces.repartition(spark.sparkContext.defaultParallelism, *pieces.columns)
+    dealt = deal(pieces, *pieces.columns)
     return dealt.withColumn("step", F.explode(F.sequence("step", F.least(size, F.col("step") + piece) - 1)))
 
 

@@ -12,7 +12,8 @@ from tallyweir.functions.csv_text import STANDARD_COLUMNS, STANDARD_HEADER, csv_
 from tallyweir.functions.paths import archive_output_path, inbox_output_path, is_statement_name, output_name
 from tallyweir.functions.text import name_key
 from tallyweir.operators.dedup import check_read_rows, check_rows
-from tallyweir.operators.inbox import not_converted
+from tallyweir.operators.frames import small_table
+from tallyweir.operators.inbox import listed_statements, not_converted
 from tallyweir.operators.sheets import as_transactions, find_headers, standard_lines
 from tallyweir.profiles import DEFAULT_PROFILE, RECORDS, BankProfile, has_profile, with_layout
 from tallyweir.sources.csv_documents import read_lines
@@ -100,13 +101,10 @@ def find_statements(spark: SparkSession, source: str, profile: BankProfile) -> D
     """One bank's statements: the file ``source``, or the .xlsx files directly in the folder ``source``."""
     if folders.is_file(spark, source):
         location = folders.qualified(spark, source)
-        files = spark.range(1).select(
-            F.lit(posixpath.basename(location)).alias("path"), F.lit(location).alias("location")
-        )
+        file = {"path": posixpath.basename(location), "location": location}
+        files = small_table(spark, [file], "path string, location string")
     else:
-        # The folder is listed once, so that a file arriving during the run is left to the next one.
-        files = materialize(list_files(spark, source).where(is_statement_name("path")))
-        files = files.repartition(spark.sparkContext.defaultParallelism)
+        files = list_files(spark, source).where(is_statement_name("path"))
     return files.withColumn("bank", F.lit(profile.bank))
 
 
@@ -129,6 +127,13 @@ def convert_folder(
     return convert_workbooks(find_statements(spark, source, profile), [profile], results, workspace)
 
 
+def convert_inboxes(root: str, profiles: Sequence[BankProfile], workspace: Workspace) -> DataFrame:
+    """Convert the statements of several banks, from ``inbox/<bank>/`` to ``results/<bank>/`` below one folder."""
+    files = list_files(workspace.spark, root, [f"inbox/{profile.bank}" for profile in profiles])
+    results = Results(folders.qualified(workspace.spark, root))
+    return convert_workbooks(listed_statements(files, profiles), profiles, results, workspace)
+
+
 def compare_with_converted(statements: DataFrame, profiles: Sequence[BankProfile], converted: DataFrame) -> DataFrame:
     """Compare each statement that conversion would skip with the CSV file that stands in for it.
 

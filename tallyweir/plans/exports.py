@@ -16,10 +16,11 @@ from tallyweir.storage.workspace import problems
 
 _IMPORT_HEADER = ",".join(IMPORT_COLUMNS) + "\r\n"
 
-# Spark's CSV defaults escape with a backslash, trim values, and quote empty ones.
+# Spark's CSV defaults escape with a backslash or a NUL, trim values, and quote empty ones.
 _RFC_4180 = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -17,15 +17,13 @@ from tallyweir.storage.workspace import Workspace, problems
 
 def recategorize(workspace: Workspace, rules: Rulebook) -> DataFrame:
     """Overwrite every category that the rules decide. Returns the entries with ``category`` and ``changed``."""
-    entries = workspace.ledger.read()
-    return _store_categories(workspace, rules.classify(entries).withColumn("chosen", F.lit(True)), entries.columns)
+    return _store_categories(workspace, workspace.ledger.read().withColumn("chosen", F.lit(True)), rules)
 
 
 def categorize_imported(workspace: Workspace, rows: DataFrame, rules: Rulebook) -> DataFrame:
     """Categorize the entries that stem from the importable rows, and return those with their ``outcome``."""
-    entries = workspace.ledger.read()
-    flagged = dedup.with_imported_flag(entries, rows).withColumnRenamed("imported", "chosen")
-    imported = _store_categories(workspace, rules.classify(flagged), entries.columns).where("outcome is not null")
+    flagged = dedup.with_imported_flag(workspace.ledger.read(), rows).withColumnRenamed("imported", "chosen")
+    imported = _store_categories(workspace, flagged, rules).where("outcome is not null")
     workspace.write_report("categorize", imported.groupBy("outcome", "category").agg(F.count("*").alias("entries")))
     return imported
 
@@ -66,13 +64,14 @@ def sync_from_pages(workspace: Workspace, pages: DataFrame) -> DataFrame:
     return workspace.ledger.replace(changes.upsert_transactions(workspace.ledger.read(), fetched))
 
 
-def _store_categories(workspace: Workspace, classified: DataFrame, ledger_columns: list[str]) -> DataFrame:
+def _store_categories(workspace: Workspace, entries: DataFrame, rules: Rulebook) -> DataFrame:
     """Give the ``chosen`` entries their rule's category id, where there is one, and store the ledger."""
-    category_id = F.coalesce(F.when(F.col("chosen"), F.col("rule_category_id")), "category_id")
+    category_id = F.coalesce("rule_category_id", "category_id")
     audit = {
-        "category": F.when(F.col("chosen"), F.col("rule_category")),
+        "category": F.col("rule_category"),
         "outcome": F.when(F.col("chosen"), rule_outcome()),
         "changed": ~category_id.eqNullSafe(F.col("category_id")),
     }
+    classified = rules.classify(entries, name=F.when(F.col("chosen"), F.col("name")))
     updated = classified.withColumns({**audit, "category_id": category_id})
-    return workspace.ledger.replace(updated.select(*ledger_columns, *audit))
+    return workspace.ledger.replace(updated.select(*entries.columns, *audit).drop("chosen"))

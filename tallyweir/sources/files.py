@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tallyweir.operators.frames import deal
 from tallyweir.storage import folders
 from tallyweir.storage.named_files import locate, path_below
+from tallyweir.storage.scratch import materialize
 
 _BATCH_BYTES = 32 << 20
 
@@ -21,7 +23,8 @@ _BATCH_BYTES = 32 << 20
 def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
     """The files directly in some subfolders of ``root``: their ``path`` below it, and their ``location``.
 
-    Each subfolder is listed by a task of its own, and an absent one is empty.
+    Each subfolder is listed by a task of its own, and an absent one is empty. The listing is made once, so
+    a file that arrives during a run is left to the next.
     """
     root = folders.qualified(spark, root)
 
@@ -34,27 +37,32 @@ def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)
                 yield from pa.table({"path": pa.array(paths, pa.string())}).to_batches(10_000)
 
     paths = spark.range(0, len(subfolders), 1, max(len(subfolders), 1)).mapInArrow(list_folders, "path string")
-    dealt = paths.repartition(spark.sparkContext.defaultParallelism, "path")
-    return dealt.withColumn("location", F.concat(F.lit(f"{root}/"), "path"))
+    return deal(materialize(paths), "path").withColumn("location", F.concat(F.lit(f"{root}/"), "path"))
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """The files with their ``content``, which is read from their ``location`` if need be."""
-    if "content" in files.columns:
-        return files
-    return _read(files, "location", locate).drop("location")
+    """The files with their ``content``, which is read from their ``location`` if need be.
+
+    A file that is gone or forbidden counts as empty. Any other error may pass, so it fails the task for a retry.
+    """
+
+    def read(location: str) -> bytes:
+        try:
+            return _read_file(*locate(location))
+        except (FileNotFoundError, PermissionError):
+            return b""
+
+    return files if "content" in files.columns else _with_bytes(files, "location", read).drop("location")
 
 
 def with_text(files: DataFrame, root: str, path: str) -> DataFrame:
     """Add as ``content`` the text of the file below ``root`` that the ``path`` column names."""
 
-    def find(below: str) -> tuple[fs.FileSystem, str]:
+    def read(below: str) -> bytes:
         system, base = locate(root)
-        return system, path_below(base, below)
+        return _read_file(system, path_below(base, below))
 
-    # Names are small and files are not, so the names' own partitioning would put too many files in one task.
-    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, path)
-    return _read(dealt, path, find).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+    return _with_bytes(files, path, read).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def file_exists(root: str, path: Column | str) -> Column:
@@ -69,18 +77,22 @@ def file_exists(root: str, path: Column | str) -> Column:
     return exists.asNondeterministic()(path)
 
 
-def _read(files: DataFrame, column: str, find: Callable[[str], tuple[fs.FileSystem, str]]) -> DataFrame:
+def _read_file(system: fs.FileSystem, path: str) -> bytes:
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
+def _with_bytes(files: DataFrame, column: str, read: Callable[[str], bytes]) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held = [], 0
             for done, name in enumerate(batch[column].to_pylist(), start=1):
-                system, path = find(name)
-                with system.open_input_file(path) as file:
-                    contents.append(file.read())
+                contents.append(read(name))
                 held += len(contents[-1])
                 if held >= _BATCH_BYTES or done == len(batch):
                     named = batch.slice(done - len(contents), len(contents))
                     yield named.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    return files.mapInArrow(read_files, StructType([*files.schema, StructField("content", BinaryType())]))
+    # Names are small and files are not, so the names' own partitioning would put too many files in one task.
+    return deal(files, column).mapInArrow(read_files, StructType([*files.schema, StructField("content", BinaryType())]))

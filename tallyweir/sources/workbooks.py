@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyweir.profiles import BankProfile
 from tallyweir.sources import xlsx
-from tallyweir.sources.decryption import UNREADABLE, decrypt, describe_failure
+from tallyweir.sources.decryption import PLAIN, UNREADABLE, decrypt, describe_failure
 from tallyweir.sources.files import with_content
 from tallyweir.storage.scratch import materialize
 from tallyweir.storage.workspace import problems
@@ -91,7 +91,9 @@ def _decode(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
 
 def _decode_file(file: dict, status: str, reason: str | None, segments: list[bytes] | None, size: int) -> list[tuple]:
     rows = []
-    if segments is not None:
+    if status == PLAIN and not size:
+        status, reason = UNREADABLE, "the file is empty or out of reach"
+    elif segments is not None:
         # A sheet may break in its last row, and must then give no rows at all.
         try:
             sheet = xlsx.first_sheet_rows(b"".join(segments)[:size])

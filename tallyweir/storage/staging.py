@@ -39,6 +39,11 @@ class Staging(StoredTable):
             rows = lookup(rows, restaged, ["import_id"]).where("since is null or commit >= since")
         return rows.drop("restaged", "commit", "since")
 
+    def compact(self) -> None:
+        """Rewrite the current rows in order of import, leaving out those that were replaced."""
+        ranged = self.read().withColumn("restaged", F.lit(False)).repartitionByRange("import_id", "row_idx")
+        self.replace(ranged.sortWithinPartitions("import_id", "row_idx"))
+
     def _add(self, rows: DataFrame, restaged: bool) -> DataFrame:
         ordered = rows.withColumn("restaged", F.lit(restaged)).sortWithinPartitions("import_id", "row_idx")
         return self.append(ordered).drop("restaged")

@@ -57,6 +57,10 @@ class StoredTable:
         """Make the rows the whole table and return them as stored. They may derive from the table itself."""
         return self._read_back(self._write(rows, _SNAPSHOT, ""), rows.schema)
 
+    def compact(self) -> None:
+        """Rewrite the table as one commit of well-sized files."""
+        self.replace(self.read().hint("rebalance"))
+
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table, oldest first. Other subfolders may be left to a retention policy."""
         live = []
@@ -128,4 +132,4 @@ class KeyedTable(StoredTable):
         """Insert or update rows, at most one per key. Writing the same rows twice changes nothing."""
         self.append(rows)
         if len(self.live_commits()) > self.COMPACT_AFTER:
-            self.replace(self.read())
+            self.compact()

@@ -90,3 +90,8 @@ class Workspace:
     def quarantined(self) -> DataFrame:
         """Every problem found so far. One that several runs met appears once."""
         return self._quarantine.read().distinct()
+
+    def compact(self) -> None:
+        """Merge the many small commits that repeated imports and long-running streams leave behind."""
+        for table in (self.ledger, self.staging, self.transactions, self._quarantine):
+            table.compact()

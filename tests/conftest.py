@@ -5,23 +5,23 @@ from pathlib import Path
 
 import pytest
 
-from tallyweir.operators.skew import GROUP_ROWS_SETTING
 from tallyweir.session import build_session
 from tallyweir.storage.workspace import Workspace
 from tests import awkward
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     quick = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         # The inputs are tiny, so compiling a stage takes longer than running it.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[4]", quick)
+    session = build_session("local[*]", quick)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -44,8 +44,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: nothing is broadcast, and a group of nine rows is hot."""
-    with settings(spark, {GROUP_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyweir.operators.skew import GROUP_ROWS_SETTING
 from tallyweir.schemas import INPUT_SCHEMAS
 
+# Take the paths meant for large data: nothing is broadcast, and a group of nine rows is hot.
+AS_IF_LARGE = {GROUP_ROWS_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 NOON = datetime.datetime(2025, 4, 1, 12)
 
 

@@ -1,6 +1,7 @@
 """Converting and importing real folders, through the library and the command line."""
 
 import dataclasses
+import itertools
 import json
 from decimal import Decimal
 from pathlib import Path
@@ -78,6 +79,19 @@ def test_convert_a_folder_twice(spark, inbox, tmp_path, workspace):
     assert bag(quarantined) == bag([("empty.xlsx", "unreadable"), ("headless.xlsx", "no_header")])
 
 
+def test_convert_the_inboxes_of_several_banks(spark, tmp_path, workspace):
+    sheets = {"default": STATEMENT, "mapped": [["name"], ["Rent"]], "unknown": STATEMENT}
+    for bank, sheet in sheets.items():
+        (tmp_path / "inbox" / bank).mkdir(parents=True)
+        (tmp_path / "inbox" / bank / "april.xlsx").write_bytes(text_workbook(sheet))
+    profiles = [DEFAULT_PROFILE, BankProfile("mapped", MAPPED), BankProfile("absent")]
+    conversion.convert_inboxes(str(tmp_path), profiles, workspace)
+    assert texts_in(tmp_path / "results") == {
+        "default/april_converted.csv": CSV_TEXT,
+        "mapped/april_converted.csv": CSV_HEADER + ",,Rent,,,,,\n",
+    }
+
+
 def test_an_absent_folder_is_no_error(spark, tmp_path):
     assert conversion.convert_folder(spark, str(tmp_path / "absent"), str(tmp_path / "results")).isEmpty()
 
@@ -160,6 +174,17 @@ def test_a_bank_can_bring_its_own_transform(spark, workspace):
         dataclasses.replace(DEFAULT_PROFILE, transform=one_cell_per_transaction)
 
 
+def test_any_name_survives_the_ledger_export(spark, tmp_path):
+    # The names are deliberately made of characters that CSV libraries treat specially.
+    special = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\0", "\N{BYTE ORDER MARK}", "a"]
+    names = ["".join(letters) for size in range(4) for letters in itertools.product(special, repeat=size)]
+    entries = frame(spark, [("id", "a0", day(0), name, 1) for name in names] + [("undated", "a0")], "ledger_entries")
+    folder = str(tmp_path / "export")
+    left_out = exports.export_ledger(entries, frame(spark, [], "accounts"), frame(spark, [], "categories"), folder)
+    assert sorted(line.name for line in exports.read_ledger_export(spark, folder).collect()) == sorted(names)
+    assert bag(left_out.select("item", "reason")) == bag([("undated", "no_date")])
+
+
 def test_import_documents_are_written_by_account_import_and_part(spark, tmp_path, as_if_large):
     rows = [(7, row_idx, "a/b", "2025-04-01", "-1", name, NOON) for row_idx, name in [(1, "x,y"), (0, None), (8, "z")]]
     labelled = label_rows(check_handed_in(frame(spark, rows, "import_rows")), frame(spark, [], "ledger_entries"))

@@ -75,6 +75,8 @@ def test_planted_payees_are_recovered(spark, tmp_path):
             name = pick.choice(["", "", "Pay by card ", "POS/"]) + spelled + pick.choice(["", "", " 4711", ", thanks"])
             truth[name] = payee
             entries.append({"id": str(len(entries)), "account_id": "a0", "name": name, "import_id": 1})
+    shops = [f"Elektronik {made_up_word(pick)}" for _ in range(20)]
+    entries += [(f"s{number}", "a0", None, name) for number, name in enumerate(shops + ["Elektronik"] * 10)]
     twins = [("t1", "a0", day(0), "Bengkel Sekali", -5, 5, None, 1), ("t2", "a0", day(2), "Bengkl Sekal", -5, 5)]
     folder = write_tables(tmp_path, ledger_entries=[*entries, *twins, ("n1", "a0", None, "123"), ("n2", "a0")])
     found = {row.name: row for row in models.learn_payee_identities(spark, folder).collect()}
@@ -82,6 +84,7 @@ def test_planted_payees_are_recovered(spark, tmp_path):
     meanings = {(found[name].payee_id, payee) for name, payee in truth.items()}
     assert len(meanings) == len(dict(meanings))
     assert found["Bengkl Sekal"].payee_name == "Bengkel Sekali"
+    assert [found[shop].payee_name for shop in shops] == shops
     assert found["123"].payee_id is None
 
 

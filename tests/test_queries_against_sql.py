@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyweir.queries import imports, imports_sql
 from tallyweir.queries.catalog import all_queries
-from tests.support import bag, read_records, run_sql
+from tests.support import AS_IF_LARGE, bag, read_records, run_sql, settings
 
 
 def statement_of(name: str) -> str | None:
@@ -15,13 +16,30 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def answers(request, spark):
+    """A folder of tables, and the outcomes of the selected queries on it. To save time, several run at once."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if "answers" in item.fixturenames]
+    names = [chosen["name"] for chosen in selected if chosen["answers"] == request.param]
+
+    def run(name: str) -> tuple[list[str], list]:
+        result = all_queries()[name](spark, folder)
+        return result.columns, result.collect()
+
+    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        futures = {name: pool.submit(run, name) for name in names}
+    return folder, futures
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if statement_of(name)])
-def test_query_matches_its_statement(spark, tables_dir, name):
-    result = all_queries()[name](spark, tables_dir)
-    columns, expected = run_sql(tables_dir, statement_of(name))
+def test_query_matches_its_statement(answers, name):
+    folder, futures = answers
+    columns, rows = futures[name].result()
+    expected_columns, expected = run_sql(folder, statement_of(name))
     assert expected
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
+    assert columns == expected_columns
+    assert bag(rows) == bag(expected)
 
 
 @pytest.mark.parametrize(

@@ -96,6 +96,7 @@ def test_staging_replaces_and_publishing_checks_again(spark, workspace):
     assert origins(workspace) == []
 
     staging.publish_staged([2])
+    workspace.compact()
     staging.publish_staged()
     assert origins(workspace) == [(1, 1), (1, 2), (2, 0)]
     recorded = [(1, "complete", 2), (2, "complete", 1), (3, "failed", 0)]

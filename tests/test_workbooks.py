@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.profiles import BankProfile
+from tallyweir.sources import envelope
 from tallyweir.sources.workbooks import check_workbooks, open_workbooks
 from tallyweir.sources.xlsx import first_sheet_rows
 from tests.support import final_plan, frame
@@ -65,6 +66,16 @@ def test_each_scheme_decrypts_to_the_plain_rows(spark):
         assert [row.cells for row in rows.collect()] == grid
 
 
+def test_a_container_too_large_for_its_header_is_read():
+    streams = {"small": b"abc", "large": random.Random(0).randbytes(8_000_000)}
+    assert envelope._streams(compound_file(streams), set(streams)) == streams
+
+
+def test_a_file_that_vanished_is_unreadable(spark, tmp_path):
+    listed = frame(spark, [("gone", "bank", f"{tmp_path}/gone")], "path string, bank string, location string")
+    assert check_workbooks(listed, PROFILES).first().status == "unreadable"
+
+
 def test_no_damage_stops_the_job(spark):
     # These files are corrupted on purpose.
     noise = random.Random(0)

@@ -17,6 +17,7 @@ STYLES = (
     '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/>'
     '<xf numFmtId="165"/><xf numFmtId="20"/></cellXfs>'
 )
+SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 END_OF_CHAIN, UNUSED, TABLE_SECTOR = 0xFFFFFFFE, 0xFFFFFFFF, 0xFFFFFFFD
 
 
@@ -160,8 +161,11 @@ def compound_file(streams: dict[str, bytes]) -> bytes:
     ]
     root = entry("Root Entry", 5, sectors.add(mini.data), len(mini.data))
     mini_table, directory = sectors.add(_packed(mini.table, 128)), sectors.add(b"".join([root, *entries]))
-    table_sectors = list(range(len(sectors.table), len(sectors.table) + len(sectors.table) // 127 + 1))
-    table = _packed(sectors.table + [TABLE_SECTOR] * len(table_sectors), 128 * len(table_sectors))
-    layout = (len(table_sectors), directory, 0, 4096, mini_table, 1, END_OF_CHAIN, 0)
-    header = bytes.fromhex("d0cf11e0a1b11ae1") + struct.pack("<16x5H10x8I", 0x3E, 3, 0xFFFE, 9, 6, *layout)
-    return header + _packed(table_sectors, 109) + sectors.data + table
+    used, table_count = len(sectors.table), len(sectors.table) // 126 + 1
+    table_sectors = list(range(used, used + table_count))
+    table = _packed(sectors.table + [TABLE_SECTOR] * table_count, 128 * table_count)
+    # The header lists 109 table sectors. Any more are listed in a sector at the end.
+    overflow = _packed(table_sectors[109:], 127) + _packed([END_OF_CHAIN], 1) if table_count > 109 else b""
+    layout = (table_count, directory, 0, 4096, mini_table, 1, used + table_count if overflow else END_OF_CHAIN)
+    header = struct.pack("<8s16x5H10x8I", SIGNATURE, 62, 3, 0xFFFE, 9, 6, *layout, bool(overflow))
+    return header + _packed(table_sectors[:109], 109) + sectors.data + table + overflow
