@@ -12,14 +12,16 @@ _USUAL_AMOUNT = r"\A[+-]?+[0-9]{1,15}+(?:\.[0-9]{1,2}+)?+\z"
 _USUAL_CELL = r"\A[0-9][0-9.,]{0,16}+\z"
 
 
-def _decimal_cents(text: Column, max_digits: int) -> Column:
+def _decimal_cents(raw: Column, max_digits: int) -> Column:
     """Decimal text below ``10 ** max_digits`` in size as cents, rounded half to even; otherwise null."""
+    text = F.replace(trimmed(raw), F.lit(","))
     # Decimals past the twentieth only matter for breaking a tie, so a single digit stands in for them.
     shortened = F.regexp_replace(text, r"(?<=\.[0-9]{20})0*+[1-9][0-9]*+\z", "1")
     # The cast overflows to null exactly when the number has too many digits before the point.
     exact = shortened.try_cast(f"decimal(38,{38 - max_digits})")
     return (
-        F.when(~text.rlike(_DECIMAL_NUMBER), None)
+        F.when(raw.rlike(_USUAL_AMOUNT), (raw.try_cast("decimal(17,2)") * 100).cast("long"))
+        .when(~text.rlike(_DECIMAL_NUMBER), None)
         # Settled early because a decimal cast would spell out every zero of 1e-999999999.
         .when(F.abs(text.try_cast("double")) < 0.001, 0)
         .otherwise((F.bround(exact, 2) * 100).cast("long"))
@@ -31,10 +33,7 @@ def amount_cents(text: Column | str) -> Column:
 
     Commas group digits and the dot is the decimal point, so ``1,000`` is one thousand.
     """
-    raw = or_empty(text)
-    return F.when(raw.rlike(_USUAL_AMOUNT), (raw.try_cast("decimal(17,2)") * 100).cast("long")).otherwise(
-        _decimal_cents(F.replace(trimmed(text), F.lit(",")), max_digits=15)
-    )
+    return _decimal_cents(or_empty(text), max_digits=15)
 
 
 def money_cell_cents(value: Column, kind: Column) -> Column:
@@ -47,7 +46,7 @@ def money_cell_cents(value: Column, kind: Column) -> Column:
     digits = trimmed(F.replace(unseparated, F.lit("Rp")))
     return (
         F.when(value.isNull(), None)
-        .when(kind == "n", _decimal_cents(F.trim(value), max_digits=16))
+        .when(kind == "n", _decimal_cents(value, max_digits=16))
         .when(value.rlike(_USUAL_CELL), unseparated.try_cast("long"))
         .when(digits.rlike(_PRINTED_CENTS), digits.try_cast("long"))
     )

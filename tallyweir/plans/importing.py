@@ -216,7 +216,7 @@ def _admit(statements: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _import_id() -> Column:
     """A statement file's import id: the same in every run, and far above the ids that a counter hands out."""
-    return F.shiftrightunsigned(F.xxhash64("source"), 2).bitwiseOR(1 << 62)
+    return F.shiftrightunsigned(F.xxhash64("source", "account_id"), 2).bitwiseOR(1 << 62)
 
 
 def _as_entries(new_rows: DataFrame, edition: int) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyweir.operators.sheets import find_headers
 from tallyweir.plans.importing import UNKNOWN_ACCOUNT
 from tallyweir.profiles import RECORDS, BankProfile, with_layout
 from tallyweir.sources.tables import Tables
+from tallyweir.storage.scratch import materialize
 from tallyweir.storage.workspace import Workspace, problems
 
 
@@ -58,4 +59,4 @@ def repeated_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _record_sheets(tables: Tables) -> tuple[DataFrame, DataFrame, list[BankProfile]]:
     """The headers, sheet rows and profiles of the record-layout banks."""
     profiles, rows = with_layout(tables.profiles, RECORDS), tables["sheet_rows"]
-    return find_headers(tables["statement_files"], rows, profiles), rows, profiles
+    return materialize(find_headers(tables["statement_files"], rows, profiles)), rows, profiles

@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.storage.folders import TemporaryFolder
 
+_PARQUET_OPTIONS = {
+    # Dictionaries are slow to build, and can make a large table look small enough to broadcast.
+    "parquet.enable.dictionary": "false",
+    # With small row groups, many tasks can read what one wrote, such as the rows of a huge workbook.
+    "parquet.block.size": 8 << 20,
+}
+
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: contextvars.ContextVar[TemporaryFolder | None] = contextvars.ContextVar("scratch", default=None)
 
@@ -53,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     with the true size.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

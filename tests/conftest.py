@@ -17,8 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        # The inputs are tiny, so compiling a stage takes longer than running it.
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # The inputs are tiny, so optimizing a stage's code would take longer than running it.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", quick)
