@@ -49,7 +49,7 @@ def match_one_to_one(rows: DataFrame, entries: DataFrame, max_days: int = MAX_DA
     """The pairs taken, as ``import_id``, ``row_idx``, ``entry_id`` and ``days_apart``. Each import stands alone."""
     rows = with_rank(rows.select(*_IMPORT_DAY, "row_idx"), "rank", _IMPORT_DAY, ["row_idx"])
     entries = keyed_entries(entries).select(*KEY, F.col("id").alias("entry_id"))
-    entries = lookup(entries, rows.select(*_SERIES).distinct(), _SERIES, "left_semi")
+    entries = lookup(entries, rows.select(*_SERIES).distinct(), _SERIES, "left_semi", salt_by=["entry_id"])
     entries = materialize(with_rank(entries, "rank", KEY, ["entry_id"]))
 
     rows = materialize(lookup(rows, entries, [*KEY, "rank"]))

@@ -7,6 +7,8 @@ import math
 import random
 import re
 
+import pytest
+
 from tallyweir.operators.near_matches import near_keys
 from tallyweir.operators.similar_names import similar_names
 from tallyweir.queries import categories, insights, reconciliation
@@ -64,7 +66,8 @@ def test_duplicate_clusters(spark, tables_dir):
     assert bag(insights.duplicate_clusters(spark, tables_dir)) == bag(expected)
 
 
-def test_signatures_miss_no_near_name_wherever_the_names_differ(spark, as_if_large):
+@pytest.mark.parametrize("blocks", [4, 1], ids=["a block for each kind of name", "all kinds in one block"])
+def test_signatures_miss_no_near_name_wherever_the_names_differ(spark, as_if_large, blocks):
     pick = random.Random(0)
 
     def edited(name: str) -> str:
@@ -76,8 +79,8 @@ def test_signatures_miss_no_near_name_wherever_the_names_differ(spark, as_if_lar
     filler = "ORDER PAID THROUGH MOBILE BANKING"
     templates = ["{}", "{} " + filler, filler + " {}", filler + " {} " + filler]
     keys = {
-        plain.Key("a0", day(pick.randrange(6)), cents, edited(template.format(pick.randrange(16) * 111)))
-        for cents, template in enumerate(templates)
+        plain.Key("a0", day(pick.randrange(6)), kind % blocks, edited(template.format(pick.randrange(16) * 111)))
+        for kind, template in enumerate(templates)
         for _ in range(70)
     }
     table = frame(spark, list(keys), "account_id string, date date, cents bigint, name_key string")
