@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.functions.money import entry_cents
-from tallyweir.operators import import_checks, key_filter, near_matches, spans, ticking
+from tallyweir.operators import import_audits, key_filter, near_matches, spans, ticking
 from tallyweir.operators.dedup import importable
 from tallyweir.queries.imports import labelled_rows
 from tallyweir.sources.tables import Tables
@@ -13,12 +13,12 @@ from tallyweir.storage.workspace import Workspace
 def import_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each import's valid, invalid, new, duplicate and created counts, its date range and its state."""
     tables = Tables(spark, sf_dir)
-    return import_checks.summarize_imports(labelled_rows(tables), tables["ledger_entries"])
+    return import_audits.summarize_imports(labelled_rows(tables), tables["ledger_entries"])
 
 
 def latest_import_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of each account's most recent import, as they were handed in."""
-    return import_checks.latest_import_rows(Tables(spark, sf_dir)["import_rows"])
+    return import_audits.latest_import_rows(Tables(spark, sf_dir)["import_rows"])
 
 
 def ledger_window_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,30 +35,30 @@ def coverage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def import_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of imports that share transactions, as retried and overlapping statements do."""
-    return import_checks.import_overlaps(_delivered(Tables(spark, sf_dir)))
+    return import_audits.import_overlaps(_delivered(Tables(spark, sf_dir)))
 
 
 def overlapping_import_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of imports that overlap, directly or through others, and so have to be withdrawn together."""
-    return import_checks.overlapping_import_groups(_delivered(Tables(spark, sf_dir)))
+    return import_audits.overlapping_import_groups(_delivered(Tables(spark, sf_dir)))
 
 
 def import_ledger_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transactions that the ledger holds more or less often than the statements do."""
     tables = Tables(spark, sf_dir)
-    return import_checks.reconcile(importable(tables["import_rows"]), tables["ledger_entries"])
+    return import_audits.reconcile(importable(tables["import_rows"]), tables["ledger_entries"])
 
 
 def suppressed_refunds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that deduplication skips only because it ignores the sign, such as same-day refunds."""
     tables = Tables(spark, sf_dir)
-    return import_checks.suppressed_refunds(_delivered(tables), tables["ledger_entries"])
+    return import_audits.suppressed_refunds(_delivered(tables), tables["ledger_entries"])
 
 
 def misfiled_imports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The imports that were probably handed in for the wrong account, and the account they belong to."""
     tables = Tables(spark, sf_dir)
-    return import_checks.misfiled_imports(_delivered(tables), tables["ledger_entries"])
+    return import_audits.misfiled_imports(_delivered(tables), tables["ledger_entries"])
 
 
 def near_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

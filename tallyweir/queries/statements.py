@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators import statement_checks
+from tallyweir.operators import statement_audits
 from tallyweir.operators.accounts import resolve_accounts
 from tallyweir.operators.sheets import find_headers
 from tallyweir.plans.importing import UNKNOWN_ACCOUNT
@@ -25,35 +25,35 @@ def account_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def balance_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records whose amount doesn't explain the change in the statement's running balance."""
-    return statement_checks.balance_breaks(*_record_sheets(Tables(spark, sf_dir)))
+    return statement_audits.balance_breaks(*_record_sheets(Tables(spark, sf_dir)))
 
 
 def statement_continuity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each statement opens with the closing balance of its account's previous one."""
     tables = Tables(spark, sf_dir)
     resolved = resolve_accounts(tables["statement_files"], tables["accounts"])
-    return statement_checks.continuity(*_record_sheets(tables), resolved)
+    return statement_audits.continuity(*_record_sheets(tables), resolved)
 
 
 def lost_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The transactions that conversion drops because a stray row shifted them into a detail row's place."""
-    return statement_checks.lost_records(*_record_sheets(Tables(spark, sf_dir)))
+    return statement_audits.lost_records(*_record_sheets(Tables(spark, sf_dir)))
 
 
 def cell_parse_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The date and amount cells that conversion can't read, or reads at the wrong scale."""
-    return statement_checks.faulty_cells(*_record_sheets(Tables(spark, sf_dir)))
+    return statement_audits.faulty_cells(*_record_sheets(Tables(spark, sf_dir)))
 
 
 def record_details(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record with the counterparty lines under it, which conversion discards."""
-    return statement_checks.record_details(*_record_sheets(Tables(spark, sf_dir)))
+    return statement_audits.record_details(*_record_sheets(Tables(spark, sf_dir)))
 
 
 def repeated_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statements that were archived again under another name, which skipping by name misses."""
     tables = Tables(spark, sf_dir)
-    return statement_checks.repeated_statements(tables["statement_files"], tables["sheet_rows"])
+    return statement_audits.repeated_statements(tables["statement_files"], tables["sheet_rows"])
 
 
 def _record_sheets(tables: Tables) -> tuple[DataFrame, DataFrame, list[BankProfile]]:
