@@ -31,10 +31,13 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of heavy per-row work. A large one is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal a small scan, or ``rows`` picked from one, out to all cores ahead of heavy per-row work.
+
+    A large one is left unshuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if (rows if scan is None else scan).rdd.getNumPartitions() <= cores else rows
 
 
 def deal(rows: DataFrame, *keys: str) -> DataFrame:

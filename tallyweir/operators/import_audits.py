@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyweir.operators.components import connected_components, with_component
 from tallyweir.operators.dedup import DUPLICATE, KEY, NEW, REJECTED, keyed_entries
 from tallyweir.operators.pairs import pairs_within
+from tallyweir.operators.pruning import entries_around
 from tallyweir.operators.skew import lookup
 from tallyweir.operators.spans import covered_entries, import_spans
 from tallyweir.storage.scratch import materialize
@@ -68,7 +69,7 @@ def reconcile(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 def suppressed_refunds(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows that count as duplicates although every entry with their key has the opposite sign."""
-    sign = F.signum(F.zeroifnull("signed_amount_cents"))
+    rows, sign = materialize(rows.drop("name")), F.signum(F.zeroifnull("signed_amount_cents"))
     signs = _ledger_facts(
         rows, entries, KEY, F.min(sign).alias("lowest"), F.max(sign).alias("highest"), F.min("id").alias("entry_id")
     )
@@ -145,6 +146,6 @@ def overlapping_import_groups(rows: DataFrame) -> DataFrame:
 
 
 def _ledger_facts(rows: DataFrame, entries: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame:
-    """Aggregates of the ledger, for just those values of ``keys`` that the rows have."""
-    wanted = rows.select(*keys).distinct()
-    return keyed_entries(entries).groupBy(*keys).agg(*facts).join(wanted, list(keys), "left_semi")
+    """Aggregates of the ledger, for just those values of ``keys`` that the stored rows have."""
+    nearby, wanted = entries_around(entries, rows, any_account="account_id" not in keys), rows.select(*keys).distinct()
+    return keyed_entries(nearby).groupBy(*keys).agg(*facts).join(wanted, list(keys), "left_semi")

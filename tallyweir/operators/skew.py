@@ -1,19 +1,18 @@
 """Joins and ordered scans that stay parallel when one key holds a large share of all rows."""
 
-import collections
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyweir.operators.frames import constant
 from tallyweir.storage.scratch import materialize
 
 GROUP_ROWS_SETTING = "spark.tallyweir.groupRows"
 _DEFAULT_GROUP_ROWS = 100_000
 _MAX_SLICES = 100_000
 _SLOTS = 16_384
-_MAX_HOT_SLOTS = 32
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -62,15 +61,14 @@ def _salted(facts: DataFrame, table: DataFrame, salt_by: Sequence[str]) -> tuple
     """
     limit = group_rows(facts.sparkSession)
     slots = facts.groupBy(F.pmod("_hash", F.lit(_SLOTS))).count()
-    counts = collections.Counter(dict(slots.where(F.col("count") > limit).collect()))
-    rows_per_salt = max(limit / 4, 2 * counts.total() / _SLOTS)
-    hot = [(slot, math.ceil(count / rows_per_salt)) for slot, count in counts.most_common(_MAX_HOT_SLOTS)]
-    if not any(salts > 1 for _, salts in hot):
+    counts = dict(slots.where(F.col("count") > limit).collect())
+    rows_per_salt = max(limit / 4, 2 * sum(counts.values()) / _SLOTS)
+    salts = [math.ceil(counts.get(slot, 1) / max(rows_per_salt, 1)) for slot in range(_SLOTS)]
+    if max(salts) == 1:
         return facts, table
 
     def salts_of(hashed: str) -> Column:
-        cases = " ".join(f"when {slot} then {salts}" for slot, salts in hot)
-        return F.expr(f"case pmod({hashed}, {_SLOTS}) {cases} else 1 end")
+        return constant(salts, "array<int>")[F.pmod(hashed, F.lit(_SLOTS))]
 
     salt = F.pmod(F.xxhash64(*salt_by), salts_of("_hash"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of("_found_hash") - 1)))
@@ -80,6 +78,19 @@ def _salted(facts: DataFrame, table: DataFrame, salt_by: Sequence[str]) -> tuple
     )
 
 
+def join_in_tiles(probes: DataFrame, members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """An inner join where a key may have many rows on both sides, so that its pairs are too many for one task.
+
+    A key's members are cut into tiles by a hash of ``member``, and each probe goes to every tile of its key.
+    """
+    per_tile = group_rows(members.sparkSession) ** 0.5
+    crowded = members.groupBy(*keys).agg(F.ceil(F.count("*") / per_tile).alias("_tiles")).where("_tiles > 1")
+    crowded, tiles = materialize(crowded), F.coalesce("_tiles", F.lit(1))
+    members = lookup(members, crowded, keys).withColumn("_tile", F.pmod(F.xxhash64(member), tiles))
+    probes = lookup(probes, crowded, keys).withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return probes.join(members.hint("merge"), [*keys, "_tile"]).drop("_tile", "_tiles")
+
+
 def _split_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.operators.pruning import entries_in_spans
 from tallyweir.operators.skew import lookup
+from tallyweir.storage.scratch import materialize
 
 _BLOCK_DAYS = 32
 
@@ -21,7 +23,9 @@ def covered_entries(entries: DataFrame, spans: DataFrame) -> DataFrame:
     A range join would pair each entry of a busy account with each of its imports. Instead the spans become
     a calendar, one row per account and block of days, in which each entry looks up its own day.
     """
-    found = lookup(entries.withColumn("block", _block("date")), _calendar(spans), ["account_id", "block"], "inner")
+    spans = materialize(spans)
+    nearby = entries_in_spans(entries, spans).withColumn("block", _block("date"))
+    found = lookup(nearby, _calendar(spans), ["account_id", "block"], "inner")
     day = F.get("days", F.pmod(F.unix_date("date"), F.lit(_BLOCK_DAYS)))
     return found.withColumn("day", day).select(*entries.columns, "day.*").where("imports > 0")
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tallyweir.operators.dedup import KEY, keyed_entries
 from tallyweir.operators.frames import deal
 from tallyweir.operators.near_matches import MAX_DAYS_APART
+from tallyweir.operators.pruning import entries_around
 from tallyweir.operators.skew import group_rows, lookup, with_previous, with_rank
 from tallyweir.storage.scratch import materialize
 
@@ -48,7 +49,7 @@ class _Run:
 def match_one_to_one(rows: DataFrame, entries: DataFrame, max_days: int = MAX_DAYS_APART) -> DataFrame:
     """The pairs taken, as ``import_id``, ``row_idx``, ``entry_id`` and ``days_apart``. Each import stands alone."""
     rows = with_rank(rows.select(*_IMPORT_DAY, "row_idx"), "rank", _IMPORT_DAY, ["row_idx"])
-    entries = keyed_entries(entries).select(*KEY, F.col("id").alias("entry_id"))
+    entries = keyed_entries(entries_around(entries, rows, days=max_days)).select(*KEY, F.col("id").alias("entry_id"))
     entries = lookup(entries, rows.select(*_SERIES).distinct(), _SERIES, "left_semi", salt_by=["entry_id"])
     entries = materialize(with_rank(entries, "rank", KEY, ["entry_id"]))
 

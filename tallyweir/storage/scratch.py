@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyweir.storage.folders import TemporaryFolder
 
@@ -64,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with some aggregates of bounded size that are computed on the way."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *(column.alias(name) for name, column in aggregates.items())))
+    return stored, measured.get
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyweir.session import build_session
 from tallyweir.storage.workspace import Workspace
@@ -28,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,3 +61,24 @@ def tables_dir(request) -> str:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture
+def made_workspaces(monkeypatch) -> list[Workspace]:
+    """The workspaces that queries make for themselves during the test."""
+    made, fresh = [], Workspace.fresh
+    monkeypatch.setattr(Workspace, "fresh", lambda *arguments: made.append(fresh(*arguments)) or made[-1])
+    return made
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of all the intermediate results that are stored during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

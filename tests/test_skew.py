@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyweir.operators import components
 from tallyweir.operators.frames import MAX_SETTINGS, collect_settings
 from tallyweir.operators.pairs import pairs_within
-from tallyweir.operators.skew import lookup, with_previous, with_running_total
+from tallyweir.operators.skew import join_in_tiles, lookup, with_previous, with_running_total
 from tests import plain
 from tests.support import bag, final_plan, frame, settings
 
@@ -56,6 +56,23 @@ def test_salting_spreads_a_hot_key_and_keeps_the_result(spark, how):
     assert bag(salted) == bag(lookup(facts, table, ["key"], how))
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    facts = spark.range(0, 6_000, 1, 8).withColumn("key", F.col("id") % 100)
+    with settings(spark, MANY_TASKS):
+        salted = lookup(facts, facts.groupBy("key").count(), ["key"], salt_by=["id"])
+        tasks = salted.withColumn("task", F.spark_partition_id()).groupBy("key", "count").agg(F.count_distinct("task"))
+        assert min(count for *_, count in tasks.collect()) > 5
+
+
+def test_a_key_that_is_crowded_on_both_sides_is_joined_in_tiles(spark):
+    members = skewed(spark, 600)
+    probes = members.withColumnRenamed("id", "probe").fillna(-1)
+    with settings(spark, MANY_TASKS):
+        tiled = join_in_tiles(probes, members.fillna(-1), ["key"], "id")
+        assert largest_share(tiled) < 0.2
+    assert bag(tiled) == bag(probes.join(members.fillna(-1), "key"))
+
+
 def test_sliced_scans_equal_plain_windows(spark):
     rows = skewed(spark, 300)
     window = Window.partitionBy("key").orderBy("id")
