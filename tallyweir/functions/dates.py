@@ -19,6 +19,9 @@ _FIELD_SHAPES = {
     "MMM": "[A-Za-z]{3}",
     "yy": "[0-9]{2}",
     "yyyy": "(?!0000)[0-9]{4}",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
 }
 
 
@@ -43,6 +46,11 @@ def iso_date(text: Column | str) -> Column:
     return F.coalesce(formatted_date(or_empty(text), ISO_FORMAT), formatted_date(trimmed(text), ISO_FORMAT))
 
 
+def import_date(text: Column | str, date_format: str = ISO_FORMAT) -> Column:
+    """Text that is exactly in the format once trimmed, as a date."""
+    return iso_date(text) if date_format == ISO_FORMAT else formatted_date(trimmed(text), date_format)
+
+
 def statement_date(cell: Column | str, date_format: Column, known_formats: Iterable[str]) -> Column:
     """A statement's date cell, read in the row's ``date_format`` or else as ``yyyy-MM-dd``.
 

@@ -52,6 +52,24 @@ def money_cell_cents(value: Column, kind: Column) -> Column:
     )
 
 
+def shown_decimal_mark(text: Column) -> Column:
+    """The separator before a number's last one or two digits, which can only be its decimal mark; else null."""
+    return F.regexp_substr(text, F.lit(r"[.,](?=[0-9]{1,2}\z)"))
+
+
+def written_cents(value: Column, kind: Column, decimal_mark: Column) -> Column:
+    """Signed cents of a money cell with any number of decimals, or null if it is missing or unreadable.
+
+    ``-45.5`` and ``1.000,00`` show their own decimal mark. For ``1.000`` it takes the column's ``decimal_mark``,
+    and if that is null, every separator groups digits.
+    """
+    text = trimmed(F.replace(value, F.lit("Rp")))
+    mark = F.when(kind == "n", ".").otherwise(F.coalesce(shown_decimal_mark(text), decimal_mark))
+    number = F.when(mark == ".", text).otherwise(F.replace(F.replace(text, F.lit(".")), or_empty(mark), F.lit(".")))
+    # As a lambda's argument, the number is cleaned once, however often reading it looks at it.
+    return F.transform(F.array(number), lambda clean: _decimal_cents(clean, max_digits=15))[0]
+
+
 def entry_cents(signed: Column | str = "signed_amount_cents", unsigned: Column | str = "amount_cents") -> Column:
     """The size of a ledger entry: that of its signed amount, else (if null or zero) its unsigned one, else 0."""
     return F.abs(F.coalesce(F.nullif(signed, F.lit(0)), unsigned, F.lit(0)))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # A statement is an .xlsx file that is not hidden.
 _STATEMENT_NAME = r"[^/.][^/]*\.xlsx\z"
+_PLAIN_SEGMENTS = r"\A(?:[^/.\x00][^/\x00]*+/?+)++(?<!/)\z"
+_MAX_NAME_BYTES = 255
 
 
 def bank_of(path: Column | str) -> Column:
@@ -39,3 +41,19 @@ def archive_output_path(source_file: Column) -> Column:
         source_file.endswith(".xlsx"), F.regexp_replace(source_file, r"\.xlsx\z", "_converted.csv")
     ).otherwise(F.concat(source_file, F.lit(".converted.csv")))
     return F.concat(F.lit("results/"), converted)
+
+
+def stored_path(path: str) -> Column:
+    """The path under which a file is really kept, which differs only if a segment can't be a name.
+
+    Such a segment is too long, holds a NUL, or would lead out of the folder. It keeps its beginning and its ending,
+    such as ``_converted.csv``, around a hash of the whole.
+    """
+
+    def usable(segment: Column) -> Column:
+        is_unfit = segment.isin("", ".", "..") | segment.contains("\0") | (F.octet_length(segment) > _MAX_NAME_BYTES)
+        shortened = F.concat(F.left(segment, F.lit(40)), F.lit("~"), F.md5(segment), F.right(segment, F.lit(14)))
+        return F.when(is_unfit, F.replace(shortened, F.lit("\0"))).otherwise(segment)
+
+    is_plain = (F.octet_length(path) <= _MAX_NAME_BYTES) & F.rlike(path, F.lit(_PLAIN_SEGMENTS))
+    return F.when(is_plain, F.col(path)).otherwise(F.array_join(F.transform(F.split(path, "/"), usable), "/"))

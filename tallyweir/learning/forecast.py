@@ -1,7 +1,7 @@
 """Forecasting each active account's outflow for a month.
 
 Monthly spending has a long tail, so its mean overshoots a typical month. The forecast blends an account's
-mean, median and recent outflow, with weights chosen by forecasting the preceding months of all accounts.
+mean, median and recent outflow, with weights chosen by forecasting every earlier month of all accounts.
 """
 
 import datetime
@@ -15,7 +15,6 @@ from tallyweir.functions.money import outflow_cents
 from tallyweir.operators.frames import constant, with_computed
 from tallyweir.storage.scratch import materialize
 
-_TRIAL_MONTHS = 6
 _RECENT_MONTHS = 3
 _BLEND_TYPE = "struct<mean: double, median: double, recent: double>"
 
@@ -42,7 +41,7 @@ def forecast_outflow(entries: DataFrame, month: datetime.date) -> DataFrame:
     target = month.year * 12 + month.month
     histories = materialize(_histories(entries))
     blend = constant(fit_blend(histories, target)._asdict(), _BLEND_TYPE)
-    return _situations(histories, [target]).select(
+    return _situations(histories, F.lit([target])).select(
         "account_id",
         _blended(blend).alias("forecast_cents"),
         F.col("mean").alias("baseline_cents"),
@@ -51,19 +50,15 @@ def forecast_outflow(entries: DataFrame, month: datetime.date) -> DataFrame:
 
 
 def fit_blend(histories: DataFrame, target: int) -> Blend:
-    """The blend whose worst trial month, measured against the plain mean, is best. Only earlier months are used."""
-    trials = _situations(histories, list(range(target - _TRIAL_MONTHS, target)))
+    """The blend with the least error over all earlier months that follow one with an outflow."""
+    following = F.transform(F.map_keys("outflows"), lambda month: month + 1)
+    trials = _situations(histories, F.filter(following, lambda month: month < target))
     blends = constant([blend._asdict() for blend in _BLENDS], f"array<{_BLEND_TYPE}>")
     tried = trials.select("*", F.posexplode(blends).alias("choice", "blend"))
     # Whole cents add up to the same total in any order, which doubles would not.
     error = F.sum(F.abs(_blended(F.col("blend")) - F.col("actual")).cast("long").cast("decimal(28,0)"))
-    errors = {(month, choice): total for month, choice, total in tried.groupBy("target", "choice").agg(error).collect()}
-    months = {month for month, _ in errors}
-
-    def worst_ratio(choice: int) -> float:
-        return max(((errors[month, choice] + 1) / (errors[month, 0] + 1) for month in months), default=1)
-
-    return _BLENDS[min(range(len(_BLENDS)), key=worst_ratio)]
+    errors = dict(tried.groupBy("choice").agg(error).collect())
+    return _BLENDS[min(sorted(errors), key=errors.get, default=0)]
 
 
 def _histories(entries: DataFrame) -> DataFrame:
@@ -76,7 +71,7 @@ def _histories(entries: DataFrame) -> DataFrame:
     )
 
 
-def _situations(histories: DataFrame, targets: list[int]) -> DataFrame:
+def _situations(histories: DataFrame, targets: Column) -> DataFrame:
     """For each target month and each account active just before it: what was known then, and what came."""
 
     def outflow(month: Column) -> Column:
@@ -86,7 +81,7 @@ def _situations(histories: DataFrame, targets: list[int]) -> DataFrame:
         return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value) / F.size(values)
 
     target, past = F.col("target"), F.col("past")
-    active = histories.withColumn("target", F.explode(F.lit(targets))).where(outflow(target - 1) > 0)
+    active = histories.withColumn("target", F.explode(targets)).where(outflow(target - 1) > 0)
     known = with_computed(active, past=F.transform(F.sequence(target - 1, "first_month"), outflow))
     middle = F.slice(F.sort_array(past), F.expr("int((size(past) + 1) div 2)"), 2 - F.size(past) % 2)
     return with_computed(

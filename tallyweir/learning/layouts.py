@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyweir.functions.dates import ISO_FORMAT, formatted_date, statement_date
-from tallyweir.functions.money import as_amount, money_cell_cents
+from tallyweir.functions.money import as_amount, shown_decimal_mark, written_cents
 from tallyweir.functions.text import collapsed, or_empty, trimmed
 from tallyweir.operators.frames import constant, with_computed
 from tallyweir.operators.sheets import RECORD_FIELDS, ROW_KEY, find_headers, mapped_labels
@@ -35,12 +35,13 @@ ROLES = ("date", "name", "incoming", "outgoing", "amount", "balance")
 
 _MONEY_ROLES = ("amount", "incoming", "outgoing")
 _MIN_LABELS = 3
+_DECIMAL_MARKS = ".,"
 
 
 def unfitted_statements(statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
     """The statements whose bank has no profile, or that lack a label which conversion needs."""
     layout = bank_setting(profiles, "layout")
-    needed = F.array(*(bank_setting(profiles, f"{field}_label") for field in RECORD_FIELDS))
+    needed = F.array(*(bank_setting(profiles, f"{field}_label") for field in (*RECORD_FIELDS, "amount")))
     lacking = F.when(layout == RECORDS, F.array_except(F.array_compact(needed), "labels")).when(
         layout == MAPPED, F.array_except(F.lit(["date*", "amount*"]), mapped_labels(profiles))
     )
@@ -51,7 +52,7 @@ def unfitted_statements(statements: DataFrame, rows: DataFrame, profiles: Sequen
 def infer_layouts(
     statements: DataFrame, rows: DataFrame, date_formats: Sequence[str] = COMMON_DATE_FORMATS
 ) -> DataFrame:
-    """For each statement: its header, rows per record, date format, and the column and label of each role.
+    """For each statement: its header, rows per record, date format, decimal mark, and each role's column and label.
 
     ``amount`` is the role of a single signed column. What the cells don't show is null.
     """
@@ -88,32 +89,43 @@ def infer_layouts(
         F.zeroifnull("records").alias("records"),
         answer("rows_per_record").alias("rows_per_record"),
         F.get(constant(date_formats, "array<string>"), answer("date_format")).alias("date_format"),
+        F.substr(F.lit(_DECIMAL_MARKS), answer("decimal_mark"), F.lit(1)).alias("decimal_mark"),
         *(column.alias(f"{role}_column") for role, column in columns.items()),
         *(F.try_element_at("labels", column).alias(f"{role}_label") for role, column in columns.items()),
     )
 
 
 def read_by_layout(layouts: DataFrame, rows: DataFrame, date_formats: Sequence[str] = COMMON_DATE_FORMATS) -> DataFrame:
-    """The transactions of statements, each read by its own row of ``infer_layouts``.
+    """The records of statements, each read by its own row of ``infer_layouts``.
 
-    Every row below the header with a date and an amount counts, so stray rows do no harm.
+    A row below the header counts if it has a readable date, or anything in its date cell beside an amount, so
+    stray rows do no harm. An amount that is missing or unreadable is the change in the running balance since the
+    record before, and is then ``derived``. A record that still lacks its date or amount has the ``problem``.
     """
 
     def cell(role: str, of: str = "cells") -> Column:
         return F.get(of, f"{role}_column")
 
     def cents(role: str) -> Column:
-        return money_cell_cents(cell(role), cell(role, of="kinds"))
+        return written_cents(cell(role), cell(role, of="kinds"), F.col("decimal_mark"))
 
     below = lookup(rows, layouts, ["source_file"], "inner", salt_by=["row_idx"]).where("row_idx > nvl(header_idx, -1)")
-    dated = with_computed(below, date=statement_date(cell("date"), F.col("date_format"), date_formats))
-    read = with_computed(dated.where("date is not null"), **{role: cents(role) for role in _MONEY_ROLES})
-    signed = F.zeroifnull("amount") + F.zeroifnull("incoming") - F.zeroifnull("outgoing")
-    return (
-        read.dropna(how="all", subset=_MONEY_ROLES)
-        .select(*ROW_KEY, "bank", "date", as_amount(signed).alias("amount"), or_empty(cell("name")).alias("name"))
-        .distinct()
+    read = with_computed(
+        below.where(trimmed(cell("date")) != ""),
+        date=statement_date(cell("date"), F.col("date_format"), date_formats),
+        **{role: cents(role) for role in (*_MONEY_ROLES, "balance")},
     )
+    signed = F.zeroifnull("amount") + F.zeroifnull("incoming") - F.zeroifnull("outgoing")
+    stated = F.when(F.coalesce(*_MONEY_ROLES).isNotNull(), signed).alias("stated")
+    texts = cell("date").alias("date_raw"), or_empty(cell("name")).alias("name")
+    records = read.select(*ROW_KEY, "bank", "date", stated, "balance", *texts)
+    records = records.where("date is not null or stated is not null").distinct()
+    chained = with_previous(records, "previous", ["balance"], ["source_file"], ["row_idx"])
+    amount = as_amount(F.coalesce("stated", F.col("balance") - F.col("previous.balance")))
+    problem = F.when(F.isnull("date"), "bad_date").when(amount.isNull(), "bad_amount")
+    derived = F.isnull("stated") & amount.isNotNull()
+    judged = chained.withColumns({"amount": amount, "derived": derived, "problem": problem})
+    return judged.select(*ROW_KEY, "bank", "date", "amount", "name", "derived", "date_raw", "problem")
 
 
 def as_profile(layout: Row) -> BankProfile:
@@ -121,15 +133,12 @@ def as_profile(layout: Row) -> BankProfile:
     labels = {role: layout[f"{role}_label"] for role in ROLES if layout[f"{role}_label"]}
     if "date" not in labels:
         raise ValueError(f"no header was found in {layout.source_file}")
-    if "amount" in labels:
-        targets = {"date": "date*", "amount": "amount*", "name": "name"}
-        mapping = {labels[role]: target for role, target in targets.items() if role in labels}
-        return BankProfile(layout.bank, MAPPED, column_mapping=mapping)
     return BankProfile(
         layout.bank,
         header_keywords=tuple(labels.values()),
         rows_per_record=layout.rows_per_record or 1,
         date_format=layout.date_format,
+        decimal_mark=layout.decimal_mark,
         **{f"{role}_label": label for role, label in labels.items()},
     )
 
@@ -143,9 +152,10 @@ def _typed_rows(rows: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     typed = with_computed(
         cells,
         formats=F.when(text.rlike("[0-9]{4}"), F.array_compact(F.array(*fits))),
-        cents=money_cell_cents(text, F.get("kinds", "column")),
+        cents=F.when(text.rlike("[0-9]"), written_cents(text, F.get("kinds", "column"), F.lit(None))),
     )
     is_date = F.zeroifnull(F.array_size("formats")) > 0
+    is_printed_number = ~is_date & F.isnotnull("cents") & ~F.get("kinds", "column").eqNullSafe("n")
 
     def gathered(condition: Column, value: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(condition, F.struct("column", value.alias("value")))))
@@ -154,6 +164,7 @@ def _typed_rows(rows: DataFrame, date_formats: Sequence[str]) -> DataFrame:
         gathered(is_date, F.col("formats")).alias("dates"),
         gathered(~is_date & F.isnotnull("cents"), F.col("cents")).alias("numbers"),
         gathered(~is_date & F.isnull("cents"), trimmed("cell")).alias("texts"),
+        F.max(F.when(is_printed_number, shown_decimal_mark(text))).alias("decimal_mark"),
     )
 
 
@@ -209,6 +220,7 @@ def _votes(records: DataFrame) -> DataFrame:
 
     votes = F.concat(
         F.array(vote("rows_per_record", F.expr("row_idx - previous.row_idx"))),
+        F.array(vote("decimal_mark", F.position("decimal_mark", F.lit(_DECIMAL_MARKS)))),
         # The first format is that of real date cells, which any profile reads, so it wins only if unopposed.
         F.transform("formats", lambda choice: vote("date_format", choice, F.when(choice > 0, 1).otherwise(0))),
         F.transform("texts", lambda text: vote("name", text.column, F.length(text.value))),

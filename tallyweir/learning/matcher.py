@@ -6,14 +6,14 @@ the same evidence arise by chance per day. Whatever a nearer day has beyond that
 is the target-decoy estimate of Elias and Gygi (2007), applied to the patterns of Fellegi and Sunter (1969).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.dates import period_of, periods_near
 from tallyweir.functions.text import phrase
 from tallyweir.operators.dedup import KEY, keyed_entries
-from tallyweir.operators.frames import union_all
 from tallyweir.operators.near_matches import MAX_EDITS, near_keys
+from tallyweir.operators.pruning import entries_around
 from tallyweir.operators.skew import lookup
 from tallyweir.storage.scratch import materialize
 
@@ -22,6 +22,7 @@ MODEL_SCHEMA = (
     "name_agreement string, amount_agreement string, hand_typed boolean, days_apart int, match_probability double"
 )
 
+_NAME_AGREEMENTS = ("same", "typo", "same_words", "most_words", "some_words", "different")
 _MATCH_DAYS = 7
 _DECOY_DAYS = 14
 _CLOSE_AMOUNT = 0.05
@@ -30,32 +31,36 @@ _CLOSE_AMOUNT = 0.05
 def candidate_pairs(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Pairs of a row's key and an ``entry_id`` of the same account within two weeks, with their evidence.
 
-    An entry is a candidate if it has the row's amount and nearly its name, or if it is its day's only
-    transaction of that amount, or its day's only one with those words. No rule can pair all with all.
+    Every entry with the row's amount and nearly its name is a candidate. So is each day's first entry in every
+    block that the row falls into: its amount and words, its amount and one word, its amount alone, its words and
+    a close amount, and its words alone. An entry can thus hide only one that resembles the row in the same way,
+    and a crowded block gives a row no more pairs than it has days.
     """
-    stated = rows.select(*KEY).distinct().withColumn("phrase", phrase("name_key"))
+    stated = materialize(rows.select(*KEY).distinct().withColumn("phrase", phrase("name_key")))
     first = F.min(F.struct(F.col("id").alias("entry_id"), F.isnull("import_id").alias("hand_typed"))).alias("first")
-    booked = keyed_entries(entries).groupBy(*KEY).agg(first).select(*KEY, "first.*", phrase("name_key").alias("phrase"))
-    stated, booked = materialize(stated), materialize(booked)
+    booked = keyed_entries(entries_around(entries, stated, days=_DECOY_DAYS)).groupBy(*KEY).agg(first)
+    booked = materialize(booked.select(*KEY, "first.*", phrase("name_key").alias("phrase")))
     described = booked.selectExpr("*", "cents as other_cents", "phrase as other_phrase")
 
-    is_near = F.levenshtein("name_key", "other_name", MAX_EDITS) >= 0
-    found = [
-        near_keys(stated, described.drop("phrase"), _DECOY_DAYS),
-        _with_sole_entries(stated, described, "cents").where(~is_near),
-        _with_sole_entries(stated, described.where("phrase != ''"), "phrase").where("cents != other_cents"),
-    ]
+    fields = (*KEY, "phrase", "entry_id", "hand_typed", "other_cents", "other_phrase", "other_name", "days_apart")
+    near = near_keys(stated, described.drop("phrase"), _DECOY_DAYS)
+    found = near.select(*fields).union(_with_first_entries(stated, described).select(*fields)).distinct()
+    shared, every = (
+        F.size(how(_words("phrase"), _words("other_phrase"))) for how in (F.array_intersect, F.array_union)
+    )
     name_agreement = (
         F.when(F.expr("name_key = other_name"), "same")
-        .when(is_near, "typo")
+        .when(F.levenshtein("name_key", "other_name", MAX_EDITS) >= 0, "typo")
         .when(F.expr("phrase = other_phrase"), "same_words")
+        .when(2 * shared > every, "most_words")
+        .when(shared > 0, "some_words")
         .otherwise("different")
     )
     difference = F.abs(F.col("cents") - F.col("other_cents"))
     is_close = difference <= F.col("cents") * _CLOSE_AMOUNT
     amount_agreement = F.when(difference == 0, "same").when(is_close, "close").otherwise("different")
     evidence = (name_agreement.alias("name_agreement"), amount_agreement.alias("amount_agreement"), "hand_typed")
-    return materialize(union_all(pairs.select(*KEY, "entry_id", *evidence, "days_apart") for pairs in found))
+    return materialize(found.select(*KEY, "entry_id", *evidence, "days_apart"))
 
 
 def fit(pairs: DataFrame) -> DataFrame:
@@ -76,27 +81,37 @@ def fit(pairs: DataFrame) -> DataFrame:
 
 def best_matches(rows: DataFrame, pairs: DataFrame, model: DataFrame) -> DataFrame:
     """For each row with a candidate within a week, the likeliest entry, the evidence and the probability."""
-    # The model has one row per combination of evidence and distance: at most 192.
+    # The model has one row per combination of evidence and distance: at most 288.
     scored = pairs.join(F.broadcast(model), [*EVIDENCE, "days_apart"])
     choice = F.struct("entry_id", *EVIDENCE, "days_apart", "match_probability")
-    likeliest = F.min_by(choice, F.struct(-F.col("match_probability"), "days_apart", "entry_id")).alias("best")
+    likeness = F.array_position(F.lit(list(_NAME_AGREEMENTS)), F.col("name_agreement"))
+    likeliest = F.min_by(
+        choice, F.struct(-F.col("match_probability"), likeness, "days_apart", "entry_id")
+    ).alias("best")
     matched = lookup(rows, scored.groupBy(*KEY).agg(likeliest), KEY, "inner")
     return matched.select("import_id", "row_idx", "best.*").distinct()
 
 
-def _with_sole_entries(stated: DataFrame, booked: DataFrame, field: str) -> DataFrame:
-    """Pair keys with the nearby entries that are the only ones of their account and day to share ``field``."""
-    entry = F.struct(
-        "entry_id",
-        "hand_typed",
-        "other_cents",
-        "other_phrase",
-        F.col("name_key").alias("other_name"),
-        F.col("date").alias("other_date"),
-    )
-    days = booked.groupBy("account_id", field, "date").agg(F.min(entry).alias("entry"), F.count("*").alias("keys"))
-    sole = days.where("keys = 1").select("account_id", field, period_of("date", _DECOY_DAYS).alias("period"), "entry.*")
-    probes = stated.withColumn("period", F.explode(periods_near("date", _DECOY_DAYS)))
-    pairs = probes.join(sole, ["account_id", field, "period"])
-    dated = pairs.withColumn("days_apart", F.abs(F.datediff("date", "other_date")))
+def _words(name: str) -> Column:
+    return F.array_remove(F.array_distinct(F.split(name, " ")), "")
+
+
+def _blocks(band_shifts: tuple[int, ...]) -> Column:
+    """The hashes of a key's blocks. Close amounts lie in one band or in neighbouring ones."""
+    band = F.floor(F.log("cents") / -F.log1p(F.lit(-_CLOSE_AMOUNT)))
+    by_amount = F.array(F.xxhash64(F.lit("amount"), "cents"), F.xxhash64(F.lit("both"), "cents", "phrase"))
+    by_word = F.transform(_words("phrase"), lambda word: F.xxhash64(F.lit("word"), "cents", word))
+    by_words = F.array(F.xxhash64("phrase"), *(F.xxhash64("phrase", band + shift) for shift in band_shifts))
+    return F.when(F.col("phrase") == "", by_amount).otherwise(F.concat(by_amount, by_word, by_words))
+
+
+def _with_first_entries(stated: DataFrame, booked: DataFrame) -> DataFrame:
+    """Pair keys with the first imported and the first hand-typed entry of each nearby day in each of their blocks."""
+    entry = F.min(F.struct("entry_id", "other_cents", "other_phrase", F.col("name_key").alias("other_name")))
+    days = booked.withColumn("block", F.explode(_blocks((0,)))).groupBy("account_id", "block", "date", "hand_typed")
+    firsts = days.agg(entry.alias("entry")).withColumn("period", period_of("date", _DECOY_DAYS))
+    probes = stated.withColumn("block", F.explode(_blocks((-1, 0, 1))))
+    probes = probes.withColumn("period", F.explode(periods_near("date", _DECOY_DAYS)))
+    pairs = probes.join(firsts.withColumnRenamed("date", "other_date"), ["account_id", "block", "period"])
+    dated = pairs.select("*", "entry.*", F.abs(F.datediff("date", "other_date")).alias("days_apart"))
     return dated.where(F.col("days_apart") <= _DECOY_DAYS)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.functions.csv_text import STANDARD_COLUMNS, STANDARD_HEADER
-from tallyweir.functions.dates import iso_date, statement_date
-from tallyweir.functions.money import amount_cents, as_amount, money_cell_cents
+from tallyweir.functions.dates import ISO_FORMAT, iso_date, statement_date
+from tallyweir.functions.money import amount_cents, as_amount, money_cell_cents, written_cents
 from tallyweir.functions.text import is_filled, or_empty, trimmed
 from tallyweir.operators.frames import union_all, with_computed
 from tallyweir.operators.skew import lookup
@@ -87,9 +87,12 @@ def table_rows(
     """The rows below the header of each record-layout statement, redelivered ones still among them.
 
     ``depth`` is 0 for a row at the start of a record and counts up through its detail rows. Each of the
-    ``fields`` gives ``<field>_cell``, and a money field also ``<field>_kind``.
+    ``fields`` gives ``<field>_cell``, and a money field also ``<field>_kind``. Where a bank prints signed
+    amounts, the field ``amount`` comes with ``incoming``.
     """
     profiles = with_layout(profiles, RECORDS)
+    if "incoming" in fields and any(profile.amount_label for profile in profiles):
+        fields = (*fields, "amount")
     wanted = {field: bank_setting(profiles, f"{field}_label") for field in fields}
     below = _rows_below(headers.where(has_profile(profiles)), rows, F.col("labels"), wanted)
     depth = (F.col("row_idx") - F.col("header_idx") - 1) % bank_setting(profiles, "rows_per_record")
@@ -98,7 +101,7 @@ def table_rows(
         *_owners(headers),
         depth.alias("depth"),
         *(f"{field}_cell" for field in fields),
-        *(f"{field}_kind" for field in fields if field in MONEY_FIELDS),
+        *(f"{field}_kind" for field in fields if field in (*MONEY_FIELDS, "amount")),
     )
 
 
@@ -119,10 +122,13 @@ def read_cells(table: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
         for field in MONEY_FIELDS
         if f"{field}_cell" in table.columns
     }
+    signed = F.zeroifnull("incoming_cents") - F.zeroifnull("outgoing_cents")
+    if "amount_cell" in table.columns:
+        decimal_mark = bank_setting(profiles, "decimal_mark")
+        money["amount_cents"] = written_cents(F.col("amount_cell"), F.col("amount_kind"), decimal_mark)
+        signed += F.zeroifnull("amount_cents")
     read = with_computed(table, date=statement_date("date_cell", bank_setting(profiles, "date_format"), formats))
-    return with_computed(read, **money).withColumn(
-        "signed_cents", F.zeroifnull("incoming_cents") - F.zeroifnull("outgoing_cents")
-    )
+    return with_computed(read, **money).withColumn("signed_cents", signed)
 
 
 def standard_lines(
@@ -141,6 +147,11 @@ def standard_lines(
     if mapped := with_layout(profiles, MAPPED):
         text_lines.append(once(_mapped_lines(headers, rows, mapped)))
     typed = {"booked_on": iso_date("date"), "date_raw": F.col("date"), "signed_cents": amount_cents("amount")}
+    if formats := {profile.date_format for profile in profiles if profile.layout != RECORDS} - {ISO_FORMAT}:
+        own_format = bank_setting(profiles, "date_format")
+        in_own_format = F.when(own_format != ISO_FORMAT, statement_date("date", own_format, formats))
+        typed["booked_on"] = F.coalesce(in_own_format, typed["booked_on"])
+        typed["date"] = F.coalesce(in_own_format.cast("string"), "date")
     parts = [lines.withColumns(typed) for lines in text_lines]
     if with_layout(profiles, RECORDS) or not parts:
         parts.append(_record_lines(once(table_rows(headers, rows, profiles).where(is_record())), profiles))

@@ -19,13 +19,16 @@ class BankProfile:
     """How to read one bank's statements. There are three layouts.
 
     ``records``: a preamble, a header holding at least two ``header_keywords``, then ``rows_per_record``
-    rows per transaction, whose cells stand under the five labels.
+    rows per transaction, whose cells stand under the labels. A bank that prints one signed amount has an
+    ``amount_label``, and a ``decimal_mark`` if a number like ``1.000`` may be a fraction.
 
     ``mapped``: labels in the first row, which ``column_mapping`` renames to those of the standard header,
     then one row per transaction.
 
     ``custom``: ``transform`` receives the bank's sheet rows (``source_file``, ``row_idx``, ``cells``,
     ``kinds``) and returns ``source_file``, ``row_idx`` and any of the eight standard columns.
+
+    In every layout, dates are read in ``date_format`` or as ``yyyy-MM-dd``.
     """
 
     bank: str
@@ -43,6 +46,8 @@ class BankProfile:
     account_label: str = ""
     column_mapping: Mapping[str, str] = field(default_factory=dict)
     transform: Callable[[DataFrame], DataFrame] | None = None
+    amount_label: str | None = None
+    decimal_mark: str | None = None
 
     def __post_init__(self) -> None:
         if self.rows_per_record < 1:
@@ -92,6 +97,8 @@ _SETTING_TYPES = {
     "incoming_label": "string",
     "outgoing_label": "string",
     "balance_label": "string",
+    "amount_label": "string",
+    "decimal_mark": "string",
     "rows_per_record": "int",
     "date_format": "string",
     "currency": "string",

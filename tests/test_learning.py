@@ -8,7 +8,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.learning import categories, layouts
+from tallyweir.learning import categories, layouts, matcher
+from tallyweir.operators.dedup import importable
 from tallyweir.operators.sheets import find_headers, standard_lines
 from tallyweir.profiles import RECORDS, with_layout
 from tallyweir.queries import models
@@ -88,6 +89,26 @@ def test_planted_payees_are_recovered(spark, tmp_path):
     assert found["123"].payee_id is None
 
 
+def test_long_prefixes_and_typos_in_short_names_are_learned(spark, tmp_path):
+    pick = random.Random(0)
+    payees = [made_up_word(pick) for _ in range(10)] + ["Zuvox"]
+    names = payees * 8 + [f"Paid by card at terminal {payee}" for payee in payees] * 8 + ["Zuvax"]
+    folder = write_tables(
+        tmp_path, ledger_entries=[(str(number), "a0", None, name) for number, name in enumerate(names)]
+    )
+    assert {row.payee_name for row in models.learn_payee_identities(spark, folder).collect()} == set(payees)
+
+
+def test_unrelated_entries_remove_no_candidate(spark):
+    rows = importable(frame(spark, [(1, 0, "a0", str(day(0)), "-25", "QRIS KOPI SENJA 123456")], "import_rows"))
+    related = {"words": ("QRIS KOPI SENJA", -2500), "part": ("Senja", -2500), "tip": ("Qris kopi senja", -2600)}
+    unrelated = {f"{number}": (name, -2500) for number, name in enumerate(["PARKIR", "QRIS PARKIR", "TOL"])}
+    unrelated |= {f"0{cents}": ("QRIS KOPI SENJA", -cents) for cents in (100, 90_000)}
+    entries = [(entry_id, "a0", day(0), *entry) for entry_id, entry in (related | unrelated).items()]
+    pairs = matcher.candidate_pairs(rows, frame(spark, entries, "ledger_entries"))
+    assert {pair.entry_id for pair in pairs.collect()} >= set(related)
+
+
 def test_planted_duplicates_are_told_from_coincidences(spark, tmp_path):
     pick = random.Random(0)
     shops = [made_up_word(pick) for _ in range(30)]
@@ -151,3 +172,43 @@ def test_an_inferred_profile_converts_an_unknown_bank(spark, tmp_path):
     assert bag(lines) == bag([(day(1), 500_00), (day(2), -20_00), (day(12), 7_00), (day(13), -1_00)])
     recovered = models.recover_unfitted_statements(spark, folder).collect()
     assert bag((row.date, row.amount * 100) for row in recovered) == bag(lines)
+
+
+def test_a_signed_layout_with_a_preamble_is_inferred_and_converted(spark, tmp_path):
+    grid = [["New Bank"], ["Day", "What", "Sum"]]
+    grid += [
+        [f"{13 + at}/04/2025", "Some shop", text] for at, text in enumerate(["-45.5", "150000", "-1,200.25", "2,000"])
+    ]
+    rows = [("new", row_idx, cells, ["s"] * len(cells)) for row_idx, cells in enumerate(grid)]
+    tables = Tables(spark, write_tables(tmp_path, statement_files=[("new", "bank")], sheet_rows=rows))
+    expected = bag(zip(map(day, range(12, 16)), [-45_50, 150_000_00, -1_200_25, 2_000_00]))
+    recovered = models.recover_unfitted_statements(spark, tables.folder).collect()
+    assert bag((row.date, row.amount * 100) for row in recovered) == expected
+    profiles = [layouts.as_profile(models.learn_bank_profile(spark, tables.folder).first())]
+    headers = find_headers(tables["statement_files"], tables["sheet_rows"], profiles)
+    assert bag(standard_lines(headers, tables["sheet_rows"], profiles).select("booked_on", "signed_cents")) == expected
+
+
+def test_a_lost_amount_comes_from_the_balance_and_the_rest_is_quarantined(spark, tmp_path, made_workspaces):
+    grid = [
+        ["Day", "What", "Out", "Left"],
+        ["1 Apr 2025", "Unknown", "", "100,00"],
+        ["2 Apr 2025", "Paid", "10,00", "90,00"],
+    ]
+    grid += [["13 Peb 2026", "Local month", "5,00", "85,00"], ["4 Apr 2025", "Received", "", "1.085,00"]]
+    rows = [("new", row_idx, cells, ["s"] * len(cells)) for row_idx, cells in enumerate(grid)]
+    folder = write_tables(tmp_path, statement_files=[("new", "bank")], sheet_rows=rows)
+    recovered = models.recover_unfitted_statements(spark, folder).select("row_idx", "amount", "derived")
+    assert bag(recovered) == bag([(2, -10, False), (4, 1000, True)])
+    assert bag(made_workspaces[0].quarantined().select("row_idx", "reason")) == bag(
+        [(1, "bad_amount"), (3, "bad_date")]
+    )
+
+
+def test_every_record_found_is_returned_or_quarantined(spark, data_dir, made_workspaces):
+    folder = str(data_dir / "sf0.1")
+    returned = bag(models.recover_unfitted_statements(spark, folder).select("source_file"))
+    accounted = returned + bag(made_workspaces[0].quarantined().select("item"))
+    found = models.learn_bank_profile(spark, folder).collect()
+    assert all(accounted[(layout.source_file,)] >= layout.records for layout in found)
+    assert returned.total() > 0.95 * sum(layout.records for layout in found)
