@@ -27,24 +27,26 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return settled.select("entry_id", "deleted", "latest.category_id", "latest.change_id", "changes")
 
 
-def apply_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """The entries that remain, recategorized as requested, with the ``change_id`` that did it."""
+def changed_entries(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """The entries that a change names, recategorized as requested by ``change_id``.
+
+    ``deleted`` tells whether an entry is to go, and ``changed`` whether it goes or differs from before.
+    """
     net = net_changes(changes).withColumnsRenamed({"entry_id": "id", "category_id": "wanted"})
-    category = F.when(F.isnotnull("change_id"), F.col("wanted")).otherwise(F.col("category_id"))
-    remaining = entries.join(net, "id", "left").where("deleted is not true")
-    return remaining.withColumn("category_id", category).select(*entries.columns, "change_id")
+    changed = F.col("deleted") | ~F.equal_null("wanted", "category_id")
+    named = entries.join(net, "id").withColumns({"changed": changed, "category_id": F.col("wanted")})
+    return named.select(*entries.columns, "change_id", "deleted", "changed")
+
 
+def upserted_entries(entries: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The entries that fetched transactions, one per id, add or alter, with the ``action`` inserted or updated.
 
-def upsert_transactions(entries: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The entries with one fetched version of each transaction merged in, and each one's ``action``."""
+    The ledger is first reduced to the fetched ids, so a small fetch doesn't shuffle it.
+    """
     fetched = transactions.select("id", F.struct(*SYNCED_COLUMNS).alias("fetched"), "fetched_at")
-    merged = entries.withColumn("stored", F.lit(True)).join(fetched, "id", "full")
-    is_fetched = F.isnotnull("fetched")
-    action = (
-        F.when(F.isnull("stored"), "inserted")
-        .when(is_fetched & (F.col("fetched") != F.struct(*SYNCED_COLUMNS)), "updated")
-        .otherwise("unchanged")
-    )
-    values = {name: F.when(is_fetched, F.col(f"fetched.{name}")).otherwise(F.col(name)) for name in SYNCED_COLUMNS}
+    stored = entries.join(transactions.select("id"), "id", "left_semi").withColumn("stored", F.lit(True))
+    action = F.when(F.isnull("stored"), "inserted").when(F.col("fetched") != F.struct(*SYNCED_COLUMNS), "updated")
+    values = {name: F.col(f"fetched.{name}") for name in SYNCED_COLUMNS}
+    merged = fetched.join(stored, "id", "left")
     updated = merged.withColumns({**values, "created_at": F.coalesce("created_at", "fetched_at"), "action": action})
-    return updated.select(*entries.columns, "action")
+    return updated.where("action is not null").select(*entries.columns, "action")

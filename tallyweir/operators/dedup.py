@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.csv_text import IMPORT_COLUMNS
-from tallyweir.functions.dates import iso_date
+from tallyweir.functions.dates import ISO_FORMAT, import_date
 from tallyweir.functions.money import amount_cents, as_amount, entry_cents
 from tallyweir.functions.text import name_key, trimmed
 from tallyweir.operators.frames import with_computed
@@ -19,12 +19,13 @@ NEW, DUPLICATE, REJECTED = "new", "duplicate", "rejected"
 REJECTION_REASONS = ("blank_date", "bad_date", "bad_amount", "zero_amount")
 
 
-def check_rows(rows: DataFrame) -> DataFrame:
+def check_rows(rows: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
     """Read the text in ``date``, ``amount`` and ``name`` as ``date``, ``signed_cents`` and a trimmed ``name``.
 
     A row that can't be imported gets the first ``reason`` that applies and keeps its text in ``raw``.
     """
-    return check_read_rows(with_computed(rows, booked_on=iso_date("date"), signed_cents=amount_cents("amount")))
+    read = with_computed(rows, booked_on=import_date("date", date_format), signed_cents=amount_cents("amount"))
+    return check_read_rows(read)
 
 
 def check_read_rows(read: DataFrame) -> DataFrame:
@@ -44,10 +45,15 @@ def check_read_rows(read: DataFrame) -> DataFrame:
     )
 
 
-def check_handed_in(import_rows: DataFrame) -> DataFrame:
-    """``check_rows`` for handed-in rows, which come from no ``source`` file and count once if redelivered."""
+def each_delivery_once(import_rows: DataFrame) -> DataFrame:
+    """Handed-in rows, which come from no ``source`` file and count once if redelivered."""
     no_source = F.lit(None).cast("string").alias("source")
-    return check_rows(import_rows.select("import_id", no_source, "row_idx", "account_id", *IMPORT_COLUMNS).distinct())
+    return import_rows.select("import_id", no_source, "row_idx", "account_id", *IMPORT_COLUMNS).distinct()
+
+
+def check_handed_in(import_rows: DataFrame, date_format: str = ISO_FORMAT) -> DataFrame:
+    """``check_rows`` for handed-in rows."""
+    return check_rows(each_delivery_once(import_rows), date_format)
 
 
 def with_row_key(checked: DataFrame) -> DataFrame:
@@ -120,18 +126,16 @@ def double_posted(entries: DataFrame) -> DataFrame:
         .agg(F.min("import_id").alias("kept_import_id"), F.max("import_id").alias("last_import_id"))
         .where("kept_import_id < last_import_id")
     )
-    surplus = lookup(imported, contested, KEY, "inner").where("import_id > kept_import_id")
-    return surplus.select("id", "import_id", "kept_import_id")
+    return lookup(imported, contested, KEY, "inner").where("import_id > kept_import_id").drop("last_import_id")
 
 
-def with_imported_flag(entries: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``imported``: whether the entry stems from one of the importable rows.
+def imported_entries(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The entries that stem from one of the importable rows.
 
     Booking doesn't touch a name's inner white space, so here, unlike in a key, it has to be equal.
     """
     fields = ["account_id", "date", "cents", "spelling"]
     spelling = F.upper(trimmed("name"))
-    stated = rows.withColumn("spelling", spelling).select(*fields).distinct().withColumn("imported", F.lit(True))
+    stated = rows.withColumn("spelling", spelling).select(*fields).distinct()
     spelled = with_computed(entries, cents=entry_cents(), spelling=spelling)
-    flagged = lookup(spelled, stated, fields, salt_by=["id"])
-    return flagged.select(*entries.columns, F.isnotnull("imported").alias("imported"))
+    return lookup(spelled, stated, fields, "left_semi", salt_by=["id"]).select(entries.columns)

@@ -21,11 +21,12 @@ def listed_statements(files: DataFrame, profiles: Sequence[BankProfile]) -> Data
     return listed.withColumn("output_path", inbox_output_path("path"))
 
 
-def not_converted(statements: DataFrame, converted: DataFrame | None) -> DataFrame:
-    """The statements whose ``output_path`` is not the ``path`` of one of the converted files."""
+def with_in_table(statements: DataFrame, converted: DataFrame | None) -> DataFrame:
+    """The statements without their content, and ``in_table``: whether a converted file has their ``output_path``."""
     if converted is None:
-        return statements
-    return statements.join(converted.select(F.col("path").alias("output_path")), "output_path", "left_anti")
+        return statements.drop("content").withColumn("in_table", F.lit(False))
+    done = converted.select(F.col("path").alias("output_path"), F.lit(True).alias("in_table"))
+    return statements.drop("content").join(done, "output_path", "left").fillna({"in_table": False})
 
 
 def plan_conversion(files: DataFrame, converted: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:

@@ -4,6 +4,7 @@ import dataclasses
 import logging
 import posixpath
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,19 @@ from tallyweir.functions.csv_text import STANDARD_COLUMNS, STANDARD_HEADER, csv_
 from tallyweir.functions.paths import archive_output_path, inbox_output_path, is_statement_name, output_name
 from tallyweir.functions.text import name_key
 from tallyweir.operators.dedup import check_read_rows, check_rows
-from tallyweir.operators.frames import small_table
-from tallyweir.operators.inbox import listed_statements, not_converted
+from tallyweir.operators.frames import small_table, spread
+from tallyweir.operators.inbox import listed_statements, with_in_table
+from tallyweir.operators.pruning import with_paths
 from tallyweir.operators.sheets import as_transactions, find_headers, standard_lines
+from tallyweir.operators.skew import group_rows, lookup
 from tallyweir.profiles import DEFAULT_PROFILE, RECORDS, BankProfile, has_profile, with_layout
 from tallyweir.sources.csv_documents import read_lines
-from tallyweir.sources.files import file_exists, list_files, with_text
-from tallyweir.sources.workbooks import open_workbooks, unopened
-from tallyweir.sources.xlsx import MAX_SHEET_ROWS
+from tallyweir.sources.files import file_exists, list_files, location_below, with_text
+from tallyweir.sources.workbooks import open_chosen, unopened
 from tallyweir.storage import folders
-from tallyweir.storage.named_files import write_files
-from tallyweir.storage.scratch import materialize
+from tallyweir.storage.named_files import joined_by, write_files
+from tallyweir.storage.scratch import materialize, materialize_and_measure
+from tallyweir.storage.tables import StoredTable
 from tallyweir.storage.workspace import Workspace, problems
 
 log = logging.getLogger(__name__)
@@ -50,6 +53,19 @@ class Results:
         return read_lines(self.read(statements))
 
 
+class Conversion(NamedTuple):
+    """What a conversion did.
+
+    ``outcomes`` has each statement's ``status``, whether its CSV file is ``in_table`` or was ``in_folder`` before,
+    and that file's real ``location``. ``lines`` are those of the files just written, and ``counts`` has the
+    numbers of statements ``in_table``, ``in_folder`` and ``pending``.
+    """
+
+    outcomes: DataFrame
+    lines: DataFrame
+    counts: dict[str, int]
+
+
 def read_sheets(
     statements: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile], *, redelivered: bool = True
 ) -> tuple[DataFrame, DataFrame]:
@@ -66,31 +82,71 @@ def convert_workbooks(
     results: Results,
     workspace: Workspace,
     converted: DataFrame | None = None,
-    *,
-    into: Results | None = None,
 ) -> DataFrame:
-    """Write one CSV file per statement and return each one's ``status``: converted, skipped or failed.
+    """Write one CSV file per statement, and report and return each one's ``status``: converted, skipped or failed.
 
     A statement is skipped unopened if its output is in the results folder, or is the ``path`` of a row of
-    ``converted``. Only whole files ever have their final name, so a stopped run is resumed by running again.
-    To leave the results folder as it is, have new files written ``into`` another.
+    ``converted``. Only whole files ever have their final name, so a stopped run is resumed by running again,
+    and its report then covers both parts.
     """
+    return report_conversion(convert_pending(statements, profiles, results, workspace, converted).outcomes, workspace)
+
+
+def convert_pending(
+    statements: DataFrame,
+    profiles: Sequence[BankProfile],
+    results: Results,
+    workspace: Workspace,
+    converted: DataFrame | None = None,
+    *,
+    write: bool = True,
+) -> Conversion:
+    """``convert_workbooks`` without the report, which ends a run. Without ``write``, nothing is stored at all."""
     statements = statements.withColumn("output_path", results.output_path("path"))
-    pending = not_converted(statements, converted).where(~file_exists(results.root, "output_path"))
-    opened = open_workbooks(pending, profiles)
+    is_pending = ~F.col("in_table") & ~F.col("in_folder")
+    planned, counts = materialize_and_measure(
+        with_in_table(statements, converted).withColumn(
+            "in_folder", ~F.col("in_table") & file_exists(results.root, "output_path")
+        ),
+        in_table=F.count_if("in_table"),
+        in_folder=F.count_if("in_folder"),
+        pending=F.count_if(is_pending),
+    )
+    opened = open_chosen(statements, planned.where(is_pending), counts["pending"], profiles)
     lines, headerless = read_sheets(opened.statements, opened.rows, profiles, redelivered=False)
-    placed = lines.withColumn("output_path", results.output_path("source_file"))
-    _write_statements(opened.statements.select("output_path"), placed, (into or results).root)
-    workspace.quarantine(unopened(opened.files), headerless)
+    lines = materialize(lines.select("source_file", "row_idx", *STANDARD_COLUMNS))
 
     status = F.when(F.isnull("reason"), CONVERTED).otherwise(FAILED)
     attempted = opened.files.select("path", status.alias("status"), "reason")
-    outcomes = statements.drop("content", "location").join(attempted, "path", "left").fillna({"status": SKIPPED})
+    begun = _begun_in_this_run(workspace)
+    if begun.live_commits():
+        resumed = planned.where("in_folder").join(begun.read(), "output_path", "left_semi")
+        attempted = attempted.union(resumed.select("path", F.lit(CONVERTED), F.lit(None)))
+    if write:
+        # A restart skips a statement that has its file, so the file comes after all else that is kept about it.
+        workspace.quarantine(unopened(opened.files), headerless)
+        outputs = begun.append(opened.statements.select("output_path"))
+        _write_statements(outputs, _csv_lines(lines, results.output_path("source_file")), results.root)
+
+    outcomes = planned.join(attempted, "path", "left").fillna({"status": SKIPPED})
+    has_file = F.col("in_folder") | ((F.col("status") == CONVERTED) & F.lit(write))
+    located = outcomes.withColumn("location", F.when(has_file, location_below(results.root, "output_path")))
+    return Conversion(located, lines, counts)
+
+
+def report_conversion(outcomes: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store the outcomes and their counts by bank, and return the outcomes as stored."""
     outcomes = workspace.write_report("conversion", outcomes)
     workspace.write_report("conversion_summary", summarize_conversion(outcomes))
     return outcomes
 
 
+def documents_in_table(converted: DataFrame, statements: DataFrame, count: int) -> DataFrame:
+    """The ``output_path`` and ``content`` of ``count`` stored statements' CSV files, and perhaps of others."""
+    picked, _ = with_paths(converted.select("path", "content"), statements.select("output_path"), count)
+    return spread(picked, converted).toDF("output_path", "content")
+
+
 def summarize_conversion(outcomes: DataFrame) -> DataFrame:
     """How many files of each bank were converted, skipped and failed."""
     counts = (F.count_if(F.col("status") == status).alias(status) for status in (CONVERTED, SKIPPED, FAILED))
@@ -140,12 +196,12 @@ def compare_with_converted(statements: DataFrame, profiles: Sequence[BankProfile
     Skipping goes by name, so a file from an earlier, shorter download hides the newer statement. Of the
     importable transactions, ``missing`` counts those that only the workbook has and ``surplus`` the reverse.
     """
-    earlier = converted.select(F.col("path").alias("output_path"), "content")
-    opened = open_workbooks(statements.join(earlier, "output_path", "left_semi"), profiles)
+    skipped, found = materialize_and_measure(with_in_table(statements, converted).where("in_table"), count=F.count("*"))
+    opened = open_chosen(statements, skipped, found["count"], profiles)
     headers = find_headers(opened.statements, opened.rows, profiles)
     in_workbook = check_read_rows(standard_lines(headers, opened.rows, profiles, redelivered=False))
-    documents = opened.statements.select("source_file", "output_path").join(earlier, "output_path")
-    in_file = check_rows(read_lines(documents))
+    earlier_lines = check_rows(read_lines(documents_in_table(converted, skipped, found["count"])))
+    in_file = lookup(earlier_lines, opened.statements.select("source_file", "output_path"), ["output_path"], "inner")
 
     def counted(rows: DataFrame, weight: int) -> DataFrame:
         transaction = ("source_file", "date", "signed_cents", name_key("name").alias("name"))
@@ -176,15 +232,15 @@ def convert_archive(
     lines, headerless = read_sheets(statements, rows, profiles)
     workspace.quarantine(headerless)
     lines = materialize(lines.select("source_file", "row_idx", *STANDARD_COLUMNS))
-    # No worksheet is longer than this, but an archived statement may be. It then continues in further
-    # files, so that no task has to write more than one worksheet's worth.
-    volume = F.floor(F.col("row_idx") / MAX_SHEET_ROWS)
-    first_file = archive_output_path(F.col("source_file"))
-    later_file = F.format_string("%s.%06d.part", first_file, volume)
-    placed = lines.withColumn("output_path", F.when(volume > 0, later_file).otherwise(first_file))
-    outputs = statements.where(has_profile(profiles)).select(first_file.alias("output_path"))
-    continued = placed.where(F.col("row_idx") >= MAX_SHEET_ROWS).select("output_path").distinct()
-    _write_statements(outputs.union(continued), placed, workspace.root)
+    output_path, block_rows = archive_output_path(F.col("source_file")), group_rows(lines.sparkSession)
+    pieces = _csv_lines(lines, output_path)
+    # An archived statement may have any length. Past its first block, many tasks order and join its lines.
+    block = F.floor(F.col("position") / block_rows) * block_rows
+    blocks = pieces.where(F.col("position") >= block_rows).groupBy("path", block).agg(
+        joined_by("position", F.col("text"))
+    )
+    outputs = statements.where(has_profile(profiles)).select(output_path)
+    _write_statements(outputs, pieces.where(F.col("position") < block_rows).union(blocks), workspace.root)
     return lines
 
 
@@ -197,9 +253,19 @@ def build_transactions(
     return workspace.transactions.replace(as_transactions(lines))
 
 
-def _write_statements(outputs: DataFrame, lines: DataFrame, root: str) -> None:
-    """Write a header to every one of the outputs, followed by its lines, if any, in sheet order."""
-    header = outputs.select("output_path", F.lit(-1), F.lit(",".join(STANDARD_HEADER) + "\n"))
-    body = lines.select("output_path", "row_idx", csv_line(*map(F.col, STANDARD_COLUMNS)))
-    written = write_files(body.union(header).toDF("path", "position", "text"), root)
-    log.info("wrote %d CSV file(s) below %s", written, root)
+def _begun_in_this_run(workspace: Workspace) -> StoredTable:
+    """The files that conversion set out to write since it last reported."""
+    reports = workspace.table("reports/conversion_summary").live_commits()
+    return workspace.table(f"conversions/after-{int(reports[-1].number) if reports else 0}", "output_path string")
+
+
+def _csv_lines(lines: DataFrame, output_path: Column) -> DataFrame:
+    return lines.select(
+        output_path, "row_idx", csv_line(*map(F.col, STANDARD_COLUMNS))
+    ).toDF("path", "position", "text")
+
+
+def _write_statements(outputs: DataFrame, pieces: DataFrame, root: str) -> None:
+    """Write a header to every one of the output paths, followed by its pieces, if any."""
+    headers = outputs.select("*", F.lit(None), F.lit(",".join(STANDARD_HEADER) + "\n"))
+    log.info("wrote %d CSV file(s) below %s", write_files(pieces.union(headers), root), root)

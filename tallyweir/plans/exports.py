@@ -1,6 +1,6 @@
 """Exports in CSV: import documents for a ledger service, and the ledger in the standard format."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.csv_text import IMPORT_COLUMNS, STANDARD_COLUMNS, STANDARD_HEADER, csv_line
@@ -10,7 +10,7 @@ from tallyweir.operators.cashflow import movements
 from tallyweir.operators.dedup import NEW
 from tallyweir.operators.skew import group_rows, lookup
 from tallyweir.storage import folders
-from tallyweir.storage.named_files import write_files
+from tallyweir.storage.named_files import joined_by, write_files
 from tallyweir.storage.scratch import materialize
 from tallyweir.storage.workspace import problems
 
@@ -33,8 +33,8 @@ _LINES_PER_FILE = 1_000_000
 def export_imports(labelled: DataFrame, folder: str) -> DataFrame:
     """Write each import's new rows as ``date,amount,name`` CSV to a new folder, and return the documents' parts.
 
-    A part is ``account_id=<account>/import_id=<import>/part-<number>.csv``. It holds one range of
-    ``row_idx`` and has a header, so a large import is rendered by many tasks and can be uploaded piecewise.
+    A document is ``account_id=<account>/import_id=<import>/import.csv``. Its parts, each a range of ``row_idx``,
+    are rendered by many tasks, and one task only appends them.
     """
     spark = labelled.sparkSession
     if folders.child_names(spark, folder):
@@ -44,11 +44,12 @@ def export_imports(labelled: DataFrame, folder: str) -> DataFrame:
     parts = materialize(
         labelled.where(F.col("status") == NEW)
         .groupBy("import_id", "account_id", part)
-        .agg(F.count("*").alias("row_count"), _joined_by("row_idx", line).alias("lines"))
+        .agg(F.count("*").alias("row_count"), joined_by("row_idx", line).alias("lines"))
     )
-    path = F.format_string("account_id=%s/import_id=%d/part-%05d.csv", F.url_encode("account_id"), "import_id", "part")
-    files = parts.select(path, "part", F.concat(F.lit(_IMPORT_HEADER), "lines")).toDF("path", "position", "text")
-    write_files(files, folders.qualified(spark, folder))
+    path = F.format_string("account_id=%s/import_id=%d/import.csv", F.url_encode("account_id"), "import_id")
+    headers = parts.select(path).distinct().select("*", F.lit(None), F.lit(_IMPORT_HEADER))
+    pieces = parts.select(path, "part", "lines").union(headers).toDF("path", "position", "text")
+    write_files(pieces, folders.qualified(spark, folder))
     return parts
 
 
@@ -56,7 +57,7 @@ def whole_documents(parts: DataFrame) -> DataFrame:
     """Each import's parts put together as one ``csv_text``. A value holds 2 GB; beyond that, use the parts."""
     return parts.groupBy("import_id", "account_id").agg(
         F.sum("row_count").alias("row_count"),
-        F.concat(F.lit(_IMPORT_HEADER), _joined_by("part", F.col("lines"))).alias("csv_text"),
+        F.concat(F.lit(_IMPORT_HEADER), joined_by("part", F.col("lines"))).alias("csv_text"),
     )
 
 
@@ -88,8 +89,3 @@ def read_ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.schema(schema).options(**_RFC_4180, multiLine="true").csv(folder).toDF(*STANDARD_COLUMNS)
     filled = lines.select(*(or_empty(name).alias(name) for name in STANDARD_COLUMNS))
     return filled.withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
-
-
-def _joined_by(position: str, text: Column) -> Column:
-    """The aggregate that concatenates a group's texts in order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text")))).text, "")

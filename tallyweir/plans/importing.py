@@ -7,24 +7,28 @@ So an import is booked wholly or not at all, and a stopped or repeated run is pu
 import dataclasses
 import datetime
 import enum
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.csv_text import IMPORT_COLUMNS
+from tallyweir.functions.dates import ISO_FORMAT
 from tallyweir.operators.accounts import resolve_accounts
+from tallyweir.operators.date_formats import check_by_date_format
 from tallyweir.operators.dedup import DUPLICATE, NEW, REJECTED, check_read_rows, check_rows, label_rows
-from tallyweir.operators.inbox import not_converted
+from tallyweir.operators.frames import union_all
 from tallyweir.operators.rules import Rulebook
 from tallyweir.operators.skew import lookup
-from tallyweir.plans.conversion import FAILED, SKIPPED, Results, convert_workbooks, find_statements, read_sheets
+from tallyweir.plans import conversion
+from tallyweir.plans.conversion import FAILED, Results, find_statements, read_sheets
 from tallyweir.profiles import DEFAULT_PROFILE, BankProfile, has_profile
 from tallyweir.sources.csv_documents import read_lines, with_missing_columns
 from tallyweir.storage import folders
-from tallyweir.storage.scratch import materialize, scratch_path
+from tallyweir.storage.scratch import materialize, materialize_and_measure
 from tallyweir.storage.workspace import Workspace, problems
 
-PENDING, COMPLETE = "pending", "complete"
+PENDING, COMPLETE, WITHDRAWN = "pending", "complete", "withdrawn"
 MISSING_COLUMNS, UNKNOWN_ACCOUNT = "missing_columns", "unknown_account"
 
 _CHECKED_COLUMNS = ("source", "row_idx", "account_id", "date", "signed_cents", "name", "reason", "raw")
@@ -64,6 +68,19 @@ class Importer:
         """Import rows as ``check_handed_in`` gives them. Until they are published, imports don't affect each other."""
         return self._run(checked, in_order=self.mode is Mode.PUBLISH)
 
+    def import_by_date_format(
+        self, import_rows: DataFrame, formats: Sequence[str] = (ISO_FORMAT,), named: Mapping[int, str] | None = None
+    ) -> ImportRun:
+        """Import unchecked rows, each import under the date format ``named`` for it or the best of ``formats``.
+
+        The choices are kept in the workspace's ``date_formats``, and the returned rows have theirs as ``date_format``.
+        """
+        checked, chosen = check_by_date_format(import_rows, formats, named)
+        if self.mode is not Mode.DRY_RUN:
+            self.workspace.date_formats.upsert(chosen)
+        run = self.import_rows(checked)
+        return dataclasses.replace(run, rows=lookup(run.rows, chosen, ["import_id"]))
+
     def publish_staged(self, import_ids: Sequence[int] | None = None) -> ImportRun:
         """Book the waiting imports, or some of them, checking their rows against the ledger as it is now."""
         waiting = self.workspace.imports.read().where(F.col("status") == PENDING).select("import_id")
@@ -73,13 +90,11 @@ class Importer:
         rows = lookup(staged, waiting, ["import_id"], "left_semi").drop("status")
         return dataclasses.replace(self, mode=Mode.PUBLISH)._run(rows, in_order=True)
 
-    def import_documents(self, documents: DataFrame, accounts: DataFrame) -> ImportRun:
+    def import_documents(self, documents: DataFrame, accounts: DataFrame, date_format: str = ISO_FORMAT) -> ImportRun:
         """Import converted CSV files (``path``, ``account_name`` and ``content``) in the order of their paths."""
         documents = documents.select(F.col("path").alias("source"), "account_name", "content")
         statements = _admit(with_missing_columns(documents).drop("content"), accounts)
-        admitted = documents.join(statements.where("refusal is null").select("source", "account_id"), "source")
-        checked = check_rows(read_lines(admitted).withColumnRenamed("line_no", "row_idx"))
-        return self._import_statements(statements, checked)
+        return self._import_lines(statements, read_lines(documents), date_format)
 
     def import_sheets(
         self,
@@ -106,27 +121,33 @@ class Importer:
         results: Results,
         converted: DataFrame | None = None,
     ) -> ImportRun:
-        """Convert Excel statements and import their CSV files.
+        """Convert Excel statements and import their lines.
 
         A CSV file that exists, in the results folder or in the table ``converted``, is used as it is,
         since someone may have corrected it.
         """
-        workspace, into = self.workspace, results
-        if self.mode is Mode.DRY_RUN:
-            workspace = Workspace(workspace.spark, scratch_path(workspace.spark))
-            into = dataclasses.replace(results, root=workspace.path("converted"))
-        outcomes = convert_workbooks(statements, profiles, results, workspace, converted, into=into)
-        usable = outcomes.where(F.col("status") != FAILED).select("path", "account_name", "output_path", "status")
-        in_folder, reused = not_converted(usable, converted), F.col("status") == SKIPPED
-        if into == results:
-            documents = results.read(in_folder)
-        else:
-            documents = results.read(in_folder.where(reused)).unionByName(into.read(in_folder.where(~reused)))
-        if converted is not None:
-            in_table = usable.join(converted.select(F.col("path").alias("output_path"), "content"), "output_path")
-            documents = documents.unionByName(in_table)
-        run = self.import_documents(materialize(documents), accounts)
-        failed = outcomes.where(F.col("status") == FAILED).select(F.col("path").alias("source"), "status")
+        write = self.mode is not Mode.DRY_RUN
+        outcomes, fresh, counts = conversion.convert_pending(
+            statements, profiles, results, self.workspace, converted, write=write
+        )
+        outcomes = conversion.report_conversion(outcomes, self.workspace) if write else materialize(outcomes)
+        outcomes = outcomes.withColumnRenamed("path", "source")
+        usable = outcomes.where(F.col("status") != FAILED).select("source", "account_name", "output_path")
+
+        # A window holds one worksheet, whose length the file format bounds.
+        line_no = F.row_number().over(Window.partitionBy("source_file").orderBy("row_idx")).cast("long")
+        lines = fresh.select(F.col("source_file").alias("source"), line_no.alias("line_no"), *IMPORT_COLUMNS)
+        described = usable.withColumn("missing_columns", F.array().cast("array<string>"))
+        reused = [results.read(outcomes.where("in_folder").select("output_path"))] if counts["in_folder"] else []
+        if counts["in_table"]:
+            reused.append(conversion.documents_in_table(converted, outcomes.where("in_table"), counts["in_table"]))
+        if reused:
+            described = lookup(usable, with_missing_columns(union_all(reused)).drop("content"), ["output_path"])
+            old_lines = lookup(read_lines(union_all(reused)), usable, ["output_path"], "inner")
+            lines = lines.union(old_lines.select(lines.columns))
+
+        run = self._import_lines(_admit(described, accounts), lines)
+        failed = outcomes.where(F.col("status") == FAILED).select("source", "status")
         return dataclasses.replace(run, statements=run.statements.unionByName(failed, allowMissingColumns=True))
 
     def import_folder(
@@ -146,6 +167,14 @@ class Importer:
         results = Results(folders.qualified(spark, results_folder), flat=True)
         return self.import_workbooks(statements, [profile], accounts, results)
 
+    def _import_lines(self, statements: DataFrame, lines: DataFrame, date_format: str = ISO_FORMAT) -> ImportRun:
+        """Import the admitted statements' lines of text. Accounts meet the lines, so no document is shuffled."""
+        lines = lines.select("source", F.col("line_no").alias("row_idx"), *IMPORT_COLUMNS)
+        admitted = statements.where("refusal is null").select("source", "account_id")
+        return self._import_statements(
+            statements, check_rows(lookup(lines, admitted, ["source"], "inner"), date_format)
+        )
+
     def _import_statements(self, statements: DataFrame, checked: DataFrame, *flagged: DataFrame) -> ImportRun:
         """Import the admitted statements' rows, each statement as an import of its own, and report on all."""
         run = self._run(checked.select(_import_id().alias("import_id"), *_CHECKED_COLUMNS), in_order=True)
@@ -164,11 +193,12 @@ class Importer:
 
     def _run(self, checked: DataFrame, *, in_order: bool) -> ImportRun:
         workspace, ledger = self.workspace, self.workspace.ledger
-        checked = materialize(checked)
-        nearby = ledger.around(checked)
-        rows = with_categories(label_rows(checked, nearby, in_order=in_order), self.rules)
+        checked, ids = materialize_and_measure(
+            not_withdrawn(checked, workspace), lowest=F.min("import_id"), highest=F.max("import_id")
+        )
+        rows = with_categories(label_rows(checked, ledger.around(checked), in_order=in_order), self.rules)
         rows = materialize(rows) if self.mode is Mode.DRY_RUN else workspace.staging.stage(rows)
-        entries = _as_entries(rows.where(F.col("status") == NEW), ledger.edition())
+        entries = as_entries(rows.where(F.col("status") == NEW), ledger.edition())
         if self.mode is Mode.DRY_RUN:
             return ImportRun(rows, entries.limit(0))
         if self.mode is Mode.STAGE:
@@ -176,7 +206,8 @@ class Importer:
             workspace.imports.upsert(waiting_imports(rows.where(F.isnull("source") | (F.col("status") == NEW))))
             return ImportRun(rows, entries.limit(0))
         booked = ledger.append(entries)
-        workspace.imports.upsert(_published_imports(rows, nearby.unionByName(booked.select(*nearby.columns))))
+        of_these_imports = ledger.read().where(F.col("import_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"])))
+        workspace.imports.upsert(_published_imports(rows, of_these_imports, workspace))
         return ImportRun(rows, booked)
 
 
@@ -196,11 +227,26 @@ def waiting_imports(rows: DataFrame) -> DataFrame:
     return recorded.withColumns({"status": F.lit(PENDING), "created": F.lit(None).cast("long")})
 
 
-def _published_imports(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Records of published imports. ``created`` is counted in the ledger, so it is right after a retry too."""
+def not_withdrawn(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """The rows whose import has not been taken back."""
+    if not workspace.imports.live_commits():
+        return rows
+    withdrawn = workspace.imports.read().where(F.col("status") == WITHDRAWN).select("import_id")
+    return lookup(rows, withdrawn, ["import_id"], "left_anti")
+
+
+def _published_imports(rows: DataFrame, entries: DataFrame, workspace: Workspace) -> DataFrame:
+    """Records of published imports. ``created`` is counted in the ledger, so it is right after a retry too.
+
+    A statement file that booked nothing makes no import, unless it is on record already and has to be closed.
+    """
     imports = rows.groupBy("import_id", "source").agg(F.bool_or(F.col("status") != REJECTED).alias("valid"))
     counted = imports.join(entries.groupBy("import_id").count(), "import_id", "left")
-    return counted.where("source is null or count > 0").select(
+    is_recorded = F.expr("source is null or count > 0")
+    if workspace.imports.live_commits():
+        counted = counted.join(workspace.imports.read().select("import_id", "status"), "import_id", "left")
+        is_recorded |= F.isnotnull("status")
+    return counted.where(is_recorded).select(
         "import_id",
         "source",
         F.when(F.col("valid"), COMPLETE).otherwise(FAILED).alias("status"),
@@ -219,7 +265,7 @@ def _import_id() -> Column:
     return F.shiftrightunsigned(F.xxhash64("source", "account_id"), 2).bitwiseOR(1 << 62)
 
 
-def _as_entries(new_rows: DataFrame, edition: int) -> DataFrame:
+def as_entries(new_rows: DataFrame, edition: int) -> DataFrame:
     """Ledger entries for new rows.
 
     An id hashes the row and its origin, so a retry gives the same one. It also hashes the ledger's edition:

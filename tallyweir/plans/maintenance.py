@@ -1,13 +1,14 @@
 """Jobs that change entries of the stored ledger.
 
-Each stores a new version of the ledger in one commit, so a stopped job leaves the earlier one readable,
-and running a job twice changes nothing more.
+Each rewrites just the files that hold a changed entry, in one commit. So a stopped job leaves the earlier ledger
+readable, and running a job a second time writes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.operators import changes, dedup
+from tallyweir.operators.pruning import entries_around
 from tallyweir.operators.rules import Rulebook, rule_outcome
 from tallyweir.operators.skew import lookup
 from tallyweir.sources.pages import invalid_pages, latest_transactions, parse_pages
@@ -17,61 +18,76 @@ from tallyweir.storage.workspace import Workspace, problems
 
 def recategorize(workspace: Workspace, rules: Rulebook) -> DataFrame:
     """Overwrite every category that the rules decide. Returns the entries with ``category`` and ``changed``."""
-    return _store_categories(workspace, workspace.ledger.read().withColumn("chosen", F.lit(True)), rules)
+    entries = _categorized(workspace.ledger.located(), rules)
+    changed = materialize(entries.where("changed"))
+    workspace.ledger.edit(changed, changed)
+    return entries.drop("file")
 
 
 def categorize_imported(workspace: Workspace, rows: DataFrame, rules: Rulebook) -> DataFrame:
     """Categorize the entries that stem from the importable rows, and return those with their ``outcome``."""
-    flagged = dedup.with_imported_flag(workspace.ledger.read(), rows).withColumnRenamed("imported", "chosen")
-    imported = _store_categories(workspace, flagged, rules).where("outcome is not null")
+    rows = materialize(rows)
+    imported = dedup.imported_entries(entries_around(workspace.ledger.located(), rows), rows)
+    imported = materialize(_categorized(imported, rules))
+    workspace.ledger.edit(imported.where("changed"), imported.where("changed"))
     workspace.write_report("categorize", imported.groupBy("outcome", "category").agg(F.count("*").alias("entries")))
-    return imported
+    return imported.drop("file")
 
 
 def delete_entries(workspace: Workspace, ids: DataFrame) -> DataFrame:
     """Delete the entries named in the ``id`` column, ignoring unknown ids, and count by account what went."""
-    before = workspace.ledger.read()
-    after = workspace.ledger.replace(before.join(ids.select("id").distinct(), "id", "left_anti"))
-    left = after.groupBy("account_id").agg(
-        F.count("*").alias("remaining"), F.sum("signed_amount_cents").alias("remaining_cents")
+    named = workspace.ledger.located().select("id", "account_id", "file").join(ids.select("id").distinct(), "id")
+    deleted = materialize(named)
+    workspace.ledger.edit(deleted)
+    left = workspace.ledger.read().select("account_id", F.lit(False).alias("gone"), "signed_amount_cents")
+    return (
+        left.union(deleted.select("account_id", F.lit(True), F.lit(None)))
+        .groupBy("account_id")
+        .agg(
+            F.count_if("gone").alias("deleted"),
+            F.count_if(~F.col("gone")).alias("remaining"),
+            F.zeroifnull(F.sum("signed_amount_cents")).alias("remaining_cents"),
+        )
     )
-    accounts = before.groupBy("account_id").count().join(left, "account_id", "left").fillna(0)
-    deleted = F.col("count") - F.col("remaining")
-    return accounts.select("account_id", deleted.alias("deleted"), "remaining", "remaining_cents")
 
 
 def apply_changes(workspace: Workspace, log: DataFrame) -> DataFrame:
-    """Merge a log of deletes and category updates. Changes that name no entry go to the quarantine."""
-    entries = workspace.ledger.read()
-    stray = lookup(log, entries.select(F.col("id").alias("entry_id")), ["entry_id"], "left_anti")
+    """Merge a log of deletes and category updates, and return the stored entries with their winning ``change_id``.
+
+    Changes that name no entry go to the quarantine.
+    """
+    named = materialize(changes.changed_entries(workspace.ledger.located(), log))
+    stray = lookup(log, named.select(F.col("id").alias("entry_id")), ["entry_id"], "left_anti")
     workspace.quarantine(problems(stray, "change", "change_id", F.lit("unknown_entry"), F.col("entry_id")).distinct())
-    return workspace.ledger.replace(changes.apply_changes(entries, log))
+    workspace.ledger.edit(named.where("changed"), named.where("changed and not deleted"))
+    return workspace.ledger.read().join(named.select("id", "change_id"), "id", "left")
 
 
 def remove_double_posted(workspace: Workspace) -> DataFrame:
     """Remove the entries that a later import booked again, and return the list of them."""
-    entries = workspace.ledger.read()
-    removed = workspace.write_report("double_posted", dedup.double_posted(entries))
-    workspace.ledger.replace(entries.join(removed.select("id"), "id", "left_anti"))
+    surplus = dedup.double_posted(workspace.ledger.located())
+    surplus = materialize(surplus.select("id", "import_id", "kept_import_id", "file"))
+    removed = workspace.write_report("double_posted", surplus.drop("file"))
+    workspace.ledger.edit(surplus)
     return removed
 
 
 def sync_from_pages(workspace: Workspace, pages: DataFrame) -> DataFrame:
-    """Upsert the last fetched version of every transaction, and return the entries with their ``action``."""
+    """Upsert the last fetched version of every transaction, and return the stored entries with their ``action``."""
     parsed = materialize(parse_pages(pages, "transactions"))
     workspace.quarantine(invalid_pages(parsed))
     fetched = latest_transactions(parsed.where("account_id is not null"))
-    return workspace.ledger.replace(changes.upsert_transactions(workspace.ledger.read(), fetched))
+    upserts = materialize(changes.upserted_entries(workspace.ledger.located(), materialize(fetched)))
+    workspace.ledger.edit(upserts, upserts)
+    return workspace.ledger.read().join(upserts.select("id", "action"), "id", "left").fillna({"action": "unchanged"})
 
 
-def _store_categories(workspace: Workspace, entries: DataFrame, rules: Rulebook) -> DataFrame:
-    """Give the ``chosen`` entries their rule's category id, where there is one, and store the ledger."""
+def _categorized(entries: DataFrame, rules: Rulebook) -> DataFrame:
+    """The entries with their rule's category id, where there is one, and what that did to each."""
     category_id = F.coalesce("rule_category_id", "category_id")
     audit = {
         "category": F.col("rule_category"),
-        "outcome": F.when(F.col("chosen"), rule_outcome()),
+        "outcome": rule_outcome(),
         "changed": ~category_id.eqNullSafe(F.col("category_id")),
     }
-    classified = rules.classify(entries, name=F.when(F.col("chosen"), F.col("name")))
-    updated = classified.withColumns({**audit, "category_id": category_id})
-    return workspace.ledger.replace(updated.select(*entries.columns, *audit).drop("chosen"))
+    return rules.classify(entries).withColumns({**audit, "category_id": category_id}).select(*entries.columns, *audit)

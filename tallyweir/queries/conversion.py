@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators import inbox, sheets
 from tallyweir.plans import conversion
-from tallyweir.plans.conversion import CONVERTED, SKIPPED, Results
+from tallyweir.plans.conversion import CONVERTED, Results
 from tallyweir.profiles import MAPPED, RECORDS, BankProfile, with_layout
 from tallyweir.sources import workbooks
 from tallyweir.sources.decryption import is_encrypted
@@ -54,7 +54,7 @@ def encrypted_workbook_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 def convert_statement_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the main bank's inbox to one CSV file per new statement, and read the written lines back."""
     tables, workspace = Tables(spark, sf_dir), Workspace.fresh(spark, "convert_statement_folder")
-    outcomes = _convert_inbox(tables, tables.spread("workbooks"), main_bank(tables), workspace)
+    outcomes = _convert_inbox(tables, main_bank(tables), workspace)
     lines = Results(workspace.root).lines(outcomes.where(F.col("status") == CONVERTED).select("output_path"))
     return _with_decimal_amount(lines)
 
@@ -62,39 +62,34 @@ def convert_statement_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conversion_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the inboxes of all banks, whatever their layout, and count the files converted, skipped and failed."""
     tables, workspace = Tables(spark, sf_dir), Workspace.fresh(spark, "conversion_summary")
-    _convert_inbox(tables, tables.spread("workbooks"), tables.profiles, workspace)
+    _convert_inbox(tables, tables.profiles, workspace)
     return workspace.report("conversion_summary")
 
 
 def resume_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert the earlier uploads of the record-layout banks, stop, restart over all, and total each written file."""
     tables, workspace = Tables(spark, sf_dir), Workspace.fresh(spark, "resume_conversion")
-    profiles, files = with_layout(tables.profiles, RECORDS), tables.spread("workbooks")
-    halfway = tables["workbooks"].selectExpr("min(arrived_at) + (max(arrived_at) - min(arrived_at)) / 2")
-    _convert_inbox(tables, files.where(F.col("arrived_at") <= halfway.scalar()), profiles, workspace)
-    outcomes = _convert_inbox(tables, files, profiles, Workspace(spark, workspace.root))
+    profiles, files = with_layout(tables.profiles, RECORDS), tables["workbooks"]
+    halfway = files.selectExpr("min(arrived_at) + (max(arrived_at) - min(arrived_at)) / 2")
+    earlier = inbox.listed_statements(files.where(F.col("arrived_at") <= halfway.scalar()), profiles)
+    conversion.convert_pending(earlier, profiles, Results(workspace.root), workspace, tables["csv_files"])
+    outcomes = _convert_inbox(tables, profiles, Workspace(spark, workspace.root))
 
-    # What the restart skipped although csv_files lacks it was converted before the stop.
-    written = inbox.not_converted(outcomes.where(F.col("status").isin(CONVERTED, SKIPPED)), tables["csv_files"])
+    written = outcomes.where(F.col("status") == CONVERTED)
     lines = _with_decimal_amount(Results(workspace.root).lines(written.select("output_path")))
     totals = (
         lines.unionByName(written.select("output_path"), allowMissingColumns=True)
         .groupBy("output_path")
         .agg(F.count("line_no").alias("records"), F.zeroifnull(F.sum("amount")).alias("net_amount"))
     )
-    return outcomes.join(totals, "output_path", "left").select(
-        "path",
-        "output_path",
-        F.when(F.isnotnull("records"), CONVERTED).otherwise(F.col("status")).alias("status"),
-        "records",
-        F.col("net_amount").try_cast("decimal(18,2)"),
-    )
+    net_amount = F.col("net_amount").try_cast("decimal(18,2)")
+    return outcomes.join(totals, "output_path", "left").select("path", "output_path", "status", "records", net_amount)
 
 
 def stale_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the CSV file of each statement that conversion skips still holds the statement's transactions."""
     tables = Tables(spark, sf_dir)
-    statements = inbox.listed_statements(tables.spread("workbooks"), tables.profiles)
+    statements = inbox.listed_statements(tables["workbooks"], tables.profiles)
     return conversion.compare_with_converted(statements, tables.profiles, tables["csv_files"])
 
 
@@ -125,8 +120,8 @@ def header_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return headers.select("source_file", "header_idx", "found", "labels", missing)
 
 
-def _convert_inbox(tables: Tables, files: DataFrame, profiles: list[BankProfile], workspace: Workspace) -> DataFrame:
-    statements = inbox.listed_statements(files.select("path", "content"), profiles)
+def _convert_inbox(tables: Tables, profiles: list[BankProfile], workspace: Workspace) -> DataFrame:
+    statements = inbox.listed_statements(tables["workbooks"].select("path", "content"), profiles)
     return conversion.convert_workbooks(statements, profiles, Results(workspace.root), workspace, tables["csv_files"])
 
 

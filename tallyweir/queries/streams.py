@@ -63,7 +63,7 @@ def stream_ledger_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Tables(spark, sf_dir)
     workspace = tables.workspace("stream_ledger_changes")
     views.update_entry_states(tables.stream("ledger_changes"), workspace).catch_up()
-    return views.entry_states(workspace).read()
+    return views.entry_states(workspace)
 
 
 def stream_page_mirror(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tallyweir.functions.paths import stored_path
 from tallyweir.operators.frames import deal
 from tallyweir.storage import folders
-from tallyweir.storage.named_files import locate, path_below
+from tallyweir.storage.named_files import locate
 from tallyweir.storage.scratch import materialize
 
 _BATCH_BYTES = 32 << 20
@@ -57,24 +58,26 @@ def with_content(files: DataFrame) -> DataFrame:
 
 def with_text(files: DataFrame, root: str, path: str) -> DataFrame:
     """Add as ``content`` the text of the file below ``root`` that the ``path`` column names."""
+    located = files.withColumn("location", location_below(root, path))
+    read = _with_bytes(located, "location", lambda location: _read_file(*locate(location))).drop("location")
+    return read.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
-    def read(below: str) -> bytes:
-        system, base = locate(root)
-        return _read_file(system, path_below(base, below))
 
-    return _with_bytes(files, path, read).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+def location_below(root: str, path: str) -> Column:
+    """Where the file that a path column names below ``root`` is kept."""
+    return F.concat(F.lit(f"{root}/"), stored_path(path))
 
 
-def file_exists(root: str, path: Column | str) -> Column:
+def file_exists(root: str, path: str) -> Column:
     """Whether there is a file at a path below ``root``. Each task asks for its own paths; nothing is listed."""
 
     @F.arrow_udf("boolean")
     def exists(paths: pa.Array) -> pa.Array:
         system, base = locate(root)
-        found = system.get_file_info([path_below(base, path) for path in paths.to_pylist()])
+        found = system.get_file_info([f"{base}/{path}" for path in paths.to_pylist()])
         return pa.array([entry.is_file for entry in found], pa.bool_())
 
-    return exists.asNondeterministic()(path)
+    return exists.asNondeterministic()(stored_path(path))
 
 
 def _read_file(system: fs.FileSystem, path: str) -> bytes:

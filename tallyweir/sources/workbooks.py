@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyweir.operators.frames import spread
+from tallyweir.operators.pruning import with_paths
 from tallyweir.profiles import BankProfile
 from tallyweir.sources import xlsx
 from tallyweir.sources.decryption import PLAIN, UNREADABLE, decrypt, describe_failure
@@ -23,6 +25,7 @@ _DECODED_SCHEMA = (
     "status string, reason string, filled_rows bigint"
 )
 _BATCH_ROWS = 10_000
+_HELD_ROWS = 100_000
 
 
 class OpenedWorkbooks(NamedTuple):
@@ -50,6 +53,18 @@ def open_workbooks(files: DataFrame, profiles: Iterable[BankProfile] = ()) -> Op
     return OpenedWorkbooks(_file_outcomes(decoded), decoded.where("row_idx is not null").select(*_ROW_COLUMNS))
 
 
+def open_chosen(files: DataFrame, chosen: DataFrame, count: int, profiles: Iterable[BankProfile]) -> OpenedWorkbooks:
+    """Open ``count`` of the files, which are stored without their content as ``chosen``.
+
+    The others' bytes are dropped where they are scanned. Should some slip through, their ``rows`` belong to no file.
+    """
+    if "content" not in files.columns:
+        return open_workbooks(chosen.select(files.columns), profiles)
+    picked, is_exact = with_paths(files, chosen.select("path"), count)
+    opened = open_workbooks(spread(picked, files), profiles)
+    return opened if is_exact else opened._replace(files=opened.files.join(chosen, "path", "left_semi"))
+
+
 def check_workbooks(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
     """The ``files`` part of ``open_workbooks``, keeping none of the cells."""
     return _file_outcomes(_decode(files, profiles))
@@ -89,16 +104,23 @@ def _decode(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
     return plain.mapInArrow(decode_files, schema)
 
 
-def _decode_file(file: dict, status: str, reason: str | None, segments: list[bytes] | None, size: int) -> list[tuple]:
-    rows = []
+def _decode_file(
+    file: dict, status: str, reason: str | None, segments: list[bytes] | None, size: int
+) -> Iterator[tuple]:
+    filled_rows = 0
     if status == PLAIN and not size:
         status, reason = UNREADABLE, "the file is empty or out of reach"
     elif segments is not None:
-        # A sheet may break in its last row, and must then give no rows at all.
+        content = b"".join(segments)[:size]
+        # A sheet may break in its last row, and must then give no rows at all. One that is too long to hold
+        # is therefore read twice.
         try:
-            sheet = xlsx.first_sheet_rows(b"".join(segments)[:size])
-            rows = [(file["path"], *row, None, None, None, None) for row in sheet]
+            sheet = xlsx.first_sheet_rows(content)
+            held = list(itertools.islice(sheet, _HELD_ROWS))
+            filled_rows = len(held) + sum(1 for _ in sheet)
         except Exception as error:
             status, reason = UNREADABLE, describe_failure(error)
-    rows.append((None, None, None, None, status, reason, None if reason else len(rows), file))
-    return rows
+        else:
+            rows = held if filled_rows == len(held) else xlsx.first_sheet_rows(content)
+            yield from ((file["path"], *row, None, None, None, None) for row in rows)
+    yield None, None, None, None, status, reason, None if reason else filled_rows, file

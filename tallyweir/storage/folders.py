@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _located(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -33,7 +33,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, located = _located(spark, folder)
     if not system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+    # The paths cross to Python as one text, since each call into the JVM is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(located))
+    joined = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

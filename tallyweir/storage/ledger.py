@@ -1,97 +1,125 @@
 """The stored ledger."""
 
 import datetime
+import json
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.dates import month_of
+from tallyweir.operators.frames import union_all
+from tallyweir.operators.pruning import entries_around
 from tallyweir.schemas import INPUT_SCHEMAS
 from tallyweir.storage import folders
-from tallyweir.storage.tables import StoredTable
+from tallyweir.storage.tables import APPEND, SNAPSHOT, Commit, StoredTable
 
 # Entries booked by an import remember the statement and the row they came from.
 LEDGER_SCHEMA = INPUT_SCHEMAS["ledger_entries"] + ", source string, row_idx bigint"
 
-# Up to this many rows, their accounts and dates (some tens of megabytes) are broadcast to filter the ledger.
-MAX_BROADCAST_ROWS = 500_000
+# A commit that stands in for some earlier files. Its label names the note that lists them.
+_EDIT = "edit"
 
 
-class Ledger:
+class Ledger(StoredTable):
     """Booked entries, partitioned by month. Each change is one atomic commit."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = StoredTable(spark, root, f"{LEDGER_SCHEMA}, month string", partition_by=["month"])
-        self._opening_note = f"{root}/_opening"
+        super().__init__(spark, root, f"{LEDGER_SCHEMA}, month string", partition_by=["month"])
+        self._notes: dict[str, str] = {}
 
     def adopt(self, entries_path: str) -> None:
         """Start a new ledger from an existing Parquet table, which is read in place and never changed."""
-        if self.table.live_commits() or folders.exists(self.spark, self._opening_note):
-            raise ValueError(f"the ledger at {self.table.root} has been started already")
-        folders.write_note(self.spark, self._opening_note, folders.qualified(self.spark, entries_path))
+        if self.live_commits() or self._note("_opening") is not None:
+            raise ValueError(f"the ledger at {self.root} has been started already")
+        folders.write_note(self.spark, f"{self.root}/_opening", folders.qualified(self.spark, entries_path))
 
     def read(
         self, account_id: str | None = None, since: datetime.date | None = None, until: datetime.date | None = None
     ) -> DataFrame:
         """The entries, optionally of one account and between two dates, both included."""
-        entries = self.table.read()
-        opening = folders.read_note(self.spark, self._opening_note)
-        if opening is not None and not self.table.has_snapshot():
-            adopted = _with_month(self.spark.read.schema(LEDGER_SCHEMA).parquet(opening))
-            entries = adopted.unionByName(entries) if self.table.live_commits() else adopted
+        entries = self._entries()
         if account_id is not None:
             entries = entries.where(F.col("account_id") == account_id)
         if since is not None:
             entries = entries.where((F.col("date") >= _date(since)) & (F.col("month") >= month_of(_date(since))))
         if until is not None:
             entries = entries.where((F.col("date") <= _date(until)) & (F.col("month") <= month_of(_date(until))))
-        return entries.drop("month")
+        return entries.drop("month", "file")
+
+    def located(self) -> DataFrame:
+        """The entries with the ``file`` that holds each, as ``edit`` needs it."""
+        return self._entries().drop("month")
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """A part of the ledger that holds every entry with the ``account_id`` and ``date`` of one of the rows.
+        """The entries in the accounts and months of stored rows, so that work follows their size, not the ledger's."""
+        return entries_around(self._entries(), rows).drop("month", "file")
 
-        Months outside the rows' dates are never read. For a small import, other accounts and days are
-        dropped in the scan too, so that the work follows the size of the import, not that of the ledger.
-        """
-        count, since, until = rows.agg(F.count("date"), F.min("date"), F.max("date")).first()
-        if not count:
-            return self.read().limit(0)
-        entries = self.read(since=since, until=until)
-        if count > MAX_BROADCAST_ROWS:
-            return entries
-        return entries.join(F.broadcast(rows.select("account_id", "date")), ["account_id", "date"], "left_semi")
-
-    def append(self, entries: DataFrame) -> DataFrame:
+    def append(self, entries: DataFrame, label: str = "") -> DataFrame:
         """Book entries without touching the existing ones, and return them as stored."""
-        # The rebalance makes few files of a small import, and splits a large month over many tasks.
-        return self.table.append(_clustered(_with_month(entries).hint("rebalance", "month")))
+        return super().append(_arranged(entries), label)
 
-    def replace(self, entries: DataFrame) -> DataFrame:
-        """Store a new version of the whole ledger and return it as stored.
+    def edit(self, removed: DataFrame, added: DataFrame | None = None) -> None:
+        """Take out some entries, given by ``id`` and ``file``, and put in others, in one commit.
 
-        Extra columns, such as what happened to each entry, stay in this version's files as an audit
-        trail and are returned here, but are no part of the ledger.
+        Only the files that lose an entry are rewritten, and without a change nothing is written. To update an
+        entry, remove it and add its new version. Both arguments are read twice and should be stored.
         """
-        return self.table.replace(_clustered(_with_month(entries)))
+        files = sorted(file for (file,) in removed.select("file").dropna().distinct().collect())
+        if not files and (added is None or added.isEmpty()):
+            return
+        staying = self.located().where(_is_in(files)).drop("file").join(removed.select("id"), "id", "left_anti")
+        label = uuid.uuid4().hex
+        folders.write_note(self.spark, f"{self.root}/_replaced/{label}", json.dumps(files))
+        self._write(_arranged(staying if added is None else staying.union(added.select(staying.columns))), _EDIT, label)
+
+    def replace(self, entries: DataFrame) -> DataFrame:
+        """Store a new version of the whole ledger and return it as stored."""
+        return super().replace(_arranged(entries))
 
     def compact(self) -> None:
-        """Rewrite the ledger in few, well-sized files, as is worth doing after many small imports."""
-        self.table.replace(_clustered(_with_month(self.read()).hint("rebalance", "month")))
+        """Rewrite the ledger in few, well-sized files, as is worth doing after many edits."""
+        self.replace(self.read())
 
     def edition(self) -> int:
         """A number that changes whenever existing entries may have been edited, but not on an append."""
-        return int(self.table.live_commits()[0].number) if self.table.has_snapshot() else 0
+        return max((int(each.number) for each in self.live_commits() if not each.kind.startswith(APPEND)), default=0)
 
+    def _entries(self) -> DataFrame:
+        """The entries with their ``month`` and ``file``. Spark leaves out replaced files when it lists them."""
+        commits, path = self.live_commits(), F.col("_metadata.file_path")
+        opening = None if commits and commits[0].kind == SNAPSHOT else self._note("_opening")
+        parts = []
+        if opening is not None:
+            adopted = self.spark.read.schema(LEDGER_SCHEMA).parquet(opening)
+            parts.append(adopted.withColumns({"month": month_of("date"), "file": path}))
+        if commits or not parts:
+            # The ledger's own files are named from its folder on, so that the folder can be moved.
+            parts.append(self._scan(commits).withColumn("file", F.substring_index(path, "/", -3)).drop("commit"))
+        notes = (self._note(f"_replaced/{commit.label}") for commit in commits if commit.kind == _EDIT)
+        return union_all(parts).where(~_is_in([file for note in notes for file in json.loads(note)]))
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return _arranged(self._scan(commits).drop("commit"))
+
+    def _note(self, name: str) -> str | None:
+        """A note never changes once it is written, so it is read only once."""
+        if name not in self._notes and (text := folders.read_note(self.spark, f"{self.root}/{name}")) is not None:
+            self._notes[name] = text
+        return self._notes.get(name)
 
-def _date(day: datetime.date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
 
+def _is_in(files: Sequence[str]) -> Column:
+    """The list crosses to the JVM as one text. The names are URL-encoded, so SQL reads them as Python writes them."""
+    return F.expr(f"""file in ({", ".join(map(repr, files))})""") if files else F.lit(False)
 
-def _with_month(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("month", month_of("date"))
+
+def _date(day: datetime.date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
 
 
-def _clustered(entries: DataFrame) -> DataFrame:
-    """Sorted so that a read of one account skips most of each file."""
-    return entries.sortWithinPartitions("month", "account_id", "date")
+def _arranged(entries: DataFrame) -> DataFrame:
+    """Few files for a small write, many tasks for a large month, and each file sorted so that reads can skip."""
+    by_month = entries.withColumn("month", month_of("date")).hint("rebalance", "month")
+    return by_month.sortWithinPartitions("month", "account_id", "date")

@@ -4,7 +4,6 @@ Spark renders, groups and orders the text; a task only streams it to a hidden fi
 is complete. A file under its real name is therefore always whole, whichever executor is lost and when.
 """
 
-import hashlib
 import itertools
 import posixpath
 import re
@@ -13,13 +12,15 @@ from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.paths import stored_path
+
 _LOCATION = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?)?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_MAX_NAME_BYTES = 255
 _systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -35,16 +36,9 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     return system, top.rstrip("/") + path
 
 
-def path_below(base: str, path: str) -> str:
-    """Join a path that came from data to a folder. Segments that could leave it or can't be names are hashed."""
-
-    def safe(segment: str) -> str:
-        raw = segment.encode()
-        if segment in ("", ".", "..") or b"\0" in raw or len(raw) > _MAX_NAME_BYTES:
-            return hashlib.sha256(raw).hexdigest()
-        return segment
-
-    return "/".join([base, *map(safe, path.split("/"))])
+def joined_by(position: str, text: Column) -> Column:
+    """The aggregate that concatenates a group's texts in order, to render a long file in blocks on many tasks."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text")))).text, "")
 
 
 def write_files(pieces: DataFrame, root: str) -> int:
@@ -55,17 +49,24 @@ def write_files(pieces: DataFrame, root: str) -> int:
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = locate(root)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
         written = sum(
-            _write_new(system, path_below(base, path), map(itemgetter(1), group))
-            for path, group in itertools.groupby(rows, itemgetter(0))
+            _write_new(system, f"{base}/{path}", map(itemgetter(1), group))
+            for path, group in itertools.groupby(_stretches(batches), itemgetter(0))
         )
         yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
     # Paths begin alike, so a hash in front makes the sort much cheaper.
     ordered = pieces.repartition("path").sortWithinPartitions(F.xxhash64("path"), "path", "position")
-    counts = ordered.select("path", F.col("text").cast("binary")).mapInArrow(write_partition, "written bigint")
-    return sum(row.written for row in counts.collect())
+    encoded = ordered.select(stored_path("path").alias("path"), F.col("text").cast("binary"))
+    return sum(row.written for row in encoded.mapInArrow(write_partition, "written bigint").collect())
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each path of each batch, with all its text in that batch."""
+    for batch in batches:
+        paths = pc.run_end_encode(batch["path"])
+        texts = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["text"].cast(pa.binary()))
+        yield from zip(paths.values.to_pylist(), pc.binary_join(texts, b"").to_pylist())
 
 
 def _write_new(system: fs.FileSystem, target: str, texts: Iterable[bytes]) -> bool:

@@ -1,10 +1,12 @@
 """The staging table: the rows of every import with their labels, for review before and after publishing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.skew import lookup
-from tallyweir.storage.tables import StoredTable
+from tallyweir.storage.tables import Commit, StoredTable
 
 STAGING_SCHEMA = (
     "import_id bigint, source string, row_idx bigint, account_id string, date date, signed_cents bigint, "
@@ -34,16 +36,18 @@ class Staging(StoredTable):
         if first_import is not None:
             last = first_import if last_import is None else last_import
             rows = rows.where(F.col("import_id").between(first_import, last))
-        if len(commits) > 1:
-            restaged = rows.where("restaged").groupBy("import_id").agg(F.max("commit").alias("since"))
-            rows = lookup(rows, restaged, ["import_id"]).where("since is null or commit >= since")
-        return rows.drop("restaged", "commit", "since")
+        return (_current(rows) if len(commits) > 1 else rows).drop("restaged", "commit")
 
-    def compact(self) -> None:
-        """Rewrite the current rows in order of import, leaving out those that were replaced."""
-        ranged = self.read().withColumn("restaged", F.lit(False)).repartitionByRange("import_id", "row_idx")
-        self.replace(ranged.sortWithinPartitions("import_id", "row_idx"))
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        ranged = _current(self._scan(commits)).drop("commit").repartitionByRange("import_id", "row_idx")
+        return ranged.sortWithinPartitions("import_id", "row_idx")
 
     def _add(self, rows: DataFrame, restaged: bool) -> DataFrame:
         ordered = rows.withColumn("restaged", F.lit(restaged)).sortWithinPartitions("import_id", "row_idx")
         return self.append(ordered).drop("restaged")
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    """The rows that no later commit has replaced."""
+    restaged = rows.where("restaged").groupBy("import_id").agg(F.max("commit").alias("since"))
+    return lookup(rows, restaged, ["import_id"]).where("since is null or commit >= since").drop("since")

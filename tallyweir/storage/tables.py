@@ -1,10 +1,11 @@
 """Parquet tables whose writes become visible wholly or not at all.
 
 Every write goes to a new numbered subfolder, a *commit*, and counts once Spark has put its ``_SUCCESS``
-marker there. A table is its latest snapshot plus the appends after it. Nothing is ever overwritten or
-removed, so a stopped job leaves the table as it was. A table takes one writer at a time.
+marker there. A table is its latest snapshot plus the commits after it, less those that were merged. Nothing is
+ever overwritten or removed, so a stopped job leaves the table as it was. A table takes one writer at a time.
 """
 
+import itertools
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from tallyweir.storage import folders
 
-_APPEND = "append"
-_SNAPSHOT = "snapshot"
+APPEND, SNAPSHOT = "append", "snapshot"
+# A merge of commits of one kind has that kind with this ending, and the number of the first as its label.
+MERGED = "-merged"
 
 
 class Commit(NamedTuple):
@@ -36,13 +38,18 @@ class StoredTable:
     """A table that can be appended to or replaced.
 
     Without a ``schema``, the table has the columns of its files and can't be read before its first write.
+    Every ``MERGE_AFTER`` appends are merged into one commit, and so are as many merges, so the number of commits
+    to read grows only with the logarithm of the number of appends.
     """
 
+    MERGE_AFTER = 16
+
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.partition_by = partition_by
+        self._known_finished: set[Commit] = set()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
@@ -50,36 +57,54 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows and return them as stored. If an earlier write had the same ``label``, that one stands."""
-        earlier = [commit for commit in self._commits() if label and commit.label == label and self._finished(commit)]
-        return self._read_back(earlier[0] if earlier else self._write(rows, _APPEND, label), rows.schema)
+        commits = self._commits()
+        if earlier := [each for each in commits if label and each.label == label and self._finished(each)]:
+            return self._read_back(earlier[0], rows.schema)
+        self._merge_latest(self._live(commits))
+        return self._read_back(self._write(rows, APPEND, label), rows.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as stored. They may derive from the table itself."""
-        return self._read_back(self._write(rows, _SNAPSHOT, ""), rows.schema)
+        return self._read_back(self._write(rows, SNAPSHOT, ""), rows.schema)
 
     def compact(self) -> None:
         """Rewrite the table as one commit of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+        self.replace(self._merged(self.live_commits()))
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table, oldest first. Other subfolders may be left to a retention policy."""
-        live = []
-        for commit in filter(self._finished, reversed(self._commits())):
-            live.append(commit)
-            if commit.kind == _SNAPSHOT:
-                break
+        return self._live(self._commits())
+
+    def _live(self, commits: list[Commit]) -> list[Commit]:
+        live, merged_from = [], None
+        for commit in reversed(commits):
+            if (merged_from is None or commit.number < merged_from) and self._finished(commit):
+                live.append(commit)
+                if commit.kind == SNAPSHOT:
+                    break
+                if commit.kind.endswith(MERGED):
+                    merged_from = commit.label
         return live[::-1]
 
-    def has_snapshot(self) -> bool:
-        """Whether the table was ever replaced."""
-        return any(commit.kind == _SNAPSHOT for commit in self.live_commits())
+    def _merge_latest(self, live: list[Commit]) -> None:
+        while live and live[-1].kind.startswith(APPEND):
+            alike = list(itertools.takewhile(lambda commit: commit.kind == live[-1].kind, reversed(live)))[::-1]
+            if len(alike) < self.MERGE_AFTER:
+                break
+            live[-len(alike) :] = [self._write(self._merged(alike), alike[0].kind + MERGED, _first_number(alike[0]))]
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of one commit that can stand for several, arranged for well-sized files."""
+        return self._scan(commits).drop("commit").hint("rebalance")
 
     def _commits(self) -> list[Commit]:
         names = folders.child_names(self.spark, self.root)
         return [Commit(*name.removeprefix("commit=").split(".")) for name in names if name.startswith("commit=")]
 
     def _finished(self, commit: Commit) -> bool:
-        return folders.exists(self.spark, f"{self.root}/{commit.folder}/_SUCCESS")
+        if commit not in self._known_finished and folders.exists(self.spark, f"{self.root}/{commit.folder}/_SUCCESS"):
+            self._known_finished.add(commit)
+        return commit in self._known_finished
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
         if "." in label or "/" in label:
@@ -88,6 +113,7 @@ class StoredTable:
         commit = Commit(f"{number:010d}", kind, label, uuid.uuid4().hex[:8])
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(f"{self.root}/{commit.folder}")
+        self._known_finished.add(commit)
         return commit
 
     def _read_back(self, commit: Commit, schema: StructType) -> DataFrame:
@@ -109,8 +135,6 @@ class KeyedTable(StoredTable):
     The newest row is the one with the highest ``version`` columns; by default, the one written last.
     """
 
-    COMPACT_AFTER = 32
-
     def __init__(
         self, spark: SparkSession, root: str, schema: str, key: Sequence[str], version: Sequence[str] = ("commit",)
     ):
@@ -119,7 +143,16 @@ class KeyedTable(StoredTable):
         self.version = version
 
     def read(self) -> DataFrame:
-        commits = self.live_commits()
+        return self._newest(self.live_commits())
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or update rows, at most one per key. Writing the same rows twice changes nothing."""
+        self.append(rows)
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._newest(commits)
+
+    def _newest(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         columns = [name for name in rows.columns if name != "commit"]
         if len(commits) > 1:
@@ -128,8 +161,6 @@ class KeyedTable(StoredTable):
             rows = newest.select(*self.key, "newest.*")
         return rows.select(*columns)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or update rows, at most one per key. Writing the same rows twice changes nothing."""
-        self.append(rows)
-        if len(self.live_commits()) > self.COMPACT_AFTER:
-            self.compact()
+
+def _first_number(commit: Commit) -> str:
+    return commit.label if commit.kind.endswith(MERGED) else commit.number

@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.frames import union_all
@@ -47,6 +47,7 @@ class Workspace:
         self.ledger = Ledger(spark, self.path("ledger"))
         self.staging = Staging(spark, self.path("staging"))
         self.imports = self.keyed_table("imports", IMPORTS_SCHEMA, key=["import_id"])
+        self.date_formats = self.keyed_table("date_formats", "import_id bigint, date_format string", key=["import_id"])
         self.transactions = self.table("transactions", TRANSACTIONS_SCHEMA)
         self._quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
 
@@ -83,8 +84,9 @@ class Workspace:
 
     def quarantine(self, *found: DataFrame) -> None:
         """Set aside what a job could not process, as described by ``problems``, and log how much it was."""
-        count = self._quarantine.append(union_all(found).hint("rebalance")).count()
-        if count:
+        written = Observation()
+        self._quarantine.append(union_all(found).hint("rebalance").observe(written, F.count("*").alias("problems")))
+        if count := written.get["problems"]:
             log.warning("%d problem(s) listed in %s", count, self._quarantine.root)
 
     def quarantined(self) -> DataFrame:
@@ -92,6 +94,6 @@ class Workspace:
         return self._quarantine.read().distinct()
 
     def compact(self) -> None:
-        """Merge the many small commits that repeated imports and long-running streams leave behind."""
+        """Rewrite each growing table as one commit of well-sized files."""
         for table in (self.ledger, self.staging, self.transactions, self._quarantine):
             table.compact()

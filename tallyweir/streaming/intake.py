@@ -4,40 +4,63 @@ Input may come months late, so nothing here has a watermark. The stored tables a
 tells what is a duplicate, and staging tells what was delivered before.
 """
 
+import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.paths import is_inbox_statement
 from tallyweir.operators.dedup import REJECTION_REASONS, check_handed_in, check_rows, label_rows
 from tallyweir.operators.frames import spread
-from tallyweir.operators.inbox import listed_statements, not_converted
+from tallyweir.operators.inbox import listed_statements, with_in_table
 from tallyweir.operators.rules import Rulebook
 from tallyweir.operators.sheets import as_transactions
 from tallyweir.plans.conversion import read_sheets
-from tallyweir.plans.importing import Importer, waiting_imports, with_categories
+from tallyweir.plans.importing import Importer, not_withdrawn, waiting_imports, with_categories
 from tallyweir.profiles import BankProfile
-from tallyweir.sources.workbooks import open_workbooks, unopened
-from tallyweir.storage.scratch import materialize
+from tallyweir.sources.files import list_files
+from tallyweir.sources.workbooks import open_chosen, open_workbooks, unopened
+from tallyweir.storage import folders
+from tallyweir.storage.scratch import materialize, materialize_and_measure
 from tallyweir.storage.tables import KeyedTable
 from tallyweir.storage.workspace import Workspace
 from tallyweir.streaming.runner import StreamJob
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_MANIFEST_SCHEMA = "path string, location string"
 _IMPORTABLE = "importable"
 
 
-def watch_inbox(spark: SparkSession, root: str, account_name: str | None = None) -> DataFrame:
-    """The files arriving in ``<root>/inbox/<bank>/`` as a stream of workbooks.
+@dataclasses.dataclass(frozen=True)
+class WatchedInbox:
+    """The statements arriving in ``<root>/inbox/<bank>/``, as a stream of workbooks.
 
-    Spark's file source doesn't see names that begin with an underscore; the batch jobs do.
+    Spark's file source would pass over empty files and names that begin with an underscore. So ``poll`` lists the
+    folders as the batch jobs do and adds new files to a manifest in the workspace, and the stream follows that.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
-    return reader.load(f"{root}/inbox/*/*.xlsx").select(
-        F.substring_index("path", "/", -3).alias("path"),
-        F.lit(account_name).cast("string").alias("account_name"),
-        "content",
-    )
+
+    root: str
+    profiles: Sequence[BankProfile]
+    workspace: Workspace
+    account_name: str | None = None
+
+    def poll(self) -> None:
+        """Announce the files that have arrived since the last call. A running stream takes them in its next batch."""
+        spark, manifest = self.workspace.spark, self.workspace.path("manifest")
+        inboxes = [f"inbox/{profile.bank}" for profile in self.profiles]
+        files = list_files(spark, self.root, inboxes).where(is_inbox_statement("path"))
+        if folders.exists(spark, manifest):
+            files = files.join(spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest), "location", "left_anti")
+            if files.isEmpty():
+                return
+        files.hint("rebalance").write.mode("append").parquet(manifest)
+
+    def stream(self) -> DataFrame:
+        """Poll once, and return the announced files."""
+        self.poll()
+        reader = self.workspace.spark.readStream.schema(_MANIFEST_SCHEMA).option("maxFileAge", "36500d")
+        announced = reader.parquet(self.workspace.path("manifest"))
+        return announced.withColumn("account_name", F.lit(self.account_name).cast("string"))
 
 
 def convert_workbooks(
@@ -46,7 +69,9 @@ def convert_workbooks(
     """Append the records of arriving statements to the transactions table, unless they are ``converted`` already."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        opened = open_workbooks(not_converted(spread(batch), converted), profiles)
+        unconverted = with_in_table(batch, converted).where("not in_table")
+        pending, found = materialize_and_measure(unconverted, count=F.count("*"))
+        opened = open_chosen(batch, pending, found["count"], profiles)
         lines, headerless = read_sheets(opened.statements, opened.rows, profiles, redelivered=False)
         workspace.quarantine(unopened(opened.files), headerless)
         workspace.transactions.append(as_transactions(lines), label=f"batch-{batch_id}")
@@ -88,12 +113,12 @@ def stage_rows(import_rows: DataFrame, workspace: Workspace) -> StreamJob:
     row_key = ["import_id", "row_idx"]
 
     def process(batch: DataFrame, _: int) -> None:
-        checked = materialize(check_handed_in(batch))
-        first_import, last_import = checked.agg(F.min("import_id"), F.max("import_id")).first()
-        if first_import is None:
+        arrived = not_withdrawn(check_handed_in(batch), workspace)
+        checked, ids = materialize_and_measure(arrived, lowest=F.min("import_id"), highest=F.max("import_id"))
+        if ids["lowest"] is None:
             return
         if workspace.staging.live_commits():
-            staged = workspace.staging.read(first_import, last_import).select(*row_key)
+            staged = workspace.staging.read(ids["lowest"], ids["highest"]).select(*row_key)
             checked = materialize(checked.join(staged, row_key, "left_anti"))
         # The imports are marked first: after the rows, a stop in between would leave them unmarked for good.
         workspace.imports.upsert(waiting_imports(checked))

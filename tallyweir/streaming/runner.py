@@ -9,6 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyweir.storage.scratch import scratch_scope
 from tallyweir.storage.workspace import Workspace
 
+# Statements come months late, so streaming state has no watermark and must not live on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclasses.dataclass(frozen=True)
 class StreamJob:
@@ -31,7 +39,16 @@ class StreamJob:
             .option("checkpointLocation", self.workspace.path(f"checkpoints/{self.name}"))
             .foreachBatch(self._process_batch)
         )
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        # A stream copies the session's settings as it starts, so they need to hold only for that moment.
+        settings = self.stream.sparkSession.conf
+        unset = [name for name in _STATE_SETTINGS if name not in settings.getAll]
+        try:
+            for name in unset:
+                settings.set(name, _STATE_SETTINGS[name])
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self) -> None:
         """Process all the input that has arrived, then stop."""

@@ -25,22 +25,19 @@ def update_category_totals(entries: DataFrame, rules: Rulebook, workspace: Works
     return StreamJob(workspace, "category_totals", totals, lambda changed, _: table.upsert(changed), "update")
 
 
-def entry_states(workspace: Workspace) -> KeyedTable:
-    """For each entry that a change names: whether it is deleted, its category, and its number of changes."""
-    schema = "entry_id string, deleted boolean, category_id string, changes bigint"
-    return workspace.keyed_table("entry_states", schema, key=["entry_id"])
+def entry_states(workspace: Workspace) -> DataFrame:
+    """For each ledger entry that a change names: whether it is deleted, its category, and its number of changes."""
+    known = workspace.ledger.read().select("id").toDF("entry_id")
+    return known.join(_requested_states(workspace).read(), "entry_id")
 
 
 def update_entry_states(changes: DataFrame, workspace: Workspace) -> StreamJob:
-    """Keep ``entry_states`` current from an unordered stream of changes to the workspace's ledger."""
+    """Keep ``entry_states`` current from an unordered stream of changes to the workspace's ledger.
 
-    def process(changed: DataFrame, _: int) -> None:
-        # Joining after the aggregation means one row per entry, however many changes name it.
-        known = workspace.ledger.read().select("id").toDF("entry_id")
-        entry_states(workspace).upsert(known.join(materialize(changed), "entry_id"))
-
-    states = net_changes(changes.dropDuplicates(["change_id"])).drop("change_id")
-    return StreamJob(workspace, "entry_states", states, process, "update")
+    No batch reads the ledger. Unknown ids are left out on reading, so a change may also come before its entry.
+    """
+    table, states = _requested_states(workspace), net_changes(changes.dropDuplicates(["change_id"])).drop("change_id")
+    return StreamJob(workspace, "entry_states", states, lambda changed, _: table.upsert(changed), "update")
 
 
 def mirror(workspace: Workspace) -> KeyedTable:
@@ -54,10 +51,16 @@ def mirror(workspace: Workspace) -> KeyedTable:
 
 def update_mirror(pages: DataFrame, workspace: Workspace) -> StreamJob:
     """Keep ``mirror`` current from a stream of JSON pages."""
+    table = mirror(workspace)
 
     def process(batch: DataFrame, _: int) -> None:
         parsed = materialize(parse_pages(spread(batch), "transactions"))
         workspace.quarantine(invalid_pages(parsed))
-        mirror(workspace).upsert(latest_transactions(parsed))
+        table.upsert(latest_transactions(parsed))
 
     return StreamJob(workspace, "mirror", pages, process)
+
+
+def _requested_states(workspace: Workspace) -> KeyedTable:
+    schema = "entry_id string, deleted boolean, category_id string, changes bigint"
+    return workspace.keyed_table("entry_states", schema, key=["entry_id"])

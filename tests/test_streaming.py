@@ -11,8 +11,9 @@ from tallyweir.operators.dedup import KEY
 from tallyweir.profiles import RECORDS, with_layout
 from tallyweir.queries import streams
 from tallyweir.sources.tables import Tables
+from tallyweir.storage import folders
 from tallyweir.streaming import intake, views
-from tests.support import bag, read_records
+from tests.support import arrow_table, bag, read_records
 
 
 def record_banks(tables):
@@ -54,7 +55,7 @@ JOBS = {
     "entry_states": (
         "ledger_changes",
         lambda stream, _, workspace: views.update_entry_states(stream, workspace),
-        lambda workspace: views.entry_states(workspace).read(),
+        views.entry_states,
     ),
     "mirror": (
         "api_pages",
@@ -96,11 +97,42 @@ def test_a_shuffled_and_interrupted_stream_equals_one_batch(spark, awkward_dir,
     assert bag(result(piecemeal)) == bag(result(at_once)) != bag([])
 
 
-def test_watching_an_inbox_folder(spark, awkward_dir, tmp_path, workspace):
-    path = "inbox/kavira/c 100%.xlsx"
-    (content,) = (file["content"] for file in read_records(awkward_dir, "workbooks") if file["path"] == path)
-    (tmp_path / path).parent.mkdir(parents=True)
-    (tmp_path / path).write_bytes(content)
-    arriving = intake.watch_inbox(spark, str(tmp_path))
-    intake.convert_workbooks(arriving, Tables(spark, awkward_dir).profiles, workspace).catch_up()
-    assert {row.source_file for row in workspace.transactions.read().collect()} == {path}
+def test_a_watched_inbox_passes_over_no_statement(spark, awkward_dir, tmp_path, workspace):
+    contents = {file["path"]: file["content"] for file in read_records(awkward_dir, "workbooks")}
+    *readable, empty = paths = [f"inbox/kavira/{stem}.xlsx" for stem in ("c 100%", "_b", "empty")]
+    inbox = intake.WatchedInbox(str(tmp_path), Tables(spark, awkward_dir).profiles, workspace)
+    job = intake.convert_workbooks(inbox.stream(), inbox.profiles, workspace)
+    (tmp_path / empty).parent.mkdir(parents=True)
+    for arrived in (paths[:1], paths[1:], []):
+        for path in arrived:
+            (tmp_path / path).write_bytes(contents[path])
+        inbox.poll()
+        job.catch_up()
+    converted = bag(workspace.transactions.read().select("source_file", "row_idx"))
+    assert {path for path, _ in converted} == set(readable) and set(converted.values()) == {1}
+    assert [problem.item for problem in workspace.quarantined().where("kind = 'workbook'").collect()] == [empty]
+
+
+def test_file_system_calls_per_batch_do_not_grow(spark, tmp_path, workspace, monkeypatch):
+    calls, locate = [], folders._located
+    monkeypatch.setattr(folders, "_located", lambda *arguments: calls.append(1) or locate(*arguments))
+    (landing := tmp_path / "import_rows.parquet").mkdir()
+    for number in range(6):
+        rows = arrow_table([(number, 0, "a0", "2025-04-01", "5", "Tea")], "import_rows")
+        pq.write_table(rows, landing / f"{number}.parquet")
+    job, per_batch = intake.stage_rows(Tables(spark, str(tmp_path)).stream("import_rows", batch_bytes=1), workspace), []
+
+    def counted(batch, batch_id):
+        calls.clear()
+        job.process(batch, batch_id)
+        per_batch.append(len(calls))
+
+    dataclasses.replace(job, process=counted).catch_up()
+    assert len(per_batch) == 6 and len(set(per_batch[1:])) == 1
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, awkward_dir, workspace):
+    query = intake.track_quality(Tables(spark, awkward_dir).stream("import_rows"), workspace).start()
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
