@@ -1,6 +1,7 @@
 """The command line: ``python -m tallyweir``, or the same module under ``spark-submit``."""
 
 import argparse
+import dataclasses
 import json
 import logging
 import os
@@ -10,10 +11,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.operators.accounts import suggest_accounts
 from tallyweir.operators.dedup import preview
+from tallyweir.operators.frames import small_table
 from tallyweir.operators.rules import Rulebook
 from tallyweir.plans.conversion import FAILED, convert_folder, summarize_conversion
 from tallyweir.plans.importing import MISSING_COLUMNS, UNKNOWN_ACCOUNT, Importer, Mode
+from tallyweir.plans.withdrawal import withdraw_imports
 from tallyweir.profiles import DEFAULT_PROFILE, BankProfile
 from tallyweir.queries.catalog import all_queries
 from tallyweir.session import build_session
@@ -55,9 +59,19 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.mode is Mode.DRY_RUN:
         _show(preview(run.rows).drop("import_id").orderBy("source", F.desc("status"), "row_idx"))
     refused = run.statements.where(F.col("status").isin(FAILED, MISSING_COLUMNS, UNKNOWN_ACCOUNT))
+    if not refused.where(F.col("status") == UNKNOWN_ACCOUNT).isEmpty():
+        print(_unknown_account(options.account, tables["accounts"]))
     return _exit_code(refused.select("source", "status"))
 
 
+def _unknown_account(name: str, accounts: DataFrame) -> str:
+    typed = small_table(accounts.sparkSession, [{"account_name": name}], "account_name string")
+    if nearest := suggest_accounts(typed, accounts).first().account_names:
+        return f"No account is named {name!r}. The nearest names are {nearest}."
+    first = [account.name for account in accounts.dropna(subset="name").orderBy("position").take(_SHOWN_ROWS)]
+    return f"No account is named {name!r} or anything like it. The account list begins with {first}."
+
+
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> int:
     Workspace(spark, options.workspace).ledger.adopt(options.entries)
     return 0
@@ -69,6 +83,12 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> int:
+    requests = small_table(spark, [{"import_id": each} for each in options.import_ids], "import_id bigint")
+    _show(withdraw_imports(Workspace(spark, options.workspace), requests).groupBy("import_id", "action").count())
+    return 0
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     result = all_queries()[options.name](spark, options.tables)
     if options.output:
@@ -80,6 +100,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _profile(options: argparse.Namespace) -> BankProfile:
     profile = BankProfile(**json.loads(Path(options.profile).read_text())) if options.profile else DEFAULT_PROFILE
+    profile = dataclasses.replace(profile, date_format=options.date_format or profile.date_format)
     return profile.with_password(os.environ.get(PASSWORD_VARIABLE))
 
 
@@ -102,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     statements.add_argument("source", help=f"an .xlsx file or a folder of them; a password goes in {PASSWORD_VARIABLE}")
     statements.add_argument("--results", required=True, help="the folder for the converted CSV files")
     statements.add_argument("--profile", help="a JSON file with the fields of a bank profile")
+    statements.add_argument("--date-format", help="how the statements write dates, such as dd/MM/yyyy")
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--workspace", required=True, help="the folder that holds the ledger")
 
@@ -126,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("import_ids", nargs="*", type=int, help="by default, all that are waiting")
     publish.set_defaults(command=_publish)
 
+    withdraw = commands.add_parser("withdraw", parents=[stored], help="take imports back")
+    withdraw.add_argument("import_ids", nargs="+", type=int)
+    withdraw.set_defaults(command=_withdraw)
+
     query = commands.add_parser("query", help="run a named job or report over a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="the folder with the input tables")

@@ -1,9 +1,12 @@
 """Resolving the account name typed with a statement to a ledger account."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.skew import lookup
+from tallyweir.functions.text import name_key, trigrams
+from tallyweir.operators.frames import with_computed
+from tallyweir.operators.skew import join_in_tiles, lookup
+from tallyweir.storage.scratch import materialize
 
 
 def resolve_accounts(statements: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -18,3 +21,46 @@ def resolve_accounts(statements: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     typed = statements.withColumn("_typed", F.lower("account_name"))
     return lookup(typed, by_name, ["_typed"]).withColumn("matches", F.zeroifnull("matches")).drop("_typed")
+
+
+def suggest_accounts(typed: DataFrame, accounts: DataFrame, most: int = 5) -> DataFrame:
+    """Add the ``account_ids`` and ``account_names`` of the accounts nearest to each ``account_name``.
+
+    An account is near if the two name keys share at least half of all their trigrams. The most similar come
+    first, then those earlier in the account list. None is missed, and a name that is near none gets empty lists.
+    """
+    typed = with_computed(typed, typed_key=name_key("account_name"))
+    namesakes = F.row_number().over(Window.partitionBy("account_key").orderBy("position", "id"))
+    # Of many accounts with one name, only the first few can ever be listed.
+    ranked = with_computed(accounts, account_key=name_key("name")).withColumn("place", namesakes)
+    listed = materialize(ranked.where(F.col("place") <= most))
+    near = _near_keys(typed.select("typed_key"), listed.select("account_key")).join(listed, "account_key")
+    place = F.row_number().over(Window.partitionBy("typed_key").orderBy(F.desc("similarity"), "position", "id"))
+    nearest = near.withColumn("place", place).where(F.col("place") <= most)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "id", "name"))).alias("nearest")
+    found = lookup(typed, nearest.groupBy("typed_key").agg(in_order), ["typed_key"])
+    lists = {f"account_{field}s": F.coalesce(f"nearest.{field}", F.array()) for field in ("id", "name")}
+    return found.withColumns(lists).drop("typed_key", "nearest")
+
+
+def _near_keys(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``typed_key`` and ``account_key`` with a ``similarity`` of one half or more.
+
+    With trigrams ordered rarest first, two keys share at most as many as either has ``left`` from their first
+    common one on. So they need to meet only on the rarer half, and a word that many accounts have joins none.
+    """
+    keys = typed.toDF("key").withColumn("is_typed", F.lit(True)).union(listed.select("*", F.lit(False))).distinct()
+    sets = materialize(with_computed(keys, grams=trigrams("key")))
+    grams = sets.select("key", "is_typed", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    left = F.row_number().over(Window.partitionBy("key", "is_typed").orderBy(F.desc("count"), "gram"))
+    counted = lookup(grams, grams.groupBy("gram").count(), ["gram"]).withColumn("left", left)
+    rarer = materialize(counted.where("2 * left >= size"))
+    probes = rarer.where("is_typed").selectExpr("gram", "key as typed_key", "size as typed_size", "left as typed_left")
+    members = rarer.where("not is_typed").selectExpr("gram", "key as account_key", "size", "left")
+    met = join_in_tiles(probes, members, ["gram"], "account_key").where(
+        "3 * least(left, typed_left) >= size + typed_size"
+    )
+    pairs = met.select("typed_key", "account_key", F.expr("size + typed_size").alias("sizes")).distinct()
+    shared = F.size(F.array_intersect(trigrams("typed_key"), trigrams("account_key")))
+    measured = with_computed(pairs, shared=shared).where("3 * shared >= sizes")
+    return measured.selectExpr("typed_key", "account_key", "shared / (sizes - shared) as similarity")

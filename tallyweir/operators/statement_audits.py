@@ -17,14 +17,15 @@ from tallyweir.profiles import BankProfile
 from tallyweir.storage.scratch import materialize
 
 
-def _balanced_records(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+def balanced_records(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
+    """The records as ``read_cells`` reads them, with their ``balance_cents``."""
     records = table_rows(headers, rows, profiles, (*RECORD_FIELDS, "balance")).where(is_record())
     return read_cells(records, profiles)
 
 
 def balance_breaks(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfile]) -> DataFrame:
     """The records whose balance is not the previous record's plus their amount. Both must be readable."""
-    records = _balanced_records(headers, rows, profiles).select(*ROW_KEY, "signed_cents", "balance_cents").distinct()
+    records = balanced_records(headers, rows, profiles).select(*ROW_KEY, "signed_cents", "balance_cents").distinct()
     paired = with_previous(records, "previous", ["balance_cents"], group=["source_file"], order=["row_idx"])
     figures = {
         "previous_balance": F.col("previous.balance_cents"),
@@ -42,7 +43,7 @@ def continuity(headers: DataFrame, rows: DataFrame, profiles: Sequence[BankProfi
     ``resolved`` gives the ``account_id`` of each ``source_file``. Only records with a readable date and
     balance count. The status is ``first``, ``continuous``, ``overlap`` or ``gap``.
     """
-    records = _balanced_records(headers, rows, profiles).where("date is not null and balance_cents is not null")
+    records = balanced_records(headers, rows, profiles).where("date is not null and balance_cents is not null")
     statements = (
         records.groupBy("source_file")
         .agg(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.dates import month_of
+from tallyweir.functions.dates import ISO_FORMAT, month_of
 from tallyweir.functions.money import as_amount
 from tallyweir.functions.text import or_empty
 from tallyweir.operators import dedup
 from tallyweir.operators.inbox import listed_statements
+from tallyweir.operators.pruning import entries_around
 from tallyweir.operators.rules import Rulebook
-from tallyweir.plans import exports
+from tallyweir.plans import exports, withdrawal
 from tallyweir.plans.conversion import Results
 from tallyweir.plans.importing import Importer, ImportRun, Mode
 from tallyweir.profiles import RECORDS, with_layout
@@ -18,6 +19,9 @@ from tallyweir.sources.tables import Tables
 from tallyweir.storage.scratch import materialize
 from tallyweir.storage.workspace import Workspace
 
+# The date formats that handed-in imports may have. Where dates fit several, the earlier one is taken.
+DATE_FORMATS = (ISO_FORMAT, "dd/MM/yyyy", "MM/dd/yyyy", "d MMM yyyy", "yyyy-MM-dd HH:mm:ss")
+
 _ENTRY_COLUMNS = ("id", "account_id", "date", "name", "signed_amount_cents")
 
 
@@ -98,6 +102,21 @@ def resume_publishing(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def import_by_date_format(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Book the handed-in imports, each under the date format that reads the most of its rows."""
+    tables = Tables(spark, sf_dir)
+    run = Importer(tables.workspace("import_by_date_format")).import_by_date_format(tables["import_rows"], DATE_FORMATS)
+    status = F.when(F.col("status") == dedup.NEW, "booked").otherwise(F.col("status")).alias("status")
+    return run.rows.select("import_id", "row_idx", "account_id", "date_format", "date", "signed_cents", status)
+
+
+def withdraw_imports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove the entries of the imports to take back, and book what other imports had skipped because of them."""
+    tables = Tables(spark, sf_dir)
+    checked = materialize(dedup.check_handed_in(tables["import_rows"]))
+    return withdrawal.withdraw_imports(tables.workspace("withdraw_imports"), tables["import_withdrawals"], checked)
+
+
 def import_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each import's new rows as the three-column CSV document that a ledger service accepts."""
     folder = Workspace.fresh(spark, "import_csv_export").path("export")
@@ -106,11 +125,12 @@ def import_csv_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def labelled_rows(tables: Tables) -> DataFrame:
     """The handed-in rows, each import compared with the ledger alone."""
-    return dedup.label_rows(materialize(dedup.check_handed_in(tables["import_rows"])), tables["ledger_entries"])
+    checked = materialize(dedup.check_handed_in(tables["import_rows"]))
+    return dedup.label_rows(checked, entries_around(tables["ledger_entries"], checked))
 
 
 def _import_inbox(tables: Tables, job: str, mode: Mode) -> ImportRun:
     workspace, profiles = tables.workspace(job), main_bank(tables)
-    statements, results = listed_statements(tables.spread("workbooks"), profiles), Results(workspace.root)
+    statements, results = listed_statements(tables["workbooks"], profiles), Results(workspace.root)
     importer = Importer(workspace, mode, Rulebook().with_ids(tables["categories"]))
     return importer.import_workbooks(statements, profiles, tables["accounts"], results, tables["csv_files"])

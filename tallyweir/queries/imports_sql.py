@@ -5,6 +5,7 @@ The statements ending in ``_WITHOUT_IDS`` leave out the new entries' ids, which
 
 from tallyweir.queries.shared_sql import (
     CATEGORY_IDS,
+    CHECKED,
     ENTRIES,
     KEY,
     LABELLED,
@@ -68,6 +69,46 @@ select account_id, coalesce(strftime(date, '%Y-%m'), '') as month, count(*) as e
 from final_ledger group by all
 """
 
+WITHDRAW_IMPORTS_WITHOUT_IDS = f"""
+with {ENTRIES}, {CHECKED}, removed as (select * from entries semi join import_withdrawals using (import_id)),
+freed as (
+    select {KEY} from removed except select {KEY} from entries anti join import_withdrawals using (import_id)
+)
+select 'removed' as action, id as source, import_id, account_id, date, name, signed_amount_cents from removed
+union all
+select 'booked', import_id || ':' || row_idx, import_id, account_id, date, name, signed_cents
+from importable anti join import_withdrawals using (import_id) semi join freed using ({KEY})
+qualify import_id = min(import_id) over (partition by {KEY})
+"""
+
+_READINGS = " union all ".join(
+    f"select *, {place} as place, '{spark_format}' as date_format, case when regexp_full_match(date_text, '{shape}') "
+    f"and not contains(date_text, '0000') then try_strptime(date_text, '{c_format}')::date end as day from checked"
+    for place, (spark_format, c_format, shape) in enumerate(
+        [
+            ("yyyy-MM-dd", "%Y-%m-%d", r"\d{4}-\d\d-\d\d"),
+            ("dd/MM/yyyy", "%d/%m/%Y", r"\d\d/\d\d/\d{4}"),
+            ("MM/dd/yyyy", "%m/%d/%Y", r"\d\d/\d\d/\d{4}"),
+            ("d MMM yyyy", "%d %b %Y", r"\d\d? \w{3} \d{4}"),
+            ("yyyy-MM-dd HH:mm:ss", "%Y-%m-%d %H:%M:%S", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"),
+        ]
+    )
+)
+
+IMPORT_BY_DATE_FORMAT = f"""
+with {ENTRIES}, {CHECKED}, readings as ({_READINGS}), chosen as (
+    select import_id, place from readings group by import_id, place
+    qualify row_number() over (partition by import_id order by count(day) desc, place) = 1
+), dated as (
+    select import_id, row_idx, account_id, date_format, day as date, signed_cents, cents, name_key
+    from readings semi join chosen using (import_id, place)
+)
+select import_id, row_idx, account_id, date_format, date, signed_cents,
+    case when date is null or coalesce(cents, 0) = 0 then 'rejected'
+        when known or import_id > min(import_id) over (partition by {KEY}) then 'duplicate' else 'booked' end as status
+from dated left join (select distinct {KEY}, true as known from entries) using ({KEY})
+"""
+
 IMPORT_CSV_EXPORT = rf"""
 with {LABELLED}, rendered as (
     select *, concat_ws(',', date, {as_amount("signed_cents")},

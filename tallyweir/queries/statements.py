@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators import statement_audits
+from tallyweir.operators import accounts, bank_balances, statement_audits
 from tallyweir.operators.accounts import resolve_accounts
+from tallyweir.operators.frames import union_all
 from tallyweir.operators.sheets import find_headers
+from tallyweir.operators.skew import lookup
 from tallyweir.plans.importing import UNKNOWN_ACCOUNT
 from tallyweir.profiles import RECORDS, BankProfile, with_layout
 from tallyweir.sources.tables import Tables
@@ -23,6 +25,37 @@ def account_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resolved
 
 
+def suggest_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest accounts for each typed name that matches none. Each refused file is quarantined with their names."""
+    tables = Tables(spark, sf_dir)
+    named_by = {"workbooks": "path", "statement_files": "source_file", "csv_files": "path"}
+    files = union_all(tables[table].select(F.col(key).alias("file"), "account_name") for table, key in named_by.items())
+    names = files.dropna().groupBy("account_name").agg(F.count("*").alias("files"))
+    unknown = materialize(resolve_accounts(names, tables["accounts"]).where("account_id is null").select(names.columns))
+    suggested = materialize(accounts.suggest_accounts(unknown, tables["accounts"]))
+    detail = F.to_json(F.struct("account_name", F.col("account_names").alias("nearest")))
+    refused = problems(
+        lookup(files, suggested, ["account_name"], "inner"), "statement", "file", F.lit(UNKNOWN_ACCOUNT), detail
+    )
+    Workspace.fresh(spark, "suggest_accounts").quarantine(refused)
+    return suggested
+
+
+def reconcile_bank_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each statement's printed balance beside the ledger's, day by day. Those that can't be checked are quarantined."""
+    tables = Tables(spark, sf_dir)
+    profiles, rows = with_layout(tables.profiles, RECORDS), tables["sheet_rows"]
+    headers = materialize(find_headers(resolve_accounts(tables["statement_files"], tables["accounts"]), rows, profiles))
+    records = statement_audits.balanced_records(headers.where("account_id is not null"), rows, profiles)
+    days = bank_balances.printed_balances(records)
+    unchecked = headers.join(days.select("source_file").distinct(), "source_file", "left_anti")
+    reason = F.when(F.isnull("account_id"), UNKNOWN_ACCOUNT).otherwise("no_dated_balance")
+    Workspace.fresh(spark, "reconcile_bank_balances").quarantine(
+        problems(unchecked, "statement", "source_file", reason)
+    )
+    return bank_balances.compare_with_ledger(days, tables["ledger_entries"])
+
+
 def balance_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records whose amount doesn't explain the change in the statement's running balance."""
     return statement_audits.balance_breaks(*_record_sheets(Tables(spark, sf_dir)))

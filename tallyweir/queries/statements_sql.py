@@ -1,9 +1,52 @@
 """The results of ``statements`` in DuckDB SQL."""
 
-from tallyweir.queries.shared_sql import RECORDS, RESOLVED, as_amount, trimmed
+from tallyweir.queries.shared_sql import RECORDS, RESOLVED, as_amount, name_key, trimmed
 
 ACCOUNT_RESOLVE = f"with {RESOLVED} select * from resolved"
 
+_TRIGRAMS = "list_distinct([substr(key, place, 3) for place in range(1, length(key) - 1)])"
+
+SUGGEST_ACCOUNTS = f"""
+with typed as (
+    select account_name, count(*) as files, {name_key("account_name")} as key
+    from (select account_name from workbooks union all select account_name from statement_files
+        union all select account_name from csv_files)
+    anti join accounts on lower(name) = lower(account_name)
+    where account_name is not null group by account_name
+), near as (
+    select account_name, id, name, position,
+        len(list_intersect(own, grams)) / len(list_distinct(own || grams)) as similarity
+    from (select *, {_TRIGRAMS} as own from typed)
+    join (select *, {_TRIGRAMS} as grams from (select *, {name_key("name")} as key from accounts))
+        on list_has_any(own, grams)
+    where similarity >= 0.5
+)
+select account_name, files,
+    coalesce(list(id order by similarity desc, position) filter (id is not null), [])[:5] as account_ids,
+    coalesce(list(name order by similarity desc, position) filter (id is not null), [])[:5] as account_names
+from typed left join near using (account_name) group by all
+"""
+
+RECONCILE_BANK_BALANCES = f"""
+with {RECORDS}, {RESOLVED}, kept as (
+    select *, arg_min(balance - signed_cents, row_idx) over file as opening, min(date) over file as first_date
+    from records join resolved using (source_file)
+    where date is not null and balance is not null and account_id is not null
+    window file as (partition by source_file)
+), days as (
+    select source_file, date, account_id, opening, first_date, arg_max(balance, row_idx) as bank_cents
+    from kept group by all
+), compared as (
+    select source_file, d.date, d.account_id, bank_cents,
+        (opening + coalesce(sum(signed_amount_cents), 0))::bigint as ledger_cents,
+        ledger_cents - bank_cents as difference_cents
+    from days d left join ledger_entries e on e.account_id = d.account_id and e.date between first_date and d.date
+    group by source_file, d.date, d.account_id, bank_cents, opening
+)
+select *, difference_cents - lag(difference_cents, 1, 0) over (partition by source_file order by date) as drift_cents
+from compared
+"""
+
 BALANCE_BREAKS = f"""
 with {RECORDS}, paired as (
     select *, lag(balance) over (partition by source_file order by row_idx) as previous from records

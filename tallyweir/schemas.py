@@ -21,6 +21,8 @@ INPUT_SCHEMAS = {
     "ledger_changes": (
         "change_id bigint, entry_id string, change_type string, category_id string, requested_at timestamp_ntz"
     ),
+    # Requests to take an import back. A request may be delivered more than once.
+    "import_withdrawals": "request_id bigint, import_id bigint, reason string, requested_at timestamp_ntz",
     # Saved JSON responses of a ledger service.
     "api_pages": (
         "page_id bigint, fetch_id bigint, endpoint string, account_id string, page_no int, "

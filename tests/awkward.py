@@ -243,6 +243,7 @@ def tables(spark) -> dict[str, list]:
         "import_rows": _import_rows(pick),
         "ledger_entries": ledger,
         "ledger_changes": _changes(pick),
+        "import_withdrawals": [(number, each, None, NOON) for number, each in enumerate([1, 99, 1, None, 777, 51])] * 2,
         "api_pages": _pages(pick, ledger),
         "accounts": [("a9", CAFE.lower(), 5), ("a0", CAFE, 1), ("a1", "Savings", 2), ("a2", None, 0)],
         "categories": [(position, *named) for position, named in enumerate(category_names)],

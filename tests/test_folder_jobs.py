@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyweir import cli
 from tallyweir.operators.dedup import check_handed_in, label_rows
+from tallyweir.operators.skew import GROUP_ROWS_SETTING
 from tallyweir.plans import conversion, exports
 from tallyweir.profiles import CUSTOM, DEFAULT_PROFILE, MAPPED, BankProfile
 from tallyweir.sources.xlsx import MAX_SHEET_ROWS
-from tests.support import NOON, bag, day, frame, write_tables
+from tallyweir.storage.tables import StoredTable
+from tests.support import NOON, bag, day, frame, settings, write_tables
 from tests.workbook_maker import encrypted, text_workbook
 
 # The statement and its password are made up for the test.
@@ -79,6 +81,49 @@ def test_convert_a_folder_twice(spark, inbox, tmp_path, workspace):
     assert bag(quarantined) == bag([("empty.xlsx", "unreadable"), ("headless.xlsx", "no_header")])
 
 
+@pytest.mark.parametrize("writes", range(4))
+def test_a_stop_after_any_write_loses_no_flag_and_no_count(spark, inbox, tmp_path, workspace, monkeypatch, writes):
+    (inbox / "headless.xlsx").write_bytes(text_workbook([["just"], ["text"]]))
+    (inbox / "old.xlsx").touch()
+    (tmp_path / "old_converted.csv").touch()
+    allowed, write = iter(range(writes)), StoredTable._write
+
+    def write_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        return write(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(StoredTable, "_write", write_or_stop)
+        conversion.convert_folder(spark, str(inbox), str(tmp_path), workspace=workspace)
+    conversion.convert_folder(spark, str(inbox), str(tmp_path), workspace=workspace)
+    assert bag(workspace.report("conversion_summary")) == bag([("default", 2, 1, 0)])
+    assert bag(workspace.quarantined().select("item", "reason")) == bag([("headless.xlsx", "no_header")])
+
+
+def test_a_name_too_long_for_a_file_keeps_its_ending_and_is_reported(spark, inbox, tmp_path):
+    (inbox / f"{'long' * 62}.xlsx").write_bytes(text_workbook(STATEMENT))
+    for status in ("converted", "skipped"):
+        outcomes = conversion.convert_folder(spark, str(inbox), str(tmp_path / "results")).collect()
+        assert [outcome.status for outcome in outcomes] == [status] * 2
+        files = [Path(outcome.location.removeprefix("file:")) for outcome in outcomes]
+        assert all(file.name.endswith("_converted.csv") and file.read_text() == CSV_TEXT for file in files)
+
+
+def test_a_mapped_bank_can_have_its_own_date_format(spark, tmp_path, workspace):
+    sheet = [["When", "amount*", "name"], ["13/04/2025", "-5", "Tea"], ["04/13/2025", "1", "Other"]]
+    (tmp_path / "one.xlsx").write_bytes(text_workbook(sheet))
+    (tmp_path / "bank.json").write_text(
+        json.dumps({"bank": "b", "layout": MAPPED, "column_mapping": {"When": "date*"}})
+    )
+    tables = write_tables(tmp_path / "tables", accounts=[("a0", "Savings", 0)])
+    options = [f"--results={tmp_path}/results", f"--profile={tmp_path}/bank.json", f"--workspace={workspace.root}"]
+    options += [f"--tables={tables}", "--account=Savings", "--date-format=dd/MM/yyyy"]
+    assert cli.main(["import", f"{tmp_path}/one.xlsx", *options]) == 0
+    assert bag(workspace.ledger.read().select("date", "name")) == bag([(day(12), "Tea")])
+    assert "2025-04-13,-5,Tea,,,,,\n04/13/2025,1" in texts_in(tmp_path / "results")["one_converted.csv"]
+
+
 def test_convert_the_inboxes_of_several_banks(spark, tmp_path, workspace):
     sheets = {"default": STATEMENT, "mapped": [["name"], ["Rent"]], "unknown": STATEMENT}
     for bank, sheet in sheets.items():
@@ -133,25 +178,30 @@ def test_preview_stage_and_publish_from_the_command_line(spark, inbox, tmp_path,
     assert bag(workspace.ledger.read().select("name", "category_id")) == bag(entries)
     assert bag(workspace.imports.read().drop("import_id")) == bag([("_april 100%.xlsx", "complete", 2)])
 
-    assert cli.main([*book, "--account=Nobody"]) == 1
+    assert cli.main([*book, "--account=Saving"]) == 1
+    assert "The nearest names are ['Savings']" in capsys.readouterr().out
     problems = [("row", 3, "bad_date"), ("statement", None, "unknown_account")]
     assert bag(workspace.quarantined().select("kind", "row_idx", "reason")) == bag(problems)
 
+    assert cli.main(["withdraw", stored, str(workspace.imports.read().first().import_id)]) == 0
+    assert bag(workspace.ledger.read().select("name", "category_id")) == bag(entries[:1])
+
 
 def test_run_a_query_from_the_command_line(spark, awkward_dir, tmp_path):
     assert cli.main(["query", "transfer_pairs", f"--tables={awkward_dir}", f"--output={tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
 
 
-def test_archived_statements_stay_inside_the_results_and_long_ones_continue(spark, tmp_path, workspace):
+def test_archived_statements_stay_inside_the_results_and_long_ones_stay_whole(spark, tmp_path, workspace):
     profile = BankProfile("b", MAPPED)
     statements = frame(spark, [("x/long.xlsx", "b"), ("../../escape.xlsx", "b")], "statement_files")
-    cells = {0: "name", 2: "second", 1: "first", MAX_SHEET_ROWS + 1: "beyond"}
+    cells = {0: "name", 2: "second", 1: "first", MAX_SHEET_ROWS + 2: "last", MAX_SHEET_ROWS + 1: "beyond"}
     rows = frame(spark, [("x/long.xlsx", row_idx, [cell], ["s"]) for row_idx, cell in cells.items()], "sheet_rows")
     conversion.convert_archive(statements, rows, [profile], workspace)
     written = texts_in(tmp_path / "workspace" / "results")
-    assert written.pop("x/long_converted.csv") == CSV_HEADER + ",,first,,,,,\n,,second,,,,,\n"
-    assert written.pop("x/long_converted.csv.000001.part") == CSV_HEADER + ",,beyond,,,,,\n"
+    assert written.pop(
+        "x/long_converted.csv"
+    ) == CSV_HEADER + ",,first,,,,,\n,,second,,,,,\n,,beyond,,,,,\n,,last,,,,,\n"
     assert [(Path(path).name, text) for path, text in written.items()] == [("escape_converted.csv", CSV_HEADER)]
 
 
@@ -185,13 +235,13 @@ def test_any_name_survives_the_ledger_export(spark, tmp_path):
     assert bag(left_out.select("item", "reason")) == bag([("undated", "no_date")])
 
 
-def test_import_documents_are_written_by_account_import_and_part(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("group_rows", ["1", "8", "100000"])
+def test_an_import_is_one_document_however_it_is_rendered(spark, tmp_path, group_rows):
     rows = [(7, row_idx, "a/b", "2025-04-01", "-1", name, NOON) for row_idx, name in [(1, "x,y"), (0, None), (8, "z")]]
     labelled = label_rows(check_handed_in(frame(spark, rows, "import_rows")), frame(spark, [], "ledger_entries"))
-    exports.export_imports(labelled, str(tmp_path))
-    assert texts_in(tmp_path / "account_id=a%2Fb" / "import_id=7") == {
-        "part-00000.csv": 'date,amount,name\r\n2025-04-01,-1.00,\r\n2025-04-01,-1.00,"x,y"\r\n',
-        "part-00001.csv": "date,amount,name\r\n2025-04-01,-1.00,z\r\n",
-    }
+    with settings(spark, {GROUP_ROWS_SETTING: group_rows}):
+        document = exports.whole_documents(exports.export_imports(labelled, str(tmp_path))).first().csv_text
+    assert document == 'date,amount,name\r\n2025-04-01,-1.00,\r\n2025-04-01,-1.00,"x,y"\r\n2025-04-01,-1.00,z\r\n'
+    assert texts_in(tmp_path) == {"account_id=a%2Fb/import_id=7/import.csv": document}
     with pytest.raises(FileExistsError):
         exports.export_imports(labelled, str(tmp_path))

@@ -58,3 +58,14 @@ def test_booked_entries_match_and_have_new_ids(spark, tables_dir, query, stateme
     assert bag(booked.drop("id")) == bag(expected)
     taken = {entry["id"] for entry in read_records(tables_dir, "ledger_entries")}
     assert len({row.id for row in booked.collect()} - taken) == len(expected)
+
+
+def test_withdrawals_match_and_book_under_new_ids(spark, tables_dir):
+    actions = imports.withdraw_imports(spark, tables_dir)
+    columns, expected = run_sql(tables_dir, imports_sql.WITHDRAW_IMPORTS_WITHOUT_IDS)
+    assert {action for action, *_ in expected} == {"removed", "booked"}
+    assert actions.drop("id").columns == columns
+    assert bag(actions.drop("id")) == bag(expected)
+    rows, taken = actions.collect(), {entry["id"] for entry in read_records(tables_dir, "ledger_entries")}
+    assert len({row.id for row in rows}) == len(rows)
+    assert all(row.id == row.source if row.action == "removed" else row.id not in taken for row in rows)

@@ -3,16 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir.operators import pruning
 from tallyweir.operators.dedup import check_handed_in
 from tallyweir.plans import maintenance
 from tallyweir.plans.importing import Importer, Mode
+from tallyweir.plans.withdrawal import withdraw_imports
 from tallyweir.sources.tables import Tables
 from tallyweir.storage import folders
-from tallyweir.storage import ledger as ledger_module
 from tallyweir.storage.ledger import Ledger
 from tallyweir.storage.named_files import write_files
 from tallyweir.storage.scratch import materialize, scratch_scope, shared_folder
-from tallyweir.storage.tables import KeyedTable
+from tallyweir.storage.tables import KeyedTable, StoredTable
 from tallyweir.storage.workspace import Workspace
 from tests.support import NOON, bag, day, final_plan, frame, settings
 
@@ -43,7 +44,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
 
 
 def test_upserts_are_compacted(spark, workspace, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(KeyedTable, "MERGE_AFTER", 3)
     table = workspace.keyed_table("latest", "key int, value string", key=["key"])
     for rows in ([(1, "a"), (2, "a")], [(1, None)], [(3, "c")], [(2, "d")]):
         table.upsert(frame(spark, rows, "key int, value string"))
@@ -70,15 +71,16 @@ def test_scratch_data_goes_to_the_shared_folder_and_a_scope_frees_only_its_own(s
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize("broadcast_rows, expected", [(10, {"may"}), (0, {"may", "other account"})])
-def test_an_import_reads_only_its_part_of_the_ledger(spark, workspace, monkeypatch, broadcast_rows, expected):
-    monkeypatch.setattr(ledger_module, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_rows", [10, 0])
+def test_an_import_reads_only_its_part_of_the_ledger(spark, workspace, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_ROWS", broadcast_rows)
     entries = [("april", "a0", day(0)), ("may", "a0", day(40)), ("other account", "a1", day(40)), ("undated", "a0")]
     workspace.ledger.append(frame(spark, entries, "ledger_entries"))
+    rows = frame(spark, [("a0", day(40)), ("a0", day(-400)), ("a0", None)], "account_id string, date date")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        nearby = workspace.ledger.around(frame(spark, [("a0", day(40))], "account_id string, date date"))
-        assert "2025-05" in final_plan(nearby).split("PartitionFilters: ")[1].split("]")[0]
-    assert {entry.id for entry in nearby.collect()} == expected
+        nearby = workspace.ledger.around(rows)
+        assert "IN (2024-02,2025-05)" in final_plan(nearby).split("PartitionFilters: ")[1].split("]")[0]
+    assert {entry.id for entry in nearby.collect()} == {"may"}
     assert [entry.id for entry in workspace.ledger.read("a0", until=day(0)).collect()] == ["april"]
     before = bag(workspace.ledger.read())
     workspace.ledger.compact()
@@ -87,6 +89,94 @@ def test_an_import_reads_only_its_part_of_the_ledger(spark, workspace, monkeypat
         workspace.ledger.adopt("anywhere")
 
 
+@pytest.mark.parametrize("broadcast_rows", [10, 0])
+def test_the_created_count_is_that_of_the_whole_ledger(spark, workspace, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_ROWS", broadcast_rows)
+    earlier = [{"id": "moved", "account_id": "a1", "date": day(90)}, {"id": "undated", "account_id": "a0"}]
+    workspace.ledger.append(frame(spark, [{**entry, "import_id": 1} for entry in earlier], "ledger_entries"))
+    Importer(workspace).import_rows(handed_in(spark, (1, 0, "5", "Tea"), (2, 0, "5", "Tea")))
+    assert dict(workspace.imports.read().select("import_id", "created").collect()) == {1: 3, 2: 0}
+
+
+def test_publishing_closes_a_file_that_books_nothing(spark, workspace):
+    staging, accounts = Importer(workspace, Mode.STAGE), frame(spark, [("a0", "Savings", 0)], "accounts")
+    for path in ("first.csv", "second.csv"):
+        documents = frame(spark, [(path, "Savings", NOON, "date,amount,name\n01/04/2025,5,Tea")], "csv_files")
+        staging.import_documents(documents, accounts, "dd/MM/yyyy")
+    staging.publish_staged()
+    recorded = [("first.csv", "complete", 1), ("second.csv", "complete", 0)]
+    assert bag(workspace.imports.read().drop("import_id")) == bag(recorded)
+
+
+def test_an_edit_rewrites_only_the_files_it_touches(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "Ann's 100% books"))
+    ledger, entries = workspace.ledger, [("gone", "a0", day(0)), ("april", "a0", day(1)), ("may", "a0", day(40))]
+    ledger.append(frame(spark, entries, "ledger_entries"))
+    before = dict(ledger.located().select("id", "file").collect())
+    with pytest.raises(Exception, match="stop"):
+        ledger.edit(ledger.located(), ledger.read().withColumn("name", F.raise_error("stop").cast("string")))
+    assert dict(ledger.located().select("id", "file").collect()) == before
+
+    for _ in range(2):
+        maintenance.delete_entries(workspace, frame(spark, [("gone",)], "id string"))
+        after = dict(ledger.located().select("id", "file").collect())
+        assert set(after) == {"april", "may"} and after["may"] == before["may"] and after["april"] != before["april"]
+        assert len(ledger.live_commits()) == 2
+    assert bag(Workspace(spark, workspace.root).ledger.read().select("id")) == bag([("april",), ("may",)])
+
+
+def test_small_commits_are_merged_without_changing_any_row(spark, workspace, monkeypatch):
+    monkeypatch.setattr(StoredTable, "MERGE_AFTER", 2)
+    for number in range(6):
+        workspace.ledger.append(
+            frame(spark, [(str(number), "a0", day(20 * number))], "ledger_entries"), f"batch-{number}"
+        )
+        workspace.staging.stage(frame(spark, [(number % 4, number)], "import_id bigint, row_idx bigint"))
+        if number == 0:
+            maintenance.delete_entries(workspace, workspace.ledger.read())
+    workspace.ledger.append(frame(spark, [("again", "a0")], "ledger_entries"), "batch-1")
+    assert sorted(entry.id for entry in workspace.ledger.read().collect()) == list("12345")
+    assert dict(workspace.staging.read().select("import_id", "row_idx").collect()) == {0: 4, 1: 5, 2: 2, 3: 3}
+    assert workspace.staging.read().count() == 4 and len(workspace.staging.live_commits()) == 3
+
+
+@pytest.mark.parametrize("step", [None, (Ledger, "edit")], ids=["undisturbed", "stopped before the commit"])
+def test_a_withdrawn_import_hands_its_transactions_on_and_stays_out(spark, workspace, monkeypatch, step):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = handed_in(
+        spark, (1, 0, "5", "Tea"), (1, 1, "6", "Own"), (2, 0, "5", "tea"), (2, 1, "5", "TEA"), (3, 0, "5", "Tea")
+    )
+    requests = frame(spark, [(1,), (1,), (None,), (9,)], "import_id bigint")
+    Importer(workspace).import_rows(rows)
+    if step:
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(*step, stop)
+            withdraw_imports(workspace, requests)
+        assert origins(workspace) == [(1, 0), (1, 1)]
+    withdraw_imports(workspace, requests)
+    assert bag(workspace.report("withdrawal")) == bag([(1, 2, 0), (2, 0, 2)])
+    assert withdraw_imports(workspace, requests).isEmpty()
+    recorded = bag([(1, "withdrawn", 0), (2, "complete", 2), (3, "complete", 0)])
+    assert bag(workspace.imports.read().drop("source")) == recorded
+    Importer(workspace).import_rows(rows)
+    assert origins(workspace) == [(2, 0), (2, 1)] and bag(workspace.imports.read().drop("source")) == recorded
+
+
+def test_each_import_is_read_in_one_date_format(spark, workspace):
+    dates = {1: ["04/05/2025", "04/13/2025", "2025-04-01"], 2: ["04/05/2025"], 3: ["04/06/2025"], 4: ["soon"]}
+    rows = [(import_id, *row, "5", "Tea") for import_id in dates for row in zip(range(3), ["a0"] * 3, dates[import_id])]
+    for _ in range(2):
+        formats = ["dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd"]
+        Importer(workspace).import_by_date_format(frame(spark, rows, "import_rows"), formats, {3: "MM/dd/yyyy"})
+    booked = [(1, day(4)), (1, day(12)), (2, day(33)), (3, day(5))]
+    assert bag(workspace.ledger.read().select("import_id", "date")) == bag(booked)
+    assert dict(workspace.date_formats.read().collect()) == {1: formats[1], 2: formats[0], 3: formats[1], 4: formats[0]}
+    rejected = workspace.staging.read().where("status = 'rejected'").select("raw.date", "reason")
+    assert bag(rejected) == bag([("2025-04-01", "bad_date"), ("soon", "bad_date")])
+
+
 def test_staging_replaces_and_publishing_checks_again(spark, workspace):
     staging = Importer(workspace, Mode.STAGE)
     staging.import_rows(handed_in(spark, (1, 0, "1", "gone"), (1, 5, "1", "gone"), (2, 0, "5", "Tea"), (3, 0, "x", "")))
@@ -140,8 +230,9 @@ def test_maintenance_changes_nothing_the_second_time(spark, awkward_dir):
     for job in jobs:
         before = bag(workspace.ledger.read())
         job()
-        after = bag(workspace.ledger.read())
+        after, commits = bag(workspace.ledger.read()), workspace.ledger.live_commits()
         job()
         assert before != after == bag(workspace.ledger.read())
+        assert workspace.ledger.live_commits() == commits
     assert not after
     assert {problem.reason for problem in workspace.quarantined().collect()} == {"invalid_json", "unknown_entry"}
