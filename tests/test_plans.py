@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from tallyweir.operators import pruning
 from tallyweir.queries.catalog import all_queries
-from tests.support import final_plan, settings
+from tests.support import bag, final_plan, settings
 
 
 @pytest.fixture
@@ -41,3 +42,30 @@ def test_first_rows_are_picked_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["ledger_window_fetch", "cell_parse_audit", "tag_totals", "rule_coverage"])
 def test_no_cross_join_no_python_and_no_single_task(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|MapInArrow|SinglePartition", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("import_dry_run", "import_summary", "import_csv_export", "ledger_window_fetch", "suppressed_refunds"),
+        *("misfiled_imports", "near_duplicate_rows", "learn_duplicate_matcher", "reconcile_bank_balances"),
+    ],
+)
+def test_comparisons_read_only_some_months_of_the_ledger(spark, awkward_dir, stored_plans, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        stored_plans.append(final_plan(all_queries()[name](spark, awkward_dir)))
+    scans = re.findall(r"FileScan .*ledger_entries\.parquet.*date:date.*", "\n".join(stored_plans))
+    assert scans and all(re.search(r"GreaterThanOrEqual\(date,2025-0[34]-01\)", scan) for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["import_statements", "stale_conversions"])
+def test_file_contents_are_picked_in_the_scan_and_never_joined(spark, awkward_dir, stored_plans, monkeypatch, name):
+    results = []
+    for broadcast_rows in (1000, 0):
+        monkeypatch.setattr(pruning, "MAX_BROADCAST_ROWS", broadcast_rows)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            results.append(bag(all_queries()[name](spark, awkward_dir)))
+    assert results[0] == results[1]
+    nodes = re.findall(r"(?m)^[ :+*()\d-]*(Exchange|\w+Join|FileScan parquet \[[^]]*content#)", "\n".join(stored_plans))
+    above_scans = {above for above, node in zip(nodes, nodes[1:]) if node.startswith("FileScan")}
+    assert above_scans == {"BroadcastHashJoin"}
