@@ -4,6 +4,7 @@ import collections
 import dataclasses
 import enum
 import html
+import itertools
 import re
 
 
@@ -37,10 +38,10 @@ _BOILERPLATE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _BOILERPLATE_WORDS = {
     "ad", "ads", "adsbygoogle", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb",
     "breadcrumbs", "comment", "commentlist", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
-    "copyright", "dialog", "discussion", "disqus", "foot", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav",
-    "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo", "recommended", "related",
-    "replies", "reply", "respond", "search", "share", "sharing", "side", "sidebar", "signup", "social", "sponsor",
-    "sponsored", "subscribe", "toolbar", "topbar", "widget",
+    "copyright", "dialog", "discussion", "disqus", "foot", "footer", "gdpr", "login", "masthead", "menu", "modal",
+    "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo", "recommended",
+    "related", "replies", "reply", "respond", "search", "share", "sharing", "side", "sidebar", "signup", "social",
+    "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget",
 }
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _MAIN_WORDS = {"content", "main"}
@@ -53,18 +54,20 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names such as has-sidebar or tag-cookies describe their element's surroundings or topic, not the element.
 _INDIRECT_NAME = re.compile(r"(?:\b(?:category|has|no|tag|with|without)[-_])\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclasses.dataclass(eq=False, repr=False)
 class Element:
-    """An element, which holds the page's blocks from ``first`` up to ``end``."""
+    """An element that starts at an ``offset`` and holds the page's blocks from ``first`` up to ``end``."""
 
     tag: str
     parent: "Element | None"
     region: int
     is_link: bool
     is_hidden: bool
+    offset: int
     depth: int
     first: int
     end: int = 0
@@ -89,7 +92,11 @@ class BlockReader:
 
     def __call__(self, page: str) -> list[Block]:
         """The blocks in page order, with character references decoded and each run of white space as one space."""
-        root = Element("", None, Region.UNMARKED, False, False, 0, 0)
+        blocks = self._read(page, set())
+        return self._read(page, frames) if (frames := _frames(blocks)) else blocks
+
+    def _read(self, page: str, frames: set[int]) -> list[Block]:
+        self._frames, root = frames, Element("", None, Region.UNMARKED, False, False, 0, 0, 0)
         self._open, self._open_blocks, self._open_tags = [root], [root], collections.Counter()
         self._blocks, self._parts, self._shallowest = [], [], 0
         at, break_end = 0, None
@@ -109,7 +116,7 @@ class BlockReader:
             elif closing:
                 self._close(tag)
             elif tag not in _RAW:
-                self._start(tag, attributes)
+                self._start(tag, attributes, at)
             elif not attributes.endswith("/"):
                 at = self._raw_ends[tag].search(page, at).end()
         self._add_text(page[at:])
@@ -132,7 +139,7 @@ class BlockReader:
             self._blocks.append(Block(text, element, region, min(linked / len(text), 1.0), distance))
             self._shallowest = element.depth
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, offset: int) -> None:
         is_block = tag not in _INLINE and not (self._open[-1].is_hidden and self._open[-1] is not self._open_blocks[-1])
         if is_block:
             self._end_block()
@@ -141,11 +148,11 @@ class BlockReader:
         elif tag == "a":
             self._close(tag)
         outer, parent = self._open[-1], self._open_blocks[-1]
-        words, is_hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else (set(), False)
+        words, is_hidden = _read_attributes("" if tag in ("html", "body") else attributes)
         is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
         is_hidden = is_hidden or outer.is_hidden or tag in _UNSEEN
-        region = _region(tag, words, outer.region) if not self._open_tags["pre"] else outer.region
-        element = Element(tag, parent, region, is_link, is_hidden, parent.depth + is_block, len(self._blocks))
+        region = outer.region if self._open_tags["pre"] or offset in self._frames else _region(tag, words, outer.region)
+        element = Element(tag, parent, region, is_link, is_hidden, offset, parent.depth + is_block, len(self._blocks))
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:
@@ -170,9 +177,26 @@ class BlockReader:
         return element
 
 
+def _frames(blocks: list[Block]) -> set[int]:
+    """The offsets of elements that are marked as boilerplate, but hold the headline and most of the running text.
+
+    A form around the whole page is one, and so is a layout that is named after its sidebar.
+    """
+    headline = next((block for block in blocks if block.element.tag == "h1" and not block.link_share), None)
+    if headline is None or headline.region != Region.BOILERPLATE:
+        return set()
+    before = [0, *itertools.accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
+    element, frames = headline.element.parent, set()
+    while element.region == Region.BOILERPLATE:
+        if element.tag != "article" and 2 * (before[element.end] - before[element.first]) > before[-1]:
+            frames.add(element.offset)
+        element = element.parent
+    return frames
+
+
 def _unescape(text: str) -> str:
-    """Python refuses to read a number of thousands of digits, which as a reference means no character anyway."""
-    return html.unescape(re.sub(r"&#0*(?:[0-9]{8,};?|([0-9]+))", lambda code: f"&#{code[1]}" if code[1] else "�", text))
+    """Python refuses a number of thousands of digits, so it is cut to eight, which means no character either."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
 
 
 def _read_attributes(attributes: str) -> tuple[set[str], bool]:

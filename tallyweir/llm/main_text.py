@@ -7,11 +7,11 @@ costly to label them differently. So a short line within an article stays, and a
 
 import collections
 import dataclasses
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +90,8 @@ class BlockClassifier:
         by_markup = dict(_MARKUP_LOG_ODDS)
         if any(block.region == Region.ARTICLE and in_core for block, in_core in zip(blocks, features[:, -1])):
             by_markup[Region.UNMARKED] = by_markup[Region.MAIN] = _BESIDE_ARTICLE_LOG_ODDS
-        odds = (features @ self.weights).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS) + [by_markup[each.region] for each in blocks]
+        odds = (features @ self.weights).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+        odds += [by_markup[block.region] for block in blocks]
         # The headline may stand just outside the core.
         headlines = [at for at in range(features[:, -1].argmax() + 1) if blocks[at].element.tag == "h1"]
         if headlines and not blocks[headlines[-1]].link_share:
@@ -114,7 +115,7 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
             if not (blocks := read(page)):
                 return ""
             gains = np.rint(classifier.log_odds(blocks) * _CAPACITY_STEPS).astype(int).tolist()
-            return "\n".join([block.text for block, chosen in zip(blocks, source_side(gains, _edges(blocks))) if chosen])
+            return "\n".join(block.text for block in itertools.compress(blocks, source_side(gains, _edges(blocks))))
 
         return lambda batch: {"text": list(map(main_text, batch.to_pylist()))}
 
@@ -159,8 +160,8 @@ def _core(blocks: list[Block]) -> range:
 
     def group_of(element: Element) -> Element:
         passed = []
-        while element not in groups and element.parent and (element.end - element.first < 2 or element.tag in _WRAPPERS):
-            if element.region > element.parent.region:
+        while element not in groups and element.parent and element.region <= element.parent.region:
+            if element.end - element.first > 1 and element.tag not in _WRAPPERS:
                 break
             passed.append(element)
             element = element.parent
