@@ -22,12 +22,12 @@ TRAINING_PAGES = 1_000
 
 
 def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Resample the documents towards those labelled good and not toxic, keeping the share that these have of the labels."""
-    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").dropna(subset="quality")
+    """Resample the documents towards those labelled good and not toxic, keeping the share that is labelled good."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     target = labels.where("quality = 1 and toxic is distinct from 1").select("doc_id")
     model = ImportanceModel.fit(sampled_by_id(docs, target, TARGET_DOCUMENTS), docs)
-    labelled = labels.count()
-    return resample(docs, model, target.count() / labelled if labelled else 1.0)
+    (share,) = labels.selectExpr("nvl(avg(int(quality = 1)), 1d)").first()
+    return resample(docs, model, share)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     return personal_data.find_personal_data(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
@@ -65,10 +65,12 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's counts of words and repetition, its tokenizer fertility, and whether the quality rules keep it."""
+    """Each document's counts of words and repetition, its tokenizer fertility, and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
     judged = fertility.judge_quality(fertility.measure_texts(docs, quality_vocabularies()).drop("text"))
-    return judged.select("doc_id", *fertility.COUNTS, "base_failed", "kept", "script", *fertility.MEASURES, "out_of_band")
+    return judged.select(
+        "doc_id", *fertility.COUNTS, "base_failed", "kept", "script", *fertility.MEASURES, "out_of_band"
+    )
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
