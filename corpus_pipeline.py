@@ -7,6 +7,7 @@ whatever these are called, and an empty table passes through every stage as an e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.llm.batches import quoted
 from tallyweir.llm.corpus import PIECE_MODEL, quality_vocabularies, read_table
 from tallyweir.llm.decontamination import drop_contaminated
 from tallyweir.llm.encoders import TokenizerFile
@@ -42,9 +43,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and set ``n_chars`` to the new length. All rows stay, and a null text stays null."""
+    """Replace personal data by tags, and set ``n_chars`` to the new length. All rows stay, as do null texts."""
     masked = mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return masked.select([masked[masked.columns.index(name)] for name in docs.columns])
+    return masked.select(*map(quoted, docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

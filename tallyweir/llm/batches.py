@@ -35,13 +35,18 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that selects it even if it holds dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def with_fields(rows: DataFrame, fields: Column, names: Iterable[str]) -> DataFrame:
     """Add the fields of a struct as columns, in place of any of the same names.
 
     The struct goes through a generator, which keeps Catalyst from computing it again for each later filter.
     """
     replaced = {name.lower() for name in names}
-    others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in replaced]
+    others = [quoted(name) for name in rows.columns if name.lower() not in replaced]
     return rows.select(*others, F.inline(F.array(fields)))
 
 
