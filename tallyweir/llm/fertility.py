@@ -16,10 +16,19 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.batches import Kernel, whole_text, with_fields, with_kernel
+from tallyweir.llm.batches import Kernel, whole_text, with_kernel
 from tallyweir.llm.encoders import TokenizerFile
 from tallyweir.llm.tables import broadcast_if_small
-from tallyweir.llm.terms import Terms, as_lists, list_offsets, offsets_of, owners_of, run_sums, window_hashes, word_lists
+from tallyweir.llm.terms import (
+    Terms,
+    as_lists,
+    list_offsets,
+    offsets_of,
+    owners_of,
+    run_sums,
+    window_hashes,
+    word_lists,
+)
 from tallyweir.storage.scratch import materialize
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
@@ -76,7 +85,9 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[TokenizerFile]) -> Dat
         scripts = _script_table()
 
         def measure(texts: pa.Array) -> dict:
-            by_vocabulary = np.stack([_fertility(texts, each.encode(texts), fallback) for each, fallback in encoders], -1)
+            by_vocabulary = np.stack(
+                [_fertility(texts, each.encode(texts), fallback) for each, fallback in encoders], -1
+            )
             offsets = np.arange(len(texts) + 1) * len(encoders)
             measures = {name: as_lists(offsets, values.ravel()) for name, values in zip(MEASURES, by_vocabulary)}
             return {**_counts(texts), "script": _main_scripts(texts, scripts), **measures}
@@ -139,7 +150,9 @@ def fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     histogram = materialize(usable.groupBy(usable.columns).count())
 
     def quartiles(name: str, *group: str) -> DataFrame:
-        found = F.when(F.sum("count") >= rules.min_group_documents, F.percentile("value", [0.25, 0.5, 0.75], F.col("count")))
+        found = F.when(
+            F.sum("count") >= rules.min_group_documents, F.percentile("value", [0.25, 0.5, 0.75], F.col("count"))
+        )
         return histogram.groupBy(*group, "measure", "vocabulary").agg(found.alias(name))
 
     both = quartiles("own", "lang", "script").join(quartiles("shared", "script"), ["script", "measure", "vocabulary"])
@@ -202,7 +215,9 @@ def _entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_first[::_ENTROPY_WINDOW] = True
     firsts = np.flatnonzero(is_first)
     n_log_n = np.arange(_ENTROPY_WINDOW + 1) * np.log(np.maximum(np.arange(_ENTROPY_WINDOW + 1), 1))
-    lost = run_sums(n_log_n[np.diff(firsts, append=len(padded)) * (padded[firsts] >= 0)], np.searchsorted(firsts, cells))
+    lost = run_sums(
+        n_log_n[np.diff(firsts, append=len(padded)) * (padded[firsts] >= 0)], np.searchsorted(firsts, cells)
+    )
     most = lengths // _ENTROPY_WINDOW * n_log_n[-1] + n_log_n[lengths % _ENTROPY_WINDOW]
     return (most - lost) / np.maximum(most, 1)
 

@@ -58,7 +58,7 @@ class Similarity:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each row's ``doc_id``, its ``n_shingles``, the lowest id of its group ``component_id``, and whether it is ``kept``.
+    """Each row's ``doc_id``, ``n_shingles``, its group's lowest id ``component_id``, and whether it is ``kept``.
 
     A group is what chains of links connect, and its lowest id is kept. Every link is confirmed on the full sets of
     the whole texts. No bucket or group is capped.
@@ -74,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     nodes = materialize(copies.agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets")))
 
     members = _bucket_members(nodes)
-    to_pivots = materialize(members.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"), "pivot").distinct())
+    to_pivots = materialize(members.selectExpr("`pivot`.node as a", "node as b", "`pivot`").distinct())
     texts = materialize(_texts_of(to_pivots, docs.toDF("node", "text")).distinct())
     links = materialize(_verified(to_pivots, texts, similarity))
     across = materialize(_pairs_across_families(_unsettled(members, links), texts, similarity))
@@ -166,7 +166,9 @@ def _pairs_across_families(nodes: DataFrame, texts: DataFrame, similarity: Simil
     chosen = texts.join(broadcast_if_small(nodes), "node")
     sets = with_kernel(chosen, lambda: shingle, "size bigint, shingles array<bigint>", whole_text())
     held = sets.select("node", "family", "size", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("count"), F.expr("min(family) != max(family)").alias("mixed"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.expr("min(family) != max(family)").alias("mixed")
+    )
     shared = materialize(holders.where("mixed").drop("mixed"))
     left = F.row_number().over(Window.partitionBy("node", "size").orderBy(F.desc("count"), "shingle"))
     ordered = held.join(broadcast_if_small(shared), "shingle").withColumn("left", left.cast("bigint")).drop("count")
@@ -178,7 +180,9 @@ def _pairs_across_families(nodes: DataFrame, texts: DataFrame, similarity: Simil
 
     # The smaller node of a pair needs more left than the larger. A node first meets each other family as a whole.
     smaller = side(prefixes.where(similarity.is_reached(F.col("left"), F.col("size"), F.col("size"))), "a")
-    at_best = smaller.groupBy("shingle", "family_a").agg(F.max("left_a").alias("left_a"), F.min("size_a").alias("size_a"))
+    at_best = smaller.groupBy("shingle", "family_a").agg(
+        F.max("left_a").alias("left_a"), F.min("size_a").alias("size_a")
+    )
     may_link = similarity.is_reached(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b"))
     may_link &= (F.col("size_a") <= F.col("size_b")) & (F.col("family_a") != F.col("family_b"))
     hopeful = side(prefixes, "b").join(at_best, "shingle").where(may_link).drop("left_a", "size_a")

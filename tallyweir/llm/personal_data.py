@@ -108,8 +108,9 @@ class Scanner:
     def _spans(self, text: str, lowered: str) -> list[tuple[str, int, int]]:
         spans, read_to = [], dict.fromkeys(KINDS, 0)
         for last, (size, parsers) in self._anchors.iter(lowered):
+            at = last + 1 - size
             for kind, parse in parsers:
-                if last + 1 - size >= read_to[kind] and (found := parse(text, last + 1 - size, last + 1, read_to[kind])):
+                if at >= read_to[kind] and (found := parse(text, at, at + size, read_to[kind])):
                     start, read_to[kind], is_valid = found
                     if is_valid:
                         spans.append((kind, start, read_to[kind]))
@@ -148,7 +149,9 @@ def _backward(text: str, at: int, allowed: frozenset | set, floor: int) -> int:
     return at
 
 
-def _groups(text: str, at: int, allowed: frozenset, joints: tuple[str, ...], most: int | None = None) -> tuple[list, int]:
+def _groups(
+    text: str, at: int, allowed: frozenset, joints: tuple[str, ...], most: int | None = None
+) -> tuple[list, int]:
     """The runs of allowed characters from ``at`` that single joints connect, and where the last one ends."""
     groups, end = [], at
     while (stop := _forward(text, at, allowed)) > at:

@@ -120,7 +120,7 @@ def _lower(text: Column) -> Column:
 
 
 def _features(buckets: int) -> Column:
-    """The ``bucket`` and ``value`` of each feature. Host and path are scaled apart, so a long path can't drown the host."""
+    """The ``bucket`` and ``value`` of each feature. Host and path are scaled apart, lest the longer decide."""
 
     def feature(bucket: Column, value: Column) -> Column:
         return F.struct(bucket.cast("int").alias("bucket"), value.alias("value"))
