@@ -23,6 +23,7 @@ from tallyweir.storage.scratch import materialize
 WINDOWS = ((1, 1), (3, 1), (7, 1), (13, 1), (21, 2), (31, 4))
 
 _VOTES = 31
+_SHORT_WORD_BYTES = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
 
 
@@ -53,7 +54,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, matching: Matching
     repeated or its id is null. Other columns are ignored.
     """
     found = find_items(docs, benchmark, matching).groupBy("digest")
-    by_text = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity"))
+    by_text = found.agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
+    )
     return lookup(docs.select("doc_id", _digest().alias("digest")), materialize(by_text), ["digest"]).select(
         "doc_id",
         F.col("similarity").isNotNull().alias("contaminated"),
@@ -72,12 +75,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """The ``item_id`` and ``similarity`` of each passage that matches an item, by the ``digest`` of its text."""
     items = with_computed(benchmark.select("item_id", "text"), words=_words()).drop("text")
     items = items.withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
-    items = materialize(items.where(F.col("length") >= max(matching.min_words, 1)))
+    items = materialize(items.where(F.col("length") >= max(matching.min_words, 2)))
     different = items.drop("item_id").dropDuplicates(["item"])
 
     texts = docs.select(whole_text(), F.xxhash64(whole_text()).alias("source"))
     hits = materialize(_hits(texts, different, matching.radius))
-    suspects = having(texts, texts["source"], hits.select("source")).distinct()
+    suspects = having(texts, texts["source"], materialize(hits.select("source").distinct())).distinct()
     places = hits.groupBy("source").agg(F.collect_list(F.struct("item", "length", "start")).alias("places"))
     located = with_computed(suspects.join(places, "source"), words=_words(), digest=_digest())
     located = located.select("digest", "words", F.inline("places"))
@@ -93,16 +96,29 @@ def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return matches.join(items.select("item", "item_id"), "item").select("digest", "item_id", "similarity")
 
 
+def word_features(words: str) -> Column:
+    """A hash for each word but the last.
+
+    Short words are frequent, and a few repeats of one would outvote the rest of a window and make unrelated windows
+    alike. So a short word is hashed together with the next.
+    """
+
+    def feature(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, F.get(words, place + 1)))
+
+    return F.slice(F.transform(words, feature), 1, F.greatest(F.size(words) - 1, F.lit(0)))
+
+
 def window_fingerprints(rows: DataFrame, windows: list[tuple[int, int]]) -> DataFrame:
-    """Replace each row's ``words`` by the ``size``, ``place`` and ``fingerprint`` of its windows of these sizes and steps.
+    """Replace each row's ``words`` by the ``size``, ``place`` and ``fingerprint`` of each of its windows.
 
-    Each bit of a fingerprint is the majority of that bit in the hashes of the window's words. All 64 votes are
+    Each bit of a fingerprint is the majority of that bit in the window's ``word_features``. All 64 votes are
     counted at once by carry-save adders, each of which turns three numbers into their bitwise sum and carry. A
     shorter window is padded with as many votes for as against, so one circuit serves all sizes.
     """
     others = [name for name in rows.columns if name != "words"]
     shapes = constant([{"size": size, "step": step} for size, step in windows], "array<struct<size int, step int>>")
-    rows = rows.select(*others, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    rows = rows.select(*others, word_features("words").alias("hashes"))
     rows = rows.select("*", F.inline(shapes))
     last = F.size("hashes") - F.col("size")
     rows = rows.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "step"))).alias("place"))
@@ -135,16 +151,20 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
         for count in range(radius // _BLOCKS + 1)
         for bits in itertools.combinations(range(_BLOCK_BITS), count)
     ]
+    # With the sizes numbered in a row, the keys are dense and Spark looks them up in an array instead of by hashing.
+    sizes = sorted(size for (size,) in indexed.select("size").distinct().collect())
+    table = " + ".join(["0", *(f"int(size > {size})" for size in sizes)])
     blocks = [
-        f"shiftleft(size * {_BLOCKS} + {block}, {_BLOCK_BITS}) | "
+        f"shiftleft(({table}) * {_BLOCKS} + {block}, {_BLOCK_BITS}) | "
         f"(shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})"
         for block in range(_BLOCKS)
     ]
     key = F.explode(F.array(*map(F.expr, blocks))).alias("key")
     filed = indexed.select("size", "fingerprint").distinct().select(F.col("fingerprint").alias("near"), key)
     filed = filed.select("*", F.explode(constant(flips, "array<bigint>")).alias("flip"))
-    index = broadcast_if_small(materialize(filed.selectExpr("key ^ flip as key", "near")))
-    return probes.select("*", key).join(index, "key").where(F.expr("bit_count(fingerprint ^ near)") <= radius).drop("key")
+    index = broadcast_if_small(materialize(filed.selectExpr("key ^ flip as key", "near").orderBy("key")))
+    looked_up = probes.where(F.col("size").isin(sizes)).select("*", key).join(index, "key")
+    return looked_up.where(F.expr("bit_count(fingerprint ^ near)") <= radius).drop("key")
 
 
 def _hits(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
@@ -152,13 +172,13 @@ def _hits(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 
     An item is indexed at the next smaller size in use too, which gives an edited copy windows between its edits.
     """
-    fitting = sum((F.col("length") >= size + step - 1).cast("int") for size, step in WINDOWS)
+    fitting = sum((F.col("length") >= size + step).cast("int") for size, step in WINDOWS)
     used = [WINDOWS[count - 1] for (count,) in sorted(items.select(fitting).distinct().collect())]
     windows = window_fingerprints(items, [(size, 1) for size, _ in used])
     is_indexed = F.lit(False)
     for (size, step), outgrown in itertools.zip_longest(used, used[2:]):
-        fits = (F.col("size") == size) & (F.col("length") >= size + step - 1)
-        is_indexed |= fits & (F.col("length") < sum(outgrown) - 1) if outgrown else fits
+        fits = (F.col("size") == size) & (F.col("length") >= size + step)
+        is_indexed |= fits & (F.col("length") < sum(outgrown)) if outgrown else fits
     indexed = materialize(windows.where(is_indexed))
 
     probes = window_fingerprints(texts.select("source", _words().alias("words")), used)
@@ -168,7 +188,7 @@ def _hits(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 
 
 def _weights(items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``weight`` of each ``shingle`` of each ``item``, and the item's ``total``. They are integers, to sum exactly."""
+    """The ``weight`` of each ``shingle`` of each ``item``, and the item's ``total``, as exact integers."""
     shingles = items.select("item", F.explode(_shingles("words", matching)).alias("shingle"))
     rarity = shingles.groupBy("shingle").agg(F.ceil(1000 / F.sqrt(F.count("*"))).alias("weight"))
     total = F.sum("weight").over(Window.partitionBy("item"))
