@@ -1,7 +1,4 @@
-"""Public tokenizers as batch encoders, which cut texts into pre-tokens and encode each different one once.
-
-A pre-token is a stretch of text that no token reaches out of, so a text's tokens are those of its pre-tokens in turn.
-"""
+"""Public tokenizers as batch encoders, which cut texts into pre-tokens and encode each different one once."""
 
 import abc
 import base64
@@ -13,19 +10,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyweir.llm.piece_model import MARKER, Kind, PieceModel, without_normalizer
-from tallyweir.llm.terms import Terms, as_lists, list_offsets, offsets_of
+from tallyweir.llm.piece_model import Kind, PieceModel, without_normalizer
+from tallyweir.llm.pre_tokens import BYTE_LEVEL_PATTERN, ByteLevelRule, Rule, after_words, before_markers, cut, nowhere
+from tallyweir.llm.terms import Terms, as_lists, list_offsets
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_THREADS = 2
-# How byte-level BPE cuts text into pre-tokens. Rank files don't record it.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts on which an encoder must agree with its library before it is used.
 PROBES = ("", " ", "One two,  three\n\n four. ", "  it's 12 345 \t  Größe  日本語 🙂 <s> <0x41>", "a" * 40 + " " * 40)
 
@@ -55,27 +50,6 @@ class TokenizerFile:
         return kind(self.content)
 
 
-class Memo:
-    """A function of strings that remembers its results. It starts afresh when they outgrow a fixed size."""
-
-    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType):
-        self._compute, self._kind = compute, kind
-        self._forget()
-
-    def __call__(self, distinct: pa.Array) -> pa.Array:
-        if self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
-            self._forget()
-        places = pc.index_in(distinct, value_set=self._keys).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._keys) + np.arange(len(new))
-        self._keys = pa.concat_arrays([self._keys, new])
-        self._values = pa.concat_arrays([self._values, map_strings(self._compute, new, self._kind)])
-        return self._values.take(places)
-
-    def _forget(self) -> None:
-        self._keys, self._values = pa.array([], pa.string()), pa.array([], self._kind)
-
-
 def map_strings(compute: Callable[[list[str]], list], strings: pa.Array, kind: pa.DataType) -> pa.Array:
     """Apply a batch function to a few thousand strings at a time, since its Python objects are large."""
     calls = (strings.slice(at, _CALL_STRINGS) for at in range(0, len(strings), _CALL_STRINGS))
@@ -91,12 +65,13 @@ def limit_threads(threads: int) -> None:
 class Encoder(abc.ABC):
     """Encodes texts without begin or end tokens, truncation or padding."""
 
-    def __init__(self):
-        self._ids = Memo(self.encode_pre_tokens, _IDS)
+    def __init__(self, rule: Rule):
+        self._rule = rule
+        self._forget()
 
-    @abc.abstractmethod
     def pre_tokens(self, texts: pa.Array) -> Terms:
-        """The normalized pre-tokens of each text."""
+        """The pre-tokens of each text."""
+        return cut(texts, self._rule)
 
     @abc.abstractmethod
     def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
@@ -107,31 +82,40 @@ class Encoder(abc.ABC):
         """For each id, whether it is a raw byte or unknown: what stands in for a character that has no token."""
 
     def ids_of(self, terms: Terms) -> pa.ListArray:
-        """The token ids of texts that are cut into pre-tokens."""
-        lists = self._ids(terms.distinct).take(terms.codes)
+        """The token ids of texts that are cut into pre-tokens. These are remembered until they outgrow a fixed size."""
+        if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        places = pc.index_in(terms.distinct, value_set=self._known).fill_null(-1).to_numpy().copy()
+        new = terms.distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, map_strings(self.encode_pre_tokens, new, _IDS)])
+        lists = self._known_ids.take(places).take(terms.codes)
         return as_lists(list_offsets(lists)[terms.offsets], lists.flatten())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         return self.ids_of(self.pre_tokens(texts))
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+
 
 class PieceEncoder(Encoder):
     """A model of the ``sentencepiece`` library. Its pre-tokens are words with their space markers."""
 
     def __init__(self, content: bytes):
-        super().__init__()
         self.model = PieceModel.parse(content)
+        super().__init__(nowhere if self.model.has_pieces_across_words() else before_markers)
         self._for_texts = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._for_words = sentencepiece.SentencePieceProcessor(model_proto=without_normalizer(content))
-        self._cuts_words = not self.model.has_pieces_across_words()
 
     def normalize(self, texts: list[str]) -> list[str]:
         """The texts as the model sees them, with markers for spaces."""
         return list(map(self._for_texts.normalize, texts))
 
     def pre_tokens(self, texts: pa.Array) -> Terms:
-        return Terms.of(_cut(pa.array(self.normalize(texts.to_pylist()), pa.string()), self._word_starts))
+        return super().pre_tokens(pa.array(self.normalize(texts.to_pylist()), pa.string()))
 
     def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
         return self._for_words.encode(pre_tokens, num_threads=1)
@@ -139,11 +123,6 @@ class PieceEncoder(Encoder):
     def is_fallback(self) -> np.ndarray:
         return np.isin(self.model.kinds, [Kind.BYTE, Kind.UNKNOWN])
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        first, second, third = MARKER.encode()
-        markers = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third) & self._cuts_words)
-        return markers[np.diff(markers, prepend=-4) > 3]
-
 
 class JsonEncoder(Encoder):
     """A tokenizer of the ``tokenizers`` library. As by its default, an added token's text counts as that token.
@@ -153,29 +132,19 @@ class JsonEncoder(Encoder):
     """
 
     def __init__(self, content: bytes):
-        super().__init__()
         limit_threads(DEFAULT_THREADS)
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._added = regex.compile("|".join(map(regex.escape, added)) or "(?!)")
-        self._parts = Memo(self._split_words, pa.list_(pa.string()))
+        splitter = self._tokenizer.pre_tokenizer
+        by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        super().__init__(ByteLevelRule(added) if by_pattern and not self._tokenizer.normalizer else after_words)
         probes = [*PROBES, *(f"a {text} b{text}{text.upper()}" for text in added)]
         expected = [self._tokenizer.encode(probe, add_special_tokens=False).ids for probe in probes]
         if self.encode(pa.array(probes)).to_pylist() != expected:
             raise ValueError("this tokenizer does not encode text word by word")
 
-    def pre_tokens(self, texts: pa.Array) -> Terms:
-        words = Terms.of(_cut(texts, _spaces_after_words))
-        splitter = self._tokenizer.pre_tokenizer
-        by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if self._tokenizer.normalizer or not by_pattern:
-            return words
-        parts = Terms.of(self._parts(words.distinct))
-        codes = as_lists(parts.offsets, parts.codes).take(words.codes)
-        return Terms(list_offsets(codes)[words.offsets], codes.flatten().to_numpy(), parts.distinct)
-
     def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
         return [each.ids for each in self._tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)]
 
@@ -186,27 +155,17 @@ class JsonEncoder(Encoder):
             partial[self._tokenizer.token_to_id(unknown)] = True
         return partial
 
-    def _split_words(self, words: list[str]) -> list[list[str]]:
-        """A word stays whole if it holds an added token, or a character on which Unicode versions may differ."""
-        matches, has_added = regex.compile(BYTE_LEVEL_PATTERN).findall, self._added.search
-        return [
-            matches(word) if word.replace("\n", "").isprintable() and not has_added(word) else [word] for word in words
-        ]
-
 
 class RankEncoder(Encoder):
-    """A byte-level BPE vocabulary in a ``tiktoken`` rank file. Its pre-tokens are words with the space before them."""
+    """A byte-level BPE vocabulary in a ``tiktoken`` rank file, which doesn't record its pattern."""
 
     def __init__(self, content: bytes):
-        super().__init__()
+        super().__init__(ByteLevelRule())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
         self._encoding = tiktoken.Encoding(
             "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
-    def pre_tokens(self, texts: pa.Array) -> Terms:
-        return Terms.of(_cut(texts, _spaces_after_words))
-
     def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
         return list(map(self._encoding.encode_ordinary, pre_tokens))
 
@@ -214,21 +173,3 @@ class RankEncoder(Encoder):
         partial = np.zeros(max(self._ranks.values()) + 1, bool)
         partial[[rank for token, rank in self._ranks.items() if token.decode(errors="ignore").encode() != token]] = True
         return partial
-
-
-def _cut(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
-    """Cut each text at the places that ``find_cuts`` picks among the UTF-8 bytes of them all."""
-    bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    data = pc.binary_join(as_lists(np.array([0, len(texts)]), texts.cast(pa.string())), "")[0].as_buffer()
-    is_cut = np.zeros(bounds[-1] + 1, bool)
-    is_cut[bounds] = is_cut[find_cuts(np.frombuffer(data, np.uint8))] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    return as_lists(np.searchsorted(cuts, bounds), pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data))
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """The spaces that surely follow something other than white space, going by the two bytes before them."""
-    wide_spaces = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
-    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
-    endings = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
-    return spaces[~np.isin(endings, [int.from_bytes(space[-2:], "big") for space in wide_spaces])]
