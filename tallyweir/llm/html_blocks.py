@@ -63,6 +63,7 @@ class Element:
     """An element that starts at an ``offset`` and holds the page's blocks from ``first`` up to ``end``."""
 
     tag: str
+    attributes: str
     parent: "Element | None"
     region: int
     is_link: bool
@@ -72,6 +73,11 @@ class Element:
     first: int
     end: int = 0
 
+    @property
+    def blocks(self) -> range:
+        """The places of its blocks."""
+        return range(self.first, self.end)
+
 
 @dataclasses.dataclass
 class Block:
@@ -96,7 +102,7 @@ class BlockReader:
         return self._read(page, frames) if (frames := _frames(blocks)) else blocks
 
     def _read(self, page: str, frames: set[int]) -> list[Block]:
-        self._frames, root = frames, Element("", None, Region.UNMARKED, False, False, 0, 0, 0)
+        self._frames, root = frames, Element("", "", None, Region.UNMARKED, False, False, 0, 0, 0)
         self._open, self._open_blocks, self._open_tags = [root], [root], collections.Counter()
         self._blocks, self._parts, self._shallowest = [], [], 0
         at, break_end = 0, None
@@ -152,7 +158,8 @@ class BlockReader:
         is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
         is_hidden = is_hidden or outer.is_hidden or tag in _UNSEEN
         region = outer.region if self._open_tags["pre"] or offset in self._frames else _region(tag, words, outer.region)
-        element = Element(tag, parent, region, is_link, is_hidden, offset, parent.depth + is_block, len(self._blocks))
+        place = offset, parent.depth + is_block, len(self._blocks)
+        element = Element(tag, attributes, parent, region, is_link, is_hidden, *place)
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:

@@ -9,6 +9,7 @@ import collections
 import dataclasses
 import itertools
 import math
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,17 +29,21 @@ PRIOR_WEIGHTS = {
     "is_heading": 0.5,
     "is_paragraph": 0.5,
     "has_copyright_sign": -2.0,
+    "among_links": -5.0,
     "in_core": 3.0,
 }
 
 # Log odds that the markup adds to the classifier's, which are held within _MAX_LOG_ODDS.
 _MARKUP_LOG_ODDS = {Region.BOILERPLATE: -12.0, Region.UNMARKED: 0.0, Region.MAIN: 0.5, Region.ARTICLE: 3.0}
-_BESIDE_ARTICLE_LOG_ODDS = -2.5
+# These take their place in a region that is less clearly marked as content than the core.
+_BESIDE_CORE_LOG_ODDS = -2.5
 _HEADLINE_LOG_ODDS = 6.0
 _MAX_LOG_ODDS = 4.0
 # The cost of cutting between adjacent siblings, and between like siblings with other blocks in between.
 _ADJACENT, _ALIKE = 1.5, 0.5
 _CAPACITY_STEPS = 1000
+# Beyond this, length is no sign of content, since comments run as long.
+_FULL_PARAGRAPH_WORDS = 40
 _WRAPPERS = {"blockquote", "dl", "figure", "li", "ol", "table", "tbody", "thead", "tr", "ul"}
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 
@@ -87,9 +92,8 @@ class BlockClassifier:
     def log_odds(self, blocks: list[Block]) -> np.ndarray:
         """How much likelier each block of a page is to be content than boilerplate, by its text and markup."""
         features = np.array(_features(blocks))
-        by_markup = dict(_MARKUP_LOG_ODDS)
-        if any(block.region == Region.ARTICLE and in_core for block, in_core in zip(blocks, features[:, -1])):
-            by_markup[Region.UNMARKED] = by_markup[Region.MAIN] = _BESIDE_ARTICLE_LOG_ODDS
+        core_region = max((block.region for block in itertools.compress(blocks, features[:, -1])), default=0)
+        by_markup = _MARKUP_LOG_ODDS | dict.fromkeys(range(Region.UNMARKED, core_region), _BESIDE_CORE_LOG_ODDS)
         odds = (features @ self.weights).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         odds += [by_markup[block.region] for block in blocks]
         # The headline may stand just outside the core.
@@ -134,24 +138,45 @@ def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
 
 
 def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    core = _core(blocks)
+    core, among_links = _core(blocks)
     return [
         (
             1.0,
-            round(math.log(block.text.count(" ") + 1), 1),
+            round(math.log(min(block.text.count(" ") + 1, _FULL_PARAGRAPH_WORDS)), 1),
             round(block.link_share, 1),
             float(block.text.endswith(_SENTENCE_ENDS)),
             float(block.element.tag in HEADINGS),
             float(block.element.tag == "p"),
             float("©" in block.text),
+            float(at in among_links),
             float(at in core),
         )
         for at, block in enumerate(blocks)
     ]
 
 
-def _core(blocks: list[Block]) -> range:
-    """The blocks of the element that holds the most running text, or of the whole article around that.
+def _core(blocks: list[Block]) -> tuple[set[int], set[int]]:
+    """The blocks within the ``_holders``: those of running text, and those of parts with many blocks that are links.
+
+    Such a part is a menu, a teaser, or comments under their authors' names.
+    """
+    holders, core, among_links = _holders(blocks), set(), set()
+    links_before = [0, *itertools.accumulate(block.link_share > 0.5 for block in blocks)]
+    for at in sorted({at for holder in holders if holder.parent not in holders for at in holder.blocks}):
+        if at not in core and at not in among_links:
+            part = blocks[at].element
+            while part not in holders and part.parent not in holders:
+                part = part.parent
+            if part in holders or part.tag == "p" or part.tag in HEADINGS:
+                core.add(at)
+            else:
+                has_many_links = 4 * (links_before[part.end] - links_before[part.first]) >= len(part.blocks)
+                (among_links if has_many_links else core).update(part.blocks)
+    return core, among_links
+
+
+def _holders(blocks: list[Block]) -> set[Element]:
+    """The element with the most running text, the elements up to its article, and the like siblings of these.
 
     A block counts for the nearest element that groups it with others, and half for the next. A headline counts
     like a long paragraph, which keeps a short article ahead of its longer comments.
@@ -177,8 +202,10 @@ def _core(blocks: list[Block]) -> range:
             if group.parent:
                 text[group_of(group.parent)] += size / 2
     if not text:
-        return range(0)
-    core = max(text, key=text.get)
-    while core.tag != "article" and core.region == Region.ARTICLE == core.parent.region:
-        core = core.parent
-    return range(core.first, core.end)
+        return set()
+    chain = [max(text, key=text.get)]
+    while chain[-1].tag != "article" and chain[-1].region == Region.ARTICLE == chain[-1].parent.region:
+        chain.append(chain[-1].parent)
+    looks = operator.attrgetter("parent", "tag", "attributes")
+    distinctive = {looks(each) for each in chain if each.tag == "section" or (each.tag == "div" and each.attributes)}
+    return {*chain, *(each for each in [*text, *groups] if looks(each) in distinctive)}

@@ -29,6 +29,10 @@ LAYOUTS = {
     "unnamed": """<div class="x1">{menu}</div><div class="x2"><div class="x3"><h1>{title}</h1>{first}{rest}</div>
         <div class="x4"><div><a href="/u">Ann</a><p>{line}</p></div><div><a href="/v">Bo</a><p>{long}</p></div></div>
         </div><div class="x5"><h3>More</h3>{menu}</div><div class="x6">&copy; {line}</div>""",
+    "in parts": """<div>{menu}</div><div><h1>{title}</h1><div class="k1">{first}</div><div class="k2"><a href="/b">
+        {line}</a></div><div class="k1">{rest}</div></div><div><a href="/u">Ann</a><p>{line}</p></div>""",
+    "unnamed comments in the article": """{menu}<article><h1>{title}</h1>{first}{rest}<div><h3>Comments</h3>
+        <div><a href="/u">Ann</a><p>{line}</p></div><div><a href="/v">Bo</a><p>{long}</p></div></div></article>""",
     "table": """<table><tr><td colspan=2>{menu}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}
         <tr><td colspan=2>&copy; {line}</table>""",
     "within a form": """<form id="page"><div class="menu">{menu}</div><div class="layout-sidebar"><article>
