@@ -35,7 +35,7 @@ class ImportanceModel:
 
         def add(texts: pa.Array, counts: np.ndarray) -> None:
             for slots, _ in _hashed_ngrams(texts, orders, buckets):
-                counts += np.bincount(slots, minlength=buckets)
+                counts += np.bincount(slots, minlength=buckets).astype(counts.dtype)
 
         in_target, in_raw = (sum_over_texts(docs, add, buckets) for docs in (target, raw))
         raw_model = (in_raw + 1) / (in_raw.sum() + buckets)

@@ -12,13 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import whole_text, with_kernel
-from tallyweir.llm.tables import sum_over_texts
-from tallyweir.llm.term_sums import RARE_TERMS, add_rare_terms, count_terms, frequent_terms, split_by_frequency
+from tallyweir.llm.tables import COUNT, sum_over_texts
+from tallyweir.llm.term_sums import RARE_TERMS, FrequentTerms, add_rare_terms, count_terms, frequent_terms
 from tallyweir.llm.terms import GOLDEN, lower_words, mix, owners_of, run_sums
 from tallyweir.storage.scratch import materialize
 
@@ -26,7 +25,8 @@ from tallyweir.storage.scratch import materialize
 FEATURES = ((1,), (1, 2), (2,))
 
 _CHOICES = 16
-_BATCH_TOKENS = 8192
+_ALL_CHOICES = np.ones(_CHOICES, np.float32)
+_BATCH_TOKENS = 4096
 # Curvature added to every weight's, which damps the steps of rare features, and the largest step of any weight.
 _DAMPING, _MAX_STEP = 10.0, 1.5
 
@@ -37,73 +37,72 @@ class WordClasses:
 
     parent: np.ndarray
     choice: np.ndarray
-    log_shares: np.ndarray
+    shares: np.ndarray
 
     @classmethod
     def by_frequency(cls, counts: np.ndarray) -> "WordClasses":
         """Huffman's tree: the sixteen rarest nodes form a class, again and again."""
         classes = -(-(len(counts) - 1) // (_CHOICES - 1))
         parent, choice = np.zeros((2, len(counts) + classes), np.int32)
-        log_shares = np.full((classes, _CHOICES), -np.inf, np.float32)
+        shares = np.zeros((classes, _CHOICES), np.float32)
         waiting = sorted(zip(counts.tolist(), range(len(counts))))
         for number in range(classes):
             size = (len(waiting) - 2) % (_CHOICES - 1) + 2
             weights, members = np.array([heapq.heappop(waiting) for _ in range(size)]).T
             parent[members], choice[members] = number, range(size)
-            log_shares[number, :size] = np.log(weights / weights.sum())
+            shares[number, :size] = weights / weights.sum()
             heapq.heappush(waiting, (int(weights.sum()), len(counts) + number))
-        return cls(parent, choice, log_shares)
+        return cls(parent, choice, shares)
 
 
 @dataclasses.dataclass(frozen=True)
 class MaxEnt:
     """The part of the model that travels with tasks.
 
-    Its tokens are the frequent ``words``, then one for all other words, then the end of a text.
+    Its tokens are the frequent ``words``, then one for all other words, then the end of a text. The weights are
+    held as their exponentials, the ``factors``, so a softmax takes only products.
     """
 
-    words: pa.ChunkedArray
+    words: FrequentTerms
     classes: WordClasses
     features: tuple[tuple[int, ...], ...]
-    weights: np.ndarray
+    factors: np.ndarray
 
     def log_probabilities(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each text's tokens and its end."""
         tokens, offsets = self._with_ends(places, offsets)
-        total = np.zeros(len(tokens))
+        probability = np.ones(len(tokens))
         for at, _, chosen, odds in self._choices(tokens, offsets):
-            total[at] += np.log(odds[np.arange(len(at)), chosen] / np.einsum("ij->i", odds))
-        return run_sums(total, offsets)
+            probability[at] *= odds.take(np.arange(0, odds.size, _CHOICES) + chosen) / (odds @ _ALL_CHOICES)
+        return run_sums(np.log(probability), offsets)
 
     def count_features(self, texts: pa.Array, counts: np.ndarray) -> None:
-        """Add up how often each weight's feature is observed and how often it is expected.
+        """Add up, for each row of weights, how often its sixteen features are observed and how often expected.
 
         The difference is the gradient of the log likelihood. An expectation is one draw from the model, which is
         unbiased and touches one weight instead of sixteen. The draw is a hash of the text and the place in it.
         """
-        observed, expected = counts.reshape(2, -1)
         words = lower_words(texts)
-        places = pc.index_in(words.distinct, value_set=self.words).fill_null(len(self.words)).to_numpy()[words.codes]
-        tokens, offsets = self._with_ends(places, words.offsets)
+        tokens, offsets = self._with_ends(self.words.places(words), words.offsets)
         owners = owners_of(offsets)
         seeds = mix(((np.arange(len(tokens)) - offsets[owners]) << 32 | tokens).astype(np.uint64) + GOLDEN)
-        seeds += np.add.reduceat(seeds, offsets[:-1])[owners]
+        seeds = mix(seeds + np.add.reduceat(seeds, offsets[:-1])[owners])
         running = np.tri(_CHOICES, dtype=np.float32)
         for at, rows, chosen, odds in self._choices(tokens, offsets):
-            seeds[at] = fresh = mix(seeds[at] + GOLDEN)
+            uniform = (seeds.take(at) * (2 * rows[0] + 1).view(np.uint64) >> 40).astype(np.float32) / (1 << 24)
             below = running @ odds.T
-            drawn = (below[:-1] < below[-1] * ((fresh >> 40).astype(np.float32) / (1 << 24))).sum(0, dtype=np.uint8)
-            np.add.at(observed, (rows * _CHOICES + chosen).ravel(), 1)
-            np.add.at(expected, (rows * _CHOICES + drawn).ravel(), 1)
+            drawn = (below[:-1] < below[-1] * uniform).view(np.uint8).sum(0, dtype=np.uint8)
+            for outcome in (chosen, drawn + _CHOICES):
+                np.add.at(counts, (rows * (2 * _CHOICES) + outcome).ravel(), COUNT(1))
 
     def _with_ends(self, places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.insert(places, offsets[1:], len(self.words) + 1), offsets + np.arange(len(offsets))
 
     def _choices(self, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of the choices that lead to the tokens: their tokens, weight rows, outcomes and sixteen odds."""
-        leaves, root = len(self.words) + 2, len(self.classes.log_shares) - 1
+        leaves, root = len(self.words) + 2, len(self.classes.shares) - 1
         place_in_text = np.arange(len(tokens)) - offsets[owners_of(offsets)]
-        shift = 64 - (len(self.weights) - 1).bit_length()
+        shift = 64 - (len(self.factors) - 1).bit_length()
         for start in range(0, len(tokens), _BATCH_TOKENS):
             at = np.arange(start, min(start + _BATCH_TOKENS, len(tokens)))
             histories = np.empty((len(self.features), len(at)), np.uint64)
@@ -116,10 +115,10 @@ class MaxEnt:
             while len(at):
                 parents = self.classes.parent.take(nodes)
                 rows = ((histories + parents.astype(np.uint64)) * GOLDEN >> shift).view(np.int64)
-                scores = self.classes.log_shares.take(parents, 0)
+                odds = self.classes.shares.take(parents, 0)
                 for feature_rows in rows:
-                    scores += self.weights.take(feature_rows, 0)
-                yield at, rows, self.classes.choice.take(nodes), np.exp(scores, out=scores)
+                    odds *= self.factors.take(feature_rows, 0)
+                yield at, rows, self.classes.choice.take(nodes), odds
                 onward = np.flatnonzero(parents != root)
                 at, nodes, histories = at.take(onward), parents.take(onward) + leaves, histories.take(onward, 1)
 
@@ -162,17 +161,18 @@ class LanguageModel:
         uses = frequent["uses"].to_numpy()
         classes = WordClasses.by_frequency(np.append(uses, [word_uses - uses.sum() + 1, texts + 1]))
         weights = np.zeros(((1 << weight_bits) // _CHOICES, _CHOICES), np.float32)
-        max_ent = MaxEnt(frequent["term"], classes, features, weights)
+        max_ent = MaxEnt(FrequentTerms(frequent["term"]), classes, features, np.exp(weights))
 
         curvature = np.zeros_like(weights)
         for update in range(updates):
             batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update)
             counts = sum_over_texts(batch, max_ent.count_features, 2 * weights.size)
-            observed, expected = counts.astype(np.float32).reshape(2, *weights.shape)
+            observed, expected = counts.astype(np.float32).reshape(-1, 2, _CHOICES).swapaxes(0, 1)
             curvature = (curvature + observed + expected) / 2
             # The features of one token overlap in what they predict, so each takes only a part of its own best step.
             step = (observed - expected) / (curvature + _DAMPING) / math.sqrt(len(features))
-            max_ent = dataclasses.replace(max_ent, weights=max_ent.weights + step.clip(-_MAX_STEP, _MAX_STEP))
+            weights += step.clip(-_MAX_STEP, _MAX_STEP)
+            max_ent = dataclasses.replace(max_ent, factors=np.exp(weights))
         return cls(max_ent, vocabulary, uses, texts, word_uses, different_words)
 
     @property
@@ -195,7 +195,7 @@ class LanguageModel:
 
         def score(batch: pa.Array) -> dict:
             words = lower_words(batch)
-            places, rare = split_by_frequency(words, max_ent.words)
+            places, rare = max_ent.words.split(words)
             n_words, n_rare = np.diff(words.offsets), run_sums(places == len(max_ent.words), words.offsets)
             known = run_sums(log_counts[places], words.offsets) + math.log10(texts + 1)
             return {

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from tallyweir.llm.batches import text_slices, whole_text
 
 BROADCAST_ROWS_SETTING = "spark.tallyweir.llm.broadcastRows"
+# A task counts in 32 bits, which keeps more of its vector in the cache, and hands it on long before that overflows.
+COUNT = np.uint32
+
+_COUNTED_BYTES = 1 << 28
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 _BLOCK_CELLS = 1 << 14
 _DIGIT_BITS = 16
@@ -32,7 +36,7 @@ def lacking(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 
 def sampled_by_id(rows: DataFrame, ids: DataFrame, most: int) -> DataFrame:
-    """The rows that have one of the ``ids``, a table of one column. Of more than ``most`` ids, a fixed sample counts."""
+    """The rows with one of the ``ids``, a table of one column. Of more than ``most`` ids, a fixed sample counts."""
     return rows.join(F.broadcast(ids.orderBy(F.xxhash64(ids[0])).limit(most)), ids.columns, "left_semi")
 
 
@@ -63,10 +67,14 @@ def sum_over_texts(docs: DataFrame, add: Callable[[pa.Array, np.ndarray], None],
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = np.zeros((-(-size // _BLOCK_CELLS), _BLOCK_CELLS), np.int64)
+        blocks, counted = np.zeros((-(-size // _BLOCK_CELLS), _BLOCK_CELLS), COUNT), 0
         for texts in text_slices(batches):
+            if counted > _COUNTED_BYTES:
+                yield _packed(dict(enumerate(blocks)))
+                blocks[:], counted = 0, 0
             add(texts, blocks.reshape(-1)[:size])
-        yield _packed({number: cells for number, cells in enumerate(blocks) if cells.any()})
+            counted += texts.nbytes
+        yield _packed(dict(enumerate(blocks)))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = {}
@@ -84,6 +92,7 @@ def sum_over_texts(docs: DataFrame, add: Callable[[pa.Array, np.ndarray], None],
 
 
 def _packed(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    blocks = {number: cells for number, cells in blocks.items() if cells.any()}
     narrow = [cells.astype(np.min_scalar_type(cells.max())) for cells in blocks.values()]
     return pa.record_batch(
         {

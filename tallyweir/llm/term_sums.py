@@ -1,10 +1,10 @@
 """Per-document sums of values that belong to terms, over a vocabulary of any size."""
 
+import itertools
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +55,29 @@ def frequent_terms(vocabulary: DataFrame, limit: int) -> pa.Table:
     return chosen.sort_by([("uses", "descending"), ("term", "ascending")]).combine_chunks()
 
 
-def split_by_frequency(terms: Terms, frequent: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.ListArray]:
-    """Each term's place among the frequent ones, or the place after the last; and each text's ``RARE_TERMS``."""
-    places = pc.index_in(terms.distinct, value_set=frequent).fill_null(len(frequent)).to_numpy()[terms.codes]
-    is_rare = places == len(frequent)
-    pairs, frequency = np.unique(owners_of(terms.offsets)[is_rare] << 32 | terms.codes[is_rare], return_counts=True)
-    rare = pa.StructArray.from_arrays([terms.distinct.take(pairs & 0xFFFFFFFF), frequency], ["term", "frequency"])
-    return places, as_lists(offsets_of(np.bincount(pairs >> 32, minlength=len(terms.offsets) - 1)), rare)
+class FrequentTerms:
+    """Some terms that travel with tasks. Each task builds its lookup table once, on first use."""
+
+    def __init__(self, terms: pa.ChunkedArray):
+        self._terms, self._places = terms, None
+
+    def __len__(self) -> int:
+        return len(self._terms)
+
+    def places(self, terms: Terms) -> np.ndarray:
+        """Each term's place among the frequent ones, or the place after the last."""
+        if self._places is None:
+            self._places = dict(zip(self._terms.cast(pa.binary()).to_numpy(), itertools.count()))
+        distinct = terms.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(self._places.get, distinct, itertools.repeat(len(self))), np.int32)[terms.codes]
+
+    def split(self, terms: Terms) -> tuple[np.ndarray, pa.ListArray]:
+        """The ``places`` of the terms, and each text's ``RARE_TERMS``."""
+        places = self.places(terms)
+        is_rare = places == len(self)
+        pairs, counts = np.unique(owners_of(terms.offsets)[is_rare] << 32 | terms.codes[is_rare], return_counts=True)
+        rare = pa.StructArray.from_arrays([terms.distinct.take(pairs & 0xFFFFFFFF), counts], ["term", "frequency"])
+        return places, as_lists(offsets_of(np.bincount(pairs >> 32, minlength=len(terms.offsets) - 1)), rare)
 
 
 def add_rare_terms(rows: DataFrame, vocabulary: DataFrame, values: Mapping[str, Column]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import Kernel, whole_text, with_kernel
 from tallyweir.llm.encoders import TokenizerFile, map_strings
-from tallyweir.llm.term_sums import RARE_TERMS, add_rare_terms, count_terms, frequent_terms, split_by_frequency
+from tallyweir.llm.term_sums import RARE_TERMS, FrequentTerms, add_rare_terms, count_terms, frequent_terms
 from tallyweir.llm.terms import run_sums
 from tallyweir.storage.scratch import materialize
 
@@ -25,14 +25,14 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, *, frequent_pre_toke
     """
     vocabulary = materialize(pre_token_pieces(docs, tokenizer))
     frequent = frequent_terms(vocabulary, frequent_pre_tokens)
-    known, pieces = frequent["term"], np.append(frequent["n_tokens"].to_numpy(), 0)
+    known, pieces = FrequentTerms(frequent["term"]), np.append(frequent["n_tokens"].to_numpy(), 0)
 
     def start() -> Kernel:
         encoder = tokenizer.encoder()
 
         def count(texts: pa.Array) -> dict:
             pre_tokens = encoder.pre_tokens(texts)
-            places, rare = split_by_frequency(pre_tokens, known)
+            places, rare = known.split(pre_tokens)
             return {"n_tokens": run_sums(pieces[places], pre_tokens.offsets), "rare": rare}
 
         return count
