@@ -58,7 +58,7 @@ class Ledger(StoredTable):
 
     def append(self, entries: DataFrame, label: str = "") -> DataFrame:
         """Book entries without touching the existing ones, and return them as stored."""
-        return super().append(_arranged(entries), label)
+        return super().append(_clustered(_by_month(entries)), label)
 
     def edit(self, removed: DataFrame, added: DataFrame | None = None) -> None:
         """Take out some entries, given by ``id`` and ``file``, and put in others, in one commit.
@@ -69,14 +69,15 @@ class Ledger(StoredTable):
         files = sorted(file for (file,) in removed.select("file").dropna().distinct().collect())
         if not files and (added is None or added.isEmpty()):
             return
-        staying = self.located().where(_is_in(files)).drop("file").join(removed.select("id"), "id", "left_anti")
+        staying = self._entries().where(_is_in(files)).drop("file").join(removed.select("id"), "id", "left_anti")
+        rows = staying if added is None else staying.union(_by_month(added).select(staying.columns))
         label = uuid.uuid4().hex
         folders.write_note(self.spark, f"{self.root}/_replaced/{label}", json.dumps(files))
-        self._write(_arranged(staying if added is None else staying.union(added.select(staying.columns))), _EDIT, label)
+        self._write(_clustered(rows), _EDIT, label)
 
     def replace(self, entries: DataFrame) -> DataFrame:
         """Store a new version of the whole ledger and return it as stored."""
-        return super().replace(_arranged(entries))
+        return super().replace(_clustered(_by_month(entries)))
 
     def compact(self) -> None:
         """Rewrite the ledger in few, well-sized files, as is worth doing after many edits."""
@@ -101,7 +102,7 @@ class Ledger(StoredTable):
         return union_all(parts).where(~_is_in([file for note in notes for file in json.loads(note)]))
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
-        return _arranged(self._scan(commits).drop("commit"))
+        return _clustered(_by_month(self._scan(commits).drop("commit")))
 
     def _note(self, name: str) -> str | None:
         """A note never changes once it is written, so it is read only once."""
@@ -119,7 +120,11 @@ def _date(day: datetime.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def _arranged(entries: DataFrame) -> DataFrame:
-    """Few files for a small write, many tasks for a large month, and each file sorted so that reads can skip."""
-    by_month = entries.withColumn("month", month_of("date")).hint("rebalance", "month")
-    return by_month.sortWithinPartitions("month", "account_id", "date")
+def _by_month(entries: DataFrame) -> DataFrame:
+    """The rebalance makes few files of a small import, and splits a large month over many tasks."""
+    return entries.withColumn("month", month_of("date")).hint("rebalance", "month")
+
+
+def _clustered(entries: DataFrame) -> DataFrame:
+    """Sorted so that a read of one account skips most of each file."""
+    return entries.sortWithinPartitions("month", "account_id", "date")
