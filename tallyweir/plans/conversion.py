@@ -3,7 +3,7 @@
 import dataclasses
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,16 +54,17 @@ class Results:
 
 
 class Conversion(NamedTuple):
-    """What a conversion did.
+    """Statements that have been converted, but not yet stored.
 
-    ``outcomes`` has each statement's ``status``, whether its CSV file is ``in_table`` or was ``in_folder`` before,
-    and that file's real ``location``. ``lines`` are those of the files just written, and ``counts`` has the
-    numbers of statements ``in_table``, ``in_folder`` and ``pending``.
+    ``outcomes`` has each statement's ``status``, whether its CSV file is ``in_table`` or ``in_folder`` already, and
+    the real ``location`` of that file. ``lines`` are those of the new files, and ``counts`` has the numbers of
+    statements ``in_table``, ``in_folder`` and ``pending``. ``store`` writes the quarantine and the files.
     """
 
     outcomes: DataFrame
     lines: DataFrame
     counts: dict[str, int]
+    store: Callable[[], None]
 
 
 def read_sheets(
@@ -89,7 +90,7 @@ def convert_workbooks(
     ``converted``. Only whole files ever have their final name, so a stopped run is resumed by running again,
     and its report then covers both parts.
     """
-    return report_conversion(convert_pending(statements, profiles, results, workspace, converted).outcomes, workspace)
+    return finish_conversion(convert_pending(statements, profiles, results, workspace, converted), workspace)
 
 
 def convert_pending(
@@ -98,10 +99,8 @@ def convert_pending(
     results: Results,
     workspace: Workspace,
     converted: DataFrame | None = None,
-    *,
-    write: bool = True,
 ) -> Conversion:
-    """``convert_workbooks`` without the report, which ends a run. Without ``write``, nothing is stored at all."""
+    """Open and read the statements that have no CSV file yet. Nothing is changed until the result is stored."""
     statements = statements.withColumn("output_path", results.output_path("path"))
     is_pending = ~F.col("in_table") & ~F.col("in_folder")
     planned, counts = materialize_and_measure(
@@ -122,21 +121,23 @@ def convert_pending(
     if begun.live_commits():
         resumed = planned.where("in_folder").join(begun.read(), "output_path", "left_semi")
         attempted = attempted.union(resumed.select("path", F.lit(CONVERTED), F.lit(None)))
-    if write:
+
+    def store() -> None:
         # A restart skips a statement that has its file, so the file comes after all else that is kept about it.
         workspace.quarantine(unopened(opened.files), headerless)
         outputs = begun.append(opened.statements.select("output_path"))
         _write_statements(outputs, _csv_lines(lines, results.output_path("source_file")), results.root)
 
     outcomes = planned.join(attempted, "path", "left").fillna({"status": SKIPPED})
-    has_file = F.col("in_folder") | ((F.col("status") == CONVERTED) & F.lit(write))
+    has_file = F.col("in_folder") | (F.col("status") == CONVERTED)
     located = outcomes.withColumn("location", F.when(has_file, location_below(results.root, "output_path")))
-    return Conversion(located, lines, counts)
+    return Conversion(located, lines, counts, store)
 
 
-def report_conversion(outcomes: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the outcomes and their counts by bank, and return the outcomes as stored."""
-    outcomes = workspace.write_report("conversion", outcomes)
+def finish_conversion(conversion: Conversion, workspace: Workspace) -> DataFrame:
+    """Store a conversion and its reports, which end the run, and return its outcomes as stored."""
+    conversion.store()
+    outcomes = workspace.write_report("conversion", conversion.outcomes)
     workspace.write_report("conversion_summary", summarize_conversion(outcomes))
     return outcomes
 

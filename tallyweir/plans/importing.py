@@ -21,8 +21,9 @@ from tallyweir.operators.frames import union_all
 from tallyweir.operators.rules import Rulebook
 from tallyweir.operators.skew import lookup
 from tallyweir.plans import conversion
-from tallyweir.plans.conversion import FAILED, Results, find_statements, read_sheets
+from tallyweir.plans.conversion import FAILED, Conversion, Results, find_statements, read_sheets
 from tallyweir.profiles import DEFAULT_PROFILE, BankProfile, has_profile
+from tallyweir.session import side_by_side
 from tallyweir.sources.csv_documents import read_lines, with_missing_columns
 from tallyweir.storage import folders
 from tallyweir.storage.scratch import materialize, materialize_and_measure
@@ -126,29 +127,11 @@ class Importer:
         A CSV file that exists, in the results folder or in the table ``converted``, is used as it is,
         since someone may have corrected it.
         """
-        write = self.mode is not Mode.DRY_RUN
-        outcomes, fresh, counts = conversion.convert_pending(
-            statements, profiles, results, self.workspace, converted, write=write
-        )
-        outcomes = conversion.report_conversion(outcomes, self.workspace) if write else materialize(outcomes)
-        outcomes = outcomes.withColumnRenamed("path", "source")
-        usable = outcomes.where(F.col("status") != FAILED).select("source", "account_name", "output_path")
-
-        # A window holds one worksheet, whose length the file format bounds.
-        line_no = F.row_number().over(Window.partitionBy("source_file").orderBy("row_idx")).cast("long")
-        lines = fresh.select(F.col("source_file").alias("source"), line_no.alias("line_no"), *IMPORT_COLUMNS)
-        described = usable.withColumn("missing_columns", F.array().cast("array<string>"))
-        reused = [results.read(outcomes.where("in_folder").select("output_path"))] if counts["in_folder"] else []
-        if counts["in_table"]:
-            reused.append(conversion.documents_in_table(converted, outcomes.where("in_table"), counts["in_table"]))
-        if reused:
-            described = lookup(usable, with_missing_columns(union_all(reused)).drop("content"), ["output_path"])
-            old_lines = lookup(read_lines(union_all(reused)), usable, ["output_path"], "inner")
-            lines = lines.union(old_lines.select(lines.columns))
-
-        run = self._import_lines(_admit(described, accounts), lines)
-        failed = outcomes.where(F.col("status") == FAILED).select("source", "status")
-        return dataclasses.replace(run, statements=run.statements.unionByName(failed, allowMissingColumns=True))
+        fresh = conversion.convert_pending(statements, profiles, results, self.workspace, converted)
+        steps = [lambda: self._import_conversion(fresh, results, converted, accounts)]
+        if self.mode is not Mode.DRY_RUN:
+            steps.append(lambda: conversion.finish_conversion(fresh, self.workspace))
+        return side_by_side(self.workspace.spark, *steps)[0]
 
     def import_folder(
         self,
@@ -167,6 +150,29 @@ class Importer:
         results = Results(folders.qualified(spark, results_folder), flat=True)
         return self.import_workbooks(statements, [profile], accounts, results)
 
+    def _import_conversion(
+        self, fresh: Conversion, results: Results, converted: DataFrame | None, accounts: DataFrame
+    ) -> ImportRun:
+        """Import new statements from the lines in hand, and read only the CSV files that were there before."""
+        outcomes, counts = materialize(fresh.outcomes).withColumnRenamed("path", "source"), fresh.counts
+        usable = outcomes.where(F.col("status") != FAILED).select("source", "account_name", "output_path")
+
+        # A window holds one worksheet, whose length the file format bounds.
+        line_no = F.row_number().over(Window.partitionBy("source_file").orderBy("row_idx")).cast("long")
+        lines = fresh.lines.select(F.col("source_file").alias("source"), line_no.alias("line_no"), *IMPORT_COLUMNS)
+        described = usable.withColumn("missing_columns", F.array().cast("array<string>"))
+        reused = [results.read(outcomes.where("in_folder").select("output_path"))] if counts["in_folder"] else []
+        if counts["in_table"]:
+            reused.append(conversion.documents_in_table(converted, outcomes.where("in_table"), counts["in_table"]))
+        if reused:
+            described = lookup(usable, with_missing_columns(union_all(reused)).drop("content"), ["output_path"])
+            old_lines = lookup(read_lines(union_all(reused)), usable, ["output_path"], "inner")
+            lines = lines.union(old_lines.select(lines.columns))
+
+        run = self._import_lines(_admit(described, accounts), lines)
+        failed = outcomes.where(F.col("status") == FAILED).select("source", "status")
+        return dataclasses.replace(run, statements=run.statements.unionByName(failed, allowMissingColumns=True))
+
     def _import_lines(self, statements: DataFrame, lines: DataFrame, date_format: str = ISO_FORMAT) -> ImportRun:
         """Import the admitted statements' lines of text. Accounts meet the lines, so no document is shuffled."""
         lines = lines.select("source", F.col("line_no").alias("row_idx"), *IMPORT_COLUMNS)
@@ -187,8 +193,11 @@ class Importer:
             F.coalesce("missing_categories", F.array()).alias("missing_categories"),
         )
         if self.mode is not Mode.DRY_RUN:
-            self.workspace.quarantine(_refused(statements), _rejected(run.rows), *flagged)
-            outcomes = self.workspace.write_report("import", outcomes)
+            outcomes, _ = side_by_side(
+                self.workspace.spark,
+                lambda: self.workspace.write_report("import", outcomes),
+                lambda: self.workspace.quarantine(_refused(statements), _rejected(run.rows), *flagged),
+            )
         return dataclasses.replace(run, statements=outcomes)
 
     def _run(self, checked: DataFrame, *, in_order: bool) -> ImportRun:

@@ -72,7 +72,7 @@ def resume_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     profiles, files = with_layout(tables.profiles, RECORDS), tables["workbooks"]
     halfway = files.selectExpr("min(arrived_at) + (max(arrived_at) - min(arrived_at)) / 2")
     earlier = inbox.listed_statements(files.where(F.col("arrived_at") <= halfway.scalar()), profiles)
-    conversion.convert_pending(earlier, profiles, Results(workspace.root), workspace, tables["csv_files"])
+    conversion.convert_pending(earlier, profiles, Results(workspace.root), workspace, tables["csv_files"]).store()
     outcomes = _convert_inbox(tables, profiles, Workspace(spark, workspace.root))
 
     written = outcomes.where(F.col("status") == CONVERTED)

@@ -1,7 +1,10 @@
 """A Spark session with the settings the jobs run best under."""
 
-from collections.abc import Mapping
+import contextvars
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -21,3 +24,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Leave ``master`` out under ``spark-submit``; ``settings`` take precedence."""
     builder = SparkSession.builder.appName("tallyweir").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small jobs fill the cores that another's leave idle.
+
+    All of them end before their results are returned or the first error is raised.
+    """
+    in_this_job = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(contextvars.copy_context().run, in_this_job(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,6 +1,7 @@
 """The folder in which the jobs keep the ledger and everything around it."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -50,6 +51,7 @@ class Workspace:
         self.date_formats = self.keyed_table("date_formats", "import_id bigint, date_format string", key=["import_id"])
         self.transactions = self.table("transactions", TRANSACTIONS_SCHEMA)
         self._quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
+        self._one_quarantine_writer = threading.Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str, opening_ledger: str | None = None) -> "Workspace":
@@ -85,7 +87,9 @@ class Workspace:
     def quarantine(self, *found: DataFrame) -> None:
         """Set aside what a job could not process, as described by ``problems``, and log how much it was."""
         written = Observation()
-        self._quarantine.append(union_all(found).hint("rebalance").observe(written, F.count("*").alias("problems")))
+        rows = union_all(found).hint("rebalance").observe(written, F.count("*").alias("problems"))
+        with self._one_quarantine_writer:
+            self._quarantine.append(rows)
         if count := written.get["problems"]:
             log.warning("%d problem(s) listed in %s", count, self._quarantine.root)
 

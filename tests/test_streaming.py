@@ -105,7 +105,7 @@ def test_a_watched_inbox_passes_over_no_statement(spark, awkward_dir, tmp_path,
     (tmp_path / empty).parent.mkdir(parents=True)
     for arrived in (paths[:1], paths[1:], []):
         for path in arrived:
-            (tmp_path / path).write_bytes(contents[path])
+            (tmp_path / path).write_bytes(b"" if path == empty else contents[paths[0]])
         inbox.poll()
         job.catch_up()
     converted = bag(workspace.transactions.read().select("source_file", "row_idx"))
