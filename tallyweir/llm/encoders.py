@@ -62,6 +62,12 @@ def limit_threads(threads: int) -> None:
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
 
 
+def drop_word_cache(tokenizer: Tokenizer) -> None:
+    """No word is encoded twice, and the caches of the library's threads would outlive each task's tokenizer."""
+    if resize := getattr(tokenizer.model, "_resize_cache", None):
+        resize(0)
+
+
 class Encoder(abc.ABC):
     """Encodes texts without begin or end tokens, truncation or padding."""
 
@@ -136,6 +142,7 @@ class JsonEncoder(Encoder):
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        drop_word_cache(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         splitter = self._tokenizer.pre_tokenizer
         by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space

@@ -122,7 +122,6 @@ class PieceModel:
         return models.BPE(
             ids,
             [(left, right) for _, _, left, right in ranked],
-            cache_capacity=0,
             unk_token=_name_in_vocabulary(self.pieces[self.kinds.index(Kind.UNKNOWN)], Kind.UNKNOWN),
             fuse_unk=True,
             byte_fallback=self.byte_fallback,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import Kernel, whole_text, with_kernel
-from tallyweir.llm.encoders import DEFAULT_THREADS, PROBES, PieceEncoder, TokenizerFile, limit_threads
+from tallyweir.llm.encoders import DEFAULT_THREADS, PROBES, PieceEncoder, TokenizerFile, drop_word_cache, limit_threads
 from tallyweir.llm.piece_model import MARKER, Kind, PieceModel
 from tallyweir.llm.terms import Terms, as_lists, list_offsets, offsets_of, owners_of, run_sums
 
@@ -70,6 +70,7 @@ class RebuiltEncoder(PieceEncoder):
         super().__init__(content)
         limit_threads(threads)
         self._normalizer, self._segmenter = self.model.normalizer(), self.model.segmenter()
+        drop_word_cache(self._segmenter)
         self._differing = set()
         if self.normalize(PROBES) != super().normalize(PROBES):
             raise ValueError("the rebuilt normalizer does not agree with this SentencePiece model")
