@@ -50,7 +50,9 @@ class QualityRules:
 
     A band is centred on the median of its language and script, or of its script alone if the language has fewer
     than ``min_group_documents``. It reaches ``spreads`` robust standard deviations to each side, and at least
-    the measure's tolerance. For a text under ``steady_words`` it widens as the sampling error does.
+    the measure's tolerance. For a text under ``steady_words`` it widens as the sampling error does. Plain
+    prose may fit a vocabulary far better than its neighbours, so characters per token get ``headroom`` times the
+    reach upwards.
     """
 
     min_words: int = 50
@@ -58,6 +60,7 @@ class QualityRules:
     min_group_documents: int = 30
     spreads: float = 5.0
     steady_words: int = 150
+    headroom: float = 8.0
     chars_per_token_tolerance: float = 0.15
     fallback_share_tolerance: float = 0.05
     token_entropy_tolerance: float = 0.045
@@ -116,7 +119,8 @@ def judge_quality(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     def is_outside(name: str) -> Column:
         def add_excess(total: Column, band: Column) -> Column:
             above = F.col(name)[band["vocabulary"]] - band["centre"]
-            distance = {"fallback_share": above, "token_entropy": -above}.get(name, F.abs(above))
+            either_side = F.greatest(-above, above / rules.headroom)
+            distance = {"fallback_share": above, "token_entropy": -above}.get(name, either_side)
             return total + distance / band["reach"] - widening
 
         return F.aggregate(F.filter(bands["bands"], lambda band: band["measure"] == name), F.lit(0.0), add_excess) > 0

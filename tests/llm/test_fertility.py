@@ -15,6 +15,12 @@ from tests.llm.support import document_rows, documents, odd_documents, odd_rows,
 from tests.support import bag, read_records
 
 CYRILLIC = str.maketrans("abcdefghijklmnopqrstuvw", "абцдефгхийклмнопярстувш")
+PLAIN_ENGLISH = (
+    "The village library opens every morning, and children gather there before school to return their books. "
+    "Volunteers repair damaged covers, recommend stories about distant countries, and organize reading evenings "
+    "throughout the winter. Although funding remains uncertain, the community believes that such places deserve "
+    "support, because they connect different generations through shared curiosity and quiet conversation."
+)
 
 
 def assert_counts_match(found, folder: str):
@@ -62,6 +68,7 @@ def test_each_language_or_script_has_its_own_bands(spark, either_join):
     docs = documents(spark, {**{number: prose(number) for number in range(60)}, **junk})
     docs = docs.union(documents(spark, {number: prose(number).translate(CYRILLIC) for number in range(60, 120)}, "ru"))
     docs = docs.union(documents(spark, {120: prose(120), 121: prose(121).translate(CYRILLIC), 202: junk[200]}, None))
+    docs = docs.union(documents(spark, {122: PLAIN_ENGLISH}))
     judged = judge_quality(measure_texts(docs, quality_vocabularies())).collect()
     assert {row.doc_id for row in judged if not row.kept} == {200, 201, 202}
     assert all(bool(row.out_of_band) != row.kept for row in judged)
