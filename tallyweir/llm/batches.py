@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 # Kernels need some dozen bytes of working memory per byte of text, so they get a batch a few megabytes at a time.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Kernel = Callable[..., dict[str, pa.Array | np.ndarray]]
 
 
@@ -35,6 +37,17 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after asking their session for Arrow batches of one slice, unless it has chosen a size itself.
+
+    At the default size, the copies of a batch on both sides take some hundred megabytes beside an executor's heap.
+    """
+    settings = rows.sparkSession.conf
+    if _BATCH_BYTES_SETTING not in settings.getAll:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows
+
+
 def quoted(name: str) -> str:
     """A column's name in the form that selects it even if it holds dots or backticks."""
     return f"`{name.replace('`', '``')}`"
@@ -66,7 +79,7 @@ def with_kernel(rows: DataFrame, start: Callable[[], Kernel], schema: str, *inpu
                 made = kernel(*columns)
                 yield pa.StructArray.from_arrays([_typed(made[each.name], each.type) for each in fields], fields=fields)
 
-    return with_fields(rows, F.arrow_udf(run, result)(*inputs), result.names)
+    return with_fields(in_small_batches(rows), F.arrow_udf(run, result)(*inputs), result.names)
 
 
 def _typed(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.batches import text_slices, whole_text
+from tallyweir.llm.batches import in_small_batches, text_slices, whole_text
 
 BROADCAST_ROWS_SETTING = "spark.tallyweir.llm.broadcastRows"
 # A task counts in 32 bits, which keeps more of its vector in the cache, and hands it on long before that overflows.
@@ -84,7 +84,7 @@ def sum_over_texts(docs: DataFrame, add: Callable[[pa.Array, np.ndarray], None],
         yield _packed(blocks)
 
     schema = "block int, cell_type string, cells binary"
-    partial = docs.select(whole_text()).mapInArrow(count, schema)
+    partial = in_small_batches(docs).select(whole_text()).mapInArrow(count, schema)
     total = np.zeros((-(-size // _BLOCK_CELLS), _BLOCK_CELLS), np.int64)
     for number, cells in _unpacked(partial.repartition("block").mapInArrow(merge, schema).toArrow()):
         total[number] = cells

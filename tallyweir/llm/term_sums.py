@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.batches import text_slices, whole_text
+from tallyweir.llm.batches import in_small_batches, text_slices, whole_text
 from tallyweir.llm.terms import Terms, as_lists, offsets_of, owners_of
 from tallyweir.operators.skew import lookup
 from tallyweir.storage.scratch import materialize
@@ -39,7 +39,7 @@ def count_terms(docs: DataFrame, start: Callable[[], Callable[[pa.Array], Terms]
         if held:
             yield from summed(held)
 
-    partial = docs.select(whole_text()).mapInArrow(count, "term string, uses bigint")
+    partial = in_small_batches(docs).select(whole_text()).mapInArrow(count, "term string, uses bigint")
     return partial.groupBy("term").agg(F.sum("uses").alias("uses"))
 
 
