@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import whole_text
 from tallyweir.llm.tables import broadcast_if_small, having, lacking
-from tallyweir.operators.frames import constant, with_computed
+from tallyweir.operators.frames import constant, union_all, with_computed
 from tallyweir.operators.skew import lookup
 from tallyweir.storage.scratch import materialize
 
@@ -25,6 +25,8 @@ WINDOWS = ((1, 1), (3, 1), (7, 1), (13, 1), (21, 2), (31, 4))
 _VOTES = 31
 _SHORT_WORD_BYTES = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
+# About so many entries of the index, eight bytes each, are broadcast at a time.
+_INDEX_ENTRIES = 8_000_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -144,15 +146,18 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     """Join to each probe every indexed fingerprint of its ``size`` within ``radius`` bits, as ``near``, once or more.
 
     Two such fingerprints differ by at most a quarter of the radius in one of their four blocks. So each indexed
-    block is filed under all values that close to it, and a probe looks up just its own four.
+    block is filed under all values that close to it, and a probe looks up just its own four. The probes are far too
+    many to shuffle, so an index too large for one broadcast is cut into parts, and they pass by each in turn.
     """
     flips = [
         sum(1 << bit for bit in bits)
         for count in range(radius // _BLOCKS + 1)
         for bits in itertools.combinations(range(_BLOCK_BITS), count)
     ]
+    indexed = indexed.select("size", "fingerprint").distinct()
+    sizes = dict(indexed.groupBy("size").count().collect())
+    parts = sum(sizes.values()) * _BLOCKS * len(flips) // _INDEX_ENTRIES + 1
     # With the sizes numbered in a row, the keys are dense and Spark looks them up in an array instead of by hashing.
-    sizes = sorted(size for (size,) in indexed.select("size").distinct().collect())
     table = " + ".join(["0", *(f"int(size > {size})" for size in sizes)])
     blocks = [
         f"shiftleft(({table}) * {_BLOCKS} + {block}, {_BLOCK_BITS}) | "
@@ -160,11 +165,19 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
         for block in range(_BLOCKS)
     ]
     key = F.explode(F.array(*map(F.expr, blocks))).alias("key")
-    filed = indexed.select("size", "fingerprint").distinct().select(F.col("fingerprint").alias("near"), key)
+    filed = indexed.select(F.col("fingerprint").alias("near"), key)
     filed = filed.select("*", F.explode(constant(flips, "array<bigint>")).alias("flip"))
-    index = broadcast_if_small(materialize(filed.selectExpr("key ^ flip as key", "near").orderBy("key")))
-    looked_up = probes.where(F.col("size").isin(sizes)).select("*", key).join(index, "key")
-    return looked_up.where(F.expr("bit_count(fingerprint ^ near)") <= radius).drop("key")
+    keyed = probes.where(F.col("size").isin(list(sizes))).select("*", key)
+
+    def found_in(part: int) -> DataFrame:
+        entries = filed.where(F.pmod(F.xxhash64("near"), F.lit(parts)) == part)
+        index = materialize(
+            entries.groupBy(F.expr("key ^ flip").alias("key")).agg(F.collect_list("near").alias("filed"))
+        )
+        compared = keyed.join(F.broadcast(index), "key").select(*probes.columns, F.explode("filed").alias("near"))
+        return materialize(compared.where(F.expr("bit_count(fingerprint ^ near)") <= radius))
+
+    return union_all(map(found_in, range(parts)))
 
 
 def _hits(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:

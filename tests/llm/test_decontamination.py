@@ -6,7 +6,7 @@ import statistics
 
 import pytest
 
-from tallyweir.llm import queries
+from tallyweir.llm import decontamination, queries
 from tallyweir.llm.corpus import SCHEMAS
 from tallyweir.llm.decontamination import (
     Matching,
@@ -96,7 +96,8 @@ def test_a_fingerprint_is_the_majority_of_its_words(spark):
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, radius):
+def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, monkeypatch, radius):
+    monkeypatch.setattr(decontamination, "_INDEX_ENTRIES", 6_000)
     pick = random.Random(radius)
     indexed = [pick.getrandbits(64) for _ in range(30)]
     probes = [
