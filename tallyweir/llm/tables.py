@@ -37,7 +37,10 @@ def lacking(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 def sampled_by_id(rows: DataFrame, ids: DataFrame, most: int) -> DataFrame:
     """The rows with one of the ``ids``, a table of one column. Of more than ``most`` ids, a fixed sample counts."""
-    return rows.join(F.broadcast(ids.orderBy(F.xxhash64(ids[0])).limit(most)), ids.columns, "left_semi")
+    # Only about twice the sample reaches the one task that takes the lowest hashes.
+    hashed, share = F.xxhash64(ids[0]), (2 * most + 100) / (ids.count() + 1)
+    lowest = ids.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(most)
+    return rows.join(F.broadcast(lowest), ids.columns, "left_semi")
 
 
 def kth_largest(rows: DataFrame, name: str, k: int) -> int | None:
