@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.operators.skew import group_rows, lookup
-from tallyweir.storage.scratch import materialize
+from tallyweir.storage.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -60,8 +60,11 @@ def _merge_within_batches(edges: DataFrame, seed: Column) -> DataFrame:
         if held:
             yield _roots(pa.Table.from_batches(held))
 
-    # The rebalance brings a node's edges together, unless they are too many for one task.
-    arranged = edges.hint("rebalance", "a").sortWithinPartitions("a")
+    # The rebalance brings a node's edges together, unless they are too many for one task. A shrunken graph takes
+    # fewer tasks, since batches that are nearly empty would merge little and need many more passes.
+    edges, measured = materialize_and_measure(edges, count=F.count("*"))
+    tasks = measured["count"] // batch_edges + 1
+    arranged = edges.hint("rebalance", "a").coalesce(tasks).sortWithinPartitions("a")
     hashed = arranged.select("a", "b", F.xxhash64("a", seed).alias("hash_a"), F.xxhash64("b", seed).alias("hash_b"))
     node_type = edges.schema["a"].dataType
     return hashed.mapInArrow(merge, StructType().add("node", node_type).add("root", node_type))
