@@ -72,6 +72,8 @@ def with_kernel(rows: DataFrame, start: Callable[[], Kernel], schema: str, *inpu
     fields = list(to_arrow_type(result))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Arrow's own pool would keep its peak beside the heap that NumPy and the tokenizers share.
+        pa.set_memory_pool(pa.system_memory_pool())
         kernel = None
         for batch in batches:
             kernel = kernel or start()

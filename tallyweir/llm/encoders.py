@@ -91,7 +91,10 @@ class Encoder(abc.ABC):
         """The token ids of texts that are cut into pre-tokens. These are remembered until they outgrow a fixed size."""
         if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
             self._forget()
-        places = pc.index_in(terms.distinct, value_set=self._known).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table for each call, so it is built on the smaller side.
+        recurring = pc.index_in(self._known, value_set=terms.distinct)
+        places = np.full(len(terms.distinct), -1)
+        places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
         new = terms.distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, new])
