@@ -1,8 +1,10 @@
 """Finding benchmark items in a corpus, with DataFrame functions only.
 
-Windows of about an item's size slide over each text and are reduced to 64-bit SimHash fingerprints (Charikar, 2002).
-Multi-index hashing (Norouzi et al., 2012) finds every window of an item within a Hamming radius of one, and the
-passage around each such hit is then compared with the item exactly, on weighted shingles.
+Every shingle of every text is looked up among the items' shingles. Prefix filtering (Chaudhuri et al., 2006) tells
+which items a text can hold at the given similarity, and all its passages are then compared with those exactly.
+
+``window_fingerprints`` and ``within_radius`` are a separate search for nearly equal windows, by SimHash (Charikar,
+2002) and multi-index hashing (Norouzi et al., 2012). No radius guarantees a similarity, so they decide no match.
 """
 
 import collections
@@ -18,10 +20,6 @@ from tallyweir.operators.frames import constant, union_all, with_computed
 from tallyweir.operators.skew import lookup
 from tallyweir.storage.scratch import materialize
 
-# Window sizes in words, odd so that no vote ties, and the steps by which each slides over a text. An item takes the
-# largest that fits it at any step. All of its own windows are indexed, so a copy always lines up with some of them.
-WINDOWS = ((1, 1), (3, 1), (7, 1), (13, 1), (21, 2), (31, 4))
-
 _VOTES = 31
 _SHORT_WORD_BYTES = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
@@ -33,12 +31,12 @@ _INDEX_ENTRIES = 8_000_000
 class Matching:
     """When a text holds an item.
 
-    Words are runs of letters and digits in lower case. A window is a hit within ``radius`` bits. The similarity of
-    the passage around it is the share of the item's shingles that it has, each weighted by how few items have it,
-    so that a template common to many items counts for little. Items under ``min_words`` are no evidence.
+    Words are runs of letters and digits in lower case. A passage is about a quarter plus four words longer than the
+    item, which leaves room for insertions. Its similarity is the share of the item's shingles that it has, each
+    weighted by how few items have it, so that a template common to many items counts for little. Items under
+    ``min_words`` are no evidence.
     """
 
-    radius: int = 7
     shingle_words: int = 3
     min_similarity: float = 0.6
     min_words: int = 5
@@ -48,8 +46,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """Each row's ``doc_id``, whether it is ``contaminated``, the ``item_ids`` it holds and their best ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. A copy of an item is always found, whatever its case, spacing and
-    punctuation and wherever it stands in however long a text. An edited copy is found if one of its windows stays
-    within the radius. A similarity equal to the bound counts.
+    punctuation and wherever it stands in however long a text. So is every edited copy that reaches
+    ``min_similarity``. A similarity equal to the bound counts.
 
     A null or empty text holds nothing, and a null or empty item is in nothing; a clean row has no ids and a null
     similarity. Equal items are all listed, except for null ids. Every row gets its own result, also if it is
@@ -74,27 +72,23 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The ``item_id`` and ``similarity`` of each passage that matches an item, by the ``digest`` of its text."""
+    """The ``item_id`` of each item in a text and the ``similarity`` of its best passage, by the text's ``digest``."""
     items = with_computed(benchmark.select("item_id", "text"), words=_words()).drop("text")
     items = items.withColumns({"item": F.xxhash64("words"), "length": F.size("words")})
     items = materialize(items.where(F.col("length") >= max(matching.min_words, 2)))
     different = items.drop("item_id").dropDuplicates(["item"])
-
-    texts = docs.select(whole_text(), F.xxhash64(whole_text()).alias("source"))
-    hits = materialize(_hits(texts, different, matching.radius))
-    suspects = having(texts, texts["source"], materialize(hits.select("source").distinct())).distinct()
-    places = hits.groupBy("source").agg(F.collect_list(F.struct("item", "length", "start")).alias("places"))
-    located = with_computed(suspects.join(places, "source"), words=_words(), digest=_digest())
-    located = located.select("digest", "words", F.inline("places"))
-
-    # The passage has some slack on both sides, since insertions before or after the hit shift the item's ends.
-    slack = F.floor(F.col("length") / 8) + 2
-    passage = F.slice("words", F.greatest(F.col("start") - slack, F.lit(0)) + 1, F.col("length") + 2 * slack)
-    passages = with_computed(located, passage=passage).drop("words")
-    present = passages.select("digest", "item", "start", F.explode(_shingles("passage", matching)).alias("shingle"))
-    weighed = present.join(broadcast_if_small(materialize(_weights(different, matching))), ["item", "shingle"])
-    scored = weighed.groupBy("digest", "item", "start").agg((F.sum("weight") / F.max("total")).alias("similarity"))
-    matches = scored.where(F.col("similarity") >= matching.min_similarity)
+    widths = [width for (width,) in different.select(_width(matching)).distinct().collect()]
+    weights = materialize(_weights(different, matching))
+
+    texts = with_computed(docs.select("text"), words=_words(), digest=_digest()).drop("text")
+    shingles = _shingles(texts.withColumn("width", F.explode(constant(widths, "array<int>"))), matching)
+    wanted = materialize(weights.select(F.col("shingle").alias("wanted")).distinct())
+    hits = materialize(having(shingles, F.col("shingle"), wanted).select("digest", "place", "shingle").distinct())
+
+    telling = broadcast_if_small(materialize(_telling_shingles(weights, matching)))
+    suspects = hits.join(telling, "shingle").select("digest", "item").distinct()
+    shared = suspects.join(broadcast_if_small(weights), "item").join(hits, ["digest", "shingle"])
+    matches = _best_passages(shared).where(F.col("similarity") >= matching.min_similarity)
     return matches.join(items.select("item", "item_id"), "item").select("digest", "item_id", "similarity")
 
 
@@ -180,34 +174,44 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     return union_all(map(found_in, range(parts)))
 
 
-def _hits(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Where in which ``source`` text an ``item`` of some ``length`` may ``start``.
+def _weights(items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``weight`` of each ``shingle`` of each ``item``, and the item's ``total``, as exact integers.
 
-    An item is indexed at the next smaller size in use too, which gives an edited copy windows between its edits.
+    ``letters`` is the shingle's length, and ``span`` the number of shingles in a passage for the item.
     """
-    fitting = sum((F.col("length") >= size + step).cast("int") for size, step in WINDOWS)
-    used = [WINDOWS[count - 1] for (count,) in sorted(items.select(fitting).distinct().collect())]
-    windows = window_fingerprints(items, [(size, 1) for size, _ in used])
-    is_indexed = F.lit(False)
-    for (size, step), outgrown in itertools.zip_longest(used, used[2:]):
-        fits = (F.col("size") == size) & (F.col("length") >= size + step)
-        is_indexed |= fits & (F.col("length") < sum(outgrown)) if outgrown else fits
-    indexed = materialize(windows.where(is_indexed))
-
-    probes = window_fingerprints(texts.select("source", _words().alias("words")), used)
-    near = within_radius(probes, indexed, radius).select("source", "place", "size", "near").distinct()
-    placed = near.join(indexed.withColumnsRenamed({"fingerprint": "near", "place": "offset"}), ["size", "near"])
-    return placed.select("source", "item", "length", (F.col("place") - F.col("offset")).alias("start")).distinct()
-
-
-def _weights(items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``weight`` of each ``shingle`` of each ``item``, and the item's ``total``, as exact integers."""
-    shingles = items.select("item", F.explode(_shingles("words", matching)).alias("shingle"))
+    shingles = _shingles(items.withColumn("width", _width(matching)), matching)
+    letters = F.length(F.array_join(F.slice("words", F.col("place") + 1, F.col("width")), ""))
+    slack = F.floor(F.col("length") / 8) + 2
+    span = F.col("length") + 2 * slack - F.col("width") + 1
+    shingles = shingles.select("item", "shingle", letters.alias("letters"), span.alias("span")).distinct()
     rarity = shingles.groupBy("shingle").agg(F.ceil(1000 / F.sqrt(F.count("*"))).alias("weight"))
     total = F.sum("weight").over(Window.partitionBy("item"))
     return lookup(shingles, rarity, ["shingle"], "inner").withColumn("total", total)
 
 
+def _telling_shingles(weights: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's rarest and longest shingles, so many that the others together fall short of the similarity."""
+    so_far = F.sum("weight").over(Window.partitionBy("item").orderBy("weight", "letters", "shingle"))
+    reached = weights.withColumn("share", so_far / F.col("total"))
+    return reached.where(F.col("share") >= matching.min_similarity).select("item", "shingle")
+
+
+def _best_passages(shared: DataFrame) -> DataFrame:
+    """For each ``digest`` and ``item``, the highest ``similarity`` of any passage, from the shingles they share.
+
+    As the passage slides over the text, a shingle adds its weight when it enters and takes it away when it leaves.
+    A repeat enters only once the one before it has left, so each shingle counts once.
+    """
+    before = F.lag("place").over(Window.partitionBy("digest", "item", "shingle").orderBy("place"))
+    shared = shared.withColumn("enters", F.greatest(before, F.col("place") - F.col("span")))
+    changes = shared.selectExpr(
+        "digest", "item", "total", "stack(2, enters, weight, bigint(place), -weight) as (start, change)"
+    )
+    held = F.sum("change").over(Window.partitionBy("digest", "item").orderBy("start"))
+    passages = changes.withColumn("similarity", held / F.col("total"))
+    return passages.groupBy("digest", "item").agg(F.max("similarity").alias("similarity"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
@@ -216,8 +220,14 @@ def _digest() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
-def _shingles(words: str, matching: Matching) -> Column:
-    """The hashes of the different shingles. For an item of a shorter ``length``, shingles have that length."""
-    width = F.least(F.lit(matching.shingle_words), "length")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width))))
+def _width(matching: Matching) -> Column:
+    """The words in an item's shingles. For an item of a shorter ``length``, shingles have that length."""
+    return F.least(F.lit(matching.shingle_words), "length")
+
+
+def _shingles(rows: DataFrame, matching: Matching) -> DataFrame:
+    """Each row once for every ``width`` consecutive ``words``, with their ``place`` and their hash as ``shingle``."""
+    last = F.size("words") - F.col("width")
+    placed = rows.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    words = (F.when(F.col("width") > at, F.get("words", F.col("place") + at)) for at in range(matching.shingle_words))
+    return placed.withColumn("shingle", F.xxhash64(*words))

@@ -1,5 +1,7 @@
 """Benchmark items are found wherever they are planted, and nothing else is. All items are made up."""
 
+import collections
+import math
 import random
 import re
 import statistics
@@ -72,6 +74,38 @@ def test_edited_copies_are_found_but_not_shuffled_ones_or_templates(spark):
     assert not any(ids for doc_id, ids in found.items() if doc_id >= 1000)
 
 
+def test_edited_copies_are_found_as_by_comparing_every_passage(spark):
+    def shingles(words: list[str]) -> set[tuple]:
+        return set(zip(words, words[1:], words[2:]))
+
+    pick = random.Random(0)
+    items = [spaced(f"{prose(-1, 6 * (size % 2))} {prose(size, 60)}").split()[:size] for size in range(15, 61)]
+    holders = collections.Counter(shingle for item in items for shingle in shingles(item))
+    weight = {shingle: math.ceil(1000 / math.sqrt(count)) for shingle, count in holders.items()}
+
+    def similarity(item: list[str], words: list[str]) -> float:
+        own, size = shingles(item), len(item) + 2 * (len(item) // 8 + 2)
+        held = (sum(map(weight.get, own & shingles(words[at : at + size]))) for at in range(len(words)))
+        return max(held) / sum(map(weight.get, own)) if own & shingles(words) else 0.0
+
+    # Made up for the test: items that are deliberately torn apart, repeated in part, or edited.
+    texts = [item[:9] + ["gap"] * 40 + item[9:] for item in items[:9]] + [item[:8] * 4 for item in items[:9]]
+    for item in items * 4:
+        words = list(item)
+        for _ in range(pick.randint(1, len(item) // 5)):
+            at = pick.randrange(len(words))
+            words[at : at + 1] = pick.choice([[], ["other"], [words[at], "more"]])
+        texts.append(["before"] * pick.randrange(4) + words + ["after"] * pick.randrange(4))
+    expected = []
+    for doc_id, words in enumerate(texts):
+        held = {number: share for number, item in enumerate(items) if (share := similarity(item, words)) >= 0.6}
+        expected.append((doc_id, bool(held), list(held), max(held.values(), default=None)))
+    docs = documents(spark, list(map(" ".join, texts)))
+    found = benchmark_overlap(docs, benchmark(spark, list(map(" ".join, items)))).collect()
+    assert sum(row.contaminated for row in found) == sum(row[1] for row in expected) > 100
+    assert bag(found) == bag(expected)
+
+
 def test_a_similarity_at_the_bound_counts(spark):
     words = [f"w{number}" for number in range(52)]
     docs = documents(spark, [" ".join(words[:size] + ["other"] * 20) for size in (42, 41)])
