@@ -20,6 +20,14 @@ from tallyweir.operators.frames import constant, union_all, with_computed
 from tallyweir.operators.skew import lookup
 from tallyweir.storage.scratch import materialize
 
+# Scripts that are written without spaces, and the length and voicing marks that the two kana share.
+_UNSPACED_SCRIPTS = (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Balinese Javanese"
+).split()
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + r"ーｰﾞﾟ"
+# All of these lie above U+0DFF, so the ranges in front spare most text the lookup of its script.
+_WORD = rf"[a-z0-9[\p{{L}}\p{{N}}\p{{M}}&&[\x00-෿[^{_UNSPACED}]]]]+|[\p{{L}}\p{{N}}\p{{M}}]\p{{M}}*"
+
 _VOTES = 31
 _SHORT_WORD_BYTES = 4
 _BLOCKS, _BLOCK_BITS = 4, 16
@@ -31,10 +39,12 @@ _INDEX_ENTRIES = 8_000_000
 class Matching:
     """When a text holds an item.
 
-    Words are runs of letters and digits in lower case. A passage is about a quarter plus four words longer than the
-    item, which leaves room for insertions. Its similarity is the share of the item's shingles that it has, each
-    weighted by how few items have it, so that a template common to many items counts for little. Items under
-    ``min_words`` are no evidence.
+    Words are runs of letters and digits in lower case. In scripts written without spaces, such as Chinese, Japanese
+    and Thai, each character with its marks is a word. Items under ``min_words`` are no evidence.
+
+    A passage is about a quarter plus four words longer than the item, which leaves room for insertions. Its
+    similarity is the share of the item's shingles that it has, each weighted by how few items have it, so that a
+    template common to many items counts for little.
     """
 
     shingle_words: int = 3
@@ -45,9 +55,9 @@ class Matching:
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, the ``item_ids`` it holds and their best ``similarity``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A copy of an item is always found, whatever its case, spacing and
-    punctuation and wherever it stands in however long a text. So is every edited copy that reaches
-    ``min_similarity``. A similarity equal to the bound counts.
+    ``benchmark`` has ``item_id`` and ``text``. A copy of an item of at least ``min_words`` is always found, whatever
+    its case, spacing and punctuation and wherever it stands in however long a text. So is every edited copy that
+    reaches ``min_similarity``. A similarity equal to the bound counts.
 
     A null or empty text holds nothing, and a null or empty item is in nothing; a clean row has no ids and a null
     similarity. Equal items are all listed, except for null ids. Every row gets its own result, also if it is
@@ -213,7 +223,7 @@ def _best_passages(shared: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
 def _digest() -> Column:

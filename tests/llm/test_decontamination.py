@@ -106,6 +106,16 @@ def test_edited_copies_are_found_as_by_comparing_every_passage(spark):
     assert bag(found) == bag(expected)
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    items = ["小明有3个苹果，他又买了五个，现在一共有几个？", "コーヒーを三杯飲むといくらになりますか", "แมวตัวนี้มีกี่ขา"]
+    texts = [f"请看题目{items[0]}答案是八", f"では{items[1]}という問題", f"ถามว่า{items[2]}ครับ"]
+    texts += [items[0].replace("五", "六"), "小明今天没有去学校"]
+    found = benchmark_overlap(documents(spark, texts), benchmark(spark, items)).orderBy("doc_id").collect()
+    assert [row.item_ids for row in found] == [[0], [1], [2], [0], []]
+    assert [row.similarity for row in found[:3]] == [1.0] * 3
+
+
 def test_a_similarity_at_the_bound_counts(spark):
     words = [f"w{number}" for number in range(52)]
     docs = documents(spark, [" ".join(words[:size] + ["other"] * 20) for size in (42, 41)])
