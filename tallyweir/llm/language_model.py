@@ -6,7 +6,6 @@ for each n-gram or skip feature of the history, and all weights are hashed into
 """
 
 import dataclasses
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyweir.llm.batches import whole_text, with_kernel
 from tallyweir.llm.tables import COUNT, sum_over_texts
 from tallyweir.llm.term_sums import RARE_TERMS, FrequentTerms, add_rare_terms, count_terms, frequent_terms
-from tallyweir.llm.terms import GOLDEN, lower_words, mix, owners_of, run_sums
+from tallyweir.llm.terms import GOLDEN, Terms, lower_words, mix, owners_of, run_sums
 from tallyweir.storage.scratch import materialize
 
 # The features, each as the distances back to the words that it joins: bigram, trigram and a bigram that skips a word.
@@ -27,6 +26,8 @@ FEATURES = ((1,), (1, 2), (2,))
 _CHOICES = 16
 _ALL_CHOICES = np.ones(_CHOICES, np.float32)
 _BATCH_TOKENS = 4096
+_LEAST_WEIGHT_BITS = 21
+_STEP_ROWS = 1 << 15
 # Curvature added to every weight's, which damps the steps of rare features, and the largest step of any weight.
 _DAMPING, _MAX_STEP = 10.0, 1.5
 
@@ -45,21 +46,44 @@ class WordClasses:
         classes = -(-(len(counts) - 1) // (_CHOICES - 1))
         parent, choice = np.zeros((2, len(counts) + classes), np.int32)
         shares = np.zeros((classes, _CHOICES), np.float32)
-        waiting = sorted(zip(counts.tolist(), range(len(counts))))
-        for number in range(classes):
-            size = (len(waiting) - 2) % (_CHOICES - 1) + 2
-            weights, members = np.array([heapq.heappop(waiting) for _ in range(size)]).T
-            parent[members], choice[members] = number, range(size)
-            shares[number, :size] = weights / weights.sum()
-            heapq.heappush(waiting, (int(weights.sum()), len(counts) + number))
+        nodes, weights, formed = np.arange(len(counts)), counts, 0
+        while formed < classes:
+            order = np.argsort(weights, kind="stable")
+            nodes, weights = nodes[order], weights[order]
+            size = (len(nodes) - 2) % (_CHOICES - 1) + 2
+            # Nodes that weigh no more than the next class have their turn before it, so they form classes at once.
+            due = np.searchsorted(weights, weights[:size].sum(), "right") // size if size == _CHOICES else 1
+            members, held = (each[: due * size].reshape(due, size) for each in (nodes, weights))
+            numbers, totals = formed + np.arange(due), held.sum(1)
+            parent[members], choice[members] = numbers[:, None], np.arange(size)
+            shares[numbers, :size] = held / totals[:, None]
+            nodes = np.append(nodes[due * size :], len(counts) + numbers)
+            weights, formed = np.append(weights[due * size :], totals), formed + due
         return cls(parent, choice, shares)
 
 
+class HashedWords(FrequentTerms):
+    """Words that travel with tasks as their sorted 64-bit hashes, eight bytes each however long they are."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = hashes
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def places(self, terms: Terms) -> np.ndarray:
+        hashes = _hashes_of(terms.distinct)
+        places = np.searchsorted(self._hashes, hashes).astype(np.int32)
+        if len(self):
+            places[self._hashes.take(places, mode="clip") != hashes] = len(self)
+        return places[terms.codes]
+
+
 @dataclasses.dataclass(frozen=True)
 class MaxEnt:
     """The part of the model that travels with tasks.
 
-    Its tokens are the frequent ``words``, then one for all other words, then the end of a text. The weights are
+    Its tokens are the modelled ``words``, then one for all other words, then the end of a text. The weights are
     held as their exponentials, the ``factors``, so a softmax takes only products.
     """
 
@@ -68,11 +92,24 @@ class MaxEnt:
     features: tuple[tuple[int, ...], ...]
     factors: np.ndarray
 
-    def log_probabilities(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each text's tokens and its end."""
-        tokens, offsets = self._with_ends(places, offsets)
+    def __getstate__(self) -> dict:
+        """The factors travel compressed, since every executor keeps a copy on its disk."""
+        return vars(self) | {"factors": (pa.compress(self.factors.ravel(), "zstd", asbytes=True), self.factors.nbytes)}
+
+    def __setstate__(self, state: dict) -> None:
+        factors = np.frombuffer(pa.decompress(*state["factors"], "zstd"), np.float32)
+        vars(self).update(state, factors=factors.reshape(-1, _CHOICES))
+
+    def log_probabilities(
+        self, places: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The natural log probability of each text's tokens and its end.
+
+        As history, words are told apart by their ``hashes``, which a trained model needs, or else by their places.
+        """
+        tokens, hashes, offsets = self._with_ends(places, places if hashes is None else hashes, offsets)
         probability = np.ones(len(tokens))
-        for at, _, chosen, odds in self._choices(tokens, offsets):
+        for at, _, chosen, odds in self._choices(tokens, hashes, offsets):
             probability[at] *= odds.take(np.arange(0, odds.size, _CHOICES) + chosen) / (odds @ _ALL_CHOICES)
         return run_sums(np.log(probability), offsets)
 
@@ -83,22 +120,23 @@ class MaxEnt:
         unbiased and touches one weight instead of sixteen. The draw is a hash of the text and the place in it.
         """
         words = lower_words(texts)
-        tokens, offsets = self._with_ends(self.words.places(words), words.offsets)
+        tokens, hashes, offsets = self._with_ends(self.words.places(words), words.hashes(), words.offsets)
         owners = owners_of(offsets)
         seeds = mix(((np.arange(len(tokens)) - offsets[owners]) << 32 | tokens).astype(np.uint64) + GOLDEN)
         seeds = mix(seeds + np.add.reduceat(seeds, offsets[:-1])[owners])
         running = np.tri(_CHOICES, dtype=np.float32)
-        for at, rows, chosen, odds in self._choices(tokens, offsets):
+        for at, rows, chosen, odds in self._choices(tokens, hashes, offsets):
             uniform = (seeds.take(at) * (2 * rows[0] + 1).view(np.uint64) >> 40).astype(np.float32) / (1 << 24)
             below = running @ odds.T
             drawn = (below[:-1] < below[-1] * uniform).view(np.uint8).sum(0, dtype=np.uint8)
             for outcome in (chosen, drawn + _CHOICES):
                 np.add.at(counts, (rows * (2 * _CHOICES) + outcome).ravel(), COUNT(1))
 
-    def _with_ends(self, places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.insert(places, offsets[1:], len(self.words) + 1), offsets + np.arange(len(offsets))
+    def _with_ends(self, places: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        tokens = np.insert(places, offsets[1:], len(self.words) + 1)
+        return tokens, np.insert(hashes, offsets[1:], 0), offsets + np.arange(len(offsets))
 
-    def _choices(self, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _choices(self, tokens: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of the choices that lead to the tokens: their tokens, weight rows, outcomes and sixteen odds."""
         leaves, root = len(self.words) + 2, len(self.classes.shares) - 1
         place_in_text = np.arange(len(tokens)) - offsets[owners_of(offsets)]
@@ -109,7 +147,7 @@ class MaxEnt:
             for number, distances in enumerate(self.features):
                 histories[number] = (number + 1) << 32
                 for distance in distances:
-                    earlier = np.where(place_in_text[at] >= distance, tokens.take(at - distance, mode="clip"), leaves)
+                    earlier = np.where(place_in_text[at] >= distance, hashes.take(at - distance, mode="clip"), leaves)
                     histories[number] = mix(histories[number] + earlier.astype(np.uint64))
             nodes = tokens[at]
             while len(at):
@@ -143,12 +181,16 @@ class LanguageModel:
         cls,
         docs: DataFrame,
         *,
-        frequent_words: int = 1 << 18,
-        weight_bits: int = 21,
+        frequent_words: int | None = None,
+        weight_bits: int | None = None,
         features: tuple[tuple[int, ...], ...] = FEATURES,
         updates: int = 4,
     ) -> "LanguageModel":
-        """Train on every whole ``text``; null is empty. The model has ``2 ** weight_bits`` weights.
+        """Train on every whole ``text``; null is empty.
+
+        The model grows with the texts, and each task holds all of it. Every word gets a token of its own, unless
+        only so many ``frequent_words`` are asked for. There are ``2 ** weight_bits`` weights: by default about one
+        for each training token, and two million at least.
 
         The texts are dealt into ``updates`` batches by a hash. For each batch all tasks compute the gradient at
         the same weights, and one step follows, scaled for each weight by its recent curvature. The weights
@@ -157,22 +199,20 @@ class LanguageModel:
         docs = docs.select("doc_id", whole_text())
         vocabulary = materialize(count_terms(docs, lambda: lower_words))
         word_uses, different_words = vocabulary.agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
-        frequent, texts = frequent_terms(vocabulary, frequent_words), docs.count()
-        uses = frequent["uses"].to_numpy()
+        words = vocabulary.toArrow() if frequent_words is None else frequent_terms(vocabulary, frequent_words)
+        words, uses = _by_hash(words)
+        texts = docs.count()
+        if weight_bits is None:
+            weight_bits = max(round(math.log2(word_uses + texts + 1)), _LEAST_WEIGHT_BITS)
         classes = WordClasses.by_frequency(np.append(uses, [word_uses - uses.sum() + 1, texts + 1]))
         weights = np.zeros(((1 << weight_bits) // _CHOICES, _CHOICES), np.float32)
-        max_ent = MaxEnt(FrequentTerms(frequent["term"]), classes, features, np.exp(weights))
+        max_ent = MaxEnt(words, classes, features, np.exp(weights))
 
         curvature = np.zeros_like(weights)
         for update in range(updates):
             batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update)
-            counts = sum_over_texts(batch, max_ent.count_features, 2 * weights.size)
-            observed, expected = counts.astype(np.float32).reshape(-1, 2, _CHOICES).swapaxes(0, 1)
-            curvature = (curvature + observed + expected) / 2
-            # The features of one token overlap in what they predict, so each takes only a part of its own best step.
-            step = (observed - expected) / (curvature + _DAMPING) / math.sqrt(len(features))
-            weights += step.clip(-_MAX_STEP, _MAX_STEP)
-            max_ent = dataclasses.replace(max_ent, factors=np.exp(weights))
+            _take_step(weights, curvature, _feature_counts(batch, max_ent), len(features))
+            np.exp(weights, out=max_ent.factors)
         return cls(max_ent, vocabulary, uses, texts, word_uses, different_words)
 
     @property
@@ -198,11 +238,12 @@ class LanguageModel:
             places, rare = max_ent.words.split(words)
             n_words, n_rare = np.diff(words.offsets), run_sums(places == len(max_ent.words), words.offsets)
             known = run_sums(log_counts[places], words.offsets) + math.log10(texts + 1)
+            log_probabilities = max_ent.log_probabilities(places, words.offsets, words.hashes())
             return {
                 "n_tokens": n_words + 1,
                 "n_known": n_words - n_rare + (texts > 0),
                 "base_score": known - (n_words + 1) * log_total,
-                "score": max_ent.log_probabilities(places, words.offsets) / math.log(10) - n_rare * log_rare_total,
+                "score": log_probabilities / math.log(10) - n_rare * log_rare_total,
                 "rare": rare,
             }
 
@@ -211,3 +252,37 @@ class LanguageModel:
         log_count = F.log10(F.col("uses") + 1)
         values = {"n_known": F.lit(1), "base_score": log_count, "score": log_count}
         return add_rare_terms(partial, self.vocabulary, values)
+
+
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    return Terms(np.array([0, len(words)]), np.arange(len(words)), words).hashes()
+
+
+def _by_hash(vocabulary: pa.Table) -> tuple[HashedWords, np.ndarray]:
+    """The words of a vocabulary and their uses, in the order of their hashes."""
+    hashes = np.concatenate([np.zeros(0, np.uint64), *map(_hashes_of, vocabulary["term"].chunks)])
+    order = np.argsort(hashes)
+    return HashedWords(hashes[order]), vocabulary["uses"].to_numpy()[order]
+
+
+def _feature_counts(docs: DataFrame, max_ent: MaxEnt) -> np.ndarray:
+    """For each row of weights, the observed and the expected counts of its features in all the texts."""
+    context = docs.sparkSession.sparkContext
+    # Each task hands on counts for the whole table, so there are no more tasks than cores.
+    docs, shared = docs.coalesce(context.defaultParallelism), context.broadcast(max_ent)
+    try:
+        counts = sum_over_texts(docs, lambda *batch: shared.value.count_features(*batch), 2 * max_ent.factors.size)
+    finally:
+        shared.destroy()
+    return counts.reshape(-1, 2, _CHOICES)
+
+
+def _take_step(weights: np.ndarray, curvature: np.ndarray, counts: np.ndarray, features: int) -> None:
+    """Move the weights and their curvature in place, some rows at a time so that the table is never copied."""
+    for start in range(0, len(weights), _STEP_ROWS):
+        rows = slice(start, start + _STEP_ROWS)
+        observed, expected = counts[rows].astype(np.float32).swapaxes(0, 1)
+        curvature[rows] = (curvature[rows] + observed + expected) / 2
+        # The features of one token overlap in what they predict, so each takes only a part of its own best step.
+        step = (observed - expected) / (curvature[rows] + _DAMPING) / math.sqrt(features)
+        weights[rows] += step.clip(-_MAX_STEP, _MAX_STEP)
