@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyweir.functions.dates import period_of, periods_near
 from tallyweir.functions.text import phrase
 from tallyweir.operators.dedup import KEY, keyed_entries
-from tallyweir.operators.near_matches import MAX_EDITS, near_keys
+from tallyweir.operators.near_matches import MAX_EDITS
 from tallyweir.operators.pruning import entries_around
-from tallyweir.operators.skew import lookup
+from tallyweir.operators.skew import join_in_tiles, lookup
 from tallyweir.storage.scratch import materialize
 
 EVIDENCE = ("name_agreement", "amount_agreement", "hand_typed")
@@ -31,20 +31,15 @@ _CLOSE_AMOUNT = 0.05
 def candidate_pairs(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Pairs of a row's key and an ``entry_id`` of the same account within two weeks, with their evidence.
 
-    Every entry with the row's amount and nearly its name is a candidate. So is each day's first entry in every
-    block that the row falls into: its amount and words, its amount and one word, its amount alone, its words and
-    a close amount, and its words alone. An entry can thus hide only one that resembles the row in the same way,
-    and a crowded block gives a row no more pairs than it has days.
+    Every entry with the row's amount or with its words is a candidate. Copies of an entry count once. Candidates
+    that agree in words, amount, evidence and distance share a pair, which has their lowest id and their number as
+    ``entries``, so none hides a better match or is missing from the counts.
     """
     stated = materialize(rows.select(*KEY).distinct().withColumn("phrase", phrase("name_key")))
-    first = F.min(F.struct(F.col("id").alias("entry_id"), F.isnull("import_id").alias("hand_typed"))).alias("first")
-    booked = keyed_entries(entries_around(entries, stated, days=_DECOY_DAYS)).groupBy(*KEY).agg(first)
-    booked = materialize(booked.select(*KEY, "first.*", phrase("name_key").alias("phrase")))
-    described = booked.selectExpr("*", "cents as other_cents", "phrase as other_phrase")
-
-    fields = (*KEY, "phrase", "entry_id", "hand_typed", "other_cents", "other_phrase", "other_name", "days_apart")
-    near = near_keys(stated, described.drop("phrase"), _DECOY_DAYS)
-    found = near.select(*fields).union(_with_first_entries(stated, described).select(*fields)).distinct()
+    booked = keyed_entries(entries_around(entries, stated, days=_DECOY_DAYS))
+    booked = booked.groupBy(*KEY, F.isnull("import_id").alias("hand_typed")).agg(F.min("id").alias("entry_id"))
+    found = _with_entries(stated, materialize(booked.withColumn("phrase", phrase("name_key"))))
+
     shared, every = (
         F.size(how(_words("phrase"), _words("other_phrase"))) for how in (F.array_intersect, F.array_union)
     )
@@ -60,12 +55,14 @@ def candidate_pairs(rows: DataFrame, entries: DataFrame) -> DataFrame:
     is_close = difference <= F.col("cents") * _CLOSE_AMOUNT
     amount_agreement = F.when(difference == 0, "same").when(is_close, "close").otherwise("different")
     evidence = (name_agreement.alias("name_agreement"), amount_agreement.alias("amount_agreement"), "hand_typed")
-    return materialize(found.select(*KEY, "entry_id", *evidence, "days_apart"))
+    alike = found.groupBy(*KEY, "other_phrase", "other_cents", *evidence, "days_apart")
+    pairs = alike.agg(F.min("entry_id").alias("entry_id"), F.count("*").alias("entries"))
+    return materialize(pairs.select(*KEY, "entry_id", *EVIDENCE, "days_apart", "entries"))
 
 
 def fit(pairs: DataFrame) -> DataFrame:
     """The model: the ``match_probability`` of each evidence at each distance in days."""
-    counts = pairs.groupBy(*EVIDENCE, "days_apart").count()
+    counts = pairs.groupBy(*EVIDENCE, "days_apart").agg(F.sum("entries").alias("count"))
     # These windows have one row per distance. A distance above 0 stands for two days, one in each direction.
     same_evidence = Window.partitionBy(*EVIDENCE)
     decoys = F.sum(F.when(F.col("days_apart") > _MATCH_DAYS, F.col("count")).otherwise(0)).over(same_evidence)
@@ -96,22 +93,18 @@ def _words(name: str) -> Column:
     return F.array_remove(F.array_distinct(F.split(name, " ")), "")
 
 
-def _blocks(band_shifts: tuple[int, ...]) -> Column:
-    """The hashes of a key's blocks. Close amounts lie in one band or in neighbouring ones."""
-    band = F.floor(F.log("cents") / -F.log1p(F.lit(-_CLOSE_AMOUNT)))
-    by_amount = F.array(F.xxhash64(F.lit("amount"), "cents"), F.xxhash64(F.lit("both"), "cents", "phrase"))
-    by_word = F.transform(_words("phrase"), lambda word: F.xxhash64(F.lit("word"), "cents", word))
-    by_words = F.array(F.xxhash64("phrase"), *(F.xxhash64("phrase", band + shift) for shift in band_shifts))
-    return F.when(F.col("phrase") == "", by_amount).otherwise(F.concat(by_amount, by_word, by_words))
-
-
-def _with_first_entries(stated: DataFrame, booked: DataFrame) -> DataFrame:
-    """Pair keys with the first imported and the first hand-typed entry of each nearby day in each of their blocks."""
-    entry = F.min(F.struct("entry_id", "other_cents", "other_phrase", F.col("name_key").alias("other_name")))
-    days = booked.withColumn("block", F.explode(_blocks((0,)))).groupBy("account_id", "block", "date", "hand_typed")
-    firsts = days.agg(entry.alias("entry")).withColumn("period", period_of("date", _DECOY_DAYS))
-    probes = stated.withColumn("block", F.explode(_blocks((-1, 0, 1))))
-    probes = probes.withColumn("period", F.explode(periods_near("date", _DECOY_DAYS)))
-    pairs = probes.join(firsts.withColumnRenamed("date", "other_date"), ["account_id", "block", "period"])
-    dated = pairs.select("*", "entry.*", F.abs(F.datediff("date", "other_date")).alias("days_apart"))
+def _in_blocks(keys: DataFrame) -> DataFrame:
+    """Each key in the ``block`` of its amount and, if it has words, in that of its words, which hold no digits."""
+    blocks = F.array_remove(F.array(F.col("cents").cast("string"), "phrase"), "")
+    return keys.select("*", F.posexplode(blocks).alias("by_words", "block"))
+
+
+def _with_entries(stated: DataFrame, booked: DataFrame) -> DataFrame:
+    """Pair each key once with every entry of a nearby day that shares a block with it."""
+    others = {"date": "other_date", "cents": "other_cents", "name_key": "other_name", "phrase": "other_phrase"}
+    members = _in_blocks(booked).withColumn("period", period_of("date", _DECOY_DAYS)).withColumnsRenamed(others)
+    probes = _in_blocks(stated).withColumn("period", F.explode(periods_near("date", _DECOY_DAYS)))
+    pairs = join_in_tiles(probes, members, ["account_id", "by_words", "block", "period"], "entry_id")
+    once = pairs.where("by_words = 0 or cents != other_cents")
+    dated = once.withColumn("days_apart", F.abs(F.datediff("date", "other_date")))
     return dated.where(F.col("days_apart") <= _DECOY_DAYS)

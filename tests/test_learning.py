@@ -109,6 +109,31 @@ def test_unrelated_entries_remove_no_candidate(spark):
     assert {pair.entry_id for pair in pairs.collect()} >= set(related)
 
 
+def test_weaker_entries_hide_no_match_and_all_are_counted(spark, as_if_large):
+    rows = importable(frame(spark, [(1, 0, "a0", str(day(0)), "-1000", "QRIS KOPI SENJA")], "import_rows"))
+    cases = [
+        ("QRIS KOPI SENJA", 107_000, 9, "same", "different"),
+        ("QRIS KOPI SENJA 4711", 103_000, 9, "same_words", "close"),
+        ("QRIS KOPI SENJA", 103_000, 9, "same", "close"),
+        ("QRIS KOPI SENJA", 103_000, None, "same", "close"),
+        ("KOPI KENANGAN", 100_000, 9, "some_words", "same"),
+        ("TOKO SENJA", 100_000, 9, "some_words", "same"),
+        ("KOPI SENJA", 100_000, 9, "most_words", "same"),
+        ("QRIS KOPI SENJA", 100_000, 9, "same", "same"),
+        ("TOKO SENJA 12", 100_000, 9, "some_words", "same"),
+    ]
+    entries = [
+        (str(number), "a0", day(0), name, -cents, None, None, import_id)
+        for number, (name, cents, import_id, *_) in enumerate(cases)
+    ]
+    pairs = matcher.candidate_pairs(rows, frame(spark, entries, "ledger_entries"))
+    assert bag(pairs.select("entry_id", *matcher.EVIDENCE)) == bag(
+        (str(number), *case[3:], case[2] is None) for number, case in enumerate(cases[:-1])
+    )
+    fitted = matcher.fit(pairs).where("name_agreement = 'some_words'").first()
+    assert fitted.match_probability == pytest.approx((3 - 0.5 / 7) / (3 + 1))
+
+
 def test_planted_duplicates_are_told_from_coincidences(spark, tmp_path):
     pick = random.Random(0)
     shops = [made_up_word(pick) for _ in range(30)]
