@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyweir.llm.batches import Kernel, whole_text, with_kernel
 from tallyweir.llm.encoders import DEFAULT_THREADS, PROBES, PieceEncoder, TokenizerFile, drop_word_cache, limit_threads
 from tallyweir.llm.piece_model import MARKER, Kind, PieceModel
+from tallyweir.llm.pre_tokens import cut
 from tallyweir.llm.terms import Terms, as_lists, list_offsets, offsets_of, owners_of, run_sums
 
 
@@ -18,8 +19,8 @@ def encode_pieces(docs: DataFrame, model: TokenizerFile, *, threads: int = DEFAU
     """Add the piece ``ids`` of each whole ``text``, their number ``n_tokens``, and two checks.
 
     Each task encodes its different words in batches, on ``threads`` threads. ``parity`` tells whether the
-    ``sentencepiece`` library gives the same ids for every word of the text. ``round_trip`` tells whether the ids
-    decode to exactly the text, which they need not if the model normalizes.
+    ``sentencepiece`` library normalizes the text alike and gives the same ids for every word of it. ``round_trip``
+    tells whether the ids decode to exactly the text, which they need not if the model normalizes.
 
     No begin or end ids are added. A null or empty text has no ids, and a long one is never cut off. Every row gets
     its own result, also if it is repeated, and other columns pass through unless they bear a result's name.
@@ -31,12 +32,12 @@ def encode_pieces(docs: DataFrame, model: TokenizerFile, *, threads: int = DEFAU
         decoder = PieceDecoder(encoder.model)
 
         def encode(texts: pa.Array) -> dict:
-            words = encoder.pre_tokens(texts)
+            words, normalized_alike = encoder.checked_pre_tokens(texts)
             ids = encoder.ids_of(words)
             return {
                 "ids": ids,
                 "n_tokens": pc.list_value_length(ids),
-                "parity": encoder.has_parity(words),
+                "parity": normalized_alike & encoder.has_parity(words),
                 "round_trip": pc.equal(decoder(ids), texts),
             }
 
@@ -78,6 +79,12 @@ class RebuiltEncoder(PieceEncoder):
     def normalize(self, texts: list[str]) -> list[str]:
         return list(map(self._normalizer.normalize_str, texts))
 
+    def checked_pre_tokens(self, texts: pa.Array) -> tuple[Terms, np.ndarray]:
+        """The ``pre_tokens``, and for each text whether both libraries normalize it alike."""
+        strings = texts.to_pylist()
+        own, expected = (pa.array(normalize(strings), pa.string()) for normalize in (self.normalize, super().normalize))
+        return cut(own, self._rule), pc.equal(own, expected).to_numpy(zero_copy_only=False)
+
     def encode_pre_tokens(self, pre_tokens: list[str]) -> list[list[int]]:
         ids = [each.ids for each in self._segmenter.encode_batch_fast(pre_tokens, add_special_tokens=False)]
         if ids != (expected := super().encode_pre_tokens(pre_tokens)):

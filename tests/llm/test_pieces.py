@@ -104,6 +104,17 @@ def test_a_difference_between_the_libraries_is_reported():
     assert encoder.has_parity(words).tolist() == [True, False, True]
 
 
+def test_a_difference_between_the_normalizers_is_reported(spark):
+    original, encoder, _ = tokenizers_of("unigram with bytes")
+    # Made up for the test: the rebuilt character map loses a mark that follows a letter which it replaces.
+    texts = ["ab cd", "ａ\N{COMBINING LOW LINE}b", "ａb", ""]
+    assert encoder.normalize(texts)[1] != original.normalize(texts[1])
+    model = TokenizerFile("made_up.model", made_up_unigram_model(True))
+    rows = encode_pieces(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.parity for row in rows] == [row.ids == original.encode(row.text) for row in rows]
+    assert [row.parity for row in rows] == [True, False, True, True]
+
+
 def test_a_damaged_model_is_refused(spark):
     with pytest.raises(ValueError, match="damaged"):
         encode_pieces(documents(spark, []), TokenizerFile("cut.model", TokenizerFile.read(PIECE_MODEL).content[:1001]))
