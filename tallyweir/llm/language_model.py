@@ -3,6 +3,10 @@
 The softmax is factored by classes (Goodman, 2001), and each class by subclasses: a word is a few choices among
 sixteen, fewest for the most frequent. The score of a choice is its log share of the training text plus one weight
 for each n-gram or skip feature of the history, and all weights are hashed into one table (Mikolov et al., 2011).
+
+A model that outgrows one task is divided along its tree. The top chooses among the common words and some groups,
+to which all other words are dealt by their hashes. Each group is a subtree with its own words and table of weights,
+and the uses of its words are shuffled to it together with their histories.
 """
 
 import dataclasses
@@ -11,13 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.batches import whole_text, with_kernel
+from tallyweir.llm.batches import in_slices, in_small_batches, whole_text, with_kernel
 from tallyweir.llm.tables import COUNT, sum_over_texts
 from tallyweir.llm.term_sums import RARE_TERMS, FrequentTerms, add_rare_terms, count_terms, frequent_terms
-from tallyweir.llm.terms import GOLDEN, Terms, lower_words, mix, owners_of, run_sums
+from tallyweir.llm.terms import GOLDEN, Terms, lower_words, mix, offsets_of, owners_of, run_sums
+from tallyweir.operators.skew import lookup
 from tallyweir.storage.scratch import materialize
 
 # The features, each as the distances back to the words that it joins: bigram, trigram and a bigram that skips a word.
@@ -27,10 +32,17 @@ _CHOICES = 16
 _ALL_CHOICES = np.ones(_CHOICES, np.float32)
 _BATCH_TOKENS = 4096
 _LEAST_WEIGHT_BITS = 21
+# A model with more weights or words than these is divided, and only the common words stay outside the groups.
+_UNDIVIDED_WEIGHT_BITS, _UNDIVIDED_WORDS = 22, 1 << 19
+_COMMON_WORDS = 1 << 12
 _STEP_ROWS = 1 << 15
 # Curvature added to every weight's, which damps the steps of rare features, and the largest step of any weight.
 _DAMPING, _MAX_STEP = 10.0, 1.5
 
+Features = tuple[tuple[int, ...], ...]
+# By distance, the hash of the word that stands so far before each of some tokens.
+Earlier = dict[int, np.ndarray]
+
 
 @dataclasses.dataclass(frozen=True)
 class WordClasses:
@@ -63,25 +75,36 @@ class WordClasses:
 
 
 class HashedWords(FrequentTerms):
-    """Words that travel with tasks as their sorted 64-bit hashes, eight bytes each however long they are."""
+    """Words that travel with tasks as their sorted 64-bit hashes, eight bytes each however long they are.
+
+    Any ``groups`` take the places after theirs, and each other word then has the place of its group.
+    """
 
-    def __init__(self, hashes: np.ndarray):
-        self._hashes = hashes
+    def __init__(self, hashes: np.ndarray, groups: int = 0):
+        self.hashes, self.groups = hashes, groups
 
     def __len__(self) -> int:
-        return len(self._hashes)
+        return len(self.hashes) + self.groups
 
     def places(self, terms: Terms) -> np.ndarray:
+        return self.places_and_hashes(terms)[0]
+
+    def places_and_hashes(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the hash of each term."""
         hashes = _hashes_of(terms.distinct)
-        places = np.searchsorted(self._hashes, hashes).astype(np.int32)
-        if len(self):
-            places[self._hashes.take(places, mode="clip") != hashes] = len(self)
-        return places[terms.codes]
+        return self.find(hashes)[terms.codes], hashes[terms.codes]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the words with these hashes."""
+        places = np.searchsorted(self.hashes, hashes).astype(np.int32)
+        others = self.hashes.take(places, mode="clip") != hashes if len(self.hashes) else slice(None)
+        places[others] = len(self.hashes) + hashes[others] % max(self.groups, 1)
+        return places
 
 
 @dataclasses.dataclass(frozen=True)
 class MaxEnt:
-    """The part of the model that travels with tasks.
+    """A part of the model that fits a task.
 
     Its tokens are the modelled ``words``, then one for all other words, then the end of a text. The weights are
     held as their exponentials, the ``factors``, so a softmax takes only products.
@@ -89,7 +112,7 @@ class MaxEnt:
 
     words: FrequentTerms
     classes: WordClasses
-    features: tuple[tuple[int, ...], ...]
+    features: Features
     factors: np.ndarray
 
     def __getstate__(self) -> dict:
@@ -108,10 +131,15 @@ class MaxEnt:
         As history, words are told apart by their ``hashes``, which a trained model needs, or else by their places.
         """
         tokens, hashes, offsets = self._with_ends(places, places if hashes is None else hashes, offsets)
+        earlier = _earlier(hashes, offsets, self.features, start=len(self.words) + 2)
+        return run_sums(np.log(self.probabilities(tokens, earlier)), offsets)
+
+    def probabilities(self, tokens: np.ndarray, earlier: Earlier) -> np.ndarray:
+        """The probability of each token after its history."""
         probability = np.ones(len(tokens))
-        for at, _, chosen, odds in self._choices(tokens, hashes, offsets):
+        for at, _, chosen, odds in self._choices(tokens, earlier):
             probability[at] *= odds.take(np.arange(0, odds.size, _CHOICES) + chosen) / (odds @ _ALL_CHOICES)
-        return run_sums(np.log(probability), offsets)
+        return probability
 
     def count_features(self, texts: pa.Array, counts: np.ndarray) -> None:
         """Add up, for each row of weights, how often its sixteen features are observed and how often expected.
@@ -120,12 +148,16 @@ class MaxEnt:
         unbiased and touches one weight instead of sixteen. The draw is a hash of the text and the place in it.
         """
         words = lower_words(texts)
-        tokens, hashes, offsets = self._with_ends(self.words.places(words), words.hashes(), words.offsets)
+        tokens, hashes, offsets = self._with_ends(*self.words.places_and_hashes(words), words.offsets)
         owners = owners_of(offsets)
         seeds = mix(((np.arange(len(tokens)) - offsets[owners]) << 32 | tokens).astype(np.uint64) + GOLDEN)
         seeds = mix(seeds + np.add.reduceat(seeds, offsets[:-1])[owners])
+        self.count_choices(tokens, _earlier(hashes, offsets, self.features, start=len(self.words) + 2), seeds, counts)
+
+    def count_choices(self, tokens: np.ndarray, earlier: Earlier, seeds: np.ndarray, counts: np.ndarray) -> None:
+        """``count_features`` for single tokens, each with its history and the seed of its draws."""
         running = np.tri(_CHOICES, dtype=np.float32)
-        for at, rows, chosen, odds in self._choices(tokens, hashes, offsets):
+        for at, rows, chosen, odds in self._choices(tokens, earlier):
             uniform = (seeds.take(at) * (2 * rows[0] + 1).view(np.uint64) >> 40).astype(np.float32) / (1 << 24)
             below = running @ odds.T
             drawn = (below[:-1] < below[-1] * uniform).view(np.uint8).sum(0, dtype=np.uint8)
@@ -136,10 +168,9 @@ class MaxEnt:
         tokens = np.insert(places, offsets[1:], len(self.words) + 1)
         return tokens, np.insert(hashes, offsets[1:], 0), offsets + np.arange(len(offsets))
 
-    def _choices(self, tokens: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _choices(self, tokens: np.ndarray, earlier: Earlier) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of the choices that lead to the tokens: their tokens, weight rows, outcomes and sixteen odds."""
         leaves, root = len(self.words) + 2, len(self.classes.shares) - 1
-        place_in_text = np.arange(len(tokens)) - offsets[owners_of(offsets)]
         shift = 64 - (len(self.factors) - 1).bit_length()
         for start in range(0, len(tokens), _BATCH_TOKENS):
             at = np.arange(start, min(start + _BATCH_TOKENS, len(tokens)))
@@ -147,8 +178,7 @@ class MaxEnt:
             for number, distances in enumerate(self.features):
                 histories[number] = (number + 1) << 32
                 for distance in distances:
-                    earlier = np.where(place_in_text[at] >= distance, hashes.take(at - distance, mode="clip"), leaves)
-                    histories[number] = mix(histories[number] + earlier.astype(np.uint64))
+                    histories[number] = mix(histories[number] + earlier[distance][start : start + len(at)])
             nodes = tokens[at]
             while len(at):
                 parents = self.classes.parent.take(nodes)
@@ -167,6 +197,9 @@ class LanguageModel:
 
     Tokens are the words of a text, with A to Z in lower case, and then its end. The words that share one token
     divide its probability by their counts plus one, and all unseen words together count as one word.
+
+    If the model is divided, ``max_ent`` is its top and ``groups`` has a row for each subtree, in which the unseen
+    words of that group count as one.
     """
 
     max_ent: MaxEnt
@@ -175,6 +208,7 @@ class LanguageModel:
     texts: int
     word_uses: int
     different_words: int
+    groups: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -183,14 +217,16 @@ class LanguageModel:
         *,
         frequent_words: int | None = None,
         weight_bits: int | None = None,
-        features: tuple[tuple[int, ...], ...] = FEATURES,
+        features: Features = FEATURES,
         updates: int = 4,
     ) -> "LanguageModel":
         """Train on every whole ``text``; null is empty.
 
-        The model grows with the texts, and each task holds all of it. Every word gets a token of its own, unless
-        only so many ``frequent_words`` are asked for. There are ``2 ** weight_bits`` weights: by default about one
-        for each training token, and two million at least.
+        The model grows with the texts. Every word gets a token of its own, and there are ``2 ** weight_bits``
+        weights: by default about one for each training token, and two million at least. A model of more than four
+        million weights or half a million words is divided: those weights go to the groups, the top has up to four
+        million more, and neither the driver nor any task holds more than one of these parts. If only so many
+        ``frequent_words`` are asked for, the others share a token and the model stays in one piece.
 
         The texts are dealt into ``updates`` batches by a hash. For each batch all tasks compute the gradient at
         the same weights, and one step follows, scaled for each weight by its recent curvature. The weights
@@ -199,21 +235,29 @@ class LanguageModel:
         docs = docs.select("doc_id", whole_text())
         vocabulary = materialize(count_terms(docs, lambda: lower_words))
         word_uses, different_words = vocabulary.agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
-        words = vocabulary.toArrow() if frequent_words is None else frequent_terms(vocabulary, frequent_words)
-        words, uses = _by_hash(words)
         texts = docs.count()
-        if weight_bits is None:
-            weight_bits = max(round(math.log2(word_uses + texts + 1)), _LEAST_WEIGHT_BITS)
-        classes = WordClasses.by_frequency(np.append(uses, [word_uses - uses.sum() + 1, texts + 1]))
+        sized_bits = max(round(math.log2(word_uses + texts + 1)), _LEAST_WEIGHT_BITS)
+        weight_bits, groups = sized_bits if weight_bits is None else weight_bits, None
+        if frequent_words is None and (weight_bits > _UNDIVIDED_WEIGHT_BITS or different_words > _UNDIVIDED_WORDS):
+            group_bits = max(max(weight_bits, sized_bits) - _LEAST_WEIGHT_BITS, 1)
+            words, uses = _by_hash(frequent_terms(vocabulary, _COMMON_WORDS), 1 << group_bits)
+            groups = _fit_groups(docs, words, features, max(weight_bits - group_bits, 5), updates)
+            other_uses = [*(_group_uses(vocabulary, words) + 1), 0]
+            weight_bits = min(weight_bits, _UNDIVIDED_WEIGHT_BITS)
+        else:
+            words = vocabulary.toArrow() if frequent_words is None else frequent_terms(vocabulary, frequent_words)
+            words, uses = _by_hash(words)
+            other_uses = [word_uses - uses.sum() + 1]
+        classes = WordClasses.by_frequency(np.append(uses, [*other_uses, texts + 1]))
         weights = np.zeros(((1 << weight_bits) // _CHOICES, _CHOICES), np.float32)
         max_ent = MaxEnt(words, classes, features, np.exp(weights))
 
         curvature = np.zeros_like(weights)
         for update in range(updates):
-            batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(updates)) == update)
+            batch = docs.where(_update_of(updates) == update)
             _take_step(weights, curvature, _feature_counts(batch, max_ent), len(features))
             np.exp(weights, out=max_ent.factors)
-        return cls(max_ent, vocabulary, uses, texts, word_uses, different_words)
+        return cls(max_ent, vocabulary, uses, texts, word_uses, different_words, groups)
 
     @property
     def train_tokens(self) -> int:
@@ -231,24 +275,31 @@ class LanguageModel:
         """
         max_ent, log_counts, texts = self.max_ent, np.log10(np.append(self.frequent_uses, 0) + 1), self.texts
         log_total = math.log10(self.train_tokens + self.different_words + (texts > 0) + 1)
-        log_rare_total = math.log10(self.word_uses + self.different_words + 1 - (self.frequent_uses + 1).sum())
+        rare_total = self.word_uses + self.different_words + 1 - (self.frequent_uses + 1).sum()
+        is_divided = self.groups is not None
+        log_rare_total = 0 if is_divided else math.log10(rare_total)
 
         def score(batch: pa.Array) -> dict:
             words = lower_words(batch)
-            places, rare = max_ent.words.split(words)
-            n_words, n_rare = np.diff(words.offsets), run_sums(places == len(max_ent.words), words.offsets)
-            known = run_sums(log_counts[places], words.offsets) + math.log10(texts + 1)
-            log_probabilities = max_ent.log_probabilities(places, words.offsets, words.hashes())
+            places, hashes = max_ent.words.places_and_hashes(words)
+            n_words, n_rare = np.diff(words.offsets), run_sums(places >= len(max_ent.words.hashes), words.offsets)
+            known = run_sums(log_counts.take(places, mode="clip"), words.offsets) + math.log10(texts + 1)
+            log_probabilities = max_ent.log_probabilities(places, words.offsets, hashes)
             return {
                 "n_tokens": n_words + 1,
                 "n_known": n_words - n_rare + (texts > 0),
                 "base_score": known - (n_words + 1) * log_total,
                 "score": log_probabilities / math.log(10) - n_rare * log_rare_total,
-                "rare": rare,
+                "rare": n_rare if is_divided else max_ent.words.split(words)[1],
             }
 
-        schema = f"n_tokens bigint, n_known bigint, base_score double, score double, {RARE_TERMS}"
-        partial = with_kernel(docs.select("doc_id", "text"), lambda: score, schema, whole_text()).drop("text")
+        rare = "rare bigint" if is_divided else RARE_TERMS
+        schema = f"n_tokens bigint, n_known bigint, base_score double, score double, {rare}"
+        docs, key = docs.select("doc_id", "text"), F.xxhash64("doc_id", "text")
+        if is_divided:
+            partial = with_kernel(docs.withColumn("key", key), lambda: score, schema, whole_text()).drop("text")
+            return _add_groups(partial, _score_groups(docs, key, max_ent.words, max_ent.features, self.groups))
+        partial = with_kernel(docs, lambda: score, schema, whole_text()).drop("text")
         log_count = F.log10(F.col("uses") + 1)
         values = {"n_known": F.lit(1), "base_score": log_count, "score": log_count}
         return add_rare_terms(partial, self.vocabulary, values)
@@ -258,11 +309,25 @@ def _hashes_of(words: pa.Array) -> np.ndarray:
     return Terms(np.array([0, len(words)]), np.arange(len(words)), words).hashes()
 
 
-def _by_hash(vocabulary: pa.Table) -> tuple[HashedWords, np.ndarray]:
+def _by_hash(vocabulary: pa.Table, groups: int = 0) -> tuple[HashedWords, np.ndarray]:
     """The words of a vocabulary and their uses, in the order of their hashes."""
     hashes = np.concatenate([np.zeros(0, np.uint64), *map(_hashes_of, vocabulary["term"].chunks)])
     order = np.argsort(hashes)
-    return HashedWords(hashes[order]), vocabulary["uses"].to_numpy()[order]
+    return HashedWords(hashes[order], groups), vocabulary["uses"].to_numpy()[order]
+
+
+def _update_of(updates: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(max(updates, 1)))
+
+
+def _distances(features: Features) -> list[int]:
+    return sorted(set().union(*features))
+
+
+def _earlier(hashes: np.ndarray, offsets: np.ndarray, features: Features, start: int) -> Earlier:
+    """The history of each token of some texts, with ``start`` for what lies before a text."""
+    place_in_text, hashes = np.arange(len(hashes)) - offsets[owners_of(offsets)], hashes.astype(np.uint64, copy=False)
+    return {back: np.where(place_in_text >= back, np.roll(hashes, back), start) for back in _distances(features)}
 
 
 def _feature_counts(docs: DataFrame, max_ent: MaxEnt) -> np.ndarray:
@@ -286,3 +351,128 @@ def _take_step(weights: np.ndarray, curvature: np.ndarray, counts: np.ndarray, f
         # The features of one token overlap in what they predict, so each takes only a part of its own best step.
         step = (observed - expected) / (curvature[rows] + _DAMPING) / math.sqrt(features)
         weights[rows] += step.clip(-_MAX_STEP, _MAX_STEP)
+
+
+def _group_uses(vocabulary: DataFrame, words: HashedWords) -> np.ndarray:
+    """How often the words of each group are used."""
+    placed = with_kernel(
+        vocabulary, lambda: lambda terms: {"place": words.find(_hashes_of(terms))}, "place int", F.col("term")
+    )
+    totals = dict(placed.where(F.col("place") >= len(words.hashes)).groupBy("place").sum("uses").collect())
+    return np.array([totals.get(place, 0) for place in range(len(words.hashes), len(words))])
+
+
+def _deal_uses(docs: DataFrame, tag: Column, words: HashedWords, features: Features) -> DataFrame:
+    """For each slice of the texts and each ``group``, the ``count`` and the packed ``uses`` of its words.
+
+    A use is the ``tag`` of its text, the hash of its word, and 32 bits of the hash of each word of its history.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        for batch in batches:
+            tags = batch["tag"].to_numpy()
+            for (texts,) in in_slices(batch["text"]):
+                terms = lower_words(texts)
+                places, hashes = words.places_and_hashes(terms)
+                at = np.flatnonzero(places >= len(words.hashes))
+                groups = (places[at] - len(words.hashes)).astype(np.min_scalar_type(words.groups))
+                at, counts = at[np.argsort(groups, kind="stable")], np.bincount(groups)
+                earlier = (each[at].astype(np.uint32) for each in _earlier(hashes, terms.offsets, features, 0).values())
+                fields, tags = [tags[owners_of(terms.offsets)[at]], hashes[at], *earlier], tags[len(texts) :]
+                filled, ends = np.flatnonzero(counts), offsets_of(counts)
+                packed = (b"".join(field[ends[group] : ends[group + 1]] for field in fields) for group in filled)
+                uses = pa.array([pa.compress(each, "zstd", asbytes=True) for each in packed], pa.binary())
+                yield pa.record_batch({"group": filled, "count": counts[filled], "uses": uses})
+
+    tagged = in_small_batches(docs).select(whole_text(), tag.alias("tag"))
+    return tagged.mapInArrow(deal, "group bigint, count bigint, uses binary")
+
+
+def _unpack_uses(dealt: pa.Table, features: Features) -> tuple[np.ndarray, np.ndarray, Earlier]:
+    """The tags, the words' hashes and the histories in some rows of ``_deal_uses``."""
+    distances, ends = _distances(features), offsets_of(dealt["count"].to_numpy())
+    fields = [np.empty(ends[-1], kind) for kind in (np.int64, np.uint64, *[np.uint32] * len(distances))]
+    places = offsets_of([field.itemsize for field in fields])
+    for packed, start, count in zip(dealt["uses"], ends, np.diff(ends)):
+        plain = pa.decompress(packed.as_buffer(), count * places[-1], "zstd")
+        for field, place in zip(fields, places):
+            field[start : start + count] = np.frombuffer(plain, field.dtype, count, count * place)
+    return fields[0], fields[1], dict(zip(distances, fields[2:]))
+
+
+def _subtree(hashes: np.ndarray, uses: np.ndarray, features: Features, weights: np.ndarray) -> MaxEnt:
+    """The choice of a word within its group. Unseen words count as one use, and no text ends here."""
+    classes = WordClasses.by_frequency(np.append(uses, [1, 0]))
+    return MaxEnt(HashedWords(hashes), classes, features, np.exp(weights, dtype=np.float32).reshape(-1, _CHOICES))
+
+
+def _fit_groups(docs: DataFrame, words: HashedWords, features: Features, weight_bits: int, updates: int) -> DataFrame:
+    """Each ``group`` with the ``hashes`` and ``uses`` of its words and its ``weights``, in half precision.
+
+    No weight of one group bears on the likelihood of another, so a task takes all the steps of a group by itself.
+    """
+
+    def fit(group: tuple[pa.Scalar], dealt: pa.Table) -> pa.Table:
+        pa.set_memory_pool(pa.system_memory_pool())
+        update_of, hashes, earlier = _unpack_uses(dealt.drop_null(), features)
+        seeds = mix(hashes + update_of.view(np.uint64))
+        for history in earlier.values():
+            seeds = mix(seeds + history)
+        # Uses with equal seeds are alike, so numbering them in this order doesn't depend on how they arrived.
+        seeds[np.argsort(seeds)] += mix(np.arange(len(seeds), dtype=np.uint64))
+        hashes, tokens, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        weights, curvature = np.zeros((2, (1 << weight_bits) // _CHOICES, _CHOICES), np.float32)
+        max_ent = _subtree(hashes, uses, features, weights)
+        for update in range(updates):
+            at, counts = np.flatnonzero(update_of == update), np.zeros(2 * weights.size, COUNT)
+            max_ent.count_choices(tokens[at], {back: each[at] for back, each in earlier.items()}, seeds[at], counts)
+            _take_step(weights, curvature, counts.reshape(-1, 2, _CHOICES), len(features))
+            np.exp(weights, out=max_ent.factors)
+        parts = {"hashes": hashes, "uses": uses, "weights": weights.astype(np.float16)}
+        return pa.table({"group": [group[0].as_py()]} | {name: [part.tobytes()] for name, part in parts.items()})
+
+    every_group = docs.sparkSession.range(0, words.groups, 1, 1).toDF("group")
+    dealt = _deal_uses(docs, _update_of(updates), words, features).unionByName(every_group, allowMissingColumns=True)
+    schema = "group bigint, hashes binary, uses binary, weights binary"
+    return materialize(dealt.groupBy("group").applyInArrow(fit, schema))
+
+
+def _score_groups(docs: DataFrame, key: Column, words: HashedWords, features: Features, groups: DataFrame) -> DataFrame:
+    """For each ``key``, the number of its texts' ``words`` that belong to groups, and what they add to the scores."""
+
+    def score(dealt: pa.Table, group: pa.Table) -> pa.Table:
+        pa.set_memory_pool(pa.system_memory_pool())
+        kinds = {"hashes": np.uint64, "uses": np.int64, "weights": np.float16}
+        known, uses, weights = (np.frombuffer(group[name][0].as_py(), kind) for name, kind in kinds.items())
+        max_ent = _subtree(known, uses, features, weights)
+        keys, hashes, earlier = _unpack_uses(dealt, features)
+        encoded = pa.array(hashes).dictionary_encode()
+        tokens = max_ent.words.find(encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
+        offsets = np.append(np.flatnonzero(np.diff(keys, prepend=~keys[:1])), len(keys))
+        return pa.table(
+            {
+                "key": keys[offsets[:-1]],
+                "words": np.diff(offsets),
+                "known": run_sums(tokens < len(known), offsets),
+                "log_counts": run_sums(np.log10(np.append(uses, 0) + 1)[tokens], offsets),
+                "log_probability": run_sums(np.log10(max_ent.probabilities(tokens, earlier)), offsets),
+            }
+        )
+
+    schema = "key bigint, words bigint, known bigint, log_counts double, log_probability double"
+    met = _deal_uses(docs, key, words, features).groupBy("group").cogroup(groups.groupBy("group"))
+    sums = met.applyInArrow(score, schema)
+    return sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+
+
+def _add_groups(partial: DataFrame, sums: DataFrame) -> DataFrame:
+    """Complete scores that lack their ``rare`` words. Rows that are repeated share a key, and divide its sums."""
+    copies = F.expr("words div nullif(rare, 0)")
+    return lookup(partial, sums, ["key"]).select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull(F.col("known") / copies).cast("bigint")).alias("n_known"),
+        (F.col("base_score") + F.zeroifnull(F.col("log_counts") / copies)).alias("base_score"),
+        (F.col("score") + F.zeroifnull(F.col("log_probability") / copies)).alias("score"),
+    )
