@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.text import trigrams
 from tallyweir.operators.frames import deal, with_computed
 from tallyweir.operators.pairs import pairs_within
-from tallyweir.operators.skew import group_rows, lookup
+from tallyweir.operators.skew import group_rows, join_in_tiles, lookup
 from tallyweir.storage.scratch import materialize
 
 MIN_SIMILARITY = 0.8
@@ -16,26 +16,65 @@ MIN_SIMILARITY = 0.8
 # A pair at the threshold shares one of these MinHash bands with probability 0.988, and one at 0.85 with 0.9995.
 _BANDS = 24
 _HASHES_PER_BAND = 8
-_DIRECT_NAMES = 64
+_DIRECT_NAMES = 512
+_SKETCH_WORDS = [f"bits_{number}" for number in range(4)]
 
 
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs ``a`` and ``b`` of values of ``name`` whose trigram sets have a Jaccard ``similarity`` of at least 0.8.
 
-    Names that agree in a MinHash band share a bucket, and each pair in a bucket is measured exactly. So no
-    pair is wrong, and about one in two hundred is missed.
+    Names that agree in a MinHash band share a bucket. Each pair in a bucket is either ruled out by its sketches,
+    within the join, or measured exactly. So no pair is wrong, and about one in two hundred is missed.
     """
     names = names.where(F.length("name") >= 3).select("name").distinct()
     banded = materialize(deal(names, "name").withColumn("buckets", _band_buckets("name")))
     members = _in_shared_buckets(banded.select("name", F.explode("buckets").alias("bucket")))
     is_crowded = F.col("names") > min(_DIRECT_NAMES, group_rows(names.sparkSession))
-    members = members.where(~is_crowded).union(_in_shared_buckets(_split_by_rare_trigrams(members.where(is_crowded))))
+    sketched = members.where(~is_crowded).withColumn("name", F.struct("name", trigram_sketch("name").alias("sketch")))
+    direct = pairs_within(materialize(sketched), "bucket", "name", size="names")
+    direct = direct.where(may_reach(MIN_SIMILARITY, "a.sketch", "b.sketch")).selectExpr("a.name as a", "b.name as b")
 
-    candidates = pairs_within(members, "bucket", "name", size="names").select("a", "b").distinct()
-    sets = with_computed(candidates, set_a=trigrams("a"), set_b=trigrams("b"))
-    counted = with_computed(sets, shared=F.size(F.array_intersect("set_a", "set_b")))
-    similarity = F.col("shared") / (F.size("set_a") + F.size("set_b") - F.col("shared"))
-    return counted.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
+    candidates = direct.union(_pairs_by_rare_trigrams(members.where(is_crowded).select("name").distinct()))
+    measured = with_computed(deal(candidates, "a", "b").distinct(), similarity=trigram_similarity("a", "b"))
+    return measured.where(F.col("similarity") >= MIN_SIMILARITY)
+
+
+def trigram_sketch(name: str) -> Column:
+    """The ``size`` of a name's set of trigrams, and 256 bits of which each trigram has flipped one."""
+
+    @F.arrow_udf(f"struct<size: bigint, {', '.join(f'{word}: bigint' for word in _SKETCH_WORDS)}>")
+    def sketch(names: pa.Array) -> pa.Array:
+        encoded = names.fill_null("").dictionary_encode()
+        owners, grams = _distinct_grams(*_grams_of(encoded.dictionary))
+        bits = np.zeros((len(_SKETCH_WORDS), len(encoded.dictionary)), np.uint64)
+        np.bitwise_xor.at(bits, (grams % len(_SKETCH_WORDS), owners), 1 << (grams >> 58))
+        fields = [np.bincount(owners, minlength=len(encoded.dictionary)), *bits.view(np.int64)]
+        return pa.StructArray.from_arrays(fields, ["size", *_SKETCH_WORDS]).take(encoded.indices)
+
+    return sketch(name)
+
+
+def may_reach(similarity: float, one: str, other: str) -> Column:
+    """Whether two sketches allow their names so high a Jaccard similarity. It is never false for names that have it.
+
+    Each bit in which they differ stems from a trigram that only one name has.
+    """
+    differing = sum(F.expr(f"bit_count({one}.{word} ^ {other}.{word})") for word in _SKETCH_WORDS)
+    # The slack keeps rounding from losing a pair that lies exactly at the threshold.
+    return differing <= F.expr(f"{one}.size + {other}.size") * ((1 - similarity) / (1 + similarity) + 1e-9)
+
+
+def trigram_similarity(one: str, other: str) -> Column:
+    """The exact Jaccard similarity of the trigram sets of two names, which is zero if they have none."""
+
+    @F.arrow_udf("double")
+    def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
+        sets = [_distinct_grams(*_grams_of(names.fill_null(""))) for names in (ones, others)]
+        owners, grams = map(np.concatenate, zip(*sets))
+        sizes, either = (np.bincount(each, minlength=len(ones)) for each in (owners, _distinct_grams(owners, grams)[0]))
+        return pa.array((sizes - either) / np.maximum(either, 1))
+
+    return similarity(one, other)
 
 
 def _in_shared_buckets(members: DataFrame) -> DataFrame:
@@ -43,37 +82,52 @@ def _in_shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, sizes, ["bucket"], "inner"))
 
 
-def _split_by_rare_trigrams(members: DataFrame) -> DataFrame:
-    """Split crowded buckets, as a common first word makes them, without losing a similar pair.
+def _pairs_by_rare_trigrams(names: DataFrame) -> DataFrame:
+    """Pairs ``a`` and ``b`` of the names in crowded buckets, as common words make them, with every similar pair.
 
-    A name shares all but a fifth of its trigrams with any similar one. If each is filed under one more than
-    a fifth of them, rarest in the bucket first, the two still meet (Chaudhuri, Ganti and Kaushik, 2006).
+    A name shares all but a fifth of its trigrams with any similar one, and all but a ninth with one that has no
+    fewer. So the two meet among one more than so many of their rarest (Xiao, Wang, Lin and Yu, 2008).
     """
-    sets = with_computed(members, grams=trigrams("name"))
-    grams = sets.select("bucket", "name", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    counted = lookup(grams, grams.groupBy("bucket", "gram").count(), ["bucket", "gram"])
-    rarity = F.row_number().over(Window.partitionBy("bucket", "name").orderBy("count", "gram"))
-    rarest = counted.withColumn("rarity", rarity).where("rarity <= size div 5 + 1")
-    return rarest.select("name", F.xxhash64("bucket", "gram").alias("bucket"))
+    sets = materialize(with_computed(deal(names, "name"), grams=trigrams("name")))
+    grams = sets.select("name", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    rarity = F.row_number().over(Window.partitionBy("name").orderBy("count", "gram"))
+    ranked = lookup(grams, grams.groupBy("gram").count(), ["gram"]).withColumn("rarity", rarity)
+    rarest = materialize(ranked.where("rarity <= size div 5 + 1").withColumn("sketch", trigram_sketch("name")))
+    smaller = rarest.where("rarity <= size div 9 + 1").selectExpr("gram", "name as other", "sketch as other_sketch")
+    met = join_in_tiles(smaller, rarest.select("gram", "name", "sketch"), ["gram"], "name")
+    likely = met.where(may_reach(MIN_SIMILARITY, "sketch", "other_sketch"))
+    once = likely.where("other_sketch.size < sketch.size or (other_sketch.size = sketch.size and other < name)")
+    return once.selectExpr("least(name, other) as a", "greatest(name, other) as b")
+
+
+def _grams_of(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each trigram of each name, the name's number and 64 well-mixed bits that no other trigram has."""
+    texts = names.to_pylist()
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owners = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64))
+    # Trigrams are cut from all the names at once, leaving out those that would straddle two names.
+    is_within = owners[:-2] == owners[2:]
+    return owners[2:][is_within], _mixed((points[:-2] << 42 | points[1:-1] << 21 | points[2:])[is_within])
+
+
+def _distinct_grams(owners: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(grams).dictionary_encode()
+    keys = np.sort(owners << 32 | encoded.indices.to_numpy())
+    keys = keys[np.diff(keys, prepend=-1) != 0]
+    return keys >> 32, encoded.dictionary.to_numpy()[keys & 0xFFFFFFFF]
 
 
 def _band_buckets(name: str) -> Column:
     @F.arrow_udf("array<bigint>")
     def band_buckets(names: pa.Array) -> pa.Array:
-        texts = names.to_pylist()
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        lengths = np.fromiter(map(len, texts), np.int64)
-        ends = np.cumsum(lengths)
-        # Trigrams are cut from all the names at once, leaving out those that would straddle two names.
-        starts = np.delete(np.arange(len(points)), np.concatenate([ends - 1, ends - 2]))
-        grams = _mixed(points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2])
-        firsts = np.cumsum(lengths - 2) - (lengths - 2)
+        owners, grams = _grams_of(names)
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
         multipliers = _mixed(np.arange(1, _BANDS * _HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
-        buckets = np.zeros((_BANDS, len(texts)), np.uint64)
+        buckets = np.zeros((_BANDS, len(names)), np.uint64)
         for draw, multiplier in enumerate(multipliers):
             band = draw % _BANDS
             buckets[band] = _mixed(buckets[band] ^ np.minimum.reduceat(grams * multiplier, firsts))
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * _BANDS
+        offsets = np.arange(len(names) + 1, dtype=np.int32) * _BANDS
         return pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
 
     return band_buckets(name)
