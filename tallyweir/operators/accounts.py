@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.text import name_key, trigrams
 from tallyweir.operators.frames import with_computed
+from tallyweir.operators.similar_names import may_reach, trigram_similarity, trigram_sketch
 from tallyweir.operators.skew import join_in_tiles, lookup
 from tallyweir.storage.scratch import materialize
 
@@ -48,19 +49,18 @@ def _near_keys(typed: DataFrame, listed: DataFrame) -> DataFrame:
 
     With trigrams ordered rarest first, two keys share at most as many as either has ``left`` from their first
     common one on. So they need to meet only on the rarer half, and a word that many accounts have joins none.
+    Most keys that meet share little else. Their sketches rule them out within the join, so they are never shuffled.
     """
     keys = typed.toDF("key").withColumn("is_typed", F.lit(True)).union(listed.select("*", F.lit(False))).distinct()
     sets = materialize(with_computed(keys, grams=trigrams("key")))
     grams = sets.select("key", "is_typed", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     left = F.row_number().over(Window.partitionBy("key", "is_typed").orderBy(F.desc("count"), "gram"))
     counted = lookup(grams, grams.groupBy("gram").count(), ["gram"]).withColumn("left", left)
-    rarer = materialize(counted.where("2 * left >= size"))
-    probes = rarer.where("is_typed").selectExpr("gram", "key as typed_key", "size as typed_size", "left as typed_left")
-    members = rarer.where("not is_typed").selectExpr("gram", "key as account_key", "size", "left")
-    met = join_in_tiles(probes, members, ["gram"], "account_key").where(
-        "3 * least(left, typed_left) >= size + typed_size"
-    )
-    pairs = met.select("typed_key", "account_key", F.expr("size + typed_size").alias("sizes")).distinct()
-    shared = F.size(F.array_intersect(trigrams("typed_key"), trigrams("account_key")))
-    measured = with_computed(pairs, shared=shared).where("3 * shared >= sizes")
-    return measured.selectExpr("typed_key", "account_key", "shared / (sizes - shared) as similarity")
+    rarer = counted.where("2 * left >= size").select("key", "is_typed", "gram", "left")
+    rarer = materialize(rarer.withColumn("sketch", trigram_sketch("key")))
+    probes = rarer.where("is_typed").selectExpr("gram", "key as typed_key", "sketch as typed", "left as typed_left")
+    members = rarer.where("not is_typed").selectExpr("gram", "key as account_key", "sketch", "left")
+    has_enough_left = F.expr("3 * least(left, typed_left) >= sketch.size + typed.size")
+    met = join_in_tiles(probes, members, ["gram"], "account_key")
+    pairs = met.where(has_enough_left & may_reach(0.5, "typed", "sketch")).select("typed_key", "account_key").distinct()
+    return with_computed(pairs, similarity=trigram_similarity("typed_key", "account_key")).where("similarity >= 0.5")

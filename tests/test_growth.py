@@ -41,3 +41,13 @@ def test_names_that_share_only_their_beginning_are_not_shuffled_as_pairs(spark):
         found = similar_names(frame(spark, [*names, (names[0][0] + "S",)], "name string")).collect()
     assert (names[0][0], names[0][0] + "S") in {row[:2] for row in found}
     assert max(stage.shuffleWriteRecords() for stage in stages) < 40 * len(names)
+
+
+def test_accounts_that_share_a_few_trigrams_are_not_shuffled_as_pairs(spark):
+    names = made_up_words(400, 24, "ABCDEFG")
+    accounts = frame(spark, [{"id": name, "name": name, "position": at} for at, name in enumerate(names)], "accounts")
+    typed = frame(spark, [(name + "X",) for name in names], "account_name string")
+    with stages_of_block(spark) as stages:
+        found = suggest_accounts(typed, accounts).collect()
+    assert {row.account_name: row.account_ids for row in found} == {name + "X": [name] for name in names}
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 2 * 23 * len(names)
