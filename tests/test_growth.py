@@ -51,3 +51,12 @@ def test_accounts_that_share_a_few_trigrams_are_not_shuffled_as_pairs(spark):
         found = suggest_accounts(typed, accounts).collect()
     assert {row.account_name: row.account_ids for row in found} == {name + "X": [name] for name in names}
     assert max(stage.shuffleWriteRecords() for stage in stages) <= 2 * 23 * len(names)
+
+
+def test_learning_payees_stores_no_copy_of_the_ledger(spark):
+    imported = [(str(cents), "a0", day(0), "Kopi Senja", cents, None, None, 9) for cents in range(1, 1001)]
+    entries = frame(spark, [*imported, ("typed", "a0", day(1), "Kupi Sinja", 5)], "ledger_entries")
+    with stages_of_block(spark) as stages:
+        found = payees.payee_identities(entries).collect()
+    assert [row.payee_name for row in found] == ["Kopi Senja"] * 2
+    assert max(stage.outputRecords() for stage in stages) < 10
