@@ -83,6 +83,8 @@ def _unwrapper(passwords: Mapping[str, str]):
 
     @F.arrow_udf(schema)
     def unwrap(contents: pa.Array, banks: pa.Array) -> pa.Array:
+        # Arrow's own pool would keep its peak beside Python's heap.
+        pa.set_memory_pool(pa.system_memory_pool())
         return pa.array(map(unwrap_one, contents.to_pylist(), banks.to_pylist()), arrow_type)
 
     return unwrap

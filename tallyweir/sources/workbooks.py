@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyweir.llm.batches import in_small_batches
 from tallyweir.operators.frames import spread
 from tallyweir.operators.pruning import with_paths
 from tallyweir.profiles import BankProfile
@@ -88,15 +89,19 @@ def _file_outcomes(decoded: DataFrame) -> DataFrame:
 
 
 def _decode(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
-    """The sheet rows of all files, and for each file one more row with its outcome."""
+    """The sheet rows of all files, and for each file one more row with its outcome.
+
+    Files reach Python a few megabytes at a time, since unwrapping and decoding each hold several copies of a batch.
+    """
     passwords = {profile.bank: profile.password for profile in profiles if profile.password is not None}
-    loaded = with_content(files).withColumn("size_bytes", F.length("content").cast("long"))
+    loaded = with_content(in_small_batches(files)).withColumn("size_bytes", F.length("content").cast("long"))
     own_columns = F.struct(*(name for name in loaded.columns if name != "content"))
     plain = decrypt(loaded, passwords).select(own_columns.alias("file"), "status", "reason", "segments", "size")
     schema = StructType.fromDDL(_DECODED_SCHEMA).add("file", plain.schema["file"].dataType).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
         rows = (row for batch in batches for file in batch.to_pylist() for row in _decode_file(**file))
         while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
