@@ -35,3 +35,7 @@ def heavy_dir(spark, sample_dir, tmp_path, monkeypatch):
 
 def test_a_stream_of_statements(spark, heavy_dir):
     assert streams.stream_import_statements(spark, heavy_dir).isEmpty()
+
+
+def test_validation(spark, heavy_dir):
+    assert [row.status for row in conversion.workbook_validation(spark, heavy_dir).collect()] == ["unreadable"] * 128
