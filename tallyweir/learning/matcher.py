@@ -6,6 +6,9 @@ the same evidence arise by chance per day. Whatever a nearer day has beyond that
 is the target-decoy estimate of Elias and Gygi (2007), applied to the patterns of Fellegi and Sunter (1969).
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from tallyweir.functions.text import phrase
 from tallyweir.operators.dedup import KEY, keyed_entries
 from tallyweir.operators.near_matches import MAX_EDITS
 from tallyweir.operators.pruning import entries_around
-from tallyweir.operators.skew import join_in_tiles, lookup
+from tallyweir.operators.skew import group_rows, join_in_tiles, lookup
 from tallyweir.storage.scratch import materialize
 
 EVIDENCE = ("name_agreement", "amount_agreement", "hand_typed")
@@ -28,12 +31,15 @@ _DECOY_DAYS = 14
 _CLOSE_AMOUNT = 0.05
 
 
-def candidate_pairs(rows: DataFrame, entries: DataFrame) -> DataFrame:
+def candidate_pairs(rows: DataFrame, entries: DataFrame, *, by_evidence: bool = False) -> DataFrame:
     """Pairs of a row's key and an ``entry_id`` of the same account within two weeks, with their evidence.
 
     Every entry with the row's amount or with its words is a candidate. Copies of an entry count once. Candidates
     that agree in words, amount, evidence and distance share a pair, which has their lowest id and their number as
     ``entries``, so none hides a better match or is missing from the counts.
+
+    With ``by_evidence`` they need to agree only in evidence and distance. That gives the same model and the same
+    best matches, and a key has a bounded number of pairs however busy its account is.
     """
     stated = materialize(rows.select(*KEY).distinct().withColumn("phrase", phrase("name_key")))
     booked = keyed_entries(entries_around(entries, stated, days=_DECOY_DAYS))
@@ -55,8 +61,11 @@ def candidate_pairs(rows: DataFrame, entries: DataFrame) -> DataFrame:
     is_close = difference <= F.col("cents") * _CLOSE_AMOUNT
     amount_agreement = F.when(difference == 0, "same").when(is_close, "close").otherwise("different")
     evidence = (name_agreement.alias("name_agreement"), amount_agreement.alias("amount_agreement"), "hand_typed")
-    alike = found.groupBy(*KEY, "other_phrase", "other_cents", *evidence, "days_apart")
-    pairs = alike.agg(F.min("entry_id").alias("entry_id"), F.count("*").alias("entries"))
+    details = () if by_evidence else ("other_phrase", "other_cents")
+    alike = [*KEY, *details, *EVIDENCE, "days_apart"]
+    each = found.select(*KEY, *details, *evidence, "days_apart", "entry_id", F.lit(1).cast("bigint").alias("entries"))
+    merged = _merged_in_tasks(each, alike).groupBy(*alike)
+    pairs = merged.agg(F.min("entry_id").alias("entry_id"), F.sum("entries").alias("entries"))
     return materialize(pairs.select(*KEY, "entry_id", *EVIDENCE, "days_apart", "entries"))
 
 
@@ -93,6 +102,34 @@ def _words(name: str) -> Column:
     return F.array_remove(F.array_distinct(F.split(name, " ")), "")
 
 
+def _merged_in_tasks(pairs: DataFrame, alike: list[str]) -> DataFrame:
+    """Merge pairs that are alike as they leave the join, where those of one tile follow each other.
+
+    To find the lowest of some strings, Spark would first sort all the pairs, and spill them to disk.
+    """
+    limit = group_rows(pairs.sparkSession)
+
+    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(held).group_by(alike, use_threads=False)
+        totals = groups.aggregate([("entry_id", "min"), ("entries", "sum")])
+        columns = totals.select([*alike, "entry_id_min", "entries_sum"]).columns
+        return pa.table(columns, schema=held[0].schema).to_batches()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > limit:
+                held = merged(held)
+                if sum(map(len, held)) > limit / 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from merged(held)
+
+    return pairs.mapInArrow(merge, pairs.schema)
+
+
 def _in_blocks(keys: DataFrame) -> DataFrame:
     """Each key in the ``block`` of its amount and, if it has words, in that of its words, which hold no digits."""
     blocks = F.array_remove(F.array(F.col("cents").cast("string"), "phrase"), "")
@@ -104,7 +141,9 @@ def _with_entries(stated: DataFrame, booked: DataFrame) -> DataFrame:
     others = {"date": "other_date", "cents": "other_cents", "name_key": "other_name", "phrase": "other_phrase"}
     members = _in_blocks(booked).withColumn("period", period_of("date", _DECOY_DAYS)).withColumnsRenamed(others)
     probes = _in_blocks(stated).withColumn("period", F.explode(periods_near("date", _DECOY_DAYS)))
-    pairs = join_in_tiles(probes, members, ["account_id", "by_words", "block", "period"], "entry_id")
+    # The keys are cut into tiles, not the entries, so that one task sees all the candidates a key has in a block.
+    probes = probes.withColumn("key", F.hash(*KEY))
+    pairs = join_in_tiles(members, probes, ["account_id", "by_words", "block", "period"], "key")
     once = pairs.where("by_words = 0 or cents != other_cents")
     dated = once.withColumn("days_apart", F.abs(F.datediff("date", "other_date")))
     return dated.where(F.col("days_apart") <= _DECOY_DAYS)

@@ -60,3 +60,15 @@ def test_learning_payees_stores_no_copy_of_the_ledger(spark):
         found = payees.payee_identities(entries).collect()
     assert [row.payee_name for row in found] == ["Kopi Senja"] * 2
     assert max(stage.outputRecords() for stage in stages) < 10
+
+
+def test_a_busy_account_gives_few_pairs_and_the_same_matches(spark):
+    stated = [(1, at, "a0", str(day(0)), f"-{at + 1}", "KOPI SENJA") for at in range(100)]
+    booked = [(str(at), "a0", day(at % 2), "KOPI SENJA", -50 * at) for at in range(1, 301)]
+    rows, entries = importable(frame(spark, stated, "import_rows")), frame(spark, booked, "ledger_entries")
+    with stages_of_block(spark) as stages:
+        merged = matcher.candidate_pairs(rows, entries, by_evidence=True)
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 1_000
+    single, model = matcher.candidate_pairs(rows, entries), matcher.fit(merged)
+    assert bag(model) == bag(matcher.fit(single))
+    assert bag(matcher.best_matches(rows, merged, model)) == bag(matcher.best_matches(rows, single, model))
