@@ -39,3 +39,7 @@ def test_a_stream_of_statements(spark, heavy_dir):
 
 def test_validation(spark, heavy_dir):
     assert [row.status for row in conversion.workbook_validation(spark, heavy_dir).collect()] == ["unreadable"] * 128
+
+
+def test_converting_a_folder(spark, heavy_dir):
+    assert conversion.convert_statement_folder(spark, heavy_dir).isEmpty()
