@@ -72,3 +72,13 @@ def test_a_busy_account_gives_few_pairs_and_the_same_matches(spark):
     single, model = matcher.candidate_pairs(rows, entries), matcher.fit(merged)
     assert bag(model) == bag(matcher.fit(single))
     assert bag(matcher.best_matches(rows, merged, model)) == bag(matcher.best_matches(rows, single, model))
+
+
+def test_one_crowded_block_makes_no_copy_of_the_other_keys(spark):
+    crowded = [("a0", day(0), 1, name) for name in [*made_up_words(250, 12), "FEE", "FEES"]]
+    others = [("a1", day(0), cents, "SHOP") for cents in range(2_000)] + [("a1", day(1), 7, "SHOPS")]
+    keys = frame(spark, crowded + others, "account_id string, date date, cents bigint, name_key string")
+    with stages_of_block(spark) as stages:
+        found = bag(near_keys(keys, keys, one_way=True).select("name_key", "other_name"))
+    assert found == bag([("FEE", "FEES"), ("SHOP", "SHOPS")])
+    assert max(stage.outputRecords() for stage in stages) <= 2 * len(crowded)
