@@ -43,3 +43,7 @@ def test_validation(spark, heavy_dir):
 
 def test_converting_a_folder(spark, heavy_dir):
     assert conversion.convert_statement_folder(spark, heavy_dir).isEmpty()
+
+
+def test_decrypting(spark, heavy_dir):
+    assert conversion.encrypted_workbook_cells(spark, heavy_dir).isEmpty()
