@@ -6,12 +6,13 @@ for each n-gram or skip feature of the history, and all weights are hashed into
 
 A model that outgrows one task is divided along its tree. The top chooses among the common words and some groups,
 to which all other words are dealt by their hashes. Each group is a subtree with its own words and table of weights,
-and the uses of its words are shuffled to it together with their histories.
+and the uses of its words are shuffled to it together with their histories. Each use is shuffled once more with its
+probability, to where its text is summed, so the traffic follows the number of words however many groups there are.
 """
 
 import dataclasses
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _LEAST_WEIGHT_BITS = 21
 _UNDIVIDED_WEIGHT_BITS, _UNDIVIDED_WORDS = 22, 1 << 19
 _COMMON_WORDS = 1 << 12
 _STEP_ROWS = 1 << 15
+# Scored uses are summed in so many buckets of texts, each holding four numbers for a text.
+_TEXT_BUCKETS = 1 << 10
 # Curvature added to every weight's, which damps the steps of rare features, and the largest step of any weight.
 _DAMPING, _MAX_STEP = 10.0, 1.5
 
@@ -380,25 +383,37 @@ def _deal_uses(docs: DataFrame, tag: Column, words: HashedWords, features: Featu
                 at, counts = at[np.argsort(groups, kind="stable")], np.bincount(groups)
                 earlier = (each[at].astype(np.uint32) for each in _earlier(hashes, terms.offsets, features, 0).values())
                 fields, tags = [tags[owners_of(terms.offsets)[at]], hashes[at], *earlier], tags[len(texts) :]
-                filled, ends = np.flatnonzero(counts), offsets_of(counts)
-                packed = (b"".join(field[ends[group] : ends[group + 1]] for field in fields) for group in filled)
-                uses = pa.array([pa.compress(each, "zstd", asbytes=True) for each in packed], pa.binary())
-                yield pa.record_batch({"group": filled, "count": counts[filled], "uses": uses})
+                yield _pack("group", counts, fields)
 
     tagged = in_small_batches(docs).select(whole_text(), tag.alias("tag"))
     return tagged.mapInArrow(deal, "group bigint, count bigint, uses binary")
 
 
-def _unpack_uses(dealt: pa.Table, features: Features) -> tuple[np.ndarray, np.ndarray, Earlier]:
-    """The tags, the words' hashes and the histories in some rows of ``_deal_uses``."""
-    distances, ends = _distances(features), offsets_of(dealt["count"].to_numpy())
-    fields = [np.empty(ends[-1], kind) for kind in (np.int64, np.uint64, *[np.uint32] * len(distances))]
+def _pack(name: str, counts: np.ndarray, fields: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """A row for each nonempty run of ``counts`` uses: its number as ``name``, its ``count`` and its packed ``uses``."""
+    filled, ends = np.flatnonzero(counts), offsets_of(counts)
+    packed = (b"".join(field[ends[run] : ends[run + 1]] for field in fields) for run in filled)
+    uses = pa.array([pa.compress(each, "zstd", asbytes=True) for each in packed], pa.binary())
+    return pa.record_batch({name: filled, "count": counts[filled], "uses": uses})
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch, kinds: Sequence[type]) -> list[np.ndarray]:
+    """The fields of the uses in some rows of ``_pack``."""
+    ends = offsets_of(rows["count"].to_numpy())
+    fields = [np.empty(ends[-1], kind) for kind in kinds]
     places = offsets_of([field.itemsize for field in fields])
-    for packed, start, count in zip(dealt["uses"], ends, np.diff(ends)):
+    for packed, start, count in zip(rows["uses"], ends, np.diff(ends)):
         plain = pa.decompress(packed.as_buffer(), count * places[-1], "zstd")
         for field, place in zip(fields, places):
             field[start : start + count] = np.frombuffer(plain, field.dtype, count, count * place)
-    return fields[0], fields[1], dict(zip(distances, fields[2:]))
+    return fields
+
+
+def _unpack_uses(dealt: pa.Table, features: Features) -> tuple[np.ndarray, np.ndarray, Earlier]:
+    """The tags, the words' hashes and the histories in some rows of ``_deal_uses``."""
+    distances = _distances(features)
+    tags, hashes, *earlier = _unpack(dealt, (np.int64, np.uint64, *[np.uint32] * len(distances)))
+    return tags, hashes, dict(zip(distances, earlier))
 
 
 def _subtree(hashes: np.ndarray, uses: np.ndarray, features: Features, weights: np.ndarray) -> MaxEnt:
@@ -449,21 +464,28 @@ def _score_groups(docs: DataFrame, key: Column, words: HashedWords, features: Fe
         keys, hashes, earlier = _unpack_uses(dealt, features)
         encoded = pa.array(hashes).dictionary_encode()
         tokens = max_ent.words.find(encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
-        offsets = np.append(np.flatnonzero(np.diff(keys, prepend=~keys[:1])), len(keys))
-        return pa.table(
-            {
-                "key": keys[offsets[:-1]],
-                "words": np.diff(offsets),
-                "known": run_sums(tokens < len(known), offsets),
-                "log_counts": run_sums(np.log10(np.append(uses, 0) + 1)[tokens], offsets),
-                "log_probability": run_sums(np.log10(max_ent.probabilities(tokens, earlier)), offsets),
-            }
-        )
+        fields = keys, np.append(uses, 0)[tokens], max_ent.probabilities(tokens, earlier)
+        buckets = (keys % _TEXT_BUCKETS).astype(np.min_scalar_type(_TEXT_BUCKETS))
+        order = np.argsort(buckets, kind="stable")
+        for field in fields:
+            field[:] = field[order]
+        return pa.table(_pack("bucket", np.bincount(buckets), fields))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        keys, sums = np.zeros(0, np.int64), np.zeros((4, 0))
+        for batch in batches:
+            tags, uses, probabilities = _unpack(batch, (np.int64, np.int64, np.float64))
+            keys, owners = np.unique(np.append(keys, tags), return_inverse=True)
+            added = np.ones(len(uses)), uses > 0, np.log10(uses + 1), np.log10(probabilities)
+            sums = [np.bincount(owners, np.append(*both)) for both in zip(sums, added)]
+        counts = {"words": sums[0].astype(np.int64), "known": sums[1].astype(np.int64)}
+        yield pa.record_batch({"key": keys, **counts, "log_counts": sums[2], "log_probability": sums[3]})
 
-    schema = "key bigint, words bigint, known bigint, log_counts double, log_probability double"
     met = _deal_uses(docs, key, words, features).groupBy("group").cogroup(groups.groupBy("group"))
-    sums = met.applyInArrow(score, schema)
-    return sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+    scored = met.applyInArrow(score, "bucket bigint, count bigint, uses binary")
+    schema = "key bigint, words bigint, known bigint, log_counts double, log_probability double"
+    return scored.groupBy("bucket").applyInArrow(add_up, schema)
 
 
 def _add_groups(partial: DataFrame, sums: DataFrame) -> DataFrame:
