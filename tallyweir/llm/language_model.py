@@ -464,7 +464,9 @@ def _score_groups(docs: DataFrame, key: Column, words: HashedWords, features: Fe
         keys, hashes, earlier = _unpack_uses(dealt, features)
         encoded = pa.array(hashes).dictionary_encode()
         tokens = max_ent.words.find(encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
-        fields = keys, np.append(uses, 0)[tokens], max_ent.probabilities(tokens, earlier)
+        # The odds are in single precision, so further digits would only fill the shuffle with noise.
+        logs = np.log10(max_ent.probabilities(tokens, earlier)).astype(np.float32)
+        fields = keys, np.append(uses, 0).astype(np.uint32)[tokens], logs
         buckets = (keys % _TEXT_BUCKETS).astype(np.min_scalar_type(_TEXT_BUCKETS))
         order = np.argsort(buckets, kind="stable")
         for field in fields:
@@ -475,9 +477,9 @@ def _score_groups(docs: DataFrame, key: Column, words: HashedWords, features: Fe
         pa.set_memory_pool(pa.system_memory_pool())
         keys, sums = np.zeros(0, np.int64), np.zeros((4, 0))
         for batch in batches:
-            tags, uses, probabilities = _unpack(batch, (np.int64, np.int64, np.float64))
+            tags, uses, logs = _unpack(batch, (np.int64, np.uint32, np.float32))
             keys, owners = np.unique(np.append(keys, tags), return_inverse=True)
-            added = np.ones(len(uses)), uses > 0, np.log10(uses + 1), np.log10(probabilities)
+            added = np.ones(len(uses)), uses > 0, np.log10(uses + 1), logs
             sums = [np.bincount(owners, np.append(*both)) for both in zip(sums, added)]
         counts = {"words": sums[0].astype(np.int64), "known": sums[1].astype(np.int64)}
         yield pa.record_batch({"key": keys, **counts, "log_counts": sums[2], "log_probability": sums[3]})
