@@ -68,7 +68,7 @@ def open_chosen(files: DataFrame, chosen: DataFrame, count: int, profiles: Itera
 
 def check_workbooks(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
     """The ``files`` part of ``open_workbooks``, keeping none of the cells."""
-    return _file_outcomes(_decode(files, profiles))
+    return _file_outcomes(_decode(files, profiles, keep_rows=False))
 
 
 def unopened(files: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def _file_outcomes(decoded: DataFrame) -> DataFrame:
     return decoded.where("status is not null").select("file.*", "status", "reason", "filled_rows")
 
 
-def _decode(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
-    """The sheet rows of all files, and for each file one more row with its outcome.
+def _decode(files: DataFrame, profiles: Iterable[BankProfile], *, keep_rows: bool = True) -> DataFrame:
+    """For each file a row with its outcome and, with ``keep_rows``, its sheet rows. Every cell is read either way.
 
     Files reach Python a few megabytes at a time, since unwrapping and decoding each hold several copies of a batch.
     """
@@ -102,7 +102,7 @@ def _decode(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_memory_pool(pa.system_memory_pool())
-        rows = (row for batch in batches for file in batch.to_pylist() for row in _decode_file(**file))
+        rows = (row for batch in batches for file in batch.to_pylist() for row in _decode_file(keep_rows, **file))
         while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
@@ -110,7 +110,7 @@ def _decode(files: DataFrame, profiles: Iterable[BankProfile]) -> DataFrame:
 
 
 def _decode_file(
-    file: dict, status: str, reason: str | None, segments: list[bytes] | None, size: int
+    keep_rows: bool, file: dict, status: str, reason: str | None, segments: list[bytes] | None, size: int
 ) -> Iterator[tuple]:
     filled_rows = 0
     if status == PLAIN and not size:
@@ -121,11 +121,11 @@ def _decode_file(
         # is therefore read twice.
         try:
             sheet = xlsx.first_sheet_rows(content)
-            held = list(itertools.islice(sheet, _HELD_ROWS))
+            held = list(itertools.islice(sheet, _HELD_ROWS if keep_rows else 0))
             filled_rows = len(held) + sum(1 for _ in sheet)
         except Exception as error:
             status, reason = UNREADABLE, describe_failure(error)
         else:
-            rows = held if filled_rows == len(held) else xlsx.first_sheet_rows(content)
+            rows = xlsx.first_sheet_rows(content) if keep_rows and filled_rows > len(held) else held
             yield from ((file["path"], *row, None, None, None, None) for row in rows)
     yield None, None, None, None, status, reason, None if reason else filled_rows, file

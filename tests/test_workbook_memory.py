@@ -1,11 +1,16 @@
-"""Jobs that open workbooks hand Python only a few megabytes of them at a time."""
+"""Jobs that open workbooks hand Python only a few megabytes of them at a time, and hold little of a long one."""
+
+import contextlib
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 
 from tallyweir.queries import conversion, streams
+from tallyweir.sources import xlsx
 from tallyweir.sources.envelope import SIGNATURE
 from tests.support import NOON, read_records, settings, write_tables
+from tests.workbook_maker import text_workbook
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -47,3 +52,21 @@ def test_converting_a_folder(spark, heavy_dir):
 
 def test_decrypting(spark, heavy_dir):
     assert conversion.encrypted_workbook_cells(spark, heavy_dir).isEmpty()
+
+
+@contextlib.contextmanager
+def allocating_less_than(limit: float):
+    tracemalloc.start()
+    try:
+        yield
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < limit
+
+
+def test_reading_a_long_sheet_takes_little_more_than_its_text():
+    grid = [[f"caf\N{LATIN SMALL LETTER E WITH ACUTE} {number}"] for number in range(30_000)]
+    content = text_workbook(grid)
+    with allocating_less_than(60 * len(grid)):
+        assert all(row[1] == cells for row, cells in zip(xlsx.first_sheet_rows(content), grid, strict=True))
