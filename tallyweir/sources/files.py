@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyweir.functions.paths import stored_path
+from tallyweir.llm.batches import SLICE_BYTES
 from tallyweir.operators.frames import deal
 from tallyweir.storage import folders
 from tallyweir.storage.named_files import locate
 from tallyweir.storage.scratch import materialize
 
-_BATCH_BYTES = 32 << 20
-
 
 def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
     """The files directly in some subfolders of ``root``: their ``path`` below it, and their ``location``.
@@ -87,12 +86,14 @@ def _read_file(system: fs.FileSystem, path: str) -> bytes:
 
 def _with_bytes(files: DataFrame, column: str, read: Callable[[str], bytes]) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow's own pool would keep its peak beside Python's heap.
+        pa.set_memory_pool(pa.system_memory_pool())
         for batch in batches:
             contents, held = [], 0
             for done, name in enumerate(batch[column].to_pylist(), start=1):
                 contents.append(read(name))
                 held += len(contents[-1])
-                if held >= _BATCH_BYTES or done == len(batch):
+                if held >= SLICE_BYTES or done == len(batch):
                     named = batch.slice(done - len(contents), len(contents))
                     yield named.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0

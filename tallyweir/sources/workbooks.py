@@ -1,6 +1,7 @@
 """Opening many Excel workbooks at once. One bad file never affects another."""
 
 import itertools
+import marshal
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -117,15 +118,18 @@ def _decode_file(
         status, reason = UNREADABLE, "the file is empty or out of reach"
     elif segments is not None:
         content = b"".join(segments)[:size]
-        # A sheet may break in its last row, and must then give no rows at all. One that is too long to hold
-        # is therefore read twice.
+        # A sheet may break in its last row, and must then give no rows at all. Its rows wait in serialized form,
+        # which is several times smaller, and one that is too long to hold is read twice.
         try:
             sheet = xlsx.first_sheet_rows(content)
-            held = list(itertools.islice(sheet, _HELD_ROWS if keep_rows else 0))
+            held = list(map(marshal.dumps, itertools.islice(sheet, _HELD_ROWS if keep_rows else 0)))
             filled_rows = len(held) + sum(1 for _ in sheet)
         except Exception as error:
             status, reason = UNREADABLE, describe_failure(error)
         else:
-            rows = xlsx.first_sheet_rows(content) if keep_rows and filled_rows > len(held) else held
+            rows = map(marshal.loads, held)
+            if keep_rows and filled_rows > len(held):
+                held.clear()
+                rows = xlsx.first_sheet_rows(content)
             yield from ((file["path"], *row, None, None, None, None) for row in rows)
     yield None, None, None, None, status, reason, None if reason else filled_rows, file

@@ -9,7 +9,8 @@ import pytest
 from tallyweir.queries import conversion, streams
 from tallyweir.sources import xlsx
 from tallyweir.sources.envelope import SIGNATURE
-from tests.support import NOON, read_records, settings, write_tables
+from tallyweir.sources.files import with_text
+from tests.support import NOON, bag, frame, read_records, settings, write_tables
 from tests.workbook_maker import text_workbook
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -70,3 +71,21 @@ def test_reading_a_long_sheet_takes_little_more_than_its_text():
     content = text_workbook(grid)
     with allocating_less_than(60 * len(grid)):
         assert all(row[1] == cells for row, cells in zip(xlsx.first_sheet_rows(content), grid, strict=True))
+
+
+def test_converted_files_are_read_back_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("x" * (1 << 19))
+    names = frame(spark, [("a.csv",)] * 32, "path string")
+    map_in_arrow = type(names).mapInArrow
+
+    def checked(rows, function, schema):
+        def small(batches):
+            for batch in function(batches):
+                if batch.nbytes > 4 << 20:
+                    raise MemoryError(f"a batch of {batch.nbytes} bytes")
+                yield batch
+
+        return map_in_arrow(rows, small, schema)
+
+    monkeypatch.setattr(type(names), "mapInArrow", checked)
+    assert bag(with_text(names, str(tmp_path), "path").selectExpr("length(content)")) == bag([(1 << 19,)] * 32)
