@@ -1,18 +1,22 @@
 """Crowded inputs don't make a job shuffle or hold much more than its input and its result."""
 
 import contextlib
+import itertools
 import random
 import string
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.learning import matcher, payees
 from tallyweir.operators.accounts import suggest_accounts
 from tallyweir.operators.dedup import importable
-from tallyweir.operators.near_matches import near_keys
+from tallyweir.operators.near_matches import duplicate_clusters, near_keys
 from tallyweir.operators.similar_names import similar_names
-from tests.support import bag, day, frame
+from tallyweir.operators.skew import GROUP_ROWS_SETTING
+from tests import plain
+from tests.support import bag, day, frame, settings
 
 
 @contextlib.contextmanager
@@ -82,3 +86,33 @@ def test_one_crowded_block_makes_no_copy_of_the_other_keys(spark):
         found = bag(near_keys(keys, keys, one_way=True).select("name_key", "other_name"))
     assert found == bag([("FEE", "FEES"), ("SHOP", "SHOPS")])
     assert max(stage.outputRecords() for stage in stages) <= 2 * len(crowded)
+
+
+def test_clustering_moves_no_name_of_an_entry_that_stands_alone(spark):
+    names = made_up_words(2_000, 300)
+    alone = [(f"alone {at}", "a0", day(30 * (at % 10)), name, 100 + at // 10) for at, name in enumerate(names)]
+    pairs, expected = [], []
+    for cents, (first, gap) in enumerate(itertools.product(range(7), range(5)), start=1):
+        pairs += [(f"{cents}a", "a0", day(first), "SHOP", cents), (f"{cents}b", "a0", day(first + gap), "Shp", -cents)]
+        expected += [(f"{cents}{side}", f"{cents}a", 2) for side in "ab" if gap <= 3]
+    with stages_of_block(spark) as stages:
+        found = bag(duplicate_clusters(frame(spark, alone + pairs, "ledger_entries")))
+    assert found == bag(expected)
+    assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < sum(map(len, names)) / 2
+
+
+@pytest.mark.parametrize("group_rows, spread_names", [(100_000, 0), (5_000, 300)], ids=["all fit", "one is too large"])
+def test_a_crowded_block_that_fits_a_task_shuffles_no_signatures(spark, group_rows, spread_names):
+    names = sorted(set(made_up_words(400, 6, string.digits)))
+    blocks = {("a0", 1): names[:220], ("a0", 2): names[-300:], (None, 1): names[:220]}
+    records = [(account, day(0), cents, name) for (account, cents), held in blocks.items() for name in held]
+    keys = frame(spark, records, "account_id string, date date, cents bigint, name_key string")
+    with settings(spark, {GROUP_ROWS_SETTING: str(group_rows)}), stages_of_block(spark) as stages:
+        found = bag(near_keys(keys, keys, one_way=True).select("account_id", "cents", "name_key", "other_name"))
+    assert found == bag(
+        ("a0", cents, one, other)
+        for cents in (1, 2)
+        for one, other in itertools.combinations(blocks["a0", cents], 2)
+        if plain.edit_distance(one, other) <= 2
+    )
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= max(79 * spread_names, 3 * len(records))
