@@ -75,7 +75,8 @@ def _unwrapper(passwords: Mapping[str, str]):
     schema = StructType.fromDDL(_ENVELOPE_SCHEMA)
     arrow_type = to_arrow_type(schema)
 
-    def unwrap_one(content: bytes | None, bank: str | None) -> dict:
+    def unwrap_one(stored: pa.BinaryScalar, bank: str | None) -> dict:
+        content = memoryview(stored.as_buffer()).cast("B") if stored.is_valid else None
         try:
             return envelope.unwrap(content, passwords.get(bank)) if content else {}
         except Exception as error:
@@ -85,7 +86,7 @@ def _unwrapper(passwords: Mapping[str, str]):
     def unwrap(contents: pa.Array, banks: pa.Array) -> pa.Array:
         # Arrow's own pool would keep its peak beside Python's heap.
         pa.set_memory_pool(pa.system_memory_pool())
-        return pa.array(map(unwrap_one, contents.to_pylist(), banks.to_pylist()), arrow_type)
+        return pa.array(map(unwrap_one, contents, banks.to_pylist()), arrow_type)
 
     return unwrap
 

@@ -1,5 +1,6 @@
 """Opening many Excel workbooks at once. One bad file never affects another."""
 
+import io
 import itertools
 import marshal
 from collections.abc import Iterable, Iterator
@@ -103,21 +104,34 @@ def _decode(files: DataFrame, profiles: Iterable[BankProfile], *, keep_rows: boo
 
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_memory_pool(pa.system_memory_pool())
-        rows = (row for batch in batches for file in batch.to_pylist() for row in _decode_file(keep_rows, **file))
+        rows = (row for batch in batches for file in _files_in(batch) for row in _decode_file(*file, keep_rows))
         while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return plain.mapInArrow(decode_files, schema)
 
 
+def _files_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The batch's files. Their bytes stay in the batch until it is their turn."""
+    return zip(*(batch[name].to_pylist() for name in ("file", "status", "reason", "size")), batch["segments"])
+
+
+def _joined(segments: pa.Array, size: int) -> bytes:
+    """The first ``size`` bytes of the segments, copied once."""
+    joined = io.BytesIO()
+    joined.writelines(segment.as_buffer() for segment in segments)
+    joined.truncate(size)
+    return joined.getvalue()
+
+
 def _decode_file(
-    keep_rows: bool, file: dict, status: str, reason: str | None, segments: list[bytes] | None, size: int
+    file: dict, status: str, reason: str | None, size: int, segments: pa.ListScalar, keep_rows: bool
 ) -> Iterator[tuple]:
     filled_rows = 0
     if status == PLAIN and not size:
         status, reason = UNREADABLE, "the file is empty or out of reach"
-    elif segments is not None:
-        content = b"".join(segments)[:size]
+    elif segments.is_valid:
+        content = _joined(segments.values, size)
         # A sheet may break in its last row, and must then give no rows at all. Its rows wait in serialized form,
         # which is several times smaller, and one that is too long to hold is read twice.
         try:

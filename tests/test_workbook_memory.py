@@ -8,10 +8,10 @@ import pytest
 
 from tallyweir.queries import conversion, streams
 from tallyweir.sources import xlsx
-from tallyweir.sources.envelope import SIGNATURE
+from tallyweir.sources.envelope import SIGNATURE, unwrap
 from tallyweir.sources.files import with_text
 from tests.support import NOON, bag, frame, read_records, settings, write_tables
-from tests.workbook_maker import text_workbook
+from tests.workbook_maker import encrypted, text_workbook
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -89,3 +89,11 @@ def test_converted_files_are_read_back_a_few_megabytes_at_a_time(spark, tmp_path
 
     monkeypatch.setattr(type(names), "mapInArrow", checked)
     assert bag(with_text(names, str(tmp_path), "path").selectExpr("length(content)")) == bag([(1 << 19,)] * 32)
+
+
+def test_unwrapping_holds_a_long_file_only_as_its_stream_and_its_segments(spark):
+    # The password and the content are made up for the test.
+    password, size = "made-up secret", 1000 * 4096
+    locked = encrypted(spark, bytes(size), password)
+    with allocating_less_than(2.5 * size):
+        assert [len(segment) for segment in unwrap(locked, password)["segments"]] == [16 + 4096] * 1000
