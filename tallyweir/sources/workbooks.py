@@ -3,7 +3,7 @@
 import io
 import itertools
 import marshal
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyweir.llm.batches import in_small_batches
+from tallyweir.llm.batches import SLICE_BYTES, in_small_batches
 from tallyweir.operators.frames import spread
 from tallyweir.operators.pruning import with_paths
 from tallyweir.profiles import BankProfile
@@ -29,6 +29,9 @@ _DECODED_SCHEMA = (
 )
 _BATCH_ROWS = 10_000
 _HELD_ROWS = 100_000
+_HELD_BYTES = 4 << 20
+# A cell takes a place in two lists even if it is empty.
+_CELL_BYTES = 16
 
 
 class OpenedWorkbooks(NamedTuple):
@@ -105,12 +108,32 @@ def _decode(files: DataFrame, profiles: Iterable[BankProfile], *, keep_rows: boo
     def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_memory_pool(pa.system_memory_pool())
         rows = (row for batch in batches for file in _files_in(batch) for row in _decode_file(*file, keep_rows))
-        while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
+        while chunk := _next_rows(rows, _BATCH_ROWS, SLICE_BYTES, _decoded_bytes):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return plain.mapInArrow(decode_files, schema)
 
 
+def _next_rows(rows: Iterator, max_rows: int, max_bytes: int, bytes_of: Callable[..., int]) -> list:
+    """The next rows, up to and including the one that reaches either limit. The others stay in the iterator.
+
+    A count alone bounds nothing: each row gets its own copy of a long text that the file stores once.
+    """
+    taken, size = [], 0
+    for row in itertools.islice(rows, max_rows):
+        taken.append(row)
+        size += bytes_of(row)
+        if size >= max_bytes:
+            break
+    return taken
+
+
+def _decoded_bytes(row: tuple) -> int:
+    """About what the cells of a decoded row take."""
+    cells = row[_ROW_COLUMNS.index("cells")] or ()
+    return _CELL_BYTES * len(cells) + sum(map(len, filter(None, cells)))
+
+
 def _files_in(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The batch's files. Their bytes stay in the batch until it is their turn."""
     return zip(*(batch[name].to_pylist() for name in ("file", "status", "reason", "size")), batch["segments"])
@@ -136,7 +159,7 @@ def _decode_file(
         # which is several times smaller, and one that is too long to hold is read twice.
         try:
             sheet = xlsx.first_sheet_rows(content)
-            held = list(map(marshal.dumps, itertools.islice(sheet, _HELD_ROWS if keep_rows else 0)))
+            held = _next_rows(map(marshal.dumps, sheet), _HELD_ROWS if keep_rows else 0, _HELD_BYTES, len)
             filled_rows = len(held) + sum(1 for _ in sheet)
         except Exception as error:
             status, reason = UNREADABLE, describe_failure(error)

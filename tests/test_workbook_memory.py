@@ -11,7 +11,7 @@ from tallyweir.sources import xlsx
 from tallyweir.sources.envelope import SIGNATURE, unwrap
 from tallyweir.sources.files import with_text
 from tests.support import NOON, bag, frame, read_records, settings, write_tables
-from tests.workbook_maker import encrypted, text_workbook
+from tests.workbook_maker import encrypted, package, text_workbook
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -97,3 +97,34 @@ def test_unwrapping_holds_a_long_file_only_as_its_stream_and_its_segments(spark)
     locked = encrypted(spark, bytes(size), password)
     with allocating_less_than(2.5 * size):
         assert [len(segment) for segment in unwrap(locked, password)["segments"]] == [16 + 4096] * 1000
+
+
+@pytest.mark.parametrize(
+    "count, column, col_idx, length", [(3000, "A", 0, 20_000), (300, "XFD", 16_383, 1)], ids=["long texts", "wide rows"]
+)
+def test_large_rows_are_decoded_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, count, column, col_idx, length):
+    kind = type(spark.range(0))
+    map_in_arrow = kind.mapInArrow
+
+    def checked(rows, function, schema):
+        def traced(batches):
+            # Arrow loads its converters on first use, which is not the task's own memory.
+            pa.array([0])
+            with allocating_less_than(16 << 20):
+                yield from function(batches)
+
+        return map_in_arrow(rows, traced, schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", checked)
+    # The password and the statement are made up for the test.
+    password, text = "made-up secret", "x" * length
+    sheet = "".join(f'<row><c r="{column}{number + 1}" t="s"><v>0</v></c></row>' for number in range(count))
+    content = encrypted(spark, package(sheet, f"<si><t>{text}</t></si>"), password)
+    broken = encrypted(spark, package(f"{sheet}<row>", f"<si><t>{text}</t></si>"), password)
+    folder = write_tables(
+        tmp_path,
+        workbooks=[("inbox/bank/whole.xlsx", None, NOON, content), ("inbox/bank/broken.xlsx", None, NOON, broken)],
+        bank_profiles=[{"bank": "bank", "password": password, "layout": "mapped", "column_mapping": []}],
+    )
+    expected = (("inbox/bank/whole.xlsx", row_idx, col_idx, "s", text) for row_idx in range(count))
+    assert bag(conversion.encrypted_workbook_cells(spark, folder)) == bag(expected)
