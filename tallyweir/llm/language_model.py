language_model_scores: shuffle words once for training and scoring

Symptom: Scoring a corpus with a model trained on most of it shuffled five times the input.
Evidence: On 0.10 GB, words went to their groups twice (127 MB to train, 151 MB to score), and the stored weights followed (46 MB).
Fix: score() takes is_training, and the task that scores a group first trains it from the same rows. Groups are stored only when a caller needs them. Scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 825 -> 761 s, shuffle 2.88 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5470 -> 4931 s, shuffle 28.82 -> 19.00 GB, spill 0.00 -> 0.00 GB, read 50.99 -> 42.74 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 271 -> 203 MB; with hot keys, at 0.6 GB of input CPU 498 -> 354 s, shuffle 0.93 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.30 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -8,11 +8,13 @@ A model that outgrows one task is divided along its tree. The top chooses among
 to which all other words are dealt by their hashes. Each group is a subtree with its own words and table of weights,
 and the uses of its words are shuffled to it together with their histories. Each use is shuffled once more with its
 probability, to where its text is summed, so the traffic follows the number of words however many groups there are.
+If the scored texts include the training texts, one trip to the group serves both training and scoring.
 """
 
 import dataclasses
+import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -194,6 +196,19 @@ class MaxEnt:
                 at, nodes, histories = at.take(onward), parents.take(onward) + leaves, histories.take(onward, 1)
 
 
+@dataclasses.dataclass(frozen=True)
+class GroupTraining:
+    """How the groups of a divided model are trained, in so many ``batches`` and on so many ``uses`` each.
+
+    ``fit`` makes one group's row from the uses dealt to it, and ``rows`` is the plan that does so for all groups.
+    """
+
+    fit: Callable[[tuple[pa.Scalar], pa.Table], pa.Table]
+    rows: DataFrame
+    batches: int
+    uses: np.ndarray
+
+
 @dataclasses.dataclass(frozen=True)
 class LanguageModel:
     """A trained model, with the ``uses`` of every ``term`` of its training texts in ``vocabulary``.
@@ -211,7 +226,7 @@ class LanguageModel:
     texts: int
     word_uses: int
     different_words: int
-    groups: DataFrame | None = None
+    group_training: GroupTraining | None = None
 
     @classmethod
     def fit(
@@ -229,7 +244,8 @@ class LanguageModel:
         weights: by default about one for each training token, and two million at least. A model of more than four
         million weights or half a million words is divided: those weights go to the groups, the top has up to four
         million more, and neither the driver nor any task holds more than one of these parts. If only so many
-        ``frequent_words`` are asked for, the others share a token and the model stays in one piece.
+        ``frequent_words`` are asked for, the others share a token and the model stays in one piece. Groups are
+        trained when they are first needed, so the texts must stay as they are until then.
 
         The texts are dealt into ``updates`` batches by a hash. For each batch all tasks compute the gradient at
         the same weights, and one step follows, scaled for each weight by its recent curvature. The weights
@@ -244,8 +260,9 @@ class LanguageModel:
         if frequent_words is None and (weight_bits > _UNDIVIDED_WEIGHT_BITS or different_words > _UNDIVIDED_WORDS):
             group_bits = max(max(weight_bits, sized_bits) - _LEAST_WEIGHT_BITS, 1)
             words, uses = _by_hash(frequent_terms(vocabulary, _COMMON_WORDS), 1 << group_bits)
-            groups = _fit_groups(docs, words, features, max(weight_bits - group_bits, 5), updates)
-            other_uses = [*(_group_uses(vocabulary, words) + 1), 0]
+            group_uses = _group_uses(vocabulary, words)
+            groups = _fit_groups(docs, words, group_uses, features, max(weight_bits - group_bits, 5), updates)
+            other_uses = [*(group_uses + 1), 0]
             weight_bits = min(weight_bits, _UNDIVIDED_WEIGHT_BITS)
         else:
             words = vocabulary.toArrow() if frequent_words is None else frequent_terms(vocabulary, frequent_words)
@@ -267,7 +284,12 @@ class LanguageModel:
         """The words and ends of the training texts."""
         return self.word_uses + self.texts
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    @functools.cached_property
+    def groups(self) -> DataFrame | None:
+        """The trained groups of a divided model, which are stored on first use."""
+        return None if self.group_training is None else materialize(self.group_training.rows)
+
+    def score(self, docs: DataFrame, *, is_training: Column | None = None) -> DataFrame:
         """Each row's ``doc_id``, with the log10 probability of its whole ``text`` as ``score``.
 
         ``n_tokens`` counts the words and the end, and ``n_known`` those of them that occur in the training texts.
@@ -275,11 +297,15 @@ class LanguageModel:
 
         A null or empty text is just its end. Every row gets its own result, also if it is repeated or its id is
         null. Other columns are ignored.
+
+        If all the training rows are among these, let ``is_training`` be true for exactly those. The scores are the
+        same, but each group is then trained by the task that applies it, so neither are the training texts' words
+        shuffled twice nor the weights at all. To score several tables, leave it out and the groups are stored.
         """
         max_ent, log_counts, texts = self.max_ent, np.log10(np.append(self.frequent_uses, 0) + 1), self.texts
         log_total = math.log10(self.train_tokens + self.different_words + (texts > 0) + 1)
         rare_total = self.word_uses + self.different_words + 1 - (self.frequent_uses + 1).sum()
-        is_divided = self.groups is not None
+        is_divided = self.group_training is not None
         log_rare_total = 0 if is_divided else math.log10(rare_total)
 
         def score(batch: pa.Array) -> dict:
@@ -298,11 +324,15 @@ class LanguageModel:
 
         rare = "rare bigint" if is_divided else RARE_TERMS
         schema = f"n_tokens bigint, n_known bigint, base_score double, score double, {rare}"
-        docs, key = docs.select("doc_id", "text"), F.xxhash64("doc_id", "text")
         if is_divided:
-            partial = with_kernel(docs.withColumn("key", key), lambda: score, schema, whole_text()).drop("text")
-            return _add_groups(partial, _score_groups(docs, key, max_ent.words, max_ent.features, self.groups))
-        partial = with_kernel(docs, lambda: score, schema, whole_text()).drop("text")
+            if is_training is None:
+                key, groups = F.xxhash64("doc_id", "text"), self.groups
+            else:
+                key, groups = _key_with_batch(is_training, self.group_training.batches), self.group_training
+            docs = docs.select("doc_id", "text", key.alias("key"))
+            partial = with_kernel(docs, lambda: score, schema, whole_text()).drop("text")
+            return _add_groups(partial, _score_groups(docs, max_ent.words, max_ent.features, groups))
+        partial = with_kernel(docs.select("doc_id", "text"), lambda: score, schema, whole_text()).drop("text")
         log_count = F.log10(F.col("uses") + 1)
         values = {"n_known": F.lit(1), "base_score": log_count, "score": log_count}
         return add_rare_terms(partial, self.vocabulary, values)
@@ -323,6 +353,12 @@ def _update_of(updates: int) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(max(updates, 1)))
 
 
+def _key_with_batch(is_training: Column, batches: int) -> Column:
+    """A hash of each text whose remainder by ``batches + 1`` is its training batch, or ``batches`` if it has none."""
+    hashed = F.xxhash64("doc_id", "text")
+    return hashed - F.pmod(hashed, F.lit(batches + 1)) + F.when(is_training, _update_of(batches)).otherwise(batches)
+
+
 def _distances(features: Features) -> list[int]:
     return sorted(set().union(*features))
 
@@ -416,22 +452,35 @@ def _unpack_uses(dealt: pa.Table, features: Features) -> tuple[np.ndarray, np.nd
     return tags, hashes, dict(zip(distances, earlier))
 
 
+def _training_uses(dealt: pa.Table, features: Features, batches: int) -> tuple[np.ndarray, np.ndarray, Earlier]:
+    """The batches, hashes and histories of the uses to learn from. A tag is a batch, or a ``_key_with_batch``."""
+    tags, hashes, earlier = _unpack_uses(dealt.drop_null(), features)
+    batch_of = (tags % (batches + 1)).astype(np.min_scalar_type(batches))
+    is_training = batch_of < batches
+    return batch_of[is_training], hashes[is_training], {back: each[is_training] for back, each in earlier.items()}
+
+
 def _subtree(hashes: np.ndarray, uses: np.ndarray, features: Features, weights: np.ndarray) -> MaxEnt:
     """The choice of a word within its group. Unseen words count as one use, and no text ends here."""
     classes = WordClasses.by_frequency(np.append(uses, [1, 0]))
     return MaxEnt(HashedWords(hashes), classes, features, np.exp(weights, dtype=np.float32).reshape(-1, _CHOICES))
 
 
-def _fit_groups(docs: DataFrame, words: HashedWords, features: Features, weight_bits: int, updates: int) -> DataFrame:
-    """Each ``group`` with the ``hashes`` and ``uses`` of its words and its ``weights``, in half precision.
+def _fit_groups(
+    docs: DataFrame, words: HashedWords, group_uses: np.ndarray, features: Features, weight_bits: int, updates: int
+) -> GroupTraining:
+    """Give each ``group`` the ``hashes`` and ``uses`` of its words and its ``weights``, in half precision.
 
     No weight of one group bears on the likelihood of another, so a task takes all the steps of a group by itself.
     """
+    batches = max(updates, 1)
 
     def fit(group: tuple[pa.Scalar], dealt: pa.Table) -> pa.Table:
         pa.set_memory_pool(pa.system_memory_pool())
-        update_of, hashes, earlier = _unpack_uses(dealt.drop_null(), features)
-        seeds = mix(hashes + update_of.view(np.uint64))
+        update_of, hashes, earlier = _training_uses(dealt, features, batches)
+        if len(hashes) != group_uses[group[0].as_py()]:
+            raise ValueError("the training texts are not those that the model was fitted on")
+        seeds = mix(hashes + update_of)
         for history in earlier.values():
             seeds = mix(seeds + history)
         # Uses with equal seeds are alike, so numbering them in this order doesn't depend on how they arrived.
@@ -450,11 +499,16 @@ def _fit_groups(docs: DataFrame, words: HashedWords, features: Features, weight_
     every_group = docs.sparkSession.range(0, words.groups, 1, 1).toDF("group")
     dealt = _deal_uses(docs, _update_of(updates), words, features).unionByName(every_group, allowMissingColumns=True)
     schema = "group bigint, hashes binary, uses binary, weights binary"
-    return materialize(dealt.groupBy("group").applyInArrow(fit, schema))
+    return GroupTraining(fit, dealt.groupBy("group").applyInArrow(fit, schema), batches, group_uses)
+
 
+def _score_groups(
+    docs: DataFrame, words: HashedWords, features: Features, groups: DataFrame | GroupTraining
+) -> DataFrame:
+    """For each ``key``, the number of its texts' ``words`` that belong to groups, and what they add to the scores.
 
-def _score_groups(docs: DataFrame, key: Column, words: HashedWords, features: Features, groups: DataFrame) -> DataFrame:
-    """For each ``key``, the number of its texts' ``words`` that belong to groups, and what they add to the scores."""
+    The ``groups`` are either stored, or trained from the same uses just before they are applied.
+    """
 
     def score(dealt: pa.Table, group: pa.Table) -> pa.Table:
         pa.set_memory_pool(pa.system_memory_pool())
@@ -484,8 +538,13 @@ def _score_groups(docs: DataFrame, key: Column, words: HashedWords, features: Fe
         counts = {"words": sums[0].astype(np.int64), "known": sums[1].astype(np.int64)}
         yield pa.record_batch({"key": keys, **counts, "log_counts": sums[2], "log_probability": sums[3]})
 
-    met = _deal_uses(docs, key, words, features).groupBy("group").cogroup(groups.groupBy("group"))
-    scored = met.applyInArrow(score, "bucket bigint, count bigint, uses binary")
+    by_group = _deal_uses(docs, F.col("key"), words, features).groupBy("group")
+    by_bucket = "bucket bigint, count bigint, uses binary"
+    if isinstance(groups, GroupTraining):
+        fit = groups.fit
+        scored = by_group.applyInArrow(lambda group, dealt: score(dealt, fit(group, dealt)), by_bucket)
+    else:
+        scored = by_group.cogroup(groups.groupBy("group")).applyInArrow(score, by_bucket)
     schema = "key bigint, words bigint, known bigint, log_counts double, log_probability double"
     return scored.groupBy("bucket").applyInArrow(add_up, schema)
 

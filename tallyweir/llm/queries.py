@@ -79,7 +79,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 7, F.lit(2))
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
+    return model.score(docs, is_training=~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
