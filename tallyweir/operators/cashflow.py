recurring_payments: shuffle the ledger once instead of twice

Symptom: Finding recurring payments shuffled 89 MB for a ledger of 0.03 GB.
Evidence: Counting per series and month merged few rows (1.17 million read, 1.07 million sent, 43 MB), and the window then shuffled them all again (46 MB).
Fix: Entries go straight to the window, which ranks months densely. Only hot keys, found by a small count that reads no names, are still summed per month first.
Effect: at 1 GB of input CPU 327 -> 221 s, shuffle 0.94 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.29 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 470 -> 204 MB; at 6 GB of input CPU 871 -> 500 s, shuffle 5.64 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 2.96 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 638 -> 240 MB; with hot keys, at 1 GB of input CPU 279 -> 247 s, shuffle 0.92 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 204 MB.

@@ -9,7 +9,7 @@ from tallyweir.functions.text import name_key, payee, split_tags, trimmed
 from tallyweir.operators.dedup import check_rows
 from tallyweir.operators.frames import with_computed
 from tallyweir.operators.rules import Rulebook
-from tallyweir.operators.skew import lookup, with_running_total
+from tallyweir.operators.skew import fold_hot_copies, lookup, with_running_total
 from tallyweir.storage.scratch import materialize
 
 _SIGNED = "signed_amount_cents"
@@ -85,16 +85,21 @@ def recurring_payments(entries: DataFrame, min_months: int = 3) -> DataFrame:
     """The unbroken runs of months in which an account has an entry of the same name and amount."""
     series = ["account_id", "name_key", _SIGNED]
     named = with_computed(movements(entries), name_key=name_key("name")).where("name_key != ''")
-    months = named.groupBy(*series, F.trunc("date", "month").alias("month")).count()
-    # With one row per month, the calendar bounds the window. Within a run, month and rank rise in step.
-    run = month_number("month") - F.row_number().over(Window.partitionBy(*series).orderBy("month"))
+    monthly = named.select(*series, F.trunc("date", "month").alias("month"))
+    # A hot series is folded to one row per month, so the calendar bounds its window. All others are shuffled once.
+    monthly = fold_hot_copies(monthly, ["account_id", _SIGNED], counted=movements(entries))
+    by_month = Window.partitionBy(*series).orderBy("month")
+    # Within a run, month and rank rise in step.
+    run = month_number("month") - F.dense_rank().over(by_month)
+    series_rows = F.count("*").over(by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     runs = (
-        months.withColumn("run", run)
+        monthly.withColumns({"run": run, "series_rows": series_rows})
+        .where(F.col("series_rows") >= min_months)
         .groupBy(*series, "run")
         .agg(
             month_of(F.min("month")).alias("first_month"),
             month_of(F.max("month")).alias("last_month"),
-            F.count("*").cast("int").alias("months"),
+            (month_number(F.max("month")) - month_number(F.min("month")) + 1).alias("months"),
             F.sum("count").alias("entries"),
         )
     )

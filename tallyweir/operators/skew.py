@@ -91,6 +91,23 @@ def join_in_tiles(probes: DataFrame, members: DataFrame, keys: Sequence[str], me
     return probes.join(members.hint("merge"), [*keys, "_tile"]).drop("_tile", "_tiles")
 
 
+def fold_hot_copies(rows: DataFrame, keys: Sequence[str], counted: DataFrame) -> DataFrame:
+    """Add a ``count`` of 1 to each row, except that equal rows of a hot key become one with their number.
+
+    Ahead of a window, this keeps a hot key out of one task without the shuffle of all rows that ``groupBy`` takes.
+    The keys are counted in a fixed number of slots over ``counted``: the rows, or a cheaper scan that they stem from.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    sizes = dict(counted.groupBy(slot).count().collect())
+    # In a large table every slot is full, so a hot one must also stand out from the others.
+    limit = max(group_rows(rows.sparkSession), 2 * sum(sizes.values()) / _SLOTS)
+    hot = [number for number, size in sizes.items() if size > limit]
+    single = rows.withColumn("count", F.lit(1).cast("bigint"))
+    if not hot:
+        return single
+    return single.where(~slot.isin(hot)).union(rows.where(slot.isin(hot)).groupBy(rows.columns).count())
+
+
 def _split_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
