suggest_accounts: pick a name's rare trigrams without shuffling them

Symptom: Suggesting accounts shuffled 66 MB for 0.03 GB of input.
Evidence: Each name was sent once per trigram to meet the counts (711,303 rows, 19 MB), and again to be ranked (18 MB).
Fix: Names are dealt out whole, and their trigrams are ranked and filtered in place against counts that are broadcast in at most 65,536 slots at any data size. The shuffle tests no longer fail on skipped stages that a long session has forgotten.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 413 -> 415 s, shuffle 0.94 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 1161 -> 1054 s, shuffle 6.74 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.08 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 409 -> 446 s, shuffle 0.94 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.text import name_key, trigrams
-from tallyweir.operators.frames import with_computed
+from tallyweir.operators.frames import deal, with_computed
 from tallyweir.operators.similar_names import may_reach, trigram_similarity, trigram_sketch
 from tallyweir.operators.skew import join_in_tiles, lookup
 from tallyweir.storage.scratch import materialize
 
+# Trigrams are counted in so many slots, which bounds their broadcast at a few megabytes and changes no result.
+_GRAM_SLOTS = 1 << 16
+
 
 def resolve_accounts(statements: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ``account_id`` of each ``account_name``, null if there is none, and the number of ``matches``.
@@ -52,15 +55,27 @@ def _near_keys(typed: DataFrame, listed: DataFrame) -> DataFrame:
     Most keys that meet share little else. Their sketches rule them out within the join, so they are never shuffled.
     """
     keys = typed.toDF("key").withColumn("is_typed", F.lit(True)).union(listed.select("*", F.lit(False))).distinct()
-    sets = materialize(with_computed(keys, grams=trigrams("key")))
-    grams = sets.select("key", "is_typed", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    left = F.row_number().over(Window.partitionBy("key", "is_typed").orderBy(F.desc("count"), "gram"))
-    counted = lookup(grams, grams.groupBy("gram").count(), ["gram"]).withColumn("left", left)
-    rarer = counted.where("2 * left >= size").select("key", "is_typed", "gram", "left")
-    rarer = materialize(rarer.withColumn("sketch", trigram_sketch("key")))
+    rarer = materialize(_rarer_grams(keys).withColumn("sketch", trigram_sketch("key")))
     probes = rarer.where("is_typed").selectExpr("gram", "key as typed_key", "sketch as typed", "left as typed_left")
     members = rarer.where("not is_typed").selectExpr("gram", "key as account_key", "sketch", "left")
     has_enough_left = F.expr("3 * least(left, typed_left) >= sketch.size + typed.size")
     met = join_in_tiles(probes, members, ["gram"], "account_key")
     pairs = met.where(has_enough_left & may_reach(0.5, "typed", "sketch")).select("typed_key", "account_key").distinct()
     return with_computed(pairs, similarity=trigram_similarity("typed_key", "account_key")).where("similarity >= 0.5")
+
+
+def _rarer_grams(keys: DataFrame) -> DataFrame:
+    """Each ``gram`` on which a ``key`` could first meet a near one, and how many it has ``left`` from there on.
+
+    Keys are dealt out whole and the counts come to them, so their trigrams are ranked and filtered without a shuffle.
+    Any order serves if all keys share it, so trigrams with one hash or slot can only add pairs to be measured.
+    """
+    sets = with_computed(deal(keys, "key"), grams=trigrams("key"))
+    grams = sets.select("key", "is_typed", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    grams = grams.withColumn("gram", F.hash("gram")).withColumn("slot", F.pmod("gram", F.lit(_GRAM_SLOTS)))
+    least_typed_size = F.min(F.when(F.col("is_typed"), F.col("size")))
+    slots = grams.groupBy("slot").agg(F.count("*").alias("count"), least_typed_size.alias("least_typed_size"))
+    left = F.row_number().over(Window.partitionBy("key", "is_typed").orderBy(F.desc("count"), "gram"))
+    rarer = grams.join(F.broadcast(slots), "slot", "left").withColumn("left", left).where("2 * left >= size")
+    # An account's trigram is of no use if no typed key has it, or if too few are left even for the shortest that has.
+    return rarer.where("is_typed or 3 * left >= size + least_typed_size").select("key", "is_typed", "gram", "left")

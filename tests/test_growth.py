@@ -31,7 +31,8 @@ def stages_of_block(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
-    stages += map(context._jsc.sc().statusStore().lastStageAttempt, numbers)
+    # In a long session Spark forgets skipped stages at once. They ran no task, so they add to no total.
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers))
 
 
 def made_up_words(count: int, length: int, letters: str = string.ascii_uppercase) -> list[str]:
